@@ -66,9 +66,9 @@ def tree_totals(pages: DataFrame, memberships: DataFrame, outdatedness: DataFram
         )
     )
 
-    filings = memberships.select(F.col("cl_from").alias("set"), F.col("cl_to").alias("item"))
+    filings = reusable(with_branch(memberships, "cl_to").select("cl_from", "branch").distinct().toDF("set", "item"))
     alike = identical_sets(filings).where(F.col("set") == F.col("leader")).select("set", "twins")
-    weighted = reusable(with_branch(reusable(lookup_join(filings, alike, ["set"])), "item").drop("item").distinct())
+    weighted = reusable(lookup_join(filings, alike, ["set"]).withColumnRenamed("item", "branch"))
     sizes = with_roots(weighted).drop("branch").distinct().groupBy("root").agg(F.sum("twins").alias("tree_members"))
 
     listed = categories.where(F.col("members").isNotNull()).select("category", F.col("branch").alias("root"))

@@ -27,7 +27,7 @@ def suggest_links(pages: DataFrame, edges: DataFrame, outdatedness: DataFrame, p
     Each community's targets are ranked once, and a page takes the first ranks that it does not link to.
     That is its exact top list, at a cost linear in the edges; pages are never paired with all candidates.
     """
-    edges = materialize(edges.select("tail", "head").where(F.col("tail") != F.col("head")))
+    edges = materialize(edges.select("tail", "head").where(F.col("tail") != F.col("head")).distinct())
     members = reusable(detect_communities(page_nodes(pages), edges).withColumnRenamed("node", "page_id"))
     linked = reusable(lookup_join(edges.toDF("page_id", "target_id"), members, ["page_id"]))
     ranked = materialize(_rank_targets(linked, members, _freshness(pages, outdatedness)))

@@ -1,4 +1,4 @@
-"""Exact Jaccard self-join of sets given as distinct (`set`, `item`) rows.
+"""Exact Jaccard self-join of sets given as (`set`, `item`) rows.
 
 Sets are never gathered into arrays, and sets that merely share a popular item are never paired. The
 method is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
@@ -21,7 +21,7 @@ ORDER_BANDS = 256
 def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
     """Each `set` with its `size`, the smallest set with the same items (`leader`) and the number of such `twins`.
 
-    Sets are compared by their size and a 128-bit fingerprint that does not depend on the order of items.
+    `items` must be distinct. Sets are compared by size and by a 128-bit fingerprint that ignores order.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash{seed}") for seed in (1, 2))
     sets = reusable(items.groupBy("set").agg(F.count("*").alias("size"), *halves).where(F.col("size") >= min_size))
@@ -32,6 +32,7 @@ def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
 
 def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, min_shared: int = 1) -> DataFrame:
     """All pairs `set_a` < `set_b` whose `jaccard` reaches `threshold`, with `size_a`, `size_b` and `shared`."""
+    items = reusable(items.select("set", "item").distinct())
     sets = materialize(identical_sets(items, max(min_size, min_shared)))
     leaders = sets.where(F.col("set") == F.col("leader"))
     ordered = materialize(_order_items(items, leaders.select("set", "size")))

@@ -55,7 +55,8 @@ APPROX_SIMILAR_PAGES_SQL = select(
     """SELECT a.pl_from AS page_a, b.pl_from AS page_b, count(*) / (a.links + b.links - count(*)) AS similarity
     FROM sized a JOIN sized b ON a.pl_namespace = b.pl_namespace AND a.pl_title = b.pl_title AND a.pl_from < b.pl_from
     GROUP BY 1, 2, a.links, b.links HAVING similarity >= 0.7""",
-    "sized AS (SELECT *, count(*) OVER (PARTITION BY pl_from) AS links FROM wiki_pagelinks QUALIFY links >= 5)",
+    "linked AS (SELECT DISTINCT * FROM wiki_pagelinks)",
+    "sized AS (SELECT *, count(*) OVER (PARTITION BY pl_from) AS links FROM linked QUALIFY links >= 5)",
 )
 
 

@@ -94,7 +94,7 @@ def dead_link_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEAD_LINK_IMPACT_SQL = select(
     """SELECT page_id, w.page_behind, coalesce(l.page_behind, 0) AS live_behind,
-        (SELECT count(*) FROM (FROM wiki_pagelinks EXCEPT FROM live_pagelinks) WHERE pl_from = w.page_id) AS dead_links
+        (SELECT count(*) FROM wiki_pagelinks NATURAL ANTI JOIN live_pagelinks WHERE pl_from = w.page_id) AS dead_links
     FROM wiki_outdated w LEFT JOIN live_outdated l USING (page_id) WHERE live_behind < w.page_behind""",
     WIKI_RESULTS,
     NEWEST_SNAPSHOT,

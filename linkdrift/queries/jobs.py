@@ -74,7 +74,7 @@ LOAD_STAGED_SNAPSHOT_SQL = select(
         f"""SELECT '{table}' AS table_name, count(b.{key[0]}) AS rows_before, count(*) - rows_before AS rows_added,
             count(*) FILTER (b.{key[0]} = a.{key[0]} AND b <> a) AS rows_changed,
             count(*) - count(a.{key[0]}) AS rows_removed, count(a.{key[0]}) AS rows_after
-        FROM wiki_{table} b FULL JOIN merged_{table} a USING ({", ".join(key)})"""
+        FROM (SELECT DISTINCT * FROM wiki_{table}) b FULL JOIN merged_{table} a USING ({", ".join(key)})"""
         for table, (key, *_) in UNIQUE_KEYS.items()
         if table in BASE_TABLES
     ),

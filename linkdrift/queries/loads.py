@@ -137,7 +137,7 @@ LINK_LOAD_AUDIT_SQL = select(
             count(page_id) FILTER (w.{table.source} IS NOT NULL) AS present,
             count(page_id) FILTER (w.{table.source} IS NULL) AS inserted
         FROM (SELECT DISTINCT * FROM newest_clean_{table.name}) s
-        LEFT JOIN wiki_{table.name} w USING ({", ".join(table.key)})
+        LEFT JOIN (SELECT DISTINCT * FROM wiki_{table.name}) w USING ({", ".join(table.key)})
         LEFT JOIN merged_page ON page_id = s.{table.source}"""
         for table in LINK_TABLES
     ),

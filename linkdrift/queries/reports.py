@@ -174,7 +174,8 @@ CATEGORY_OVERLAP_SQL = select(
         count(*) AS shared, shared / (members_a + members_b - shared) AS jaccard
     FROM sized a JOIN sized b ON a.cl_from = b.cl_from AND a.cl_to < b.cl_to
     GROUP BY 1, 2, 3, 4 HAVING shared >= 3 AND jaccard >= 0.5""",
-    "sized AS (SELECT *, count(*) OVER (PARTITION BY cl_to) AS members FROM wiki_categorylinks)",
+    "filed AS (SELECT DISTINCT * FROM wiki_categorylinks)",
+    "sized AS (SELECT *, count(*) OVER (PARTITION BY cl_to) AS members FROM filed)",
 )
 
 

@@ -63,7 +63,7 @@ def track_category_ranking(staged: DataFrame, database: Database, interval: str
     first = database.begin()
     if "category_ranking" not in first.tables:
         judged = flag_orphans(first.table("categorylinks"), first.table("page"), CATEGORYLINKS)
-        members = judged.where(~F.col("is_orphan"))
+        members = judged.where(~F.col("is_orphan")).select(CATEGORYLINKS.key).distinct()
         first.replace("category_ranking", category_leaders(members, first.table("pageoutdatedness")))
         first.commit()
     return commit_batches(staged.select(CATEGORYLINKS.key), database, "category_ranking", apply, interval)
