@@ -11,11 +11,14 @@ from pyspark.sql import types as T
 from linkdrift.functions.text import utf8_or_null
 
 # Possessive quantifiers keep matching linear and off the JVM stack, however many escapes a string has.
-_STRING = r"'(?:[^'\\]++|\\(?s:.)|'')*+'"
+_STRING = r"'[^'\\]*+(?:(?:\\(?s:.)|'')[^'\\]*+)*+'"
 _NUMBER = r"-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
 LITERAL = rf"(?:{_NUMBER}|{_STRING}|NULL)"
 
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A literal that is known to be well-formed and whose only escape is the doubled quote.
+_PLAIN_LITERAL = r"(?:'[^']*+')++|[^,]++"
+
+_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Escapes that stand for a control byte. A backslash before any other byte gives that byte.
 CONTROL_ESCAPES = {"0": "\x00", "b": "\x08", "t": "\t", "n": "\n", "r": "\r", "Z": "\x1a"}
@@ -32,33 +35,36 @@ def from_byte_text(text: Column) -> Column:
     return F.encode(text, "ISO-8859-1")
 
 
-def string_bytes(literal: Column) -> Column:
-    """The bytes that a quoted string stands for; null for any other literal."""
-    body = F.substring(literal, 2, F.length(literal) - 2)
-    has_escapes = body.contains("\\") | body.contains("'")
-    return F.when(literal.startswith("'"), from_byte_text(F.when(has_escapes, _unescape(body)).otherwise(body)))
+def split_literals(values: Column) -> Column:
+    """The array of literals in a well-formed, comma-separated list, with their backslash escapes undone."""
+    plain = F.when(values.contains("\\"), _without_backslash_escapes(values)).otherwise(values)
+    return F.regexp_extract_all(plain, F.lit(_PLAIN_LITERAL), 0)
 
 
-def typed_value(literal: Column, content: Column, kind: T.DataType) -> Column:
-    """A literal as a value of type `kind`; null if it is NULL or of another type.
+def unwrap(literal: Column, kind: T.DataType) -> Column:
+    """The byte text of one of `split_literals`; null if it is NULL or not quoted the way that `kind` is."""
+    if isinstance(kind, T.NumericType):
+        return F.when(literal != "NULL", literal)
+    body = F.substring(literal, 2, F.length(literal) - 2)
+    return F.when(literal.startswith("'"), F.replace(body, F.lit("''"), F.lit("'")))
 
-    `content` is the literal's `string_bytes`.
-    """
+
+def typed_value(text: Column, kind: T.DataType) -> Column:
+    """The result of `unwrap` as a value of type `kind`; null if it is none."""
     if isinstance(kind, T.NumericType):
-        return F.when(literal != "NULL", literal.try_cast(kind))
+        return text.try_cast(kind)
+    if isinstance(kind, T.TimestampNTZType):
+        return F.when(text.rlike(_TIME), text.try_cast(kind))
+    # ASCII is its own byte text, which spares most values the round trip through a character encoder.
+    is_ascii = F.length(text) == F.octet_length(text)
     if isinstance(kind, T.BinaryType):
-        return content
+        return F.when(is_ascii, text.cast(kind)).otherwise(from_byte_text(text))
     if isinstance(kind, T.StringType):
-        return utf8_or_null(content)
-    if isinstance(kind, T.TimestampNTZType):
-        text = content.cast("string")
-        return F.when(text.rlike(_TIME) & ~text.startswith("0000"), text.try_cast(kind))
+        return F.when(is_ascii, text).otherwise(utf8_or_null(from_byte_text(text)))
     raise TypeError(f"a dump cannot hold values of type {kind.simpleString()}")
 
 
-def _unescape(body: Column) -> Column:
-    text = F.replace(body, F.lit("\\\\"), F.lit(_PLACEHOLDER))
-    for letter, control in CONTROL_ESCAPES.items():
-        text = F.replace(text, F.lit("\\" + letter), F.lit(control))
-    text = F.regexp_replace(text, r"(?s)\\(.)|'(')", "$1$2")
-    return F.replace(text, F.lit(_PLACEHOLDER), F.lit("\\"))
+def _without_backslash_escapes(text: Column) -> Column:
+    for escaped, meaning in {"\\": _PLACEHOLDER, "'": "''", **CONTROL_ESCAPES}.items():
+        text = F.replace(text, F.lit("\\" + escaped), F.lit(meaning))
+    return F.replace(F.replace(text, F.lit("\\")), F.lit(_PLACEHOLDER), F.lit("\\"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkdrift.functions.sql_literals import LITERAL, from_byte_text, string_bytes, to_byte_text, typed_value
+from linkdrift.functions.sql_literals import LITERAL, from_byte_text, split_literals, to_byte_text, typed_value, unwrap
 from linkdrift.schema import STAGING_TABLES
 
 _HEAD = r"\AINSERT INTO `\w++` (?:\(`[^`]++`(?:, `[^`]++`)*+\) )?+VALUES "
@@ -28,22 +28,25 @@ def parse_dump(lines: DataFrame, schemas: Mapping[str, StructType] = STAGING_TAB
     the `raw` bytes of what is rejected, and the columns of all tables, null for the other tables' rows.
     """
     passed = [name for name in lines.columns if name != "line"]
-    literals = F.when(F.col("tuple_no") > 0, F.regexp_extract_all("text", F.lit(LITERAL), 0))
-    tuples = (
-        _split_statements(lines, passed, list(schemas))
-        .withColumn("literals", literals)
-        .withColumn("contents", F.transform("literals", string_bytes))
-    )
-    values = {}
+    literals = F.when(F.col("tuple_no") > 0, split_literals(F.col("text")))
+    by_table, texts, values = {}, {}, {}
     reason = F.when(F.col("tuple_no") == 0, "syntax")
     for table, schema in schemas.items():
-        of_table = F.col("table_name") == table
+        own = f"{table}_literals"
+        by_table[own] = F.when((F.col("table_name") == table) & (F.size("literals") == len(schema)), F.col("literals"))
         for index, field in enumerate(schema):
-            value = typed_value(F.get("literals", index), F.get("contents", index), field.dataType)
-            values[field.name] = F.when(of_table, value)
-        reason = reason.when(of_table, _misfit(schema))
-    # A generator keeps filters on `reason` from being pushed down, which would repeat the parsing.
-    judged = tuples.withColumns(values).withColumn("reason", F.explode(F.array(reason)))
+            texts[field.name] = unwrap(F.get(own, index), field.dataType)
+            values[field.name] = typed_value(F.col(field.name), field.dataType)
+        reason = reason.when(F.col(own).isNotNull(), F.when(_loses_values(schema), "type"))
+    judged = (
+        _split_statements(lines, passed, list(schemas))
+        .withColumn("literals", literals)
+        .withColumns(by_table | {"given": F.size(F.array_remove("literals", "NULL"))})
+        .withColumns(texts)
+        .withColumns(values)
+        # A generator keeps filters on `reason` from being pushed down, which would repeat the parsing.
+        .withColumn("reason", F.explode(F.array(reason.otherwise("arity"))))
+    )
     raw = F.when(F.col("reason").isNotNull(), from_byte_text(F.col("text")))
     return judged.select(*passed, "table_name", "tuple_no", "reason", raw.alias("raw"), *values)
 
@@ -105,6 +108,6 @@ def _split_statements(lines: DataFrame, passed: list[str], tables: list[str]) ->
     return split.select(*passed, "table_name", tuple_no.alias("tuple_no"), "text")
 
 
-def _misfit(schema: StructType) -> Column:
-    mistyped = (F.col(name).isNull() & (F.get("literals", index) != "NULL") for index, name in enumerate(schema.names))
-    return F.when(F.size("literals") != len(schema), "arity").when(reduce(operator.or_, mistyped), "type")
+def _loses_values(schema: StructType) -> Column:
+    """Whether typing has left fewer values than the tuple has `given` besides its NULLs."""
+    return reduce(operator.add, (F.col(name).isNotNull().cast("int") for name in schema.names)) < F.col("given")
