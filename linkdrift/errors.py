@@ -10,13 +10,17 @@ class DumpError(LinkdriftError):
 
 
 class IntegrityError(LinkdriftError):
-    """Publishing would break a key, or a strict load met a conflict."""
+    """Publishing would break a key, or a load goes beyond what its policy allows."""
 
 
 class ConcurrentCommitError(LinkdriftError):
     """Another job published first, so this job's changes rest on an old version."""
 
 
+class NotPublished(LinkdriftError, LookupError):
+    """A version or table was asked for that has never been committed."""
+
+
 class RefusedQuery(LinkdriftError):
     """A text is not one read-only query over the published tables."""
 

@@ -39,9 +39,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     while graph.count:
         first_nearby = F.min(F.least(F.xxhash64("tail"), F.xxhash64("head")))
-        merges.append(materialize(both_ways(graph.rows).groupBy(F.col("tail").alias("node")).agg(first_nearby.alias("label"))))
+        labels = both_ways(graph.rows).groupBy(F.col("tail").alias("node")).agg(first_nearby.alias("label"))
+        merges.append(materialize(labels))
         ends = ("tail_label", "head_label")
-        merged = label_ends(graph.rows, merges[-1]).select(F.least(*ends).alias("tail"), F.greatest(*ends).alias("head"))
+        merged = label_ends(graph.rows, merges[-1]).select(F.least(*ends), F.greatest(*ends)).toDF("tail", "head")
         graph = graph.replace(merged.where(F.col("tail") != F.col("head")).distinct())
     graph.discard()
 
@@ -115,7 +116,7 @@ def _first_reachable(edges: DataFrame) -> DataFrame:
             "forward", F.col("node").alias("tail"), F.col("label").alias("head"), F.col("label").alias("previous")
         )
         answers = state.rows.select("forward", F.col("node").alias("head"), "label")
-        heard = lookup_join(arcs.unionByName(pointers, allowMissingColumns=True), answers, ["forward", "head"])
+        heard = lookup_join(arcs.unionByName(pointers, allowMissingColumns=True), answers, ["head", "forward"])
         improved = heard.groupBy("forward", F.col("tail").alias("node")).agg(
             F.min("label").alias("label"), F.min("previous").alias("previous")
         )

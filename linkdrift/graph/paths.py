@@ -36,7 +36,9 @@ def oldest_within_reach(pages: DataFrame, edges: DataFrame, clicks: int = 3) ->
 
     Each page hands only its best find back to the pages linking to it, so paths are never listed.
     """
-    itself = F.struct(F.col("page_touched").alias("touched"), F.col("page_id").alias("oldest_id"), F.lit(0).alias("hops"))
+    itself = F.struct(
+        F.col("page_touched").alias("touched"), F.col("page_id").alias("oldest_id"), F.lit(0).alias("hops")
+    )
     one_further = F.col("best").withField("hops", F.col("best.hops") + 1)
     state = Saved(pages.select(F.col("page_id").alias("node"), itself.alias("best")))
     with Network(reverse(edges)) as network:

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkdrift.functions.times import seconds_between
+from linkdrift.operators.outdatedness import as_targets
 from linkdrift.operators.pages import clean_pages
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.operators.skew import lookup_join
-from linkdrift.schema import TARGET_NAME
+from linkdrift.schema import TARGET_KEY, TARGET_NAME
 from linkdrift.sources.scratch import Saved, materialize, reusable
 
 
-def first_forwards(staged_pages: DataFrame, staged_links: DataFrame) -> DataFrame:
-    """Every redirect of a snapshot after one forward, along its smallest link.
+def mark_redirects(staged_pages: DataFrame) -> DataFrame:
+    """The clean pages of a snapshot. `forwards` is true if any staged row calls the page a redirect."""
+    flagged = staged_pages.where(F.col("page_is_redirect") == 1).select("page_id", F.lit(True).alias("forwards"))
+    return materialize(clean_pages(staged_pages).join(flagged.distinct(), "page_id", "left"))
+
+
+def first_forwards(pages: DataFrame, staged_links: DataFrame) -> DataFrame:
+    """Every redirect among the `pages` of `mark_redirects` after one forward, along its smallest link.
 
     It has then `reached` a page and is resolved, or is broken, or has reached another redirect and is open.
     """
-    flagged = staged_pages.where(F.col("page_is_redirect") == 1).select("page_id", F.lit(True).alias("forwards"))
-    pages = materialize(clean_pages(staged_pages).join(flagged.distinct(), "page_id", "left"))
     redirects = pages.where(F.col("forwards")).select("page_id")
     links = staged_links.select(F.col("pl_from").alias("page_id"), *TARGET_NAME).dropna()
     exits = reusable(first_per_group(links, ["page_id"], TARGET_NAME).join(redirects, "page_id", "left_semi"))
@@ -26,7 +32,7 @@ def first_forwards(staged_pages: DataFrame, staged_links: DataFrame) -> DataFram
         F.col("page_id").alias("reached"),
         F.when(F.col("forwards"), "open").otherwise("resolved").alias("status"),
     )
-    arrived = redirects.join(lookup_join(exits, targets, TARGET_NAME), "page_id", "left")
+    arrived = redirects.join(lookup_join(exits, targets, TARGET_KEY), "page_id", "left")
     status = F.coalesce("status", F.lit("broken"))
     return arrived.select("page_id", status.alias("status"), "reached", F.lit(1).cast("bigint").alias("hops"))
 
@@ -41,7 +47,7 @@ def follow_forwards(forwards: DataFrame) -> DataFrame:
     state, open_before = Saved(forwards, open=F.count_if(is_open)), None
     while state.metrics["open"] not in (0, open_before):
         open_before = state.metrics["open"]
-        waiting = state.rows.where(is_open).select("page_id", F.col("reached").alias("via"), F.col("hops").alias("done"))
+        waiting = state.rows.where(is_open).select("page_id", "reached", "hops").toDF("page_id", "via", "done")
         jumped = lookup_join(waiting, state.rows.withColumnRenamed("page_id", "via"), ["via"])
         moved = jumped.select("page_id", "status", "reached", (F.col("done") + F.col("hops")).alias("hops"))
         state = state.replace(moved.unionByName(state.rows.where(~is_open)), open=F.count_if(is_open))
@@ -52,3 +58,25 @@ def follow_forwards(forwards: DataFrame) -> DataFrame:
         F.when(is_resolved, F.col("reached")).alias("final_id"),
         F.when(is_resolved, F.col("hops").cast("int")).alias("hops"),
     )
+
+
+def redirect_effect(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> DataFrame:
+    """The pages whose gap is different if a link to a redirect counts as a link to its final page.
+
+    A redirect is hardly ever touched, so it makes the pages linking to it look outdated, whatever the age
+    of the page where readers end up. `redirects` is the result of `follow_forwards`; those that are broken
+    or loop count as missing pages. Both gaps are 0 where the page is not outdated.
+    """
+    times = pages.select(F.col("page_id").alias("final_id"), F.col("page_touched").alias("final_touched"))
+    ends = lookup_join(redirects, times, ["final_id"], "left").withColumnRenamed("page_id", "target_id")
+    followed = F.when(F.col("status").isNull(), F.col("target_touched")).otherwise(F.col("final_touched"))
+    targets = as_targets(pages).join(ends, "target_id", "left").withColumn("followed_touched", followed)
+    gaps = {"page_behind": "target_touched", "followed_behind": "followed_touched"}
+    oldest = (
+        lookup_join(links, targets, TARGET_KEY)
+        .groupBy(F.col("pl_from").alias("page_id"))
+        .agg(*(F.min(time).alias(time) for time in gaps.values()))
+    )
+    measured = (F.greatest(seconds_between(time, "page_touched"), F.lit(0)).alias(gap) for gap, time in gaps.items())
+    compared = pages.join(oldest, "page_id").select("page_id", *measured)
+    return compared.where(F.col("page_behind") != F.col("followed_behind"))

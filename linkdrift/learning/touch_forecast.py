@@ -35,8 +35,8 @@ def touch_examples(staged_pages: DataFrame, staged_links: DataFrame, calendar: C
     timeline = Window.partitionBy("page_id").orderBy(day)
     touched = F.when(F.lead(day).over(timeline) == calendar.after(day), F.lead(stamp).over(timeline) > stamp)
     pages = page_versions(staged_pages, "page_len", "page_is_redirect")
-    link_counts = staged_links.groupBy("dump_date", F.col("pl_from").alias("page_id")).count()
-    return pages.join(link_counts, ["dump_date", "page_id"], "left").select(
+    link_counts = staged_links.groupBy(F.col("pl_from").alias("page_id"), "dump_date").count()
+    return pages.join(link_counts, ["page_id", "dump_date"], "left").select(
         "dump_date",
         "page_id",
         _half_octaves(F.datediff(day, stamp.cast("date"))).alias("age"),

@@ -93,8 +93,8 @@ def rank_categories(
     if ties is Ties.ONE:
         leaders = category_leaders(memberships, outdatedness).where(F.col("page_id").isNotNull())
     else:
-        hot = HotKeys(memberships, ["cl_to"])
-        leaders = lookup_join(tied_leaders(memberships, outdatedness), category_sizes(memberships), ["category"], hot=hot)
+        sizes, hot = category_sizes(memberships), HotKeys(memberships, ["cl_to"])
+        leaders = lookup_join(tied_leaders(memberships, outdatedness), sizes, ["category"], hot=hot)
     top = leaders.orderBy(F.desc("members"), "category", "page_id").limit(places)
     # Names are fetched last, for no more than `places` rows, so the page table is never shuffled here.
     rankings = pages.join(F.broadcast(top), "page_id").select(RANKING_COLUMNS)
@@ -151,6 +151,6 @@ def link_flow(edges: DataFrame, memberships: DataFrame, min_links: int = 5) -> D
     return (
         grid_join(inflow, categories_of("target"), ["target_id"])
         .groupBy("source_category", "target_category")
-        .agg(F.sum("links").alias("links"), F.sum("stale_links").alias("stale_links"), F.max("max_gap").alias("max_gap"))
+        .agg(*(F.sum(count).alias(count) for count in ("links", "stale_links")), F.max("max_gap").alias("max_gap"))
         .where(F.col("links") >= min_links)
     )

@@ -1,6 +1,6 @@
 """What changes from one staged snapshot to the next.
 
-Windows here run over one page's or one link's snapshots, so none holds more rows than there are dates.
+Windows here run over one page's snapshots, so none holds more rows than there are dates.
 """
 
 from datetime import date
@@ -14,10 +14,16 @@ from linkdrift.operators.outdatedness import as_targets, page_gaps
 from linkdrift.operators.pages import PAGE_COLUMNS, clean_pages, newest_first
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.operators.skew import HotKeys, lookup_join
-from linkdrift.schema import PAGE_NAME, PAGELINKS, TARGET_NAME
+from linkdrift.schema import PAGE_NAME, PAGELINKS, TARGET_KEY, LinkTable
 from linkdrift.sources.scratch import reusable
 from linkdrift.sources.tables import snapshot_dates
 
+# The bits of one BIGINT record a link's presence in 63 snapshots, and so over this many steps between them.
+STEPS_PER_MASK = 62
+
+# A link's fate by its two bits at a step: the lower for the earlier snapshot, the higher for the later.
+_FATES = {"added": 0b10, "removed": 0b01, "kept": 0b11}
+
 
 class Calendar:
     """The dump dates of a staged table, for stepping from one snapshot to its neighbours."""
@@ -26,20 +32,26 @@ class Calendar:
         self.days: list[date] = snapshot_dates(staged)
         self._days = F.array(*map(F.lit, self.days)).cast("array<date>")
 
+    def position(self, day: Column) -> Column:
+        """The number of a dump date, counted from 0."""
+        return F.array_position(self._days, day).cast("int") - 1
+
+    def at(self, position: Column) -> Column:
+        """The dump date with that number; null if there is none."""
+        return F.get(self._days, position)
+
     def after(self, day: Column) -> Column:
-        """The next dump date; null after the last."""
-        return F.get(self._days, F.array_position(self._days, day).cast("int"))
+        return self.at(self.position(day) + 1)
 
     def before(self, day: Column) -> Column:
-        """The previous dump date; null before the first."""
-        return F.get(self._days, F.array_position(self._days, day).cast("int") - 2)
+        return self.at(self.position(day) - 1)
 
 
 def page_versions(staged: DataFrame, *carried: str) -> DataFrame:
     """Per snapshot and id, the most recently touched row that has a name and a valid stamp."""
     typed = staged.withColumn("page_touched", parse_stamp(F.col("page_touched"))).dropna(subset=PAGE_COLUMNS)
     rows = typed.select("dump_date", *PAGE_COLUMNS, *carried)
-    return first_per_group(rows, ["dump_date", "page_id"], [*newest_first(), *carried])
+    return first_per_group(rows, ["page_id", "dump_date"], [*newest_first(), *carried])
 
 
 def page_changes(staged: DataFrame) -> DataFrame:
@@ -97,28 +109,41 @@ def name_periods(staged: DataFrame) -> DataFrame:
     )
 
 
-def link_turnover(staged: DataFrame) -> DataFrame:
-    """Per snapshot but the first, and source whose links differ: how many were added, removed and kept."""
-    calendar, day, seen = Calendar(staged), F.col("day"), F.col("seen")
-    sightings = (
-        staged.dropna(subset=PAGELINKS.key)
-        .groupBy(PAGELINKS.key)
-        .agg(F.collect_set("dump_date").alias("seen"))
-        .select("pl_from", seen, F.explode(seen).alias("day"))
+def backdated_pages(staged: DataFrame) -> DataFrame:
+    """The pages whose stamp in a snapshot lies before the `latest_known` stamp of all earlier snapshots."""
+    earlier = Window.partitionBy("page_id").orderBy("dump_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        page_versions(staged)
+        .select("dump_date", "page_id", "page_touched", F.max("page_touched").over(earlier).alias("latest_known"))
+        .where(F.col("page_touched") < F.col("latest_known"))
+        .withColumn("seconds_back", seconds_between("page_touched", "latest_known"))
     )
 
-    def event(dump_date: Column, fate: Column) -> Column:
-        return F.struct(dump_date.alias("dump_date"), fate.alias("fate"))
 
-    # Both tests are null, and so give no fate, where there is no neighbouring snapshot.
-    was_there, stays = F.array_contains(seen, calendar.before(day)), F.array_contains(seen, calendar.after(day))
-    arrival = event(day, F.when(was_there, "kept").when(~was_there, "added"))
-    departure = event(calendar.after(day), F.when(~stays, "removed"))
+def link_turnover(staged: DataFrame, table: LinkTable, by: str) -> DataFrame:
+    """Per snapshot but the first, and value of `by` whose links differ: how many were added, removed and kept.
+
+    A link's sightings are folded into a bit mask, so that all snapshots are compared in one aggregation.
+    """
+    calendar, first, step = Calendar(staged), F.col("first"), F.col("step")
+    position = F.col("position")
+    own_mask = position - position % STEPS_PER_MASK
+    # The snapshot with which a mask begins is also the last one of the mask before it.
+    masks = F.when((position == own_mask) & (position > 0), F.array(own_mask - STEPS_PER_MASK, own_mask))
+    sightings = (
+        staged.dropna(subset=table.key)
+        .withColumn("position", calendar.position(F.col("dump_date")))
+        .withColumn("first", F.explode(masks.otherwise(F.array(own_mask))))
+        .groupBy(*table.key, first)
+        .agg(F.bit_or(F.expr("shiftleft(1L, position - first)")).alias("seen"))
+    )
+    steps = F.lit(list(range(min(STEPS_PER_MASK, len(calendar.days) - 1)))).cast("array<int>")
     return (
-        sightings.select("pl_from", F.inline(F.array(arrival, departure)))
-        .where(F.col("fate").isNotNull())
-        .groupBy("dump_date", "pl_from")
-        .agg(*(F.count_if(F.col("fate") == fate).alias(fate) for fate in ("added", "removed", "kept")))
+        sightings.withColumn("step", F.explode(steps))
+        .withColumns({"dump_date": calendar.at(first + step + 1), "bits": F.expr("shiftright(seen, step) & 3")})
+        .where(F.col("dump_date").isNotNull() & (F.col("bits") != 0))
+        .groupBy("dump_date", by)
+        .agg(*(F.count_if(F.col("bits") == bits).alias(fate) for fate, bits in _FATES.items()))
         .where(F.col("added") + F.col("removed") > 0)
     )
 
@@ -128,7 +153,7 @@ def dead_link_effect(pages: DataFrame, links: DataFrame, staged_links: DataFrame
     staged = clean_links(staged_links, PAGELINKS).distinct().withColumn("live", F.lit(True))
     marked = links.join(staged, PAGELINKS.key, "left")
     per_source = (
-        lookup_join(marked, as_targets(pages), TARGET_NAME, "left", HotKeys(links, TARGET_NAME))
+        lookup_join(marked, as_targets(pages), TARGET_KEY, "left", HotKeys(links, TARGET_KEY))
         .groupBy(F.col("pl_from").alias("page_id"))
         .agg(
             F.min("target_touched").alias("oldest"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkdrift.errors import IntegrityError
-from linkdrift.frames import union_all
+from linkdrift.frames import is_small, union_all
 from linkdrift.schema import LINK_TABLES, UNIQUE_KEYS
 
 # Production's keys by name: the staged table, and its columns for the id, namespace and title of the key.
@@ -43,7 +43,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame
     Spark can only broadcast the right side of an anti join. Narrowing `stored` to the keys in question
     first means that a large table is merely scanned, not shuffled, whenever `rows` are few.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    known = stored if is_small(stored) else stored.select(key).join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti")
 
 

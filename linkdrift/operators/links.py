@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkdrift.frames import is_small
 from linkdrift.functions.text import clip_title, is_too_long
 from linkdrift.operators.skew import HotKeys, lookup_join
 from linkdrift.schema import BINARY, MAX_TITLE_BYTES, LinkTable
@@ -26,7 +27,7 @@ def merge_links(
     `current` had the row. `copies` counts the staged rows that became it, and `defaulted` and `clipped`
     those among them that had a null or too long a title.
 
-    Old and new rows meet in one aggregation, which also merges repeats before the shuffle.
+    Old and new rows meet in one aggregation, which also merges repeats.
     """
     has_null = reduce(operator.or_, (F.col(name).isNull() for name in table.key))
     arrivals = staged.select(
@@ -36,6 +37,11 @@ def merge_links(
         is_too_long(F.col(table.title)).alias("clipped"),
     )
     both = arrivals.unionByName(current.select(*table.key, F.lit(True).alias("stored")), allowMissingColumns=True)
+    hot = HotKeys(both, [table.source])
+    if not is_small(pages) and not hot:
+        # No source, and hence no group of repeats, is too large for a task. So one shuffle by source can
+        # serve both the aggregation and the join. Otherwise repeats are merged first and the join is salted.
+        both = both.repartition(table.source)
     distinct = both.groupBy(table.key).agg(
         F.max("stored").alias("stored"),
         F.count_if(~F.col("stored")).alias("copies"),
@@ -48,7 +54,7 @@ def merge_links(
         .when(F.lit(prune) & (F.col("copies") == 0), "pruned")
         .otherwise("present")
     )
-    judged = flag_orphans(distinct, pages, table, HotKeys(both, [table.source])).withColumn("outcome", outcome)
+    judged = flag_orphans(distinct, pages, table, hot).withColumn("outcome", outcome)
     return judged.withColumn("kept", F.col("outcome").isin("inserted", "present")).drop("is_orphan")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkdrift.functions.times import seconds_between
 from linkdrift.operators.ranking import top_per_group
 from linkdrift.operators.skew import HotKeys, lookup_join
-from linkdrift.schema import TARGET_NAME
+from linkdrift.schema import TARGET_KEY
 from linkdrift.sources.scratch import reusable
 
 
@@ -37,7 +37,7 @@ def as_targets(pages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def with_targets(links: DataFrame, pages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The links that name a page, with its `target_id` and `target_touched`."""
-    return lookup_join(links, as_targets(pages, within), [*within, *TARGET_NAME])
+    return lookup_join(links, as_targets(pages, within), [*TARGET_KEY, *within])
 
 
 def resolve_links(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def page_gaps(
     forward = Direction(direction) is Direction.SOURCE_MINUS_TARGET
     extreme = F.min("target_touched") if forward else F.max("target_touched")
     by_source = with_targets(links, pages, within).groupBy(*within, F.col("pl_from").alias("page_id"))
-    joined = pages.join(by_source.agg(extreme.alias("extreme")), [*within, "page_id"], "left")
+    joined = pages.join(by_source.agg(extreme.alias("extreme")), ["page_id", *within], "left")
     gap = seconds_between("extreme", "page_touched") if forward else seconds_between("page_touched", "extreme")
     return joined.withColumn("page_behind", F.when(gap > 0, gap)).drop("extreme")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from linkdrift.functions.text import is_too_long
 from linkdrift.functions.times import parse_stamp
 from linkdrift.operators.ranking import Order, first_per_group, flag_first
-from linkdrift.schema import BASE_TABLES, PAGE_NAME
+from linkdrift.operators.skew import HotKeys
+from linkdrift.schema import BASE_TABLES, PAGE_NAME, PAGE_NAME_KEY
 
 PAGE_COLUMNS = BASE_TABLES["page"].fieldNames()
 
@@ -42,15 +43,15 @@ def type_pages(staged: DataFrame) -> DataFrame:
 def clean_pages(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The usable staged pages, one per id and then one per name, separately for each value of `within`."""
     usable = type_pages(staged).where(F.col("reason").isNull()).select(*within, *PAGE_COLUMNS)
-    one_per_id = first_per_group(usable, [*within, "page_id"], newest_first())
-    return first_per_group(one_per_id, [*within, *PAGE_NAME], newest_first())
+    one_per_id = first_per_group(usable, ["page_id", *within], newest_first())
+    return first_per_group(one_per_id, [*PAGE_NAME_KEY, *within], newest_first())
 
 
 def judge_pages(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every staged row with the `reason` why `clean_pages` leaves it out; null for the rows that it keeps."""
     rows = type_pages(staged.select(*within, *PAGE_COLUMNS))
-    for key, reason in ((["page_id"], "repeated_id"), (PAGE_NAME, "repeated_name")):
-        rows = flag_first(rows, [*within, *key], newest_first(), eligible=F.col("reason").isNull())
+    for key, reason in ((["page_id", *within], "repeated_id"), ([*PAGE_NAME_KEY, *within], "repeated_name")):
+        rows = flag_first(rows, key, newest_first(), F.col("reason").isNull(), HotKeys(staged, key))
         rows = rows.withColumn("reason", F.coalesce("reason", F.when(~F.col("is_first"), reason))).drop("is_first")
     return rows
 
@@ -75,7 +76,7 @@ def upsert_pages(
         incoming.select("page_id", state.alias("new")), "page_id", "full"
     )
     # A name now has two rows at most: one from the snapshot, and one of a page that the snapshot lacks.
-    same_name = Window.partitionBy(*PAGE_NAME)
+    same_name = Window.partitionBy(*PAGE_NAME_KEY)
     claim = F.struct(F.col("page_id").alias("id"), old.isNull().alias("is_new"), new["page_touched"].alias("touched"))
     by_name = by_id.withColumns({name: F.coalesce(new, old)[name] for name in PAGE_NAME}).withColumns(
         {

@@ -8,6 +8,9 @@ from linkdrift.sources.scratch import materialize
 
 type Order = list[Column | str]
 
+# The heat in which the winners of all others meet. No partition has this number.
+_FINAL = -1
+
 
 def top_per_group(rows: DataFrame, keys: list[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, numbered as `place`.
@@ -22,16 +25,23 @@ def first_per_group(rows: DataFrame, keys: list[str], order: Order) -> DataFrame
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def flag_first(rows: DataFrame, keys: list[str], order: Order, eligible: Column) -> DataFrame:
+def flag_first(rows: DataFrame, keys: list[str], order: Order, eligible: Column, hot: HotKeys) -> DataFrame:
     """Keep all rows and add `is_first`: true for the first eligible row of each group.
 
-    Rows compete in heats, one per input partition, and only the winners of the heats meet in a final.
-    So no task gets more of a group than one input partition held, plus one row from each other.
+    If some group is hot, rows compete in heats, one per input partition, and only the winners meet in a
+    final. So no task gets more of a group than one input partition held, plus one row from each other.
     """
-    heats = rows.withColumns({"heat": F.spark_partition_id(), "eligible": eligible})
-    leads = F.row_number().over(Window.partitionBy(*keys, "eligible", "heat").orderBy(*order)) == 1
-    final = heats.withColumn("heat", F.when(leads & F.col("eligible"), -1).otherwise(F.col("heat")))
-    return final.withColumn("is_first", leads & (F.col("heat") == -1)).drop("heat", "eligible")
+
+    def leads(*within: str) -> Column:
+        rivals = Window.partitionBy(*keys, "eligible", *within).orderBy(*order)
+        return F.col("eligible") & (F.row_number().over(rivals) == 1)
+
+    rows = rows.withColumn("eligible", eligible)
+    if not hot:
+        return rows.withColumn("is_first", leads()).drop("eligible")
+    heats = rows.withColumn("heat", F.spark_partition_id())
+    final = heats.withColumn("heat", F.when(leads("heat"), _FINAL).otherwise(F.col("heat")))
+    return final.withColumn("is_first", leads("heat") & (F.col("heat") == _FINAL)).drop("heat", "eligible")
 
 
 def running_total(
@@ -51,6 +61,7 @@ def running_total(
         return rows.withColumn("running_total", total_over(keys, order, weight))
     banded = materialize(rows.withColumn("band", F.when(hot.holds(keys), band).otherwise(0)))
     totals = banded.where(hot.holds(keys)).groupBy(*keys, "band").agg(F.sum(weight).alias("total"))
-    offsets = totals.select(*keys, "band", (total_over(keys, ["band"], F.col("total")) - F.col("total")).alias("offset"))
+    before = total_over(keys, ["band"], F.col("total")) - F.col("total")
+    offsets = totals.select(*keys, "band", before.alias("offset"))
     total = total_over([*keys, "band"], order, weight) + F.coalesce("offset", F.lit(0))
     return banded.join(offsets, [*keys, "band"], "left").withColumn("running_total", total).drop("band", "offset")

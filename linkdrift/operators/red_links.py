@@ -1,4 +1,4 @@
-"""Red links: links whose target is no page."""
+"""Red links, whose target is no page, and links that a page move is about to break."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from linkdrift.functions.text import fold_title
 from linkdrift.operators.outdatedness import as_targets
 from linkdrift.operators.skew import lookup_join
-from linkdrift.schema import TARGET_NAME
+from linkdrift.schema import PAGE_NAME, TARGET_KEY, TARGET_NAME
 from linkdrift.sources.scratch import reusable
 
 
 def wanted_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The missing pages that are linked to, with the number of `links` to each."""
-    return links.groupBy(TARGET_NAME).agg(F.count("*").alias("links")).join(as_targets(pages), TARGET_NAME, "left_anti")
+    return links.groupBy(TARGET_KEY).agg(F.count("*").alias("links")).join(as_targets(pages), TARGET_KEY, "left_anti")
 
 
 def links_to_missing_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Every red link, with the number of links by which its target is wanted."""
-    red = lookup_join(links, wanted_pages(pages, links), TARGET_NAME)
+    red = lookup_join(links, reusable(wanted_pages(pages, links)), TARGET_KEY)
     return red.select(*links.columns, F.col("links").alias("wanted_by"))
 
 
@@ -27,5 +27,23 @@ def suggest_repairs(pages: DataFrame, links: DataFrame) -> DataFrame:
         F.col("page_namespace").alias("pl_namespace"), fold_title(F.col("page_title")).alias("folded")
     ).agg(F.count("*").alias("candidates"), F.min(F.struct("page_id", "page_title")).alias("first"))
     wanted = wanted_pages(pages, links).withColumn("folded", fold_title(F.col("pl_title")))
-    matched = lookup_join(reusable(wanted), spellings, ["pl_namespace", "folded"])
+    matched = lookup_join(reusable(wanted), spellings, ["folded", "pl_namespace"])
     return matched.select(*TARGET_NAME, "links", "candidates", "first.*")
+
+
+def links_to_moved_pages(pages_before: DataFrame, pages_after: DataFrame, links: DataFrame) -> DataFrame:
+    """The links whose target gets another name, with that name and the page that takes over the old one.
+
+    Links name their target, so they do not follow a move. Without a `successor_id`, the link turns red.
+    """
+    new_name = ["new_namespace", "new_title"]
+    renamed = pages_after.select("page_id", *PAGE_NAME).toDF("target_id", *new_name)
+    successors = as_targets(pages_after).select(*TARGET_KEY, F.col("target_id").alias("successor_id"))
+    moves = (
+        as_targets(pages_before)
+        .join(renamed, "target_id")
+        .where((F.col("pl_namespace") != F.col("new_namespace")) | (F.col("pl_title") != F.col("new_title")))
+        .join(successors, TARGET_KEY, "left")
+    )
+    affected = lookup_join(links, reusable(moves), TARGET_KEY)
+    return affected.select(*links.columns, F.col("target_id").alias("moved_id"), *new_name, "successor_id")

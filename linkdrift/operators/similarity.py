@@ -39,7 +39,8 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, min_s
     pairs = _count_shared(_candidates(ordered, threshold, min_shared), ordered)
     pairs = pairs.where((F.col("shared") >= min_shared) & _suffices(F.col("shared"), threshold))
     with_itself = leaders.where(F.col("twins") > 1).select(
-        *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "size")), F.col("size").alias("shared")
+        *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "size")),
+        F.col("size").alias("shared"),
     )
     return _expand_twins(pairs.unionByName(with_itself), sets)
 

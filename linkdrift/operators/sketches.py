@@ -37,11 +37,11 @@ def category_reach(links: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def gap_quantiles(edges: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per namespace of the source, approximate percentiles of the gaps above 0."""
-    fractions = [percent / 100 for percent in percents]
+    gaps = F.percentile_approx("gap_seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     summary = (
         edges.where(F.col("gap_seconds") > 0)
         .groupBy(F.col("source_namespace").alias("page_namespace"))
-        .agg(F.count("*").alias("edges"), F.percentile_approx("gap_seconds", fractions, QUANTILE_ACCURACY).alias("gaps"))
+        .agg(F.count("*").alias("edges"), gaps.alias("gaps"))
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "gaps")).alias("pct", "gap_seconds")
     return summary.select("page_namespace", "edges", by_percent).select("page_namespace", "pct", "edges", "gap_seconds")

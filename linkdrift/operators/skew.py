@@ -17,8 +17,13 @@ from linkdrift.session import shuffle_partitions
 
 # Any key beyond these holds under a thousandth of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 1000
+
+# Keys are counted in a sample of about this size, or of this share where that is more or the size is unknown.
 SAMPLE_BYTES = 8 * 1024 * 1024
+MIN_SAMPLE_SHARE = 0.0001
 MIN_SAMPLED_ROWS = 20
+
+# Slices are much smaller than a partition, so it does no harm when several are hashed to the same one.
 SLICES_PER_PARTITION = 16
 
 
@@ -59,7 +64,8 @@ class HotKeys:
     def _slices(self) -> dict[int, int]:
         if is_small(self._rows):
             return {}
-        sample = self._rows.sample(min(1.0, SAMPLE_BYTES / max(1, input_bytes(self._rows))), seed=1)
+        share = SAMPLE_BYTES / max(SAMPLE_BYTES, input_bytes(self._rows))
+        sample = self._rows.sample(max(share, MIN_SAMPLE_SHARE), seed=1)
         counts = sample.select(self._digest(sample.columns).alias("digest")).rollup("digest").count()
         top = dict(counts.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1).collect())
         partition_rows = top.pop(None, 0) / shuffle_partitions(sample.sparkSession)

@@ -36,6 +36,7 @@ def import_dump(warehouse: Warehouse, dump_folder: str, max_reject_share: float
     warehouse.set_up()
     parsed = parse_dump(read_dump_lines(warehouse.spark, str(dump_folder), STAGING_TABLES))
     draft = warehouse.staging.begin()
+    draft.notes["dump_folder"] = str(dump_folder)
     try:
         draft.route("dump_ledger", parsed, destination(), IMPORTED_TABLES)
     except (Py4JJavaError, PySparkException) as error:

@@ -27,6 +27,8 @@ def merge_snapshot(draft: Draft, snapshot: Snapshot, policy: Policy = DEFAULT_PO
     load_pages(draft, snapshot.tables["page"], policy)
     loads = [partial(load_links, draft, snapshot.tables[table.name], table, policy) for table in LINK_TABLES]
     run_together(draft.spark, loads)
+    if policy.max_removed_share < 1:
+        _check_removals(draft, policy.max_removed_share)
 
 
 def load_pages(draft: Draft, staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
@@ -63,6 +65,15 @@ def load_report(version: Version) -> DataFrame:
     )
 
 
+def _check_removals(draft: Draft, max_share: float) -> None:
+    excess = load_report(draft).where(F.col("rows_removed") > max_share * F.col("rows_before")).first()
+    if excess:
+        raise IntegrityError(
+            f"the load would remove {excess.rows_removed} of the {excess.rows_before} rows of {excess.table_name}; "
+            f"the limit is {max_share:.1%}"
+        )
+
+
 def _store_ledger(draft: Draft, name: str, ledger: DataFrame, like: str) -> None:
     quarantine = f"{name}_quarantine"
     to = F.when(F.col("kept"), name).otherwise(quarantine)

@@ -13,6 +13,8 @@ class Policy:
     """Whether a re-created page keeps its old id or takes the new one."""
     prune: bool = False
     """Delete the pages and links that the snapshot lacks, instead of keeping them for ever."""
+    max_removed_share: float = 1.0
+    """Fail if a load removes more of a base table than this, as pruning by an incomplete snapshot would."""
     fail_on_conflict: bool = False
     """Fail if a page moves onto another's name, instead of quarantining the other."""
     fail_on_tie: bool = False

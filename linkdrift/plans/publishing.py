@@ -10,6 +10,7 @@ from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.schema import BASE_TABLES, RESULT_TABLES
 from linkdrift.session import run_together
 from linkdrift.sources.database import Draft, Version
+from linkdrift.sources.scratch import scratch_scope
 from linkdrift.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,8 @@ def rebuild_results(draft: Draft, policy: Policy = DEFAULT_POLICY) -> None:
     rebuild_outdatedness(draft, policy)
     ties = Ties.ERROR if policy.fail_on_tie else Ties.ONE
     memberships, outdatedness, pages = map(draft.table, ("categorylinks", "pageoutdatedness", "page"))
-    draft.replace("categoryoutdated", rank_categories(memberships, outdatedness, pages, policy.places, ties))
+    with scratch_scope():
+        draft.replace("categoryoutdated", rank_categories(memberships, outdatedness, pages, policy.places, ties))
     check_tables(draft, RESULT_TABLES)
 
 

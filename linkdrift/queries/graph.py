@@ -9,10 +9,11 @@ from linkdrift.graph.components import page_components
 from linkdrift.graph.importance import pagerank
 from linkdrift.graph.network import link_edges, page_nodes
 from linkdrift.graph.paths import nearest_starts, oldest_within_reach
-from linkdrift.graph.redirects import first_forwards, follow_forwards
+from linkdrift.graph.redirects import first_forwards, follow_forwards, mark_redirects, redirect_effect
+from linkdrift.operators.links import clean_links
 from linkdrift.operators.outdatedness import outdated_pages
 from linkdrift.queries.sql_parts import NEWEST_SNAPSHOT, SUBCATEGORIES, WIKI_RESULTS, select
-from linkdrift.schema import PROJECT_NAMESPACE
+from linkdrift.schema import PAGELINKS, PROJECT_NAMESPACE
 from linkdrift.sources.tables import TableFolder
 
 _DESCENDANTS = """
@@ -21,6 +22,30 @@ _DESCENDANTS = """
         UNION SELECT root, child FROM descendants JOIN subcategories ON parent = category
     )"""
 
+_REDIRECTS = """
+    forwards AS (
+        SELECT r.page_id AS origin, t.page_id AS target
+        FROM newest_clean_page r
+        LEFT JOIN newest_pagelinks ON pl_from = r.page_id AND pl_namespace IS NOT NULL AND pl_title IS NOT NULL
+        LEFT JOIN newest_clean_page t ON t.page_namespace = pl_namespace AND t.page_title = pl_title
+        WHERE r.page_id IN (SELECT page_id FROM newest_page WHERE page_is_redirect = 1)
+        QUALIFY row_number() OVER (PARTITION BY r.page_id ORDER BY pl_namespace, pl_title) = 1
+    ),
+    walks (path, reached) AS (
+        SELECT [origin], target FROM forwards
+        UNION ALL
+        SELECT list_append(path, origin), target FROM walks JOIN forwards ON origin = reached
+        WHERE NOT list_contains(path, origin)
+    ),
+    redirects AS (
+        SELECT path[1] AS page_id,
+            CASE WHEN reached IS NULL THEN 'broken' WHEN list_contains(path, reached) THEN 'loop' ELSE 'resolved' END
+                AS status,
+            CASE WHEN status = 'resolved' THEN reached END AS final_id,
+            CASE WHEN status = 'resolved' THEN CAST(len(path) AS INT) END AS hops
+        FROM walks QUALIFY row_number() OVER (PARTITION BY path[1] ORDER BY len(path) DESC) = 1
+    )"""
+
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's PageRank `score`, and its outdatedness weighted by it as the `priority` of fixing it."""
@@ -117,31 +142,30 @@ TRANSITIVE_OUTDATEDNESS_SQL = select(
 def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every redirect of the newest snapshot with its final page, or as broken or looping."""
     tables = TableFolder(spark, data_dir)
-    return follow_forwards(first_forwards(tables.newest("page"), tables.newest("pagelinks")))
+    return follow_forwards(first_forwards(mark_redirects(tables.newest("page")), tables.newest("pagelinks")))
+
 
+REDIRECT_RESOLUTION_SQL = select("FROM redirects", NEWEST_SNAPSHOT, _REDIRECTS)
 
-REDIRECT_RESOLUTION_SQL = select(
-    """SELECT path[1] AS page_id,
-        CASE WHEN reached IS NULL THEN 'broken' WHEN list_contains(path, reached) THEN 'loop' ELSE 'resolved' END
-            AS status,
-        CASE WHEN status = 'resolved' THEN reached END AS final_id,
-        CASE WHEN status = 'resolved' THEN CAST(len(path) AS INT) END AS hops
-    FROM walks QUALIFY row_number() OVER (PARTITION BY path[1] ORDER BY len(path) DESC) = 1""",
+
+def redirect_outdatedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the newest snapshot whose outdatedness changes when their links are followed through redirects."""
+    tables = TableFolder(spark, data_dir)
+    pages, links = mark_redirects(tables.newest("page")), tables.newest("pagelinks")
+    return redirect_effect(pages, clean_links(links, PAGELINKS), follow_forwards(first_forwards(pages, links)))
+
+
+REDIRECT_OUTDATEDNESS_SQL = select(
+    """SELECT s.page_id, greatest(0, max(date_sub('second', t.page_touched, s.page_touched))) AS page_behind,
+        greatest(0, max(date_sub('second', f.page_touched, s.page_touched))) AS followed_behind
+    FROM newest_clean_pagelinks
+    JOIN newest_clean_page s ON s.page_id = pl_from
+    JOIN newest_clean_page t ON t.page_namespace = pl_namespace AND t.page_title = pl_title
+    LEFT JOIN redirects r ON r.page_id = t.page_id
+    LEFT JOIN newest_clean_page f ON f.page_id = if(r.page_id IS NULL, t.page_id, r.final_id)
+    GROUP BY 1 HAVING page_behind <> followed_behind""",
     NEWEST_SNAPSHOT,
-    """forwards AS (
-        SELECT r.page_id AS origin, t.page_id AS target
-        FROM newest_clean_page r
-        LEFT JOIN newest_pagelinks ON pl_from = r.page_id AND pl_namespace IS NOT NULL AND pl_title IS NOT NULL
-        LEFT JOIN newest_clean_page t ON t.page_namespace = pl_namespace AND t.page_title = pl_title
-        WHERE r.page_id IN (SELECT page_id FROM newest_page WHERE page_is_redirect = 1)
-        QUALIFY row_number() OVER (PARTITION BY r.page_id ORDER BY pl_namespace, pl_title) = 1
-    ),
-    walks (path, reached) AS (
-        SELECT [origin], target FROM forwards
-        UNION ALL
-        SELECT list_append(path, origin), target FROM walks JOIN forwards ON origin = reached
-        WHERE NOT list_contains(path, origin)
-    )""",
+    _REDIRECTS,
 )
 
 

@@ -15,7 +15,7 @@ from linkdrift.queries.sql_parts import (
     stamp_time,
 )
 from linkdrift.queries.workspace import stored, with_outdatedness
-from linkdrift.schema import PAGELINKS
+from linkdrift.schema import CATEGORYLINKS, PAGELINKS
 from linkdrift.sources.tables import TableFolder
 
 _PAGE_VERSIONS = f"""
@@ -67,9 +67,23 @@ PAGE_NAME_HISTORY_SQL = select(
 )
 
 
+def stamp_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose stamp goes back in time. A load accepts that, and their linkers then look more outdated."""
+    return history.backdated_pages(TableFolder(spark, data_dir).staged("page"))
+
+
+STAMP_REGRESSIONS_SQL = select(
+    """SELECT b.dump_date, b.page_id, b.touched AS page_touched, max(a.touched) AS latest_known,
+        date_sub('second', b.touched, latest_known) AS seconds_back
+    FROM versions a JOIN versions b ON a.page_id = b.page_id AND a.n < b.n AND a.touched > b.touched
+    GROUP BY 1, 2, 3""",
+    _PAGE_VERSIONS,
+)
+
+
 def link_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page's links change from one snapshot to the next."""
-    return history.link_turnover(TableFolder(spark, data_dir).staged("pagelinks"))
+    return history.link_turnover(TableFolder(spark, data_dir).staged("pagelinks"), PAGELINKS, by="pl_from")
 
 
 LINK_CHURN_SQL = select(
@@ -86,6 +100,27 @@ LINK_CHURN_SQL = select(
 )
 
 
+def membership_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's members change from one snapshot to the next. Production only ever sees the gains."""
+    staged = TableFolder(spark, data_dir).staged("categorylinks")
+    return history.link_turnover(staged, CATEGORYLINKS, by="cl_to").withColumnRenamed("cl_to", "category")
+
+
+MEMBERSHIP_CHURN_SQL = select(
+    """SELECT dump_date, cl_to AS category, count(*) FILTER (a.cl_from IS NULL) AS added,
+        count(*) FILTER (b.cl_from IS NULL) AS removed, count(*) - added - removed AS kept
+    FROM (SELECT next_day AS dump_date, cl_from, cl_to FROM members JOIN days USING (dump_date)) a
+    FULL JOIN members b USING (dump_date, cl_from, cl_to)
+    WHERE dump_date > (SELECT min(dump_date) FROM days) GROUP BY 1, 2 HAVING added + removed > 0""",
+    """days AS (
+        SELECT dump_date, lead(dump_date) OVER (ORDER BY dump_date) AS next_day FROM stg_categorylinks GROUP BY 1
+    ),
+    members AS (
+        SELECT DISTINCT dump_date, cl_from, cl_to FROM stg_categorylinks WHERE cl_from IS NOT NULL AND cl_to IS NOT NULL
+    )""",
+)
+
+
 def dead_link_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose outdatedness rests on links that the wiki has removed but production still keeps."""
     tables = TableFolder(spark, data_dir)

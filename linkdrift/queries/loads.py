@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from linkdrift.frames import union_all
 from linkdrift.functions.text import utf8_or_null
 from linkdrift.functions.times import parse_stamp
+from linkdrift.operators.health import snapshot_profile
 from linkdrift.operators.keys import staged_key_violations
 from linkdrift.operators.links import audit_merge, merge_links, orphans
 from linkdrift.operators.pages import PAGE_COLUMNS, Identity, clean_pages, judge_pages, upsert_pages
+from linkdrift.operators.red_links import links_to_moved_pages
 from linkdrift.plans.loading import load_links, load_pages
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.plans.publishing import check_tables
@@ -68,6 +70,25 @@ PAGE_UPSERT_CONFLICTS_SQL = select(
 )
 
 
+def moved_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production links that the next load turns red or points elsewhere, because their target has moved."""
+    tables = TableFolder(spark, data_dir)
+    merged = materialize(_page_ledger(tables).where(F.col("kept")).select(PAGE_COLUMNS))
+    return links_to_moved_pages(tables.pages, merged, tables.links)
+
+
+MOVED_PAGE_LINKS_SQL = select(
+    """SELECT l.*, m.page_id AS moved_id, m.page_namespace AS new_namespace, m.page_title AS new_title,
+        s.page_id AS successor_id
+    FROM wiki_pagelinks l
+    JOIN wiki_page t ON t.page_namespace = pl_namespace AND t.page_title = pl_title
+    JOIN merged_page m ON m.page_id = t.page_id
+    LEFT JOIN merged_page s ON s.page_namespace = pl_namespace AND s.page_title = pl_title
+    WHERE s.page_id IS DISTINCT FROM t.page_id""",
+    MERGED_TABLES,
+)
+
+
 def pagelinks_insert_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after adding the newest staged links that it lacks and whose source is a page."""
     return _commit_links(TableFolder(spark, data_dir), PAGELINKS)
@@ -185,6 +206,31 @@ STAGED_PAGE_REJECTS_SQL = select(
 )
 
 
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, growth and defects of every staged table in every snapshot, to spot an incomplete one before a load."""
+    tables = TableFolder(spark, data_dir)
+    return snapshot_profile({name: tables.staged(name) for name in STAGING_TABLES})
+
+
+SNAPSHOT_HEALTH_SQL = select(
+    """SELECT dump_date, table_name, count(null_key) AS row_count, count(*) FILTER (null_key) AS null_keys,
+        count(*) FILTER (strlen(title) > 255) AS long_titles, count(*) FILTER (bad_stamp) AS bad_stamps,
+        row_count / nullif(lag(row_count) OVER (PARTITION BY table_name ORDER BY dump_date), 0) - 1 AS growth
+    FROM (SELECT DISTINCT dump_date, unnest(['page', 'pagelinks', 'categorylinks']) AS table_name FROM staged)
+    LEFT JOIN staged USING (dump_date, table_name) GROUP BY 1, 2""",
+    f"""staged (dump_date, table_name, null_key, title, bad_stamp) AS (
+        SELECT dump_date, 'page', page_id IS NULL OR page_namespace IS NULL OR page_title IS NULL, page_title,
+            {stamp_time("page_touched")} IS NULL
+        FROM stg_page
+        UNION ALL
+        SELECT dump_date, 'pagelinks', pl_from IS NULL OR pl_namespace IS NULL OR pl_title IS NULL, pl_title, false
+        FROM stg_pagelinks
+        UNION ALL
+        SELECT dump_date, 'categorylinks', cl_from IS NULL OR cl_to IS NULL, cl_to, false FROM stg_categorylinks
+    )""",
+)
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the values that would break production's primary and unique keys."""
     tables = TableFolder(spark, data_dir)

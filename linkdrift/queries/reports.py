@@ -127,6 +127,22 @@ CATEGORY_RANK1_SQL = select(
 )
 
 
+def category_outdated_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-row rankings with ties kept: every most outdated page of the largest categories takes a place."""
+    tables = TableFolder(spark, data_dir)
+    outdated = outdatedness.outdated_pages(tables.pages, tables.links)
+    return categories.rank_categories(tables.memberships, outdated, tables.pages, ties=categories.Ties.ALL)
+
+
+CATEGORY_OUTDATED_TIES_SQL = select(
+    """SELECT r.* EXCLUDE (place)
+    FROM wiki_ranked r JOIN (SELECT cl_to, count(*) AS members FROM wiki_categorylinks GROUP BY 1) ON cl_to = category
+    QUALIFY dense_rank() OVER (PARTITION BY category ORDER BY page_outdatedness DESC) = 1
+    ORDER BY members DESC, category, page_id LIMIT 10""",
+    WIKI_RESULTS,
+)
+
+
 def category_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's share of outdated members and the exact spread of their gaps."""
     tables = TableFolder(spark, data_dir)

@@ -79,9 +79,9 @@ STREAM_PAGE_STATE_SQL = f"""
 def stream_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that a stream full of repeats adds to production, each once."""
     tables = TableFolder(spark, data_dir)
-    before = production_draft(tables).commit()
-    append_new_links(tables.stream("stg_pagelinks"), before.database).awaitTermination()
-    return before.database.latest().appended("pagelinks", since=before)
+    database = production_draft(tables).commit().database
+    append_new_links(tables.stream("stg_pagelinks"), database).awaitTermination()
+    return database.latest().appended("pagelinks")
 
 
 STREAM_NEW_LINKS_SQL = select(

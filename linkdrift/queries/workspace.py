@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkdrift.plans.publishing import adopt_tables, rebuild_outdatedness, rebuild_results
-from linkdrift.schema import BASE_TABLES
 from linkdrift.sources.database import Database, Draft, Version
 from linkdrift.sources.dump_files import write_dump_files
 from linkdrift.sources.scratch import scratch_folder
@@ -21,8 +20,7 @@ def empty_database(spark: SparkSession) -> Database:
 
 def production_draft(tables: TableFolder, warehouse: Warehouse | None = None) -> Draft:
     """A first version, not yet committed, whose base tables are the folder's production tables."""
-    paths = {name: tables.path(f"wiki_{name}") for name in BASE_TABLES}
-    return adopt_tables(warehouse or empty_warehouse(tables.spark), paths)
+    return adopt_tables(warehouse or empty_warehouse(tables.spark), tables.production_paths)
 
 
 def with_outdatedness(tables: TableFolder) -> Version:

@@ -20,6 +20,10 @@ SECONDS_PER_DAY = 86_400
 PAGE_NAME = ["page_namespace", "page_title"]
 TARGET_NAME = ["pl_namespace", "pl_title"]
 
+# Names as keys of joins and windows. Spark sorts by a prefix of the first key, so the selective column leads.
+PAGE_NAME_KEY = ["page_title", "page_namespace"]
+TARGET_KEY = ["pl_title", "pl_namespace"]
+
 
 def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])

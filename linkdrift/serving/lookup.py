@@ -29,7 +29,8 @@ def answer_lookups(requests: DataFrame, rankings: DataFrame) -> DataFrame:
         F.when(F.col("category").isNull(), "invalid").when(F.col("page_id").isNull(), "not_found").otherwise("found")
     )
     answer = [name for name in rankings.columns if name != "category"]
-    return lookup_join(requests, rankings, ["category"], "left").select(*requests.columns, status.alias("status"), *answer)
+    answered = lookup_join(requests, rankings, ["category"], "left")
+    return answered.select(*requests.columns, status.alias("status"), *answer)
 
 
 def explain_misses(

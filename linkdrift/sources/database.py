@@ -7,6 +7,7 @@ that they can see. No file is ever overwritten, and every earlier version stays
 
 import hashlib
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -14,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkdrift.errors import ConcurrentCommitError
+from linkdrift.errors import ConcurrentCommitError, NotPublished
 from linkdrift.frames import empty_frame, union_all
 from linkdrift.schema import extended
-from linkdrift.sources.files import Location
+from linkdrift.sources.files import Location, write_new_folder
 
-# A table is rewritten whole once it has this many folders of changes.
-MAX_PENDING_CHANGES = 16
+# Folders of appended or changed rows are merged whenever this many have piled up, which keeps reads short.
+MERGE_AT_FOLDERS = 16
 
 _DATA = "data/"
 
@@ -32,21 +33,35 @@ class Database:
         self.spark = spark
         self.root = Location(spark, str(root)).absolute
 
-    def version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in Location(self.spark, f"{self.root}/versions").names()]
-
     def version(self, number: int) -> "Version":
-        return Version(self, number, **json.loads(self.version_file(number).read_text()))
+        """A committed version. Version 0 is the state before the first commit, without tables."""
+        if number == 0:
+            return Version(self, 0, {}, {})
+        file = self.version_file(number)
+        if not file.exists():
+            raise NotPublished(f"{self.root} has no version {number}")
+        return Version(self, number, **json.loads(file.read_text()))
 
     def latest(self) -> "Version":
-        """The newest version, or version 0, without tables, if nothing has been committed."""
-        numbers = self.version_numbers()
-        return self.version(numbers[-1]) if numbers else Version(self, 0, {}, {})
+        """The newest version. Numbers have no gaps, so it is found without listing a stream's many commits."""
+
+        def is_unused(number: int) -> bool:
+            return not self.version_file(number).exists()
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return self.version(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1)
 
     def begin(self) -> "Draft":
         base = self.latest()
         return Draft(self, base.number + 1, base.tables, base.notes)
 
+    def restore(self, number: int) -> "Version":
+        """Publish an earlier version again, as the newest. No rows are copied and no version is lost."""
+        earlier = self.version(number)
+        return Draft(self, self.latest().number + 1, earlier.tables, earlier.notes).commit()
+
     def create_missing(self, schemas: Mapping[str, T.StructType]) -> None:
         """Commit, without rows, the tables that do not exist yet. Existing tables are kept."""
         draft = self.begin()
@@ -78,9 +93,10 @@ class Version:
         self.notes = notes
 
     def table(self, name: str) -> DataFrame:
-        entry, schema = self.tables[name], self.schema(name)
-        rows = self._read(schema, entry["folders"])
-        if not entry.get("changes"):
+        """The rows of a table: those written whole or appended, with any later upserts applied."""
+        schema, entry = self.schema(name), self.tables[name]
+        rows = self._read(schema, entry["folders"] + entry["additions"])
+        if not entry["changes"]:
             return rows
         change_schema = extended(schema, deleted=T.BooleanType())
         changes = union_all(
@@ -92,12 +108,13 @@ class Version:
         return changed.unionByName(rows.join(changes, entry["key"], "left_anti"))
 
     def schema(self, name: str) -> T.StructType:
+        if name not in self.tables:
+            raise NotPublished(f"version {self.number} of {self.database.root} has no table {name}")
         return T.StructType.fromJson(self.tables[name]["schema"])
 
-    def appended(self, name: str, since: "Version") -> DataFrame:
-        """The rows that a table has gained since an earlier version, if it has only been appended to."""
-        earlier = len(since.tables[name]["folders"])
-        return self._read(self.schema(name), self.tables[name]["folders"][earlier:])
+    def appended(self, name: str) -> DataFrame:
+        """The rows appended to a table since it was last written whole."""
+        return self._read(self.schema(name), self.tables[name]["additions"])
 
     def _path(self, folder: str) -> str:
         return f"{self.database.root}/{folder}" if folder.startswith(_DATA) else folder
@@ -127,9 +144,15 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as they were written."""
-        schema = self.schema(name)
-        folder = self._write(name, rows.select(schema.names))
-        self.tables[name]["folders"].append(folder)
+        schema, entry = self.schema(name), self.tables[name]
+        folder, additions = self._write(name, rows.select(schema.names)), entry["additions"]
+        additions.append(folder)
+        # Merging works like the carry in counting: only folders made of equally many appends are joined,
+        # so a row is rewritten a few times however long a stream runs.
+        carry = entry["appends"] = entry.get("appends", 0) + 1
+        while carry % MERGE_AT_FOLDERS == 0:
+            additions[-MERGE_AT_FOLDERS:] = [self._write(name, self._read(schema, additions[-MERGE_AT_FOLDERS:]))]
+            carry //= MERGE_AT_FOLDERS
         return self._read(schema, [folder])
 
     def upsert(self, name: str, changes: DataFrame, key: list[str], deleted: Column | None = None) -> None:
@@ -140,8 +163,8 @@ class Draft(Version):
         flag = F.lit(False) if deleted is None else deleted
         folder = self._write(name, changes.select(*self.schema(name).names, flag.alias("deleted")))
         entry = self.tables[name]
-        entry.update(key=key, changes=[*entry.get("changes", []), folder])
-        if len(entry["changes"]) >= MAX_PENDING_CHANGES:
+        entry.update(key=key, changes=[*entry["changes"], folder])
+        if len(entry["changes"]) >= MERGE_AT_FOLDERS:
             self.replace(name, self.table(name))
 
     def route(self, name: str, rows: DataFrame, to: Column, schemas: Mapping[str, T.StructType]) -> None:
@@ -169,9 +192,9 @@ class Draft(Version):
         return json.dumps({"tables": self.tables, "notes": self.notes})
 
     def _point(self, name: str, schema: T.StructType, folders: list[str]) -> None:
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
+        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders, "additions": [], "changes": []}
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{_DATA}{name}/{self.number:010d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._path(folder))
+        write_new_folder(rows, self._path(folder), *partition_by)
         return folder

@@ -49,7 +49,8 @@ def write_dump_files(lines: DataFrame, folder: str) -> None:
     Every task writes its own part of each table's dump, so a large dump is never funnelled into one file.
     """
     text = lines.select("dump_table", F.col("line").cast("string"))
-    text.write.partitionBy("dump_table").text(folder, compression="gzip", lineSep=_LINE_END)
+    writer = text.write.option("zlib.compress.level", "BEST_SPEED")
+    writer.partitionBy("dump_table").text(folder, compression="gzip", lineSep=_LINE_END)
 
 
 def _raw_lines(text: DataFrame) -> DataFrame:

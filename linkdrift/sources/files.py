@@ -1,16 +1,22 @@
-"""Metadata operations on any file system that Spark can reach. Rows never pass through here."""
+"""Files and folders on any file system that Spark can reach. Only metadata passes through this process."""
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_new_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet files to a path that nobody learns before they are complete, so no marker file is needed."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 class Location:
     """A file or folder, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -45,7 +51,7 @@ class Location:
 
     def create_once(self, text: str) -> bool:
         """Make the file appear complete in one step. Return False, changing nothing, if it exists."""
-        pending = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_pending-{uuid4().hex}")
+        pending = Location(self._spark, f"{self._path.getParent()}/_pending-{uuid4().hex}")._path
         stream = self._system.create(pending, False)
         try:
             stream.write(text.encode())

@@ -5,13 +5,18 @@ so that later joins broadcast it only if it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.errors import LinkdriftError
 from linkdrift.frames import is_small
-from linkdrift.sources.files import OwnFolder
+from linkdrift.sources.files import OwnFolder, write_new_folder
+
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -26,22 +31,32 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders made within it. Write out what is to last before that."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder in shared storage."""
-    return OwnFolder(spark, scratch_root(spark), label).absolute
+    return _new_folder(spark, label).absolute
 
 
 class Saved:
     """A DataFrame written to shared storage, with its row count and any `metrics` taken while writing."""
 
     def __init__(self, rows: DataFrame, **metrics: Column):
-        spark = rows.sparkSession
-        self._folder = OwnFolder(spark, scratch_root(spark), "step")
-        path = self._folder.absolute
+        self._folder = _new_folder(rows.sparkSession, "step")
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        rows.observe(observation, F.count("*").alias("row_count"), *named).write.parquet(path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self.rows = _written(rows.observe(observation, F.count("*").alias("row_count"), *named), self._folder.absolute)
         self.metrics = observation.get
         self.count: int = self.metrics["row_count"]
 
@@ -56,9 +71,21 @@ class Saved:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    return Saved(rows).rows
+    """Compute `rows` now, and return them as read back from shared storage."""
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare `rows` for being read more than once. Small ones are cheaper to recompute than to write."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, scratch_root(spark), label)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    write_new_folder(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

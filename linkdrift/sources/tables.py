@@ -14,7 +14,10 @@ from linkdrift.sources.files import Location
 
 INPUT_TABLES = {
     **{f"wiki_{name}": columns for name, columns in schema.BASE_TABLES.items()},
-    **{f"stg_{name}": schema.extended(columns, dump_date=schema.DATE) for name, columns in schema.STAGING_TABLES.items()},
+    **{
+        f"stg_{name}": schema.extended(columns, dump_date=schema.DATE)
+        for name, columns in schema.STAGING_TABLES.items()
+    },
     "dump_lines": schema.DUMP_LINES,
     "lookup_requests": schema.LOOKUP_REQUESTS,
     "sql_requests": schema.SQL_REQUESTS,
@@ -50,6 +53,11 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @property
+    def production_paths(self) -> dict[str, str]:
+        """Where the three production tables lie, by the name of the base table."""
+        return {name: self.path(f"wiki_{name}") for name in schema.BASE_TABLES}
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from linkdrift.errors import NotPublished
 from linkdrift.schema import PUBLISHED_TABLES, STAGING_TABLES
 from linkdrift.sources.database import Database
 from linkdrift.sources.tables import Snapshot
@@ -21,4 +22,6 @@ class Warehouse:
     def staged_snapshot(self) -> Snapshot:
         """What the last successful import has staged."""
         staged = self.staging.latest()
+        if "dump_folder" not in staged.notes:
+            raise NotPublished(f"no dump has been imported into {self.staging.root}")
         return Snapshot({name: staged.table(name) for name in STAGING_TABLES}, f"staging:{staged.number}")

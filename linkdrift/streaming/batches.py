@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkdrift.frames import in_session
 from linkdrift.sources.database import Database, Draft
-from linkdrift.sources.scratch import reusable
+from linkdrift.sources.scratch import reusable, scratch_scope
 
 
 def checkpointed(stream: DataFrame, root: str, job: str, interval: str | None) -> DataStreamWriter:
@@ -41,7 +41,8 @@ def commit_batches(
             # Spark saves a stateful operator's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, in_session(database.spark, batch))
+        with scratch_scope():
+            apply(draft, in_session(database.spark, batch))
         last_batches[job] = batch_id
         draft.commit()
 
