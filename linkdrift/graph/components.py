@@ -79,11 +79,12 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     graph = _trim(Saved(edges.select(F.xxhash64("tail").alias("tail"), F.xxhash64("head").alias("head"))))
     found = [empty_frame(edges.sparkSession, _MEMBERSHIP)]
     while graph.count:
-        labels = _first_reachable(graph.rows)
-        is_settled = F.col("label.ahead") == F.col("label.behind")
-        found.append(labels.where(is_settled).select("node", F.col("label.ahead").alias("component")))
-        undecided = label_ends(graph.rows, labels.where(~is_settled)).where(F.col("tail_label") == F.col("head_label"))
-        graph = _trim(graph.replace(undecided.select("tail", "head")))
+        labelled = label_ends(graph.rows, _first_reachable(graph.rows))
+        agreeing = materialize(labelled.where(F.col("tail_label") == F.col("head_label")).drop("head_label"))
+        is_settled = F.col("tail_label.ahead") == F.col("tail_label.behind")
+        # Nodes are taken from the edges inside a component: a lone node without one is on no cycle.
+        found.append(agreeing.where(is_settled).select("tail", "tail_label.ahead").distinct().toDF(*_MEMBERSHIP.names))
+        graph = _trim(graph.replace(agreeing.where(~is_settled).select("tail", "head")))
     graph.discard()
     components = union_all(found).withColumnRenamed("node", "renamed")
     return nodes.withColumn("renamed", F.xxhash64("node")).join(components, "renamed").drop("renamed")
