@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ from linkdrift.sources.database import Version
 from linkdrift.sources.scratch import scratch_folder, scratch_scope
 from linkdrift.sources.tables import TableFolder, snapshot_dates
 from linkdrift.sources.warehouse import Warehouse
+from linkdrift.streaming.batches import await_all
+from linkdrift.streaming.jobs import STREAM_JOBS, start_stream
+from linkdrift.streaming.snapshots import announce_snapshot
 
 PREVIEW_ROWS = 20
 
@@ -35,6 +39,12 @@ _ARGUMENTS = {
     "text": {"help": "one Spark SQL query"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the command 'queries'"},
     "version": {"type": int, "help": "number of the version to publish again"},
+    "name": {"help": "name of the table"},
+    "job": {"choices": STREAM_JOBS, "help": "the streaming job"},
+    "source": {"help": "folder of dump files for the job 'dumps', else of Parquet input tables"},
+    "day": {"type": date.fromisoformat, "help": "the snapshot's date, as YYYY-MM-DD"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'; else stop when caught up"},
+    "--database": {"default": "production", "help": "production, staging, or the name of a streaming job"},
     "--version": {"type": int, "help": "read this version instead of the newest"},
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
     "--max-reject-share": {"type": float, "default": 1.0, "help": "fail if more of a table's dump is rejected"},
@@ -83,6 +93,9 @@ def _parser() -> ArgumentParser:
     add("postprocess", _postprocess, "warehouse", *_POLICY_OPTIONS)
     add("backfill", _backfill, "warehouse", "tables", *_POLICY_OPTIONS)
     add("restore", _restore, "warehouse", "version")
+    add("stream", _stream, "warehouse", "job", "source", "--interval")
+    add("announce", _announce, "warehouse", "day")
+    add("table", _table, "warehouse", "name", "--database", "--version", "--output")
     add("lookup", _lookup, "warehouse", "category", "--version")
     add("sql", _sql, "warehouse", "text", "--version", "--output")
     add("run", _run, "query", "tables", "--output")
@@ -98,38 +111,53 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Publish existing Parquet tables as production, without copying them."""
     paths = TableFolder(spark, args.tables).production_paths
-    _announce(publish(adopt_tables(Warehouse(spark, args.warehouse), paths)))
+    _report(publish(adopt_tables(Warehouse(spark, args.warehouse), paths)))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The monthly job: import a dump, merge it into production and publish."""
     version = refresh(Warehouse(spark, args.warehouse), args.dump, _policy(args), args.max_reject_share)
-    _announce(version, load_report(version))
+    _report(version, load_report(version))
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """The first half of a refresh: replace the staging tables by a dump."""
     version = import_dump(Warehouse(spark, args.warehouse), args.dump, args.max_reject_share)
-    _announce(version, import_report(version))
+    _report(version, import_report(version))
 
 
 def _postprocess(spark: SparkSession, args: Namespace) -> None:
     """The second half of a refresh: merge what is staged and publish."""
     warehouse = Warehouse(spark, args.warehouse)
     version = postprocess(warehouse, warehouse.staged_snapshot(), _policy(args))
-    _announce(version, load_report(version))
+    _report(version, load_report(version))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish a version for each staged snapshot that has not been applied yet."""
     tables = TableFolder(spark, args.tables)
     days = snapshot_dates(tables.staged("page"))
-    _announce(backfill(Warehouse(spark, args.warehouse), days, tables.snapshot, _policy(args)))
+    _report(backfill(Warehouse(spark, args.warehouse), days, tables.snapshot, _policy(args)))
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Undo a refresh by publishing an earlier version again."""
-    _announce(Warehouse(spark, args.warehouse).production.restore(args.version))
+    _report(Warehouse(spark, args.warehouse).production.restore(args.version))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job, going on where it last stopped."""
+    await_all(start_stream(args.job, Warehouse(spark, args.warehouse), args.source, args.interval))
+
+
+def _announce(spark: SparkSession, args: Namespace) -> None:
+    """Tell the streaming job 'snapshots' that a snapshot is completely staged."""
+    announce_snapshot(Warehouse(spark, args.warehouse), args.day)
+
+
+def _table(spark: SparkSession, args: Namespace) -> None:
+    """Read any stored table, such as a quarantine or the result of a stream."""
+    _deliver(_published(spark, args, args.database).table(args.name), args.output)
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
@@ -148,27 +176,32 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    rows = QUERIES[args.query](spark, args.tables)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _preview(rows)
+    _deliver(QUERIES[args.query](spark, args.tables), args.output)
 
 
 def _policy(args: Namespace) -> Policy:
     return Policy(**{field.name: field.type(getattr(args, field.name)) for field in fields(Policy)})
 
 
-def _published(spark: SparkSession, args: Namespace) -> Version:
-    production = Warehouse(spark, args.warehouse).production
-    return production.latest() if args.version is None else production.version(args.version)
+def _published(spark: SparkSession, args: Namespace, name: str = "production") -> Version:
+    warehouse = Warehouse(spark, args.warehouse)
+    databases = {"production": warehouse.production, "staging": warehouse.staging}
+    database = databases.get(name) or warehouse.stream_database(name)
+    return database.latest() if args.version is None else database.version(args.version)
 
 
-def _announce(version: Version, report: DataFrame | None = None) -> None:
+def _report(version: Version, report: DataFrame | None = None) -> None:
     print(f"{version.database.root} is at version {version.number}")
     if report is not None:
         _preview(report)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _preview(rows)
+
+
 def _preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)

@@ -16,6 +16,7 @@ from linkdrift.queries.workspace import (
 from linkdrift.schema import STAGING_TABLES
 from linkdrift.sources.scratch import scratch_folder
 from linkdrift.sources.tables import TableFolder, snapshot_dates
+from linkdrift.streaming.batches import await_all
 from linkdrift.streaming.dumps import StreamedStaging
 from linkdrift.streaming.links import append_new_links, track_category_ranking, track_outdatedness
 from linkdrift.streaming.lookups import answer_lookup_stream, track_category_demand, trending_categories
@@ -51,18 +52,17 @@ STREAM_DUMP_IMPORT_SQL = select(
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh production for each snapshot as it is announced. Returns the last published `pageoutdatedness`."""
     tables = TableFolder(spark, data_dir)
-    warehouse, inbox = published_warehouse(tables), scratch_folder(spark, "inbox")
+    warehouse = published_warehouse(tables)
     for day in snapshot_dates(tables.staged("page")):
-        announce_snapshot(spark, inbox, day)
-    refresh_on_arrival(warehouse, inbox, tables.snapshot).awaitTermination()
+        announce_snapshot(warehouse, day)
+    refresh_on_arrival(warehouse, tables.snapshot).awaitTermination()
     return warehouse.production.latest().table("pageoutdatedness")
 
 
 def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current name and time of every page id, kept from a stream of staged rows."""
     database = empty_database(spark)
-    for query in track_pages(TableFolder(spark, data_dir).stream("stg_page"), database):
-        query.awaitTermination()
+    await_all(track_pages(TableFolder(spark, data_dir).stream("stg_page"), database))
     return database.latest().table("page_state")
 
 

@@ -25,6 +25,9 @@ MERGE_AT_FOLDERS = 16
 
 _DATA = "data/"
 
+# What a version lists for each table: the folders written whole, those appended, and those of upserts.
+_FOLDER_LISTS = ("folders", "additions", "changes")
+
 
 class Database:
     """A folder holding numbered versions of a set of tables."""
@@ -68,6 +71,15 @@ class Database:
         if draft.create_missing(schemas):
             draft.commit()
 
+    def start_from(self, other: "Version") -> None:
+        """If nothing is committed yet, commit the tables of another database's version, without copying rows."""
+        if self.latest().number == 0 and other.tables:
+            tables = {
+                name: entry | {part: [other.path(folder) for folder in entry[part]] for part in _FOLDER_LISTS}
+                for name, entry in other.tables.items()
+            }
+            Draft(self, 1, tables, {}).commit()
+
     def resume(self, work: str) -> "Draft | None":
         """The draft that was parked for `work` on top of the newest version, if there is one."""
         number = self.latest().number + 1
@@ -116,13 +128,14 @@ class Version:
         """The rows appended to a table since it was last written whole."""
         return self._read(self.schema(name), self.tables[name]["additions"])
 
-    def _path(self, folder: str) -> str:
+    def path(self, folder: str) -> str:
+        """Where a listed folder lies. A database's own are listed relative to it, so that it can be moved."""
         return f"{self.database.root}/{folder}" if folder.startswith(_DATA) else folder
 
     def _read(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        return self.spark.read.schema(schema).parquet(*map(self.path, folders))
 
 
 class Draft(Version):
@@ -173,7 +186,7 @@ class Draft(Version):
         The rows are written once. Table `name` shows all of them together, with all their columns.
         """
         folder = self._write(name, rows.withColumn("route", to), "route")
-        written = Location(self.spark, self._path(folder)).names()
+        written = Location(self.spark, self.path(folder)).names()
         for table, schema in schemas.items():
             self._point(table, schema, [f"{folder}/{part}" for part in written if part == f"route={table}"])
         self._point(name, rows.schema, [f"{folder}/{part}" for part in written])
@@ -196,5 +209,5 @@ class Draft(Version):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{_DATA}{name}/{self.number:010d}-{uuid4().hex}"
-        write_new_folder(rows, self._path(folder), *partition_by)
+        write_new_folder(rows, self.path(folder), *partition_by)
         return folder

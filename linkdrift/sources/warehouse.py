@@ -9,8 +9,11 @@ from linkdrift.sources.tables import Snapshot
 
 
 class Warehouse:
+    """A folder in shared storage with everything that the jobs keep between runs."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.staging = Database(spark, f"{root}/staging")
         self.production = Database(spark, f"{root}/production")
 
@@ -25,3 +28,10 @@ class Warehouse:
         if "dump_folder" not in staged.notes:
             raise NotPublished(f"no dump has been imported into {self.staging.root}")
         return Snapshot({name: staged.table(name) for name in STAGING_TABLES}, f"staging:{staged.number}")
+
+    def stream_root(self, job: str) -> str:
+        return f"{self.root}/streams/{job}"
+
+    def stream_database(self, job: str) -> Database:
+        """The tables of a streaming job. They are apart from production, so that each database has one writer."""
+        return Database(self.spark, self.stream_root(job))

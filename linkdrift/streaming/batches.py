@@ -49,6 +49,17 @@ def commit_batches(
     return checkpointed(stream, database.root, job, interval).outputMode(mode).foreachBatch(commit).start()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def accumulate(draft: Draft, name: str, additions: DataFrame, key: list[str], **totals: Column) -> None:
     """Fold a batch's `additions` into the stored rows with the same `key`, and upsert just those rows."""
     additions = reusable(additions)

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkdrift.operators.dump import parse_dump
 from linkdrift.plans.importing import IMPORTED_TABLES, destination
-from linkdrift.schema import STRING, extended
+from linkdrift.schema import STAGING_TABLES, STRING, extended
 from linkdrift.sources.dump_files import stream_dump_lines
+from linkdrift.sources.tables import Snapshot
 from linkdrift.streaming.batches import checkpointed
 
 
@@ -22,10 +23,15 @@ class StreamedStaging:
         self.root = root
 
     def watch(self, dump_folder: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
+        """Start staging the gzip files below `dump_folder`. Files must be moved there whole, not written in place."""
         parsed = parse_dump(stream_dump_lines(self.spark, str(dump_folder), files_per_batch))
         writer = checkpointed(parsed.withColumn("route", destination()), self.root, "dump_import", interval)
         return writer.format("parquet").partitionBy("route").start(f"{self.root}/data")
 
+    def snapshot(self) -> Snapshot:
+        """All that is staged so far, ready for `postprocess`."""
+        return Snapshot({name: self.table(name) for name in STAGING_TABLES})
+
     def table(self, name: str) -> DataFrame:
         routed = self.spark.read.schema(extended(IMPORTED_TABLES[name], route=STRING)).parquet(f"{self.root}/data")
         return routed.where(F.col("route") == name).drop("route")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
@@ -20,14 +20,13 @@ from linkdrift.sources.warehouse import Warehouse
 from linkdrift.streaming.batches import checkpointed
 
 
-def announce_snapshot(spark: SparkSession, inbox: str, day: date) -> None:
+def announce_snapshot(warehouse: Warehouse, day: date) -> None:
     """Declare that all three staged tables hold the whole snapshot of `day`."""
-    Location(spark, f"{inbox}/{day}-{uuid4().hex}.csv").create_once(f"{day}\n")
+    Location(warehouse.spark, f"{_inbox(warehouse)}/{day}-{uuid4().hex}.csv").create_once(f"{day}\n")
 
 
 def refresh_on_arrival(
     warehouse: Warehouse,
-    inbox: str,
     snapshot_of: Callable[[date], Snapshot],
     policy: Policy = DEFAULT_POLICY,
     interval: str | None = None,
@@ -37,6 +36,10 @@ def refresh_on_arrival(
     def apply(announcements: DataFrame, _batch_id: int) -> None:
         backfill(warehouse, snapshot_dates(announcements), snapshot_of, policy)
 
-    Location(warehouse.spark, inbox).make_folder()
-    stream = warehouse.spark.readStream.schema(columns(dump_date=DATE)).csv(inbox, mode="FAILFAST")
+    Location(warehouse.spark, _inbox(warehouse)).make_folder()
+    stream = warehouse.spark.readStream.schema(columns(dump_date=DATE)).csv(_inbox(warehouse), mode="FAILFAST")
     return checkpointed(stream, warehouse.production.root, "snapshots", interval).foreachBatch(apply).start()
+
+
+def _inbox(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/announcements"

@@ -7,10 +7,12 @@ import pytest
 from linkdrift import Warehouse
 from linkdrift.cli import main
 from linkdrift.queries.catalog import QUERIES
+from linkdrift.queries.streams import STREAM_OUTDATEDNESS_SQL
+from linkdrift.streaming.jobs import STREAM_JOBS
 from tests.support.dumps import write_dump
 from tests.support.odd_wiki import DAYS, staged_on
 from tests.support.plain import Production
-from tests.support.tables import rows_of
+from tests.support.tables import duck_rows, rows_of
 
 
 @pytest.fixture
@@ -30,6 +32,10 @@ def test_load_query_and_undo(spark, run, wiki, tmp_path, capsys):
     assert run("sql", root, "SELECT count(*) AS places FROM categoryoutdated") == 0
     assert "|places|" in capsys.readouterr().out
 
+    assert run("table", root, "staged_page_quarantine") == 0
+    assert run("table", root, "dump_quarantine", "--database", "staging") == 0
+    assert capsys.readouterr().out.count("|reason") == 2
+
     assert run("restore", root, 1) == 0
     assert run("lookup", root, "Living_villagers") == 1
     assert "not in the rankings" in capsys.readouterr().err
@@ -45,12 +51,25 @@ def test_failures_give_a_reason_and_status_1(run, tmp_path, capsys):
     assert "only SELECT" in capsys.readouterr().err
 
 
-def test_existing_tables_can_be_adopted(run, sample_dir, empty_dir, tmp_path, capsys):
+def test_adopted_tables_can_be_kept_current_by_a_stream(spark, run, sample_dir, empty_dir, tmp_path, capsys):
     assert run("adopt", tmp_path, sample_dir) == 0
     assert run("lookup", tmp_path, "Living_villagers") == 0
     assert run("backfill", tmp_path, empty_dir) == 0
     assert capsys.readouterr().out.endswith("is at version 1\n")
 
+    assert run("stream", tmp_path, "outdatedness", sample_dir) == 0
+    assert run("table", tmp_path, "pageoutdatedness", "--database", "outdatedness", "--output", tmp_path / "gaps") == 0
+    expected = sorted(row[:2] for row in duck_rows(sample_dir, STREAM_OUTDATEDNESS_SQL))
+    assert rows_of(spark.read.parquet(str(tmp_path / "gaps"))) == expected
+    assert Warehouse(spark, tmp_path).production.latest().number == 1
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_starts_on_a_new_warehouse(run, empty_dir, tmp_path, job):
+    assert run("setup", tmp_path) == 0
+    assert run("announce", tmp_path, "2024-02-01") == 0
+    assert run("stream", tmp_path, job, empty_dir) == 0
+
 
 def test_ready_made_queries_can_be_listed_and_run(spark, run, wiki, odd_dir, tmp_path, capsys):
     assert run("queries") == 0

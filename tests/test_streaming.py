@@ -12,6 +12,7 @@ from linkdrift.queries import streams
 from linkdrift.queries.workspace import published_warehouse, with_outdatedness
 from linkdrift.sources.database import Database, Draft
 from linkdrift.sources.tables import INPUT_TABLES
+from linkdrift.streaming.batches import await_all
 from linkdrift.streaming.dumps import StreamedStaging
 from linkdrift.streaming.links import append_new_links, track_category_ranking, track_outdatedness
 from linkdrift.streaming.lookups import answer_lookup_stream, track_category_demand, trending_categories
@@ -36,8 +37,7 @@ def deliver(spark, wiki, tmp_path, monkeypatch):
         def run_with_half(number):
             pq.write_table(arrow_table(schema, rows[number::2]), inbox / f"{number}.parquet")
             started = start(spark.readStream.schema(schema).parquet(str(inbox)))
-            for query in reversed(started if isinstance(started, list) else [started]):
-                query.awaitTermination()
+            await_all(started if isinstance(started, list) else [started])
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
             patch.setattr(Draft, "commit", commit_and_crash)
@@ -107,15 +107,15 @@ def test_each_dump_file_is_staged_once(spark, wiki, tmp_path):
     staging.watch(inbox).awaitTermination()
     staging.watch(write_dump(inbox, staged), files_per_batch=2).awaitTermination()
     for table, rows in staged.items():
-        assert_same_rows(staging.table(table).collect(), rows)
+        assert_same_rows(staging.snapshot().tables[table].collect(), rows)
     assert rows_of(staging.table("dump_quarantine").select("raw")) == [(DAMAGED_LINES[0],)]
 
 
 def test_only_announced_snapshots_are_applied_and_each_once(spark, wiki, odd_dir, tmp_path):
-    warehouse, inbox = warehouse_on(spark, odd_dir, tmp_path / "warehouse"), str(tmp_path / "announcements")
+    warehouse = warehouse_on(spark, odd_dir, tmp_path / "warehouse")
     for _ in range(2):
-        announce_snapshot(spark, inbox, DAYS[0])
-        refresh_on_arrival(warehouse, inbox, TableFolder(spark, odd_dir).snapshot).awaitTermination()
+        announce_snapshot(warehouse, DAYS[0])
+        refresh_on_arrival(warehouse, TableFolder(spark, odd_dir).snapshot).awaitTermination()
         version = warehouse.production.latest()
         assert (version.number, applied_snapshots(version)) == (2, {DAYS[0]: 2})
     assert_published(version, monthly_states(wiki)[DAYS[0]])
