@@ -11,7 +11,7 @@ from linkdrift.functions.times import seconds_between
 from linkdrift.operators.skew import lookup_join
 from linkdrift.schema import SECONDS_PER_DAY
 from linkdrift.session import run_together
-from linkdrift.sources.scratch import Saved, materialize
+from linkdrift.sources.scratch import Saved
 
 # Each age band with the days at which it starts and ends.
 AGE_BANDS = {
@@ -21,7 +21,7 @@ AGE_BANDS = {
     "share_old": (730, float("inf")),
 }
 
-# Shares sum to 1, so at this many steps per share only about 100,000 grid cells can be occupied.
+# Shares sum to 1, so at this many steps across their range under half a million grid cells can be occupied.
 GRID_STEPS = 50
 
 # K-means can end in a poor local optimum, so the best of several seeded runs is taken.
@@ -47,18 +47,19 @@ def age_profiles(pages: DataFrame, memberships: DataFrame, min_members: int = 5)
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add to each profile the `cluster_id` of the nearest k-means centre; 0 has the most fresh members."""
-    profiles = materialize(profiles)
-    distances = F.array(*map(_squared_distance, _centres(profiles, clusters)))
-    return profiles.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    saved = Saved(profiles, widest_range=F.greatest(*(F.max(name) - F.min(name) for name in AGE_BANDS)))
+    cell_width = (saved.metrics["widest_range"] or 1.0) / GRID_STEPS
+    distances = F.array(*map(_squared_distance, _centres(saved.rows, cell_width, clusters)))
+    return saved.rows.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def _squared_distance(centre: list[float]) -> Column:
     return sum((F.col(name) - share) ** 2 for name, share in zip(AGE_BANDS, centre))
 
 
-def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, cell_width: float, clusters: int) -> list[list[float]]:
     """One pass counts the profiles per grid cell. K-means iterates over that bounded summary, in a fixed order."""
-    cell = [(F.round(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in AGE_BANDS]
+    cell = [(F.round(F.col(name) / cell_width) * cell_width).alias(name) for name in AGE_BANDS]
     grid = Saved(profiles.groupBy(cell).count())
     if not grid.count:
         return [[0.0] * len(AGE_BANDS)]

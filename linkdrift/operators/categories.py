@@ -44,6 +44,7 @@ def member_gaps(memberships: DataFrame, outdatedness: DataFrame, how: str = "lef
 
 
 def category_sizes(memberships: DataFrame) -> DataFrame:
+    """Every category's number of `members`, outdated or not."""
     return memberships.groupBy(F.col("cl_to").alias("category")).agg(F.count("*").alias("members"))
 
 
@@ -78,6 +79,7 @@ def tied_leaders(memberships: DataFrame, outdatedness: DataFrame) -> DataFrame:
 
 
 def with_page_names(rows: DataFrame, pages: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the namespace and title of each row's `page_id`."""
     return lookup_join(rows, pages.select("page_id", *PAGE_NAME), ["page_id"], hot=hot)
 
 
@@ -96,8 +98,8 @@ def rank_categories(
         sizes, hot = category_sizes(memberships), HotKeys(memberships, ["cl_to"])
         leaders = lookup_join(tied_leaders(memberships, outdatedness), sizes, ["category"], hot=hot)
     top = leaders.orderBy(F.desc("members"), "category", "page_id").limit(places)
-    # Names are fetched last, for no more than `places` rows, so the page table is never shuffled here.
-    rankings = pages.join(F.broadcast(top), "page_id").select(RANKING_COLUMNS)
+    # Names are fetched last. The limit tells Spark how few rows need one, so it leaves the page table unshuffled.
+    rankings = pages.join(top, "page_id").select(RANKING_COLUMNS)
     if ties is Ties.ERROR:
         rankings = reusable(rankings)
         check_integrity({"categoryoutdated": rankings})

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from linkdrift.functions.sql_literals import LITERAL, from_byte_text, string_bytes, to_byte_text, typed_value
 from linkdrift.schema import STAGING_TABLES
 
-_HEAD = r"\AINSERT INTO `\w++` (?:\(`[^`]++`(?:, `[^`]++`)*+\) )?+VALUES "
+_HEAD = r"\AINSERT INTO `\w++` (?:\(`[^`]++`(?:, ?`[^`]++`)*+\) )?+VALUES "
 
 # Matches each tuple exactly where the previous match ended, and lastly the closing semicolon, for which
 # group 1 is empty. One pass thus both splits a statement and proves that it is well-formed.

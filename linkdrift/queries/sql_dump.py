@@ -8,7 +8,7 @@ from linkdrift.schema import STAGING_TABLES
 
 _VALUE = "(?:NULL|-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?|''(?:[^''§]|§.|'''')*'')"
 _TUPLE = f"[(]{_VALUE}(?:,{_VALUE})*[)]"
-_HEAD = "INSERT INTO `[a-z]+` (?:[(]`[^`]+`(?:, `[^`]+`)*[)] )?VALUES "
+_HEAD = "INSERT INTO `[a-z]+` (?:[(]`[^`]+`(?:, ?`[^`]+`)*[)] )?VALUES "
 _CONTENT = r"""CASE WHEN starts_with(v, '''') THEN CAST(coalesce(array_to_string(list_transform(
     regexp_extract_all(v[2:-2], '§.|''''|[^§'']+'),
     lambda t: CASE t WHEN '''''' THEN '''' WHEN '§§' THEN '\x5C' WHEN '§0' THEN '\x00' WHEN '§b' THEN '\x08'

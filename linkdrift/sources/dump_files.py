@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.errors import DumpError
+from linkdrift.schema import STAGING_TABLES
 from linkdrift.sources.files import Location
 
 # Gzip shrinks a dump about eightfold, so this much unpacks to a comfortable task.
@@ -48,7 +49,9 @@ def write_dump_files(lines: DataFrame, folder: str) -> None:
 
     Every task writes its own part of each table's dump, so a large dump is never funnelled into one file.
     """
-    text = lines.select("dump_table", F.col("line").cast("string"))
+    # The subject becomes a folder name, which arbitrary text cannot be.
+    subject = F.when(F.col("dump_table").isin(*STAGING_TABLES), F.col("dump_table")).otherwise("other")
+    text = lines.select(subject.alias("dump_table"), F.col("line").cast("string"))
     writer = text.write.option("zlib.compress.level", "BEST_SPEED")
     writer.partitionBy("dump_table").text(folder, compression="gzip", lineSep=_LINE_END)
 

@@ -33,7 +33,7 @@ def frame(spark, schema, rows):
 def write_tables(folder, tables):
     """Write a complete input folder, in which the tables that are not given are empty."""
     for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), Path(folder, f"{name}.parquet"))
+        pq.write_table(arrow_table(schema, tables.get(name, [])), Path(folder, f"{name}.parquet"), row_group_size=4000)
     return str(folder)
 
 

@@ -7,9 +7,11 @@ from statistics import mean
 
 from linkdrift.graph.communities import detect_communities
 from linkdrift.graph.components import connected_components, cyclic_components
+from linkdrift.graph.importance import pagerank
 from linkdrift.graph.paths import nearest_starts
 from linkdrift.graph.redirects import follow_forwards
 from linkdrift.queries.graph import link_communities
+from linkdrift.sources.scratch import Saved
 from tests.support.plain import Production, reachable
 from tests.support.tables import assert_same_rows, frame, rows_of
 
@@ -59,6 +61,21 @@ def test_a_search_goes_as_deep_as_the_graph(spark):
     assert rows_of(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 
+def test_an_iteration_survives_losing_all_that_executors_hold(at_scale, monkeypatch):
+    nodes, edges = nodes_of(at_scale, range(50)), edges_of(at_scale, random_edges(range(50), 120))
+    undisturbed = pagerank(nodes, edges, iterations=4).collect()
+    environment, replace = at_scale._jvm.org.apache.spark.SparkEnv.get(), Saved.replace
+
+    def replace_after_loss(state, rows, **metrics):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in at_scale._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+        return replace(state, rows, **metrics)
+
+    monkeypatch.setattr(Saved, "replace", replace_after_loss)
+    assert_same_rows(pagerank(nodes, edges, iterations=4).collect(), undisturbed)
+
+
 def test_long_chains_of_redirects(spark):
     chains = [range(101), range(200, 220), [*range(300, 340), 320]]
     forwards = [(page, "open", onward, 1) for chain in chains for page, onward in pairwise(chain)]

@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from linkdrift import TableFolder
 from linkdrift.graph.network import link_edges
+from linkdrift.learning.age_clusters import AGE_BANDS, cluster_profiles
 from linkdrift.learning.link_suggestion import HALF_WEIGHT_SECONDS, suggest_links
 from linkdrift.learning.touch_forecast import forecast_touches
 from linkdrift.operators.outdatedness import outdated_pages
 from linkdrift.queries import estimates, graph
+from linkdrift.queries.reports import RESOLVE_LINKS_SQL
 from linkdrift.schema import BASE_TABLES, RESULT_TABLES
 from tests.support.odd_wiki import DAYS
+from tests.support.plain import stamp_time
 from tests.support.tables import assert_same_rows, at, duck_rows, frame, rows_of
 
 
+def edges_in(folder):
+    return [edge[:2] for edge in duck_rows(folder, RESOLVE_LINKS_SQL)]
+
+
 def lists_by_page(rows):
     """From rows of page, place, suggestion and score to each page's suggestions, checking their order."""
     lists = {}
@@ -37,7 +44,7 @@ def test_the_touch_forecast_beats_chance_on_the_month_it_has_not_seen(spark, sam
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_the_newest_snapshot_does_not_influence_the_forecast(spark, odd_dir):
+def test_the_newest_snapshot_decides_the_outcome_but_not_the_forecast(spark, wiki, odd_dir):
     tables, is_newest = TableFolder(spark, odd_dir), F.col("dump_date") == DAYS[-1]
     pages, links = tables.staged("page"), tables.staged("pagelinks")
     all_touched = pages.withColumn("page_touched", F.coalesce(F.when(is_newest, b"20300101000000"), "page_touched"))
@@ -46,6 +53,11 @@ def test_the_newest_snapshot_does_not_influence_the_forecast(spark, odd_dir):
     assert original and {row[:2] for row in original} <= {row[:2] for row in altered}
     assert all(row.touched for row in altered)
 
+    stamps = sorted((row[-1], row[0], row[5]) for row in wiki["stg_page"] if None not in row[:3] and stamp_time(row[5]))
+    before, after = ({page: stamp for dumped, page, stamp in stamps if dumped == day} for day in DAYS[-2:])
+    outcomes = [(page, after[page] > before[page]) for page in before if page in after]
+    assert sorted((row.page_id, row.touched) for row in original) == outcomes
+
 
 def test_suggested_categories_beat_the_largest_ones(spark, sample_dir):
     hidden, sizes = defaultdict(set), Counter()
@@ -62,9 +74,19 @@ def test_suggested_categories_beat_the_largest_ones(spark, sample_dir):
     assert np.mean([bool(suggested[page] & hidden[page]) - bool(largest & hidden[page]) for page in suggested]) >= 0.05
 
 
-def test_suggested_categories_do_not_depend_on_the_plan(spark, at_scale, odd_dir):
-    plain, salted = (rows_of(estimates.category_suggestion(session, odd_dir)) for session in (spark, at_scale))
-    assert plain and plain == salted
+def test_suggested_categories_are_those_with_the_most_votes(at_scale, wiki, odd_dir):
+    ids, sources, members = ({row[0] for row in wiki[f"wiki_{name}"]} for name in BASE_TABLES)
+    held_out = {page for page in ids & sources & members if page % 5 == 0}
+    known = [row for row in wiki["wiki_categorylinks"] if row[0] not in held_out]
+    edges, sizes = edges_in(odd_dir), Counter(category for _, category in known)
+    expected = []
+    for page in held_out:
+        neighbours = [tail + head - page for tail, head in edges if page in (tail, head) and tail != head]
+        votes = Counter(category for neighbour in neighbours for member, category in known if member == neighbour)
+        ranked = sorted((-votes[category] - size / len(known), category) for category, size in sizes.items())
+        expected += [(page, place, category, -score) for place, (score, category) in enumerate(ranked[:3], start=1)]
+    assert expected
+    assert_same_rows(estimates.category_suggestion(at_scale, odd_dir).collect(), expected)
 
 
 def spread(points, labels):
@@ -79,17 +101,37 @@ def plain_k_means(points, seed):
     return labels
 
 
-def test_age_clusters_are_nearly_the_tightest_possible(spark, sample_dir):
-    rows = estimates.category_age_clusters(spark, sample_dir).collect()
+def assert_nearly_tightest(rows):
+    points = np.array([[row[name] for name in AGE_BANDS] for row in rows])
+    labels = np.array([row.cluster_id for row in rows])
+    assert set(labels) == {0, 1, 2, 3}
+    assert spread(points, labels) <= 1.2 * min(spread(points, plain_k_means(points, seed)) for seed in range(100))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_age_clusters_are_nearly_the_tightest_possible(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = estimates.category_age_clusters(spark, folder).collect()
     shares = """
         SELECT cl_to, avg((days < 30)::INT), avg((days >= 30 AND days < 180)::INT),
             avg((days >= 180 AND days < 730)::INT), avg((days >= 730)::INT)
         FROM (SELECT page_id, epoch(max(page_touched) OVER () - page_touched) / 86400 AS days FROM wiki_page)
         JOIN wiki_categorylinks ON cl_from = page_id GROUP BY 1 HAVING count(*) >= 5"""
-    assert_same_rows([row[:5] for row in rows], duck_rows(sample_dir, shares))
-    points, labels = np.array([row[1:5] for row in rows]), np.array([row.cluster_id for row in rows])
-    assert set(labels) == {0, 1, 2, 3}
-    assert spread(points, labels) <= 1.2 * min(spread(points, plain_k_means(points, seed)) for seed in range(100))
+    assert_same_rows([row[:5] for row in rows], duck_rows(folder, shares))
+    assert_nearly_tightest(rows)
+
+
+def test_very_similar_profiles_are_still_told_apart(spark):
+    profiles = np.random.default_rng(1).dirichlet([10**6] * 4, size=100).tolist()
+    schema = ", ".join(f"{name} double" for name in AGE_BANDS)
+    assert_nearly_tightest(cluster_profiles(frame(spark, schema, profiles)).collect())
+
+
+def test_only_new_links_between_pages_are_suggested(spark, wiki, odd_dir):
+    suggested = lists_by_page(estimates.link_suggestion(spark, odd_dir))
+    links, ids = {(page, head) for page in suggested for head in suggested[page]}, {row[0] for row in wiki["wiki_page"]}
+    assert links and links.isdisjoint(edges_in(odd_dir))
+    assert all(tail != head and {tail, head} <= ids for tail, head in links)
 
 
 def test_suggested_links_recover_hidden_ones_better_than_the_most_linked_pages(spark, sample_dir):

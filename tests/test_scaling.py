@@ -11,7 +11,7 @@ from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
 from linkdrift.queries import adhoc, loads
 from linkdrift.schema import PAGELINKS
 from linkdrift.session import fork_session
-from tests.support.tables import rows_of
+from tests.support.tables import at, rows_of, write_tables
 
 ROWS = 6000
 
@@ -86,6 +86,36 @@ def test_without_a_hot_source_links_and_pages_are_shuffled_once_each(cluster, sa
     assert plan.count("hashpartitioning") == 2
 
 
+@pytest.fixture(scope="module")
+def hub_dir(tmp_path_factory):
+    """A wiki in which a third of the links go to one page, and a third of the memberships to one category."""
+    pairs = [(page, str(other)) for page in range(1, ROWS) for other in (0, page, page + 1)]
+    tables = {
+        "wiki_page": [(page, 0, str(page), at(page)) for page in range(ROWS)],
+        "wiki_pagelinks": [(page, 0, title) for page, title in pairs],
+        "wiki_categorylinks": pairs,
+    }
+    return write_tables(tmp_path_factory.mktemp("hub"), tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [adhoc.adhoc_page_degrees, adhoc.adhoc_maintenance_lists, adhoc.adhoc_link_json, adhoc.adhoc_category_outliers],
+)
+def test_saved_sql_lets_adaptive_execution_split_its_hot_join(at_scale, hub_dir, query, capsys):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.files.maxPartitionBytes": "32k",
+    }
+    result = query(fork_session(at_scale, scaled_down), hub_dir)
+    result.collect()
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_filters_and_projections_reach_the_scan(at_scale, sample_dir, capsys):
     plan = plan_of(loads.sortkey_decode(at_scale, sample_dir), capsys)
     assert "EqualTo(dump_date," in plan
