@@ -4,6 +4,7 @@ The text is parsed by Spark itself, so the guard sees exactly what Spark would r
 module that looks at parsed plans.
 """
 
+import math
 from collections.abc import Collection, Iterator
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,9 @@ from linkdrift.schema import PUBLISHED_TABLES
 # Built-in functions that call any Java method, or open a file named in an argument.
 FORBIDDEN_FUNCTIONS = frozenset({"reflect", "try_reflect", "java_method", "from_protobuf", "to_protobuf"})
 
+# Built-in functions whose options can name a file, each with the number of arguments before the options.
+ARGUMENTS_BEFORE_OPTIONS = {"from_xml": 2, "schema_of_xml": 1, "from_avro": 2, "schema_of_avro": 1}
+
 # Frequent parts of a plan that hold neither tables nor calls. Skipping them only saves time.
 _INERT_PARTS = frozenset({"Literal", "UnresolvedAttribute", "ExprId", "AliasIdentifier", "Nil$", "None$"})
 
@@ -117,6 +121,8 @@ class SelectGuard:
         match kind:
             case "UnresolvedFunction":
                 name = _name(part.nameParts())
+                if part.arguments().size() > ARGUMENTS_BEFORE_OPTIONS.get(name[-1], math.inf):
+                    raise RefusedQuery(f"passes options to {name[-1]}, which can make it read a file")
             case "UnresolvedTableValuedFunction":
                 name = _name(part.name())
             case "UnresolvedGenerator":

@@ -21,6 +21,7 @@ ALLOWED = [
     "(SELECT pl_from FROM pagelinks) EXCEPT (SELECT cl_from FROM categorylinks)",
     "SELECT * FROM page WHERE EXISTS (SELECT 1 FROM pagelinks WHERE pl_from = page_id)",
     "SELECT * FROM IDENTIFIER('pa' || 'ge')",
+    "SELECT from_xml('<a/>', 'b INT')",
 ]
 
 REFUSED = [
@@ -38,6 +39,7 @@ REFUSED = [
     "SELECT * FROM VALUES (reflect('java.lang.Math', 'abs', -1))",
     "SELECT transform(array(1), x -> reflect('java.lang.Math', 'abs', x))",
     "SELECT * FROM parquet.`/no/such/folder`",
+    "SELECT from_xml('<a/>', 'b INT', map('rowValidationXSDPath', '/no/such/file'))",
     "SELECT * FROM default.page",
     "SELECT * FROM IDENTIFIER('stg_' || 'page')",
     "SELECT (SELECT max(id) FROM accounts)",

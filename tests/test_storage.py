@@ -1,12 +1,13 @@
 """Versioned tables and scratch storage."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkdrift.errors import ConcurrentCommitError, NotPublished
+from linkdrift.errors import ConcurrentCommitError, LinkdriftError, NotPublished
 from linkdrift.session import run_together
 from linkdrift.sources.database import Database
 from linkdrift.sources.scratch import Saved, materialize, scratch_root, scratch_scope
@@ -102,6 +103,13 @@ def test_steps_are_saved_in_the_checkpoint_folder(spark):
     assert not folder.exists()
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert scratch_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    with pytest.raises(LinkdriftError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_only_what_was_made_within_it(spark):
     with scratch_scope():
         outer = folder_of(materialize(spark.range(1)))
