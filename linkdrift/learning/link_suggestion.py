@@ -14,9 +14,6 @@ from linkdrift.sources.scratch import materialize, reusable
 # A target counts half once its age and its own outdatedness add up to this.
 HALF_WEIGHT_SECONDS = 10 * 365 * SECONDS_PER_DAY
 
-# A very long list is ordered in this many bands per doubling of the value that it is ordered by.
-BANDS_PER_DOUBLING = 512
-
 
 def suggest_links(pages: DataFrame, edges: DataFrame, outdatedness: DataFrame, places: int = 5) -> DataFrame:
     """For every page, up to `places` new targets by falling `score`, the product of:
@@ -53,8 +50,7 @@ def _rank_targets(linked: DataFrame, members: DataFrame, freshness: DataFrame) -
         .withColumn("affinity", F.col("linkers") / F.col("pages"))
         .withColumn("score", F.col("affinity") * F.col("freshness"))
     )
-    band = F.floor(-BANDS_PER_DOUBLING * F.log2("score"))
-    ranked = running_total(scored, ["community"], [F.desc("score"), "target_id"], F.lit(1), band, hot)
+    ranked = running_total(scored, ["community"], [F.desc("score"), "target_id"], F.lit(1), hot)
     return ranked.withColumnRenamed("running_total", "rank").drop("linkers", "pages")
 
 
@@ -63,8 +59,7 @@ def _first_free_ranks(excluded: DataFrame, ranked: DataFrame, places: int) -> Da
     ranks = ranked.select("community", "target_id", "rank")
     struck = lookup_join(excluded, ranks, ["community", "target_id"], "left").fillna({"rank": 0})
     rank = F.col("rank")
-    band = F.floor(BANDS_PER_DOUBLING * F.log2(rank + 1))
-    counted = running_total(struck, ["page_id"], [rank], (rank > 0).cast("int"), band, HotKeys(excluded, ["page_id"]))
+    counted = running_total(struck, ["page_id"], [rank], (rank > 0).cast("int"), HotKeys(excluded, ["page_id"]))
     # A struck rank pushes back every place beyond the number of free ranks that lie before it.
     free_before = rank - F.col("running_total")
     free = F.array(*(place + F.count_if((rank > 0) & (free_before < place)) for place in range(1, places + 1)))

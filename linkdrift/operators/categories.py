@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkdrift.operators.keys import check_integrity
 from linkdrift.operators.ranking import running_total
 from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
-from linkdrift.schema import PAGE_NAME, RESULT_TABLES, SECONDS_PER_DAY
+from linkdrift.schema import PAGE_NAME, RESULT_TABLES
 from linkdrift.sources.scratch import reusable
 
 RANKED_CATEGORIES = 10
@@ -114,9 +114,7 @@ def freshness_report(memberships: DataFrame, outdatedness: DataFrame) -> DataFra
     totals = histogram.groupBy("category").agg(
         F.sum("count").alias("members"), F.sum(F.when(gap.isNull(), 0).otherwise(F.col("count"))).alias("outdated")
     )
-    ordered = running_total(
-        histogram.where(gap.isNotNull()), ["category"], [gap], F.col("count"), F.floor(gap / SECONDS_PER_DAY), hot
-    )
+    ordered = running_total(histogram.where(gap.isNotNull()), ["category"], [gap], F.col("count"), hot)
     reached = F.col("running_total")
     spread = (
         lookup_join(ordered, totals, ["category"], hot=hot)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkdrift.operators.skew import HotKeys
+from linkdrift.session import shuffle_partitions
 from linkdrift.sources.scratch import materialize
 
 type Order = list[Column | str]
@@ -44,24 +45,29 @@ def flag_first(rows: DataFrame, keys: list[str], order: Order, eligible: Column,
     return final.withColumn("is_first", leads("heat") & (F.col("heat") == _FINAL)).drop("heat", "eligible")
 
 
-def running_total(
-    rows: DataFrame, keys: list[str], order: Order, weight: Column, band: Column, hot: HotKeys
-) -> DataFrame:
+def running_total(rows: DataFrame, keys: list[str], order: Order, weight: Column, hot: HotKeys) -> DataFrame:
     """Add `running_total`: the sum of `weight` over a group's rows up to and including this one.
 
-    `band` must never fall along `order`, and must take a bounded number of values. A hot group is cut
-    into these bands, which are summed apart and then shifted by the totals of the bands before them.
+    `order` must tell a group's rows apart. Hot groups are cut along it into bands of about equal size,
+    which are summed apart and then shifted by the totals of the bands before them.
     """
 
     def total_over(partition: list[str], ordering: Order, amount: Column) -> Column:
         window = Window.partitionBy(*partition).orderBy(*ordering)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    def in_one_window(groups: DataFrame) -> DataFrame:
+        return groups.withColumn("running_total", total_over(keys, order, weight))
+
     if not hot:
-        return rows.withColumn("running_total", total_over(keys, order, weight))
-    banded = materialize(rows.withColumn("band", F.when(hot.holds(keys), band).otherwise(0)))
-    totals = banded.where(hot.holds(keys)).groupBy(*keys, "band").agg(F.sum(weight).alias("total"))
+        return in_one_window(rows)
+    rows, is_hot = materialize(rows), hot.holds(keys)
+    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    # Range bounds come from a sample, so the bands are written down before they are used twice.
+    banded = materialize(ranges.withColumn("band", F.spark_partition_id()))
+    totals = banded.groupBy(*keys, "band").agg(F.sum(weight).alias("total"))
     before = total_over(keys, ["band"], F.col("total")) - F.col("total")
-    offsets = totals.select(*keys, "band", before.alias("offset"))
-    total = total_over([*keys, "band"], order, weight) + F.coalesce("offset", F.lit(0))
-    return banded.join(offsets, [*keys, "band"], "left").withColumn("running_total", total).drop("band", "offset")
+    shifted = banded.join(totals.select(*keys, "band", before.alias("offset")), [*keys, "band"]).withColumn(
+        "running_total", F.col("offset") + total_over([*keys, "band"], order, weight)
+    )
+    return in_one_window(rows.where(~is_hot)).unionByName(shifted.drop("band", "offset"))

@@ -14,9 +14,6 @@ from linkdrift.operators.ranking import running_total
 from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
 from linkdrift.sources.scratch import materialize, reusable
 
-# Equally popular items of a hot set are ordered in this many bands.
-ORDER_BANDS = 256
-
 
 def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
     """Each `set` with its `size`, the smallest set with the same items (`leader`) and the number of such `twins`.
@@ -59,8 +56,8 @@ def _order_items(items: DataFrame, sets: DataFrame) -> DataFrame:
     hot_sets = HotKeys(items, ["set"])
     held = reusable(lookup_join(items, sets, ["set"], hot=hot_sets))
     popularity = held.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    band = -F.floor(4 * F.log2("holders")) * ORDER_BANDS + F.pmod(F.xxhash64("item"), F.lit(ORDER_BANDS))
-    ranked = running_total(lookup_join(held, popularity, ["item"]), ["set"], [band, "item"], F.lit(1), band, hot_sets)
+    shared = lookup_join(held, popularity, ["item"])
+    ranked = running_total(shared, ["set"], [F.desc("holders"), "item"], F.lit(1), hot_sets)
     return ranked.select("set", "size", "item", F.col("running_total").alias("remaining"))
 
 

@@ -34,8 +34,8 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def plan_of(rows, capsys):
-    rows.explain("formatted")
+def plan_of(rows, capsys, mode="formatted"):
+    rows.explain(mode)
     return capsys.readouterr().out
 
 
@@ -61,7 +61,7 @@ def test_a_key_that_is_hot_on_both_sides_is_cut_into_a_grid(cluster, skewed):
 
 
 def test_a_hot_group_is_summed_in_bands(skewed):
-    summed = running_total(skewed, ["key"], ["id"], F.col("id"), F.floor(F.col("id") / 50), HotKeys(skewed, ["key"]))
+    summed = running_total(skewed, ["key"], ["id"], F.col("id"), HotKeys(skewed, ["key"]))
     expected = skewed.select("id", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
     assert rows_of(summed.select("id", "running_total")) == rows_of(expected)
     assert largest_task_share(summed) < 0.15
@@ -88,8 +88,8 @@ def test_without_a_hot_source_links_and_pages_are_shuffled_once_each(cluster, sa
 
 @pytest.fixture(scope="module")
 def hub_dir(tmp_path_factory):
-    """A wiki in which a third of the links go to one page, and a third of the memberships to one category."""
-    pairs = [(page, str(other)) for page in range(1, ROWS) for other in (0, page, page + 1)]
+    """A wiki in which a third of the links and memberships have the same source, and a third the same target."""
+    pairs = [pair for page in range(2, ROWS) for pair in ((page, "0"), (1, str(page)), (page, str(page)))]
     tables = {
         "wiki_page": [(page, 0, str(page), at(page)) for page in range(ROWS)],
         "wiki_pagelinks": [(page, 0, title) for page, title in pairs],
@@ -99,10 +99,17 @@ def hub_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [adhoc.adhoc_page_degrees, adhoc.adhoc_maintenance_lists, adhoc.adhoc_link_json, adhoc.adhoc_category_outliers],
+    ("query", "hot_joins"),
+    [
+        (adhoc.adhoc_page_degrees, 1),
+        (adhoc.adhoc_maintenance_lists, 2),
+        (adhoc.adhoc_namespace_matrix, 1),
+        (adhoc.adhoc_link_json, 1),
+        (adhoc.adhoc_category_leaders, 1),
+        (adhoc.adhoc_category_outliers, 3),
+    ],
 )
-def test_saved_sql_lets_adaptive_execution_split_its_hot_join(at_scale, hub_dir, query, capsys):
+def test_saved_sql_lets_adaptive_execution_split_its_hot_joins(at_scale, hub_dir, query, hot_joins, capsys):
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -113,7 +120,7 @@ def test_saved_sql_lets_adaptive_execution_split_its_hot_join(at_scale, hub_dir,
     }
     result = query(fork_session(at_scale, scaled_down), hub_dir)
     result.collect()
-    assert "skew=true" in plan_of(result, capsys)
+    assert plan_of(result, capsys, "simple").count("skew=true") >= hot_joins
 
 
 def test_filters_and_projections_reach_the_scan(at_scale, sample_dir, capsys):
