@@ -5,14 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdrift.frames import input_bytes
 from linkdrift.operators.outdatedness import resolve_links
 from linkdrift.operators.skew import HotKeys
 from linkdrift.sources.scratch import Saved
 
-# Bounds on the stored edges per task: enough to be worth a task, few enough to sort in memory.
-MIN_TASK_BYTES = 256 * 1024
-MAX_TASK_BYTES = 32 * 1024 * 1024
+# Bounds on the edges per task: enough to be worth a task, few enough to sort in memory.
+MIN_TASK_EDGES = 25_000
+MAX_TASK_EDGES = 4_000_000
 
 
 def page_nodes(pages: DataFrame) -> DataFrame:
@@ -67,5 +66,5 @@ class Network:
         return self._placed.join(values, self._keys, how).drop(*self._keys).withColumnRenamed("head", "node")
 
     def _task_count(self) -> int:
-        size, cores = input_bytes(self.edges), self.edges.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, size // MIN_TASK_BYTES), math.ceil(size / MAX_TASK_BYTES))
+        count, cores = self._saved.count, self.edges.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores, math.ceil(count / MIN_TASK_EDGES)), math.ceil(count / MAX_TASK_EDGES))

@@ -1,12 +1,13 @@
 """The command line, from a first import to queries on the result."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from linkdrift import Warehouse
 from linkdrift.cli import main
-from linkdrift.queries.catalog import QUERIES
+from linkdrift.queries.catalog import QUERIES, purpose
 from linkdrift.queries.streams import STREAM_OUTDATEDNESS_SQL
 from linkdrift.streaming.jobs import STREAM_JOBS
 from tests.support.dumps import write_dump
@@ -71,6 +72,11 @@ def test_every_stream_starts_on_a_new_warehouse(run, empty_dir, tmp_path, job):
     assert run("stream", tmp_path, job, empty_dir) == 0
 
 
+def test_every_query_is_documented_with_its_purpose():
+    guide = Path(__file__).parent.with_name("docs").joinpath("queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` | {purpose(name)} |" not in guide] == []
+
+
 def test_ready_made_queries_can_be_listed_and_run(spark, run, wiki, odd_dir, tmp_path, capsys):
     assert run("queries") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
