@@ -11,7 +11,9 @@ from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
 from linkdrift.schema import PAGE_NAME, RESULT_TABLES
 from linkdrift.sources.scratch import reusable
 
+# How many categories the published rankings hold.
 RANKED_CATEGORIES = 10
+
 RANKING_COLUMNS = RESULT_TABLES["categoryoutdated"].fieldNames()
 
 

@@ -12,9 +12,13 @@ INT = T.IntegerType()
 STRING = T.StringType()
 TIME = T.TimestampNTZType()
 
+# The width of the wiki's title and category columns.
 MAX_TITLE_BYTES = 255
+
+# The wiki's numbers for the namespaces of project pages and of category pages.
 PROJECT_NAMESPACE = 4
 CATEGORY_NAMESPACE = 14
+
 SECONDS_PER_DAY = 86_400
 
 PAGE_NAME = ["page_namespace", "page_title"]

@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A load routes rows to a few tables in one write; an open writer for each saves sorting them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # One refresh generates more classes than the default cache holds, so a backfill would compile them monthly.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs several calls into the JVM each.

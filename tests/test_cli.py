@@ -50,6 +50,8 @@ def test_failures_give_a_reason_and_status_1(run, tmp_path, capsys):
     assert "does not exist" in capsys.readouterr().err
     assert run("sql", tmp_path, "DROP TABLE page") == 1
     assert "only SELECT" in capsys.readouterr().err
+    assert run("table", tmp_path, "page", "--output", tmp_path) == 1
+    assert "already exists" in capsys.readouterr().err
 
 
 def test_adopted_tables_can_be_kept_current_by_a_stream(spark, run, sample_dir, empty_dir, tmp_path, capsys):
