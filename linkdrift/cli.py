@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkdrift.errors import LinkdriftError
 from linkdrift.functions.rendering import stringify
-from linkdrift.plans.importing import import_dump, import_report
+from linkdrift.plans.importing import check_layout, import_dump, import_report
 from linkdrift.plans.loading import load_report
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.plans.publishing import adopt_tables, publish
@@ -35,7 +35,7 @@ PREVIEW_ROWS = 20
 _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse"},
     "dump": {"help": "folder of the gzip SQL dump files"},
-    "tables": {"help": "folder of Parquet input tables"},
+    "tables": {"help": "folder of Parquet input tables, or a warehouse for its published tables"},
     "category": {"help": "the category, spelt exactly"},
     "text": {"help": "one Spark SQL query"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the command 'queries'"},
@@ -89,6 +89,7 @@ def _parser() -> ArgumentParser:
 
     add("setup", _setup, "warehouse")
     add("adopt", _adopt, "warehouse", "tables")
+    add("layout", _layout, "dump")
     add("refresh", _refresh, "warehouse", "dump", "--max-reject-share", *_POLICY_OPTIONS)
     add("import", _import, "warehouse", "dump", "--max-reject-share")
     add("postprocess", _postprocess, "warehouse", *_POLICY_OPTIONS)
@@ -115,6 +116,11 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     _report(publish(adopt_tables(Warehouse(spark, args.warehouse), paths)))
 
 
+def _layout(spark: SparkSession, args: Namespace) -> None:
+    """Before an import, check that every dump file declares the expected columns."""
+    check_layout(spark, args.dump)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The monthly job: import a dump, merge it into production and publish."""
     version = refresh(Warehouse(spark, args.warehouse), args.dump, _policy(args), args.max_reject_share)

@@ -4,14 +4,14 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.errors import DumpError
-from linkdrift.operators.dump import import_counts, parse_dump
+from linkdrift.operators.dump import declared_layouts, import_counts, parse_dump
 from linkdrift.schema import BINARY, INT, STAGING_TABLES, STRING, columns
 from linkdrift.sources.database import Version
-from linkdrift.sources.dump_files import read_dump_lines
+from linkdrift.sources.dump_files import numbered_dump_lines, read_dump_lines
 from linkdrift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,17 @@ def destination() -> Column:
     return F.when(F.col("reason").isNull(), F.col("table_name")).otherwise("dump_quarantine")
 
 
+def check_layout(spark: SparkSession, dump_folder: str) -> None:
+    """Raise `DumpError` if a file declares other columns than expected.
+
+    Values are loaded by position, so an import cannot notice that two columns of one type have swapped places.
+    """
+    changed = declared_layouts(numbered_dump_lines(spark, str(dump_folder))).where(~F.col("as_expected"))
+    count, example = changed.agg(F.count("*"), F.min(F.struct("file_name", "declared"))).first()
+    if count:
+        raise DumpError(f"{count} file(s) with another layout, such as {example.file_name}: ({example.declared})")
+
+
 def import_dump(warehouse: Warehouse, dump_folder: str, max_reject_share: float = 1.0) -> Version:
     """Replace the staging tables by the dump in `dump_folder`, reading each file once.
 

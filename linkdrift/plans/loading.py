@@ -32,6 +32,7 @@ def merge_snapshot(draft: Draft, snapshot: Snapshot, policy: Policy = DEFAULT_PO
 
 
 def load_pages(draft: Draft, staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Upsert the usable staged pages into `page`, and quarantine skipped rows and dropped pages."""
     judged = judge_pages(staged).withColumn("kept", F.col("reason").isNull())
     _store_ledger(draft, "staged_page", judged, like="page")
     ledger = upsert_pages(draft.table("page"), draft.table("staged_page"), policy.identity, policy.prune)
@@ -43,6 +44,7 @@ def load_pages(draft: Draft, staged: DataFrame, policy: Policy = DEFAULT_POLICY)
 
 
 def load_links(draft: Draft, staged: DataFrame, table: LinkTable, policy: Policy = DEFAULT_POLICY) -> None:
+    """Add the staged rows that a link table lacks, and quarantine those, old or new, whose source is no page."""
     ledger = merge_links(draft.table(table.name), staged, draft.table("page"), table, policy.prune)
     _store_ledger(draft, table.name, ledger, like=table.name)
 

@@ -9,6 +9,8 @@ from linkdrift.operators.pages import Identity
 
 @dataclass(frozen=True)
 class Policy:
+    """By default a refresh deletes nothing but conflicts, and settles conflicts and ties instead of failing."""
+
     identity: Identity = Identity.NAME
     """Whether a re-created page keeps its old id or takes the new one."""
     prune: bool = False

@@ -14,7 +14,7 @@ from linkdrift.sources.scratch import scratch_scope
 from linkdrift.sources.warehouse import Warehouse
 
 
-def adopt_tables(warehouse: Warehouse, paths: Mapping[str, str]) -> Draft:
+def adopt_tables(warehouse: Warehouse, paths: Mapping[str, list[str]]) -> Draft:
     """Begin a version whose base tables are existing Parquet tables, used where they lie."""
     draft = warehouse.production.begin()
     for name, schema in BASE_TABLES.items():
@@ -23,10 +23,12 @@ def adopt_tables(warehouse: Warehouse, paths: Mapping[str, str]) -> Draft:
 
 
 def check_tables(version: Version, names: Iterable[str]) -> None:
+    """Raise `IntegrityError` if one of the named tables, as written, breaks a key."""
     check_integrity({name: version.table(name) for name in names})
 
 
 def rebuild_outdatedness(draft: Draft, policy: Policy = DEFAULT_POLICY) -> None:
+    """Derive `pageoutdatedness` from the draft's pages and links."""
     draft.replace("pageoutdatedness", outdated_pages(draft.table("page"), draft.table("pagelinks"), policy.direction))
 
 

@@ -232,6 +232,6 @@ def _service(spark: SparkSession, data_dir: str) -> SqlService:
             return reusable(outdated_pages(tables.pages, tables.links))
         if name == "categoryoutdated":
             return rank_categories(tables.memberships, table("pageoutdatedness"), tables.pages)
-        return tables.read(f"wiki_{name}")
+        return tables.production.table(name)
 
     return SqlService(spark, table)

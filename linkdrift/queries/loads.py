@@ -141,7 +141,7 @@ def link_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _merged_page_ids(tables)
 
     def audit(table: LinkTable) -> DataFrame:
-        ledger = merge_links(tables.read(f"wiki_{table.name}"), tables.newest(table.name), pages, table)
+        ledger = merge_links(tables.production.table(table.name), tables.newest(table.name), pages, table)
         return audit_merge(ledger).select(F.lit(table.name).alias("table_name"), "*")
 
     return union_all(map(audit, LINK_TABLES))

@@ -7,6 +7,7 @@ def select(body: str, *parts: str) -> str:
 
 
 def stamp_time(stamp: str) -> str:
+    """The time of a valid stamp, else null."""
     text = f"CAST({stamp} AS VARCHAR)"
     time = f"try_strptime({text}, '%Y%m%d%H%M%S')"
     return f"""CASE WHEN {text} BETWEEN '19700101000001' AND '20380119031407'
@@ -14,6 +15,7 @@ def stamp_time(stamp: str) -> str:
 
 
 def clean_title(title: str) -> str:
+    """A title cut to the whole characters within 255 bytes; empty for null."""
     fitting = f"list_max(list_filter(range(256), lambda n: strlen(left({title}, n)) <= 255))"
     return f"coalesce(CASE WHEN strlen({title}) > 255 THEN left({title}, {fitting}) ELSE {title} END, '')"
 

@@ -28,6 +28,8 @@ type Scope = frozenset[str]
 
 
 class SelectGuard:
+    """Allows one query that reads only `tables` and those it defines, and calls no outside code at any depth."""
+
     def __init__(self, spark: SparkSession, tables: Collection[str] = PUBLISHED_TABLES):
         self._spark = spark
         self._tables = tables

@@ -57,6 +57,7 @@ class Database:
         return self.version(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1)
 
     def begin(self) -> "Draft":
+        """Start the next version from the tables of the newest."""
         base = self.latest()
         return Draft(self, base.number + 1, base.tables, base.notes)
 
@@ -128,6 +129,11 @@ class Version:
         """The rows appended to a table since it was last written whole."""
         return self._read(self.schema(name), self.tables[name]["additions"])
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that hold a table's rows, apart from upserts."""
+        entry = self.tables[name]
+        return [self.path(folder) for folder in entry["folders"] + entry["additions"]]
+
     def path(self, folder: str) -> str:
         """Where a listed folder lies. A database's own are listed relative to it, so that it can be moved."""
         return f"{self.database.root}/{folder}" if folder.startswith(_DATA) else folder
@@ -148,11 +154,12 @@ class Draft(Version):
             self._point(name, schemas[name], [])
         return missing
 
-    def adopt(self, name: str, schema: T.StructType, path: str) -> None:
+    def adopt(self, name: str, schema: T.StructType, paths: list[str]) -> None:
         """Use existing Parquet files as the table, without copying them."""
-        self._point(name, schema, [Location(self.spark, path).absolute])
+        self._point(name, schema, [Location(self.spark, path).absolute for path in paths])
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Write `rows` as the whole table. They may be derived from the table itself."""
         self._point(name, rows.schema, [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.errors import DumpError
-from linkdrift.schema import STAGING_TABLES
+from linkdrift.schema import DUMP_LINES, STAGING_TABLES
 from linkdrift.sources.files import Location
 
 # Gzip shrinks a dump about eightfold, so this much unpacks to a comfortable task.
@@ -38,6 +38,15 @@ def read_dump_lines(spark: SparkSession, folder: str, tables: Iterable[str]) ->
     return lines.repartition(max(cores, math.ceil(total_bytes / COMPRESSED_BYTES_PER_TASK)))
 
 
+def numbered_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all gzip files below `folder` in the form in which they are archived (`DUMP_LINES`)."""
+    lines = _raw_lines(spark.read.options(**_FILE_OPTIONS).text(folder, lineSep=_LINE_END))
+    # Spark gives the path as a URL, in which a plus sign stands for itself.
+    name = _below(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), Location(spark, folder))
+    subject = F.coalesce(*(F.when(_names(name, table), table) for table in STAGING_TABLES), F.lit("other"))
+    return lines.select(F.monotonically_increasing_id(), subject, name, "line").toDF(*DUMP_LINES.names)
+
+
 def stream_dump_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of gzip files as they appear below `folder`, dealt out over all cores."""
     reader = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
@@ -60,14 +69,21 @@ def _raw_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"))
 
 
+def _below(path: Column, folder: Location) -> Column:
+    return F.substr(path, F.lit(len(folder.absolute.rstrip("/") + "/") + 1))
+
+
+def _names(path: Column, table: str) -> Column:
+    return path.rlike(rf"(?<![a-z]){table}(?![a-z])")
+
+
 def _measure_files(spark: SparkSession, folder: str, tables: list[str]) -> tuple[int, int]:
     """Total and greatest file size. Fails, before any file is opened, if a table has no file."""
     location = Location(spark, folder)
     if not location.exists():
         raise DumpError(f"the dump folder {folder} does not exist")
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    below_folder = F.substr("path", F.lit(len(location.absolute) + 1))
-    named = [F.count_if(below_folder.rlike(rf"(?<![a-z]){table}(?![a-z])")) for table in tables]
+    named = [F.count_if(_names(_below(F.col("path"), location), table)) for table in tables]
     total_bytes, largest_file, *counts = files.agg(F.sum("length"), F.max("length"), *named).first()
     missing = [table for table, count in zip(tables, counts) if not count]
     if missing:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkdrift import schema
 from linkdrift.frames import input_bytes
 from linkdrift.session import run_together
+from linkdrift.sources.database import Database, Version
 from linkdrift.sources.files import Location
 
 INPUT_TABLES = {
@@ -44,7 +45,11 @@ def snapshot_dates(staged: DataFrame) -> list[date]:
 
 
 class TableFolder:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with the table's declared schema."""
+    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with the table's declared schema.
+
+    If the folder is a warehouse, the production tables are those of its newest version, so that reports
+    can run on what a refresh has published.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -53,11 +58,6 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    @property
-    def production_paths(self) -> dict[str, str]:
-        """Where the three production tables lie, by the name of the base table."""
-        return {name: self.path(f"wiki_{name}") for name in schema.BASE_TABLES}
-
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
@@ -69,17 +69,29 @@ class TableFolder:
         is_file = Location(self.spark, self.path(name)).is_file()
         return reader.parquet(self.path(f"{{{name}}}" if is_file else name))
 
+    @cached_property
+    def production(self) -> Version:
+        """The three base tables. They stay the same for this reader, whatever is published meanwhile."""
+        tables = Database(self.spark, f"{self.folder}/production").begin()
+        for name in tables.create_missing(schema.BASE_TABLES):
+            tables.adopt(name, schema.BASE_TABLES[name], [self.path(f"wiki_{name}")])
+        return tables
+
+    @property
+    def production_paths(self) -> dict[str, list[str]]:
+        return {name: self.production.paths(name) for name in schema.BASE_TABLES}
+
     @property
     def pages(self) -> DataFrame:
-        return self.read("wiki_page")
+        return self.production.table("page")
 
     @property
     def links(self) -> DataFrame:
-        return self.read("wiki_pagelinks")
+        return self.production.table("pagelinks")
 
     @property
     def memberships(self) -> DataFrame:
-        return self.read("wiki_categorylinks")
+        return self.production.table("categorylinks")
 
     @property
     def dump_lines(self) -> DataFrame:
@@ -96,9 +108,11 @@ class TableFolder:
         return self._staged_on(table, self._newest_date(table))
 
     def snapshot(self, day: date) -> Snapshot:
+        """The rows of all three staged tables with that dump date."""
         return self._snapshot(dict.fromkeys(schema.STAGING_TABLES, day))
 
     def newest_snapshot(self) -> Snapshot:
+        """Each staged table's rows with its own greatest dump date."""
         days = run_together(self.spark, [partial(self._newest_date, table) for table in schema.STAGING_TABLES])
         return self._snapshot(dict(zip(schema.STAGING_TABLES, days)))
 

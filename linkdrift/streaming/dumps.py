@@ -33,5 +33,6 @@ class StreamedStaging:
         return Snapshot({name: self.table(name) for name in STAGING_TABLES})
 
     def table(self, name: str) -> DataFrame:
+        """The rows of all finished batches in one of the four tables."""
         routed = self.spark.read.schema(extended(IMPORTED_TABLES[name], route=STRING)).parquet(f"{self.root}/data")
         return routed.where(F.col("route") == name).drop("route")

@@ -23,13 +23,16 @@ def run(spark):
 
 def test_load_query_and_undo(spark, run, wiki, tmp_path, capsys):
     staged, root = staged_on(wiki, DAYS[0]), tmp_path / "warehouse"
-    assert run("import", root, write_dump(tmp_path / "dump", staged)) == 0
+    assert run("layout", write_dump(tmp_path / "dump", staged)) == 0
+    assert run("import", root, tmp_path / "dump") == 0
     assert run("postprocess", root, "--places", 2, "--identity", "id") == 0
     assert Warehouse(spark, root).production.latest().table("categoryoutdated").count() == 2
 
     assert run("sql", root, "SELECT * FROM pageoutdatedness", "--output", tmp_path / "answer") == 0
     answer = spark.read.parquet(str(tmp_path / "answer"))
     assert rows_of(answer) == sorted(Production().merged(**staged).pageoutdatedness)
+    assert run("run", "page_outdatedness", root, "--output", tmp_path / "report") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == rows_of(answer)
     assert run("sql", root, "SELECT count(*) AS places FROM categoryoutdated") == 0
     assert "|places|" in capsys.readouterr().out
 

@@ -7,7 +7,7 @@ import pytest
 from linkdrift import Warehouse, import_dump
 from linkdrift.errors import DumpError
 from linkdrift.operators.dump import fitting_rows, parse_dump
-from linkdrift.plans.importing import import_report
+from linkdrift.plans.importing import check_layout, import_report
 from linkdrift.schema import BIGINT, STAGING_TABLES, columns
 from linkdrift.sources.dump_files import read_dump_lines, write_dump_files
 from tests.support.dumps import dump_lines, statement, write_dump, write_dump_file
@@ -92,6 +92,15 @@ def test_another_column_layout_can_be_declared(spark):
     assert rows_of(fitting_rows(lines_of(spark, [statement("pagelinks", [(1, 2)])]), "pagelinks", layout)) == [(1, 2)]
 
 
+def test_swapped_columns_are_noticed_before_an_import(spark, tmp_path):
+    folder = tmp_path / "page dumps + more"
+    check_layout(spark, write_dump(folder, ROWS))
+    swapped = [f"  `{name}` int,".encode() for name in ("pl_from", "pl_from_namespace", "pl_title", "pl_namespace")]
+    write_dump_file(folder / "pagelinks" / "2.gz", swapped)
+    with pytest.raises(DumpError, match=r"^1 file.* pagelinks/2.gz: \(pl_from,pl_from_namespace,"):
+        check_layout(spark, folder)
+
+
 def test_an_import_replaces_staging_and_quarantines_raw_bytes(spark, tmp_path):
     warehouse, dump = Warehouse(spark, tmp_path / "warehouse"), write_dump(tmp_path / "dump", ROWS)
     import_dump(warehouse, dump)
