@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkdrift.errors import LinkdriftError
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope():
             args.run(spark or build_session(f"linkdrift {args.command}"), args)
-    except (LinkdriftError, AnalysisException) as failure:
+    except (LinkdriftError, AnalysisException, StreamingQueryException) as failure:
         print(f"linkdrift {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -31,19 +31,20 @@ def commit_batches(
     """Commit one version per batch, with the changes that `apply` makes.
 
     The batch's number is committed along with its tables, so a batch that Spark delivers again after a
-    crash is recognised and skipped.
+    crash is recognised and skipped. Numbers are kept per stream id, as a new checkpoint counts from 0 again.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         draft = database.begin()
         last_batches = draft.notes.setdefault("last_batch", {})
-        if batch_id <= last_batches.get(job, -1):
+        stream_id = database.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or job
+        if batch_id <= last_batches.get(stream_id, -1):
             # Spark saves a stateful operator's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             apply(draft, in_session(database.spark, batch))
-        last_batches[job] = batch_id
+        last_batches[stream_id] = batch_id
         draft.commit()
 
     return checkpointed(stream, database.root, job, interval).outputMode(mode).foreachBatch(commit).start()

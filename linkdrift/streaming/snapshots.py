@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from linkdrift.errors import DumpError
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.plans.refresh import backfill
 from linkdrift.schema import DATE, columns
@@ -31,10 +32,19 @@ def refresh_on_arrival(
     policy: Policy = DEFAULT_POLICY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish a version for every announced snapshot, oldest first, ignoring those already applied."""
+    """Publish a version for every announced snapshot, oldest first, ignoring those already applied.
+
+    An announcement without any staged pages stops the stream, which resumes there once they have arrived.
+    """
+
+    def staged_snapshot(day: date) -> Snapshot:
+        snapshot = snapshot_of(day)
+        if snapshot.tables["page"].isEmpty():
+            raise DumpError(f"the snapshot of {day} is announced, but has no pages")
+        return snapshot
 
     def apply(announcements: DataFrame, _batch_id: int) -> None:
-        backfill(warehouse, snapshot_dates(announcements), snapshot_of, policy)
+        backfill(warehouse, snapshot_dates(announcements), staged_snapshot, policy)
 
     Location(warehouse.spark, _inbox(warehouse)).make_folder()
     stream = warehouse.spark.readStream.schema(columns(dump_date=DATE)).csv(_inbox(warehouse), mode="FAILFAST")

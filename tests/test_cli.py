@@ -73,10 +73,18 @@ def test_adopted_tables_can_be_kept_current_by_a_stream(spark, run, sample_dir,
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_stream_starts_on_a_new_warehouse(run, empty_dir, tmp_path, job):
     assert run("setup", tmp_path) == 0
-    assert run("announce", tmp_path, "2024-02-01") == 0
     assert run("stream", tmp_path, job, empty_dir) == 0
 
 
+def test_a_snapshot_that_is_announced_too_early_is_applied_once_it_is_staged(spark, run, empty_dir, odd_dir, tmp_path):
+    production = Warehouse(spark, tmp_path).production
+    assert run("announce", tmp_path, DAYS[0]) == 0
+    assert run("stream", tmp_path, "snapshots", empty_dir) == 1
+    assert production.latest().number == 0
+    assert run("stream", tmp_path, "snapshots", odd_dir) == 0
+    assert production.latest().number == 1
+
+
 def test_every_query_is_documented_with_its_purpose():
     guide = Path(__file__).parent.with_name("docs").joinpath("queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` | {purpose(name)} |" not in guide] == []

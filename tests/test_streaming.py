@@ -1,6 +1,7 @@
 """Streams give the result of their batch SQL when rows come in several files, out of order, across a crash."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from linkdrift.queries import streams
 from linkdrift.queries.workspace import published_warehouse, with_outdatedness
 from linkdrift.sources.database import Database, Draft
 from linkdrift.sources.tables import INPUT_TABLES
-from linkdrift.streaming.batches import await_all
+from linkdrift.streaming.batches import await_all, commit_batches
 from linkdrift.streaming.dumps import StreamedStaging
 from linkdrift.streaming.links import append_new_links, track_category_ranking, track_outdatedness
 from linkdrift.streaming.lookups import answer_lookup_stream, track_category_demand, trending_categories
@@ -25,6 +26,10 @@ from tests.support.tables import arrow_table, assert_same_rows, duck_rows, rows_
 from tests.support.warehouses import assert_published, crash, monthly_states, warehouse_on
 
 
+def append_to_log(draft, batch):
+    draft.append("log", batch)
+
+
 @pytest.fixture
 def deliver(spark, wiki, tmp_path, monkeypatch):
     """Feeds a table to a job in two files. The job is killed between committing the first and Spark noting that."""
@@ -61,6 +66,22 @@ def production(spark, odd_dir):
     return with_outdatedness(TableFolder(spark, odd_dir)).database
 
 
+def test_a_redelivered_batch_is_not_applied_twice(deliver, database, wiki):
+    database.create_missing({"log": INPUT_TABLES["lookup_requests"]})
+    deliver("lookup_requests", lambda requests: commit_batches(requests, database, "copy", append_to_log))
+    assert_same_rows(database.latest().table("log").collect(), wiki["lookup_requests"])
+
+
+def test_batches_of_a_new_checkpoint_are_not_taken_for_redelivered(spark, database, wiki, odd_dir, tmp_path):
+    requests = TableFolder(spark, odd_dir).stream("lookup_requests")
+    database.create_missing({"log": requests.schema})
+    commit_batches(requests, database, "copy", append_to_log).awaitTermination()
+    shutil.copytree(tmp_path / "database", tmp_path / "moved", ignore=shutil.ignore_patterns("checkpoints"))
+    moved = Database(spark, tmp_path / "moved")
+    commit_batches(requests, moved, "copy", append_to_log).awaitTermination()
+    assert moved.latest().table("log").count() == 2 * len(wiki["lookup_requests"])
+
+
 def test_page_state(deliver, database, wiki, odd_dir):
     deliver("stg_page", lambda staged: track_pages(staged, database))
     assert_same_rows(database.latest().table("page_state").collect(), duck_rows(odd_dir, streams.STREAM_PAGE_STATE_SQL))
