@@ -7,28 +7,30 @@ from linkdrift.frames import union_all
 from linkdrift.functions.times import seconds_between
 from linkdrift.graph.network import Network, reverse
 from linkdrift.operators.keys import absent_from
-from linkdrift.sources.scratch import Saved
+from linkdrift.operators.skew import lookup_join
+from linkdrift.sources.scratch import Saved, materialize
 
-# A search merges its saved levels whenever it has this many, which keeps its plans short on deep graphs.
-_MAX_LEVELS = 12
+# A search drops the edges that it is done with after each stretch of this many levels.
+LEVELS_PER_STRETCH = 8
 
 
 def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` that `starts` reach, with the fewest edges to it (`depth`) and the smallest such `start_id`.
 
-    Only the nodes found in the last step send messages, and every node is written when it is found.
+    Only the nodes found in the last step send messages. Nearly all of a wiki is found within the first
+    stretch, so the few long chains beyond it are followed on a graph that is much smaller.
     """
     frontier = Saved(starts.select("node", F.lit(0).alias("depth"), F.col("node").alias("start_id")))
-    levels: list[Saved] = []
-    with Network(edges) as network:
-        while frontier.count:
-            if len(levels) >= _MAX_LEVELS:
-                levels = [_merge(levels)]
-            levels.append(frontier)
-            offers = network.send(frontier.rows).groupBy("node")
-            best = offers.agg((F.min("depth") + 1).alias("depth"), F.min("start_id").alias("start_id"))
-            frontier = Saved(absent_from(best, union_all(level.rows for level in levels), ["node"]))
-    return union_all(level.rows for level in [*levels, frontier])
+    found = [frontier.rows]
+    while True:
+        with Network(edges) as network:
+            levels = _next_levels(network, frontier)
+            stretch = union_all(level.rows for level in levels)
+            if not levels[-1].count:
+                return union_all([*found, stretch])
+            found.append(materialize(stretch))
+            reached = found[-1].unionByName(frontier.rows).select(F.col("node").alias("head"))
+            edges, frontier = materialize(lookup_join(network.edges, reached, ["head"], "left_anti")), levels[-1]
 
 
 def oldest_within_reach(pages: DataFrame, edges: DataFrame, clicks: int = 3) -> DataFrame:
@@ -50,8 +52,13 @@ def oldest_within_reach(pages: DataFrame, edges: DataFrame, clicks: int = 3) ->
     return found.where(deep_behind > 0).select("page_id", "oldest_id", "hops", deep_behind.alias("deep_behind"))
 
 
-def _merge(levels: list[Saved]) -> Saved:
-    merged = Saved(union_all(level.rows for level in levels))
-    for level in levels:
-        level.discard()
-    return merged
+def _next_levels(network: Network, frontier: Saved) -> list[Saved]:
+    """One stretch of the levels beyond `frontier`. The last one is empty if the search has ended."""
+    levels = [frontier]
+    for _ in range(LEVELS_PER_STRETCH):
+        offers = network.send(levels[-1].rows).groupBy("node")
+        best = offers.agg((F.min("depth") + 1).alias("depth"), F.min("start_id").alias("start_id"))
+        levels.append(Saved(absent_from(best, union_all(level.rows for level in levels), ["node"])))
+        if not levels[-1].count:
+            break
+    return levels[1:]

@@ -52,7 +52,8 @@ def test_cyclic_components(spark):
 
 
 def test_a_search_goes_as_deep_as_the_graph(spark):
-    edges, starts = [*pairwise(range(18)), (17, 0), (50, 3), (60, 3), (70, 71)], [0, 50, 60]
+    edges, starts = [*pairwise(range(22)), (50, 3), (60, 3), (70, 71)], [0, 50, 60]
+    edges += [(later, earlier) for later in range(22) for earlier in range(later + 1)]
     offers = defaultdict(list)
     for start in starts:
         for node, depth in reachable(edges, start).items():
