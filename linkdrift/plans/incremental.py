@@ -27,7 +27,10 @@ def apply_outdatedness_changes(draft: Draft, changes: DataFrame) -> None:
 
 
 def add_link_summaries(database: Database, staged: DataFrame) -> Version:
-    """Add to `link_summaries` the snapshots of `staged` that it lacks. The others are filtered out at the scan."""
+    """Add to `link_summaries` the snapshots of `staged` that it lacks. The others are filtered out at the scan.
+
+    A snapshot is summarised once, so call this when it is complete: rows that reach it later are not counted.
+    """
     draft = database.begin()
     is_new = draft.create_missing({"link_summaries": LINK_SUMMARIES})
     known = [] if is_new else snapshot_dates(draft.table("link_summaries"))
