@@ -7,8 +7,11 @@ from linkdrift.errors import IntegrityError
 from linkdrift.operators.categories import Ties, rank_categories
 from linkdrift.operators.keys import check_integrity
 from linkdrift.operators.outdatedness import Direction, outdated_pages
+from linkdrift.plans.policy import Policy
+from linkdrift.plans.publishing import publish
 from linkdrift.schema import BASE_TABLES
-from tests.support.tables import at, frame, rows_of
+from tests.support.tables import at, frame, rows_of, write_tables
+from tests.support.warehouses import warehouse_on
 
 DAY, HOUR = 86_400, 3_600
 PAGES = [(1, 0, "A", 0), (2, 0, "B", -60), (3, 0, "C", -DAY), (4, 1, "A", HOUR), (5, 0, "a", 0), (6, 0, "F", 0)]
@@ -61,6 +64,16 @@ def test_a_tie_can_fail_the_ranking(spark):
         rankings(spark, ties=Ties.ERROR)
 
 
+def test_publishing_follows_the_policy_on_ties_and_direction(spark, tmp_path):
+    folder = write_tables(tmp_path, {f"wiki_{name}": rows for name, rows in ROWS.items()})
+    production = warehouse_on(spark, folder, tmp_path / "warehouse").production
+    with pytest.raises(IntegrityError, match="categoryoutdated repeats a key"):
+        publish(production.begin(), Policy(fail_on_tie=True))
+    version = publish(production.begin(), Policy(fail_on_tie=True, direction=Direction.TARGET_MINUS_SOURCE))
+    assert version.number == 2
+    assert rows_of(version.table("categoryoutdated")) == [("X", 2, 0, "B", 60), ("Z", 3, 0, "C", DAY)]
+
+
 @pytest.mark.parametrize(
     ("table", "row", "message"),
     [

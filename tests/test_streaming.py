@@ -82,6 +82,32 @@ def test_batches_of_a_new_checkpoint_are_not_taken_for_redelivered(spark, databa
     assert moved.latest().table("log").count() == 2 * len(wiki["lookup_requests"])
 
 
+def test_a_continuous_job_stops_as_a_whole_when_one_of_its_streams_fails(spark, database, odd_dir, monkeypatch):
+    monkeypatch.setattr(Draft, "upsert", crash)
+    queries = track_pages(TableFolder(spark, odd_dir).stream("stg_page"), database, interval="1 second")
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
+
+
+def test_a_continuous_job_picks_up_files_that_arrive_later(spark, database, wiki, tmp_path):
+    schema, rows, inbox = INPUT_TABLES["lookup_requests"], wiki["lookup_requests"], tmp_path / "inbox"
+    inbox.mkdir()
+    database.create_missing({"log": schema})
+    requests = spark.readStream.schema(schema).parquet(str(inbox))
+    query = commit_batches(requests, database, "copy", append_to_log, interval="100 milliseconds")
+    try:
+        for number in range(2):
+            pq.write_table(arrow_table(schema, rows[number::2]), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(inbox / f"{number}.parquet")
+            # The first call may be answered by a look at the folder that was taken just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(database.latest().table("log").collect(), rows)
+
+
 def test_page_state(deliver, database, wiki, odd_dir):
     deliver("stg_page", lambda staged: track_pages(staged, database))
     assert_same_rows(database.latest().table("page_state").collect(), duck_rows(odd_dir, streams.STREAM_PAGE_STATE_SQL))
