@@ -4,7 +4,9 @@ Every feature has a weight and a short vector of factors. Two features that occu
 product of their factors to the logit, and the sum over all pairs of a row takes only linear time.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +22,22 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     count: int
 
+    def every(self, stride: int, first: int) -> "SparseRows":
+        """The rows `first`, `first + stride` and so on."""
+        chosen, count = self.rows % stride == first, len(range(first, self.count, stride))
+        return SparseRows(self.rows[chosen] // stride, self.features[chosen], self.values[chosen], count)
+
 
 @dataclass(frozen=True)
 class Training:
-    """Adam on the log loss of all examples. The penalties are Gaussian priors on the weights and on the factors."""
+    """Adam on the log loss, batch by batch. The penalties are Gaussian priors on the weights and on the factors."""
 
     rank: int = 4
-    steps: int = 150
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.3
-    factor_penalty: float = 1.0
+    steps: int = 300
+    batch_rows: int = 2_000
+    learning_rate: float = 0.3
+    weight_penalty: float = 0.001
+    factor_penalty: float = 0.05
     seed: int = 0
 
 
@@ -47,11 +55,13 @@ class FactorizationMachine:
         parameters = machine.bias, machine.weights, machine.factors
         penalties = 0.01, plan.weight_penalty, plan.factor_penalty
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        for step in range(1, plan.steps + 1):
+        stride = max(1, math.ceil(len(labels) / plan.batch_rows))
+        batches = [(examples.every(stride, first), labels[first::stride]) for first in range(stride)]
+        for step, batch in zip(range(1, plan.steps + 1), cycle(batches)):
             rate = plan.learning_rate * min(1.0, 2 * (1 - step / (plan.steps + 1)))
-            slopes = machine._gradients(examples, labels)
+            slopes = machine._gradients(*batch)
             for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
-                slope = slope + penalty * values
+                slope = stride * slope + penalty * values
                 mean += 0.1 * (slope - mean)
                 square += 0.05 * (slope**2 - square)
                 values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)

@@ -19,12 +19,22 @@ from linkdrift.llm.shards import sized_join
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.sources.scratch import Saved
 
-# The first letters of a word are a term too, which its inflected forms share.
-STEM_LETTERS = 5
+# The beginnings of a word with these lengths are terms too, which its inflected forms and compounds share.
+STEM_LETTERS = (3, 5, 7)
 
 # Rates are pulled towards the common rate as if a term had been seen in this many more average texts.
 PRIOR_TEXTS = 4
 
+# Among very many terms, some reach this log-likelihood ratio by chance. Those that do count half.
+CHANCE_EVIDENCE = 10
+
+# A term that shifts the log odds this much has the value 1. A common term that shifts nothing has the least value.
+FULL_SHIFT = 4
+LEAST_SALIENCE = 0.05
+
+# A word gives several terms, so fewer texts than usual are handled at a time.
+CHUNK_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -40,32 +50,34 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 40_000,
-        max_terms: int = 512,
+        telling_terms: int = 1024,
+        common_terms: int = 128,
         training: Training = Training(),
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most `max_examples` labelled documents, chosen by a hash of their id.
 
         `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and a document with several is
-        toxic if any says so. The cluster picks the `max_terms` terms that tell most about the label, so the
-        application receives no more than `max_examples` times `max_terms` small numbers.
+        toxic if any says so. The cluster counts all their terms and keeps the `telling_terms` that say most about
+        the label, and the `common_terms` that are most frequent, which may say something only in pairs. So the
+        application receives at most that many 2-byte numbers for each example.
         """
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
         chosen = Saved(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         texts = sized_join(docs.select("doc_id", "text"), chosen, ["doc_id"])
         hashed = texts.select("doc_id", "toxic", F.arrow_udf(_term_lists, "array<int>")(whole_text()).alias("terms"))
         examples = Saved(first_per_group(hashed, ["doc_id"], ["terms"]), toxic=F.count_if("toxic"))
-        terms, salience = _telling_terms(examples, max_terms)
+        terms, salience = _chosen_terms(examples, telling_terms, common_terms)
 
         def to_features(lists: pa.Array) -> pa.Array:
             features = pc.index_in(lists.flatten(), pa.array(terms))
             rows = pc.list_parent_indices(lists).filter(features.is_valid())
-            return list_array(features.drop_null().to_numpy(), rows.to_numpy(), len(lists))
+            return list_array(features.drop_null().cast(pa.int16()), rows.to_numpy(), len(lists))
 
-        reduced = examples.rows.withColumn("terms", F.arrow_udf(to_features, "array<int>")("terms"))
+        reduced = examples.rows.withColumn("terms", F.arrow_udf(to_features, "array<short>")("terms"))
         table = reduced.toArrow().sort_by("doc_id")
         examples.discard()
         rows, features = pc.list_parent_indices(table["terms"]).to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
-        matrix = SparseRows(rows, features.astype(np.intp), salience[features], len(table))
+        matrix = SparseRows(rows.astype(np.int32), features, salience[features], len(table))
         targets = table["toxic"].to_numpy().astype(float)
         return cls(terms, salience, FactorizationMachine.fit(matrix, targets, len(terms), training))
 
@@ -81,29 +93,35 @@ class ToxicityModel:
             return machine.probabilities(SparseRows(rows, features, salience[features], len(texts)))
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([score_chunk(texts[part]) for part in chunks(texts)]))
+            return pa.array(np.concatenate([score_chunk(texts[part]) for part in chunks(texts, CHUNK_BYTES)]))
 
         # Spark would repeat a deterministic function in every filter on its result.
         return F.arrow_udf(score_batch, "double").asNondeterministic()(whole_text(text))
 
 
-def _telling_terms(examples: Saved, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the greatest likelihood-ratio statistic, and by how much each shifts the log odds."""
+def _chosen_terms(examples: Saved, telling: int, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to keep, and how far and how surely each shifts the log odds on its own."""
     toxic_share = (examples.metrics["toxic"] + 1) / (examples.count + 2)
     occurrences = examples.rows.select("toxic", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("texts"))
+    counts = Saved(occurrences.groupBy("term").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("texts")))
     rate = (F.col("hits") + PRIOR_TEXTS * toxic_share) / (F.col("texts") + PRIOR_TEXTS)
     if_toxic, if_clean = F.log(rate / toxic_share), F.log((1 - rate) / (1 - toxic_share))
     evidence = F.col("hits") * if_toxic + (F.col("texts") - F.col("hits")) * if_clean
-    best = counts.orderBy(evidence.desc(), "term").limit(limit).select("term", F.abs(if_toxic - if_clean))
-    table = best.toArrow().sort_by("term")
-    shifts = table[1].to_numpy()
-    return table[0].to_numpy(), shifts / max(shifts.max(initial=0), 1e-9)
+    salience = F.abs(if_toxic - if_clean) / FULL_SHIFT * evidence**2 / (evidence**2 + CHANCE_EVIDENCE**2)
+
+    def best(by: Column, limit: int, value: Column) -> dict[int, float]:
+        return dict(counts.rows.orderBy(by.desc(), "term").limit(limit).select("term", value).collect())
+
+    chosen = best(evidence, telling, salience)
+    chosen |= best(F.col("texts"), common, F.greatest(salience, F.lit(LEAST_SALIENCE)))
+    counts.discard()
+    terms = sorted(chosen)
+    return np.array(terms, np.int32), np.array([chosen[term] for term in terms], np.float32)
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     lists = []
-    for part in chunks(texts):
+    for part in chunks(texts, CHUNK_BYTES):
         rows, terms = _terms(texts[part])
         lists.append(list_array(terms, rows, len(texts[part])))
     return pa.concat_arrays(lists)
@@ -117,9 +135,9 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     starts, stops = np.flatnonzero(np.diff(in_term)).reshape(-1, 2).T
     places = places_in_runs(stops - starts).astype(np.uint64)
     letters, firsts = scramble(places << 32 | characters.view("<u4")[in_term]), np.flatnonzero(places == 0)
-    whole, stems = np.add.reduceat(letters, firsts), ~np.add.reduceat(letters * (places < STEM_LETTERS), firsts)
-    exists = np.column_stack([np.ones(len(starts), bool), stops - starts >= STEM_LETTERS])
-    terms = np.column_stack([whole, stems])[exists].astype(np.int32)
+    stems = [~np.add.reduceat(letters * (places < length), firsts) for length in STEM_LETTERS]
+    exists = (stops - starts)[:, None] >= [1, *STEM_LETTERS]
+    terms = np.column_stack([np.add.reduceat(letters, firsts), *stems])[exists].astype(np.int32)
     term_owners = owners[starts].repeat(exists.sum(axis=1))
     if known is not None:
         places = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
