@@ -21,17 +21,17 @@ from linkdrift.llm.wrappers import extract_main_text
 
 TOXIC_FROM = 0.7
 
+_WORDS_SQL = r"""regexp_extract_all(
+  translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-NEAR_DUPLICATE_GROUPS_SQL = r"""
-WITH RECURSIVE worded AS (
-  SELECT doc_id, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
-  ) AS words FROM documents),
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 shingles AS (
   SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
     AS shingle
@@ -82,6 +82,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores)
 
 
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+  SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append({_WORDS_SQL}, ' end')) AS token
+  FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
+  sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training mix as large as the corpus, with target weights for domains, languages and sources."""
     return mix_sources(with_domain(read_table(spark, data_dir, "documents")), MIXTURE)
