@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkdrift.errors import DumpError
 from linkdrift.schema import DUMP_LINES, STAGING_TABLES
-from linkdrift.sources.files import Location
+from linkdrift.sources.files import ANY_FILE_AGE, Location
 
 # Gzip shrinks a dump about eightfold, so this much unpacks to a comfortable task.
 COMPRESSED_BYTES_PER_TASK = 16 * 1024 * 1024
@@ -31,25 +31,30 @@ def read_dump_lines(spark: SparkSession, folder: str, tables: Iterable[str]) ->
     the lines are dealt out again, so that parsing, the costly part, uses the whole cluster.
     """
     total_bytes, largest_file = _measure_files(spark, folder, list(tables))
-    lines = _raw_lines(spark.read.options(**_FILE_OPTIONS).text(folder, lineSep=_LINE_END))
+    lines = ordered_dump_lines(spark, folder).drop("line_id")
     cores = spark.sparkContext.defaultParallelism
     if largest_file * cores <= total_bytes:
         return lines
     return lines.repartition(max(cores, math.ceil(total_bytes / COMPRESSED_BYTES_PER_TASK)))
 
 
+def ordered_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all gzip files below `folder`, with a `line_id` that rises through each file."""
+    lines = _raw_lines(spark.read.options(**_FILE_OPTIONS).text(folder, lineSep=_LINE_END))
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 def numbered_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all gzip files below `folder` in the form in which they are archived (`DUMP_LINES`)."""
-    lines = _raw_lines(spark.read.options(**_FILE_OPTIONS).text(folder, lineSep=_LINE_END))
     # Spark gives the path as a URL, in which a plus sign stands for itself.
     name = _below(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), Location(spark, folder))
     subject = F.coalesce(*(F.when(_names(name, table), table) for table in STAGING_TABLES), F.lit("other"))
-    return lines.select(F.monotonically_increasing_id(), subject, name, "line").toDF(*DUMP_LINES.names)
+    return ordered_dump_lines(spark, folder).select("line_id", subject, name, "line").toDF(*DUMP_LINES.names)
 
 
 def stream_dump_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of gzip files as they appear below `folder`, dealt out over all cores."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_FILE_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     return _raw_lines(reader.text(folder, lineSep=_LINE_END)).repartition(spark.sparkContext.defaultParallelism)
 
 
@@ -78,14 +83,18 @@ def _names(path: Column, table: str) -> Column:
 
 
 def _measure_files(spark: SparkSession, folder: str, tables: list[str]) -> tuple[int, int]:
-    """Total and greatest file size. Fails, before any file is opened, if a table has no file."""
+    """Total and greatest file size. Fails, before any file is opened, if a table has no file or a file no bytes."""
     location = Location(spark, folder)
     if not location.exists():
         raise DumpError(f"the dump folder {folder} does not exist")
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
     named = [F.count_if(_names(_below(F.col("path"), location), table)) for table in tables]
-    total_bytes, largest_file, *counts = files.agg(F.sum("length"), F.max("length"), *named).first()
+    sizes = F.sum("length"), F.max("length"), F.count_if(F.col("length") > 0)
+    total_bytes, largest_file, filled, *counts = files.agg(*sizes, *named).first()
     missing = [table for table, count in zip(tables, counts) if not count]
     if missing:
         raise DumpError(f"missing dump of {', '.join(missing)} in {folder}")
+    # Even a gzip file without content has a header. Spark lists a file without bytes, but never scans it.
+    if lost := len(files.inputFiles()) - filled:
+        raise DumpError(f"unreadable dump in {folder}: {lost} file(s) have zero bytes")
     return total_bytes, largest_file

@@ -3,6 +3,11 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default a file stream silently ignores a file that is a week older than the newest it has seen. Files
+# keep their time when they are moved in, so every stream is given this option.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
 def write_new_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -11,6 +16,15 @@ def write_new_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+    """A Parquet file, or the files that are or will be in a folder, as a stream."""
+    if Location(spark, path).is_file():
+        # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, **options).parquet(path)
+
+
 class Location:
     """A file or folder, handled through the session's Hadoop file system."""
 

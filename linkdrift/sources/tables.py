@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift import schema
-from linkdrift.frames import input_bytes
+from linkdrift.frames import input_bytes, union_all
 from linkdrift.session import run_together
 from linkdrift.sources.database import Database, Version
-from linkdrift.sources.files import Location
+from linkdrift.sources.files import Location, stream_parquet
 
 INPUT_TABLES = {
     **{f"wiki_{name}": columns for name, columns in schema.BASE_TABLES.items()},
@@ -32,11 +32,13 @@ STREAM_BYTES_PER_CORE = 2 * FILE_SPLIT_BYTES
 class Snapshot:
     """The whole wiki on one day, as staged rows by table name.
 
-    Snapshots with the same `identity` hold the same rows, which lets an interrupted load be resumed.
+    Snapshots with the same `identity` hold the same rows, which lets an interrupted load be resumed. One
+    without a `day` counts as taken on the day it is loaded.
     """
 
     tables: dict[str, DataFrame]
     identity: str | None = None
+    day: date | None = None
 
 
 def snapshot_dates(staged: DataFrame) -> list[date]:
@@ -64,10 +66,7 @@ class TableFolder:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in batches sized to the cluster."""
         batch_bytes = STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-        # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-        is_file = Location(self.spark, self.path(name)).is_file()
-        return reader.parquet(self.path(f"{{{name}}}" if is_file else name))
+        return stream_parquet(self.spark, self.path(name), INPUT_TABLES[name], maxBytesPerTrigger=batch_bytes)
 
     @cached_property
     def production(self) -> Version:
@@ -107,10 +106,17 @@ class TableFolder:
         """The staged rows of `table` with its greatest dump date."""
         return self._staged_on(table, self._newest_date(table))
 
-    def snapshot(self, day: date) -> Snapshot:
+    def snapshot(self, day: date | None) -> Snapshot:
         """The rows of all three staged tables with that dump date."""
         return self._snapshot(dict.fromkeys(schema.STAGING_TABLES, day))
 
+    def snapshot_sizes(self) -> dict[date, dict[str, int]]:
+        """For each dump date that has pages, the rows of each staged table."""
+        dates = [self.staged(table).select("dump_date", F.lit(table).alias("table")) for table in schema.STAGING_TABLES]
+        counts = {row[:2]: row[2] for row in union_all(dates).groupBy("dump_date", "table").count().collect()}
+        days = sorted(day for day, table in counts if table == "page")
+        return {day: {table: counts.get((day, table), 0) for table in schema.STAGING_TABLES} for day in days}
+
     def newest_snapshot(self) -> Snapshot:
         """Each staged table's rows with its own greatest dump date."""
         days = run_together(self.spark, [partial(self._newest_date, table) for table in schema.STAGING_TABLES])
@@ -120,7 +126,7 @@ class TableFolder:
         # Rows can reach a snapshot late, so the tables' sizes are part of its identity.
         files = {table: Location(self.spark, self.path(f"stg_{table}")) for table in days}
         identity = ";".join(f"{files[table].absolute}:{files[table].size()}:{day}" for table, day in days.items())
-        return Snapshot({table: self._staged_on(table, day) for table, day in days.items()}, identity)
+        return Snapshot({table: self._staged_on(table, day) for table, day in days.items()}, identity, days["page"])
 
     def _newest_date(self, table: str) -> date | None:
         return self.staged(table).agg(F.max("dump_date")).first()[0]
