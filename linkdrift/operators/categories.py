@@ -1,5 +1,6 @@
 """Categories by size and by the outdatedness of their members."""
 
+from decimal import Decimal
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ RANKED_CATEGORIES = 10
 
 RANKING_COLUMNS = RESULT_TABLES["categoryoutdated"].fieldNames()
 
+_ID_RANGE = Decimal(2**64)
+
 
 class Ties(StrEnum):
     """What the rankings do when several members of a category are equally the most outdated."""
@@ -33,10 +36,18 @@ def most_outdated(page_id: str = "page_id", behind: str = "page_behind") -> Colu
 
     Unlike a ranking window, this shrinks a huge category inside each task, before the shuffle.
     """
-    candidate = F.struct(
-        (-F.col(behind)).alias("order"), F.col(page_id).alias("page_id"), F.col(behind).alias("page_outdatedness")
-    )
-    return F.min(F.when(F.col(behind).isNotNull(), candidate)).dropFields("order")
+    return leader_of(F.min(leader_key(page_id, behind)))
+
+
+def leader_key(page_id: str, behind: str) -> Column:
+    """A gap and an id as one number that is least for the leader. Spark would sort the rows to aggregate a struct."""
+    return F.col(page_id) - F.col(behind) * _ID_RANGE
+
+
+def leader_of(key: Column) -> Column:
+    page_id = F.pmod(key + _ID_RANGE / 2, F.lit(_ID_RANGE)) - _ID_RANGE / 2
+    behind = F.call_function("div", page_id - key, F.lit(_ID_RANGE))
+    return F.struct(page_id.cast("long").alias("page_id"), behind.alias("page_outdatedness"))
 
 
 def member_gaps(memberships: DataFrame, outdatedness: DataFrame, how: str = "left") -> DataFrame:

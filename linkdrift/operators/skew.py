@@ -7,7 +7,8 @@ side are copied to each slice. Which keys count as hot affects only speed, never
 """
 
 import math
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,16 +65,32 @@ class HotKeys:
     def _slices(self) -> dict[int, int]:
         if is_small(self._rows):
             return {}
-        share = SAMPLE_BYTES / max(SAMPLE_BYTES, input_bytes(self._rows))
-        sample = self._rows.sample(max(share, MIN_SAMPLE_SHARE), seed=1)
-        counts = sample.select(self._digest(sample.columns).alias("digest")).rollup("digest").count()
-        top = dict(counts.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1).collect())
-        partition_rows = top.pop(None, 0) / shuffle_partitions(sample.sparkSession)
-        return {
-            digest: math.ceil(SLICES_PER_PARTITION * count / partition_rows)
-            for digest, count in top.items()
-            if count >= max(MIN_SAMPLED_ROWS, partition_rows / 2)
-        }
+        size, partitions = input_bytes(self._rows), shuffle_partitions(self._rows.sparkSession)
+        return _hot_slices(_KeySource(self._rows.semanticHash(), size, partitions, self._rows))
+
+
+@dataclass(frozen=True)
+class _KeySource:
+    """Key columns, which count as the same if they are derived from the same stored tables in the same way."""
+
+    plan_hash: int
+    size: int
+    partitions: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _hot_slices(source: _KeySource) -> dict[int, int]:
+    """The number of slices for the digest of each hot key. A sample scans all files, so results are remembered."""
+    sample = source.rows.sample(max(SAMPLE_BYTES / max(SAMPLE_BYTES, source.size), MIN_SAMPLE_SHARE), seed=1)
+    counts = sample.select(F.xxhash64(*sample.columns).alias("digest")).rollup("digest").count()
+    top = dict(counts.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1).collect())
+    partition_rows = top.pop(None, 0) / source.partitions
+    return {
+        digest: math.ceil(SLICES_PER_PARTITION * count / partition_rows)
+        for digest, count in top.items()
+        if count >= max(MIN_SAMPLED_ROWS, partition_rows / 2)
+    }
 
 
 def lookup_join(

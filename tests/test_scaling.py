@@ -5,13 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkdrift import TableFolder
+from linkdrift.operators.categories import most_outdated
 from linkdrift.operators.links import merge_links
 from linkdrift.operators.ranking import flag_first, running_total, top_per_group
 from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
 from linkdrift.queries import adhoc, loads
 from linkdrift.schema import PAGELINKS
 from linkdrift.session import fork_session
-from tests.support.tables import at, rows_of, write_tables
+from tests.support.tables import at, frame, rows_of, write_tables
 
 ROWS = 6000
 
@@ -80,6 +81,13 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3), capsys)
 
 
+def test_leaders_are_found_without_sorting_for_any_ids_and_gaps(spark, capsys):
+    rows = [(1, -(2**63), 5), (1, 2**63 - 1, 5), (2, 2**63 - 1, 10**12), (2, 0, 10**12 - 1), (3, 7, None)]
+    leaders = frame(spark, "key int, page_id long, page_behind long", rows).groupBy("key").agg(most_outdated())
+    assert sorted(leaders.collect()) == [(1, (-(2**63), 5)), (2, (2**63 - 1, 10**12)), (3, (None, None))]
+    assert "Sort" not in plan_of(leaders, capsys)
+
+
 def test_without_a_hot_source_links_and_pages_are_shuffled_once_each(cluster, sample_dir, capsys):
     tables = TableFolder(fork_session(cluster, {"spark.sql.shuffle.partitions": "2"}), sample_dir)
     plan = plan_of(merge_links(tables.links, tables.newest("pagelinks"), tables.pages, PAGELINKS), capsys)
