@@ -4,12 +4,13 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkdrift.functions.sql_literals import LITERAL, from_byte_text, string_bytes, to_byte_text, typed_value
-from linkdrift.schema import STAGING_TABLES
+from linkdrift.operators.skew import lookup_join
+from linkdrift.schema import BASE_TABLES, STAGING_TABLES
 
 _HEAD = r"\AINSERT INTO `\w++` (?:\(`[^`]++`(?:, ?`[^`]++`)*+\) )?+VALUES "
 
@@ -18,22 +19,33 @@ _HEAD = r"\AINSERT INTO `\w++` (?:\(`[^`]++`(?:, ?`[^`]++`)*+\) )?+VALUES "
 _TUPLE_OR_END = rf"\G(?:(?:{_HEAD}|,)\(({LITERAL}(?:,{LITERAL})*+)\)|;\z)"
 
 _DECLARATION = r"\A  `([A-Za-z0-9_]+)`"
+_DEFINITION = r"\ACREATE TABLE (?:IF NOT EXISTS )?`([^`]++)`"
+_COLUMN_LIST = r"\AINSERT INTO `\w++` \(((?:`[^`]++`,? ?)++)\)"
 
 
-def parse_dump(lines: DataFrame, schemas: Mapping[str, StructType] = STAGING_TABLES) -> DataFrame:
+def parse_dump(
+    lines: DataFrame, schemas: Mapping[str, StructType] = STAGING_TABLES, declared: DataFrame | None = None
+) -> DataFrame:
     """One row per tuple, and per broken statement, of the tables in `schemas`.
 
     `lines` has a binary `line`; its other columns are passed on. Added are `table_name`, `tuple_no`
     (from 1; 0 for a broken statement), `reason` (null if the tuple fits, else syntax, arity or type),
     the `raw` bytes of what is rejected, and the columns of all tables, null for the other tables' rows.
+
+    Values are taken by position, unless the result of `declared_columns` is given. Then a value belongs to the
+    column that its statement lists, or else that its `file` declares. Only production's columns have to be
+    there (else the reason is layout) and have to fit; the others are null where they are absent or do not.
     """
     passed = [name for name in lines.columns if name != "line"]
+    statements = _statements(lines, list(schemas))
     literals = F.when(F.col("tuple_no") > 0, F.regexp_extract_all("text", F.lit(LITERAL), 0))
-    tuples = (
-        _split_statements(lines, passed, list(schemas))
-        .withColumn("literals", literals)
-        .withColumn("contents", F.transform("literals", string_bytes))
-    )
+    if declared is None:
+        tuples = _split_statements(statements, passed).withColumn("literals", literals)
+    else:
+        placed = _split_statements(_with_places(statements, declared, schemas), [*passed, "places", "arity"])
+        in_order = F.transform("places", lambda place: F.get("written", place))
+        tuples = placed.withColumn("written", literals).withColumn("literals", in_order)
+    tuples = tuples.withColumn("contents", F.transform("literals", string_bytes))
     values = {}
     reason = F.when(F.col("tuple_no") == 0, "syntax")
     for table, schema in schemas.items():
@@ -41,7 +53,7 @@ def parse_dump(lines: DataFrame, schemas: Mapping[str, StructType] = STAGING_TAB
         for index, field in enumerate(schema):
             value = typed_value(F.get("literals", index), F.get("contents", index), field.dataType)
             values[field.name] = F.when(of_table, value)
-        reason = reason.when(of_table, _misfit(schema))
+        reason = reason.when(of_table, _misfit(schema) if declared is None else _named_misfit(schema, table))
     # A generator keeps filters on `reason` from being pushed down, which would repeat the parsing.
     judged = tuples.withColumns(values).withColumn("reason", F.explode(F.array(reason)))
     raw = F.when(F.col("reason").isNotNull(), from_byte_text(F.col("text")))
@@ -54,6 +66,13 @@ def fitting_rows(lines: DataFrame, table: str, schema: StructType | None = None)
     return parse_dump(lines.select("line"), {table: schema}).where(F.col("reason").isNull()).select(schema.names)
 
 
+def tuple_texts(lines: DataFrame, tables: list[str]) -> DataFrame:
+    """The `table_name` and `tuple_text`, as it is written, of every tuple in the well-formed statements of `tables`."""
+    tuples = _split_statements(_statements(lines, tables), []).where(F.col("tuple_no") > 0)
+    written = F.concat(F.lit("("), from_byte_text(F.col("text")).cast("string"), F.lit(")"))
+    return tuples.select("table_name", written.alias("tuple_text"))
+
+
 def import_counts(parsed: DataFrame) -> DataFrame:
     """Per table, what became of the statements and tuples in the result of `parse_dump`."""
     return parsed.groupBy("table_name").agg(
@@ -85,20 +104,51 @@ def declared_layouts(lines: DataFrame, schemas: Mapping[str, StructType] = STAGI
     return files.select("file_name", "dump_table", "declared", as_expected, "line_count")
 
 
+def declared_columns(lines: DataFrame) -> DataFrame:
+    """Per `file` and `table_name`, the lower-cased names that the file's last definition of it has `declared`.
+
+    `lines` has `file`, `line_id` and `line`. Only the lines of table definitions are shuffled.
+    """
+    line, text = F.col("line"), to_byte_text(F.col("line"))
+    relevant = lines.where(_starts_with(line, "CREATE TABLE ") | _starts_with(line, "  `"))
+    table = F.regexp_extract(text, _DEFINITION, 1)
+    opening = F.when(table != "", F.struct("line_id", table.alias("table")))
+    definition = F.max(opening).over(Window.partitionBy("file").orderBy("line_id")).alias("definition")
+    name = F.lower(F.regexp_extract(text, r"\A  `([^`]++)`", 1)).alias("name")
+    columns = relevant.select("file", "line_id", definition, name).where(F.col("name") != "").dropna()
+    names = F.sort_array(F.collect_list(F.struct("line_id", "name")))["name"].alias("declared")
+    definitions = columns.groupBy("file", "definition").agg(names)
+    last = F.max_by("declared", "definition.line_id").alias("declared")
+    return definitions.groupBy("file", F.col("definition.table").alias("table_name")).agg(last)
+
+
 def _starts_with(line: Column, prefix: str) -> Column:
     return line.cast("string").startswith(prefix)
 
 
-def _split_statements(lines: DataFrame, passed: list[str], tables: list[str]) -> DataFrame:
+def _statements(lines: DataFrame, tables: list[str]) -> DataFrame:
+    table_name = F.coalesce(*(F.when(_starts_with(F.col("line"), f"INSERT INTO `{name}` "), name) for name in tables))
+    return lines.withColumn("table_name", table_name).where(F.col("table_name").isNotNull())
+
+
+def _with_places(statements: DataFrame, declared: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Add each statement's `arity`, and the `places` in its tuples of its table's columns, -1 for those absent."""
+    column_list = F.lower(F.regexp_extract(to_byte_text(F.col("line")), _COLUMN_LIST, 1))
+    listed = statements.withColumn("listed", F.regexp_extract_all(column_list, F.lit("`([^`]++)`")))
+    names = F.coalesce(F.when(F.size("listed") == 0, F.col("declared")), "listed")
+    places = (
+        F.when(F.col("table_name") == table, F.array([F.array_position(names, name) - 1 for name in schema.names]))
+        for table, schema in schemas.items()
+    )
+    joined = lookup_join(listed, declared, ["file", "table_name"], "left")
+    return joined.withColumns({"places": F.coalesce(*places).cast("array<int>"), "arity": F.size(names)})
+
+
+def _split_statements(statements: DataFrame, passed: list[str]) -> DataFrame:
     """One row per tuple with its byte `text`; a broken statement is one row holding the whole line."""
     line, parts = F.col("line"), F.col("parts")
-    table_name = F.coalesce(*(F.when(_starts_with(line, f"INSERT INTO `{table}` "), table) for table in tables))
-    statements = (
-        lines.withColumn("table_name", table_name)
-        .where(F.col("table_name").isNotNull())
-        .withColumn("parts", F.regexp_extract_all(to_byte_text(line), F.lit(_TUPLE_OR_END), 1))
-        .withColumn("intact", F.try_element_at(parts, F.lit(-1)).eqNullSafe(""))
-    )
+    statements = statements.withColumn("parts", F.regexp_extract_all(to_byte_text(line), F.lit(_TUPLE_OR_END), 1))
+    statements = statements.withColumn("intact", F.try_element_at(parts, F.lit(-1)).eqNullSafe(""))
     texts = F.when(F.col("intact"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(F.array(to_byte_text(line)))
     split = statements.select(*passed, "table_name", "intact", F.posexplode(texts).alias("position", "text"))
     tuple_no = F.when(F.col("intact"), F.col("position") + 1).otherwise(0)
@@ -106,5 +156,16 @@ def _split_statements(lines: DataFrame, passed: list[str], tables: list[str]) ->
 
 
 def _misfit(schema: StructType) -> Column:
-    mistyped = (F.col(name).isNull() & (F.get("literals", index) != "NULL") for index, name in enumerate(schema.names))
-    return F.when(F.size("literals") != len(schema), "arity").when(reduce(operator.or_, mistyped), "type")
+    return F.when(F.size("literals") != len(schema), "arity").when(_mistyped(schema, schema.names), "type")
+
+
+def _named_misfit(schema: StructType, table: str) -> Column:
+    needed = BASE_TABLES[table].names
+    is_incomplete = F.least(*(F.get("places", schema.names.index(name)) for name in needed)) < 0
+    has_other_arity = F.size("written") != F.col("arity")
+    return F.when(is_incomplete, "layout").when(has_other_arity, "arity").when(_mistyped(schema, needed), "type")
+
+
+def _mistyped(schema: StructType, names: list[str]) -> Column:
+    lost = (F.col(name).isNull() & (F.get("literals", schema.names.index(name)) != "NULL") for name in names)
+    return reduce(operator.or_, lost)

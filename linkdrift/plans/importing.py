@@ -1,6 +1,7 @@
 """The first half of the monthly job: from dump files to staging tables."""
 
 import logging
+from datetime import UTC, date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.errors import DumpError
-from linkdrift.operators.dump import declared_layouts, import_counts, parse_dump
-from linkdrift.schema import BINARY, INT, STAGING_TABLES, STRING, columns
+from linkdrift.operators.dump import declared_columns, declared_layouts, import_counts, parse_dump
+from linkdrift.schema import BASE_TABLES, BINARY, INT, STAGING_TABLES, STRING, columns
 from linkdrift.sources.database import Version
-from linkdrift.sources.dump_files import numbered_dump_lines, read_dump_lines
+from linkdrift.sources.dump_files import numbered_dump_lines, ordered_dump_lines, read_dump_lines
+from linkdrift.sources.scratch import materialize, scratch_scope
 from linkdrift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,7 @@ def destination() -> Column:
 def check_layout(spark: SparkSession, dump_folder: str) -> None:
     """Raise `DumpError` if a file declares other columns than expected.
 
-    Values are loaded by position, so an import cannot notice that two columns of one type have swapped places.
+    An import by position cannot notice that two columns of one type have swapped places.
     """
     changed = declared_layouts(numbered_dump_lines(spark, str(dump_folder))).where(~F.col("as_expected"))
     count, example = changed.agg(F.count("*"), F.min(F.struct("file_name", "declared"))).first()
@@ -37,24 +39,37 @@ def check_layout(spark: SparkSession, dump_folder: str) -> None:
         raise DumpError(f"{count} file(s) with another layout, such as {example.file_name}: ({example.declared})")
 
 
-def import_dump(warehouse: Warehouse, dump_folder: str, max_reject_share: float = 1.0) -> Version:
-    """Replace the staging tables by the dump in `dump_folder`, reading each file once.
+def import_dump(
+    warehouse: Warehouse,
+    dump_folder: str,
+    max_reject_share: float = 1.0,
+    by_name: bool = False,
+    day: date | None = None,
+) -> Version:
+    """Replace the staging tables by the dump in `dump_folder`, which shows the wiki on `day`, by default today.
 
-    What cannot be loaded goes to `dump_quarantine`. `DumpError` is raised, and staging stays as it was,
-    if a table's dump is missing, unreadable or without rows, or if more than `max_reject_share` of
-    its tuples or of its statements is rejected.
+    Values are loaded by position, and each file is read once. With `by_name`, a first pass learns the columns
+    that each file declares, so that files may add, drop or reorder columns as long as production's are there.
+
+    What cannot be loaded goes to `dump_quarantine`. `DumpError` is raised, and staging stays as it was, if a
+    table's dump is missing or without rows, if a file is unreadable or lacks a column that production needs,
+    or if more than `max_reject_share` of a table's tuples or statements is rejected.
     """
     warehouse.set_up()
-    parsed = parse_dump(read_dump_lines(warehouse.spark, str(dump_folder), STAGING_TABLES))
+    lines = read_dump_lines(warehouse.spark, str(dump_folder), STAGING_TABLES)
     draft = warehouse.staging.begin()
-    draft.notes["dump_folder"] = str(dump_folder)
+    draft.notes.update(dump_folder=str(dump_folder), dump_date=str(day or datetime.now(UTC).date()))
     try:
-        draft.route("dump_ledger", parsed, destination(), IMPORTED_TABLES)
+        with scratch_scope():
+            declared = _complete_declarations(warehouse.spark, str(dump_folder)) if by_name else None
+            draft.route("dump_ledger", parse_dump(lines, declared=declared), destination(), IMPORTED_TABLES)
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
         raise DumpError(f"unreadable dump file in {dump_folder}") from error
 
+    if by_name and (unnamed := draft.table("dump_quarantine").where(F.col("reason") == "layout").first()):
+        raise DumpError(f"a statement in {unnamed.file} lacks a column of {unnamed.table_name} that production needs")
     counts = {row.table_name: row for row in import_report(draft).collect()}
     for table in STAGING_TABLES:
         found = counts.get(table)
@@ -71,3 +86,13 @@ def import_dump(warehouse: Warehouse, dump_folder: str, max_reject_share: float
 def import_report(staging: Version) -> DataFrame:
     """Per table, the statements and tuples that the import behind `staging` loaded and rejected."""
     return import_counts(staging.table("dump_ledger"))
+
+
+def _complete_declarations(spark: SparkSession, dump_folder: str) -> DataFrame:
+    """What each file declares. Fails, before any statement is parsed, if production could not be filled from that."""
+    declared = materialize(declared_columns(ordered_dump_lines(spark, dump_folder)))
+    needed = (F.when(F.col("table_name") == table, F.lit(schema.names)) for table, schema in BASE_TABLES.items())
+    gaps = declared.withColumn("absent", F.array_except(F.coalesce(*needed), "declared"))
+    if gap := gaps.where(F.size("absent") > 0).first():
+        raise DumpError(f"{gap.file} lacks a column that production needs: {', '.join(gap.absent)}")
+    return declared

@@ -1,5 +1,7 @@
 """The warehouse: a staging database that imports replace, and a production database that readers use."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from linkdrift.errors import NotPublished
@@ -27,7 +29,8 @@ class Warehouse:
         staged = self.staging.latest()
         if "dump_folder" not in staged.notes:
             raise NotPublished(f"no dump has been imported into {self.staging.root}")
-        return Snapshot({name: staged.table(name) for name in STAGING_TABLES}, f"staging:{staged.number}")
+        day = date.fromisoformat(staged.notes["dump_date"]) if "dump_date" in staged.notes else None
+        return Snapshot({name: staged.table(name) for name in STAGING_TABLES}, f"staging:{staged.number}", day)
 
     def stream_root(self, job: str) -> str:
         return f"{self.root}/streams/{job}"
