@@ -13,6 +13,10 @@ class IntegrityError(LinkdriftError):
     """Publishing would break a key, or a load goes beyond what its policy allows."""
 
 
+class StaleSnapshot(LinkdriftError):
+    """A snapshot is older than what production already holds, so merging it would turn pages back."""
+
+
 class ConcurrentCommitError(LinkdriftError):
     """Another job published first, so this job's changes rest on an old version."""
 

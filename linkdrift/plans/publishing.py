@@ -3,22 +3,31 @@
 from collections.abc import Iterable, Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkdrift.frames import union_all
 from linkdrift.operators.categories import Ties, rank_categories
 from linkdrift.operators.keys import check_integrity
 from linkdrift.operators.outdatedness import outdated_pages
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
-from linkdrift.schema import BASE_TABLES, RESULT_TABLES
+from linkdrift.schema import BASE_TABLES, PUBLISHED_TABLES, RESULT_TABLES
 from linkdrift.session import run_together
 from linkdrift.sources.database import Draft, Version
 from linkdrift.sources.scratch import scratch_scope
 from linkdrift.sources.warehouse import Warehouse
 
 
-def adopt_tables(warehouse: Warehouse, paths: Mapping[str, list[str]]) -> Draft:
-    """Begin a version whose base tables are existing Parquet tables, used where they lie."""
+def adopt_tables(warehouse: Warehouse, paths: Mapping[str, list[str]], copy: bool = False) -> Draft:
+    """Begin a version whose base tables are existing Parquet tables.
+
+    They are used where they lie, unless `copy` is set: then the version can be read and restored without them.
+    """
     draft = warehouse.production.begin()
     for name, schema in BASE_TABLES.items():
         draft.adopt(name, schema, paths[name])
+    if copy:
+        run_together(draft.spark, [partial(draft.replace, name, draft.table(name)) for name in BASE_TABLES])
     return draft
 
 
@@ -46,3 +55,39 @@ def publish(draft: Draft, policy: Policy = DEFAULT_POLICY) -> Version:
     """Rebuild the results, check the keys of all five tables, and commit them together."""
     run_together(draft.spark, [partial(rebuild_results, draft, policy), partial(check_tables, draft, BASE_TABLES)])
     return draft.commit()
+
+
+def compare_versions(base: Version, others: Mapping[str, Version]) -> DataFrame:
+    """Per `label` of `others` and published table: its distinct rows, and how many came and went since `base`.
+
+    All versions of a table meet in one aggregation, and versions that list the same files are read once.
+    """
+
+    def compare(name: str) -> DataFrame:
+        versions = [base, *others.values()]
+        files = [version.tables.get(name) for version in versions]
+        first_alike = [files.index(own) for own in files]
+        tagged = (versions[place].table(name).withColumn("holders", F.lit(1 << place)) for place in set(first_alike))
+        rows = union_all(tagged).groupBy(PUBLISHED_TABLES[name].names).agg(F.bit_or("holders").alias("holders"))
+        in_base, *in_others = (F.col("holders").bitwiseAND(1 << place) != 0 for place in first_alike)
+        counts = (
+            F.struct(F.lit(label), F.lit(name), *map(F.count_if, (held, held & ~in_base, in_base & ~held)))
+            for label, held in zip(others, in_others)
+        )
+        names = "label", "table_name", "row_count", "rows_added", "rows_removed"
+        return rows.select(F.inline(F.array(*counts))).toDF(*names)
+
+    return union_all(map(compare, PUBLISHED_TABLES))
+
+
+def page_census(version: Version) -> DataFrame:
+    """Every published page with its numbers of `links`, `categories` and `categories_won`, and its `page_behind`."""
+    owners = {
+        "links": version.table("pagelinks").select("pl_from"),
+        "categories": version.table("categorylinks").select("cl_from"),
+        "categories_won": version.table("categoryoutdated").select("page_id"),
+    }
+    pages = version.table("page")
+    for name, ids in owners.items():
+        pages = pages.join(ids.groupBy(ids.columns).count().toDF("page_id", name), "page_id", "left")
+    return pages.fillna(0, list(owners)).join(version.table("pageoutdatedness"), "page_id", "left")

@@ -2,18 +2,21 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkdrift.errors import NotPublished, StaleSnapshot
 from linkdrift.frames import empty_frame, union_all
 from linkdrift.plans.importing import import_dump
 from linkdrift.plans.loading import merge_snapshot
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.plans.publishing import check_tables, publish
-from linkdrift.schema import BASE_TABLES, RESULT_TABLES
+from linkdrift.schema import BASE_TABLES, PUBLISHED_TABLES, RESULT_TABLES
 from linkdrift.sources.database import Draft, Version
+from linkdrift.sources.files import Location
 from linkdrift.sources.tables import Snapshot
 from linkdrift.sources.warehouse import Warehouse
 
@@ -21,16 +24,26 @@ log = logging.getLogger(__name__)
 
 
 def refresh(
-    warehouse: Warehouse, dump_folder: str, policy: Policy = DEFAULT_POLICY, max_reject_share: float = 1.0
+    warehouse: Warehouse,
+    dump_folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    max_reject_share: float = 1.0,
+    by_name: bool = False,
+    day: date | None = None,
 ) -> Version:
-    """Import a dump, merge it into production and publish. The first load and every later one are the same."""
-    import_dump(warehouse, dump_folder, max_reject_share)
+    """Import a dump, merge it into production and publish. The first load and every later one are the same.
+
+    The last three arguments are those of `import_dump`.
+    """
+    import_dump(warehouse, dump_folder, max_reject_share, by_name, day)
     return postprocess(warehouse, warehouse.staged_snapshot(), policy)
 
 
 def postprocess(warehouse: Warehouse, snapshot: Snapshot, policy: Policy = DEFAULT_POLICY) -> Version:
-    """Merge a staged snapshot and publish all five tables together."""
-    return publish(prepare(warehouse, snapshot, policy), policy)
+    """Merge a staged snapshot, and publish all five tables together with the record that it is applied."""
+    draft = prepare(warehouse, snapshot, policy)
+    draft.notes.setdefault("applied", {})[draft.notes["as_of"]] = draft.number
+    return publish(draft, policy)
 
 
 def load(warehouse: Warehouse, snapshot: Snapshot, policy: Policy = DEFAULT_POLICY) -> Version:
@@ -41,27 +54,40 @@ def load(warehouse: Warehouse, snapshot: Snapshot, policy: Policy = DEFAULT_POLI
 
 
 def prepare(warehouse: Warehouse, snapshot: Snapshot, policy: Policy = DEFAULT_POLICY) -> Draft:
-    """Merge a snapshot without publishing it.
+    """Merge a snapshot without publishing it. Raises `StaleSnapshot` if production holds a later one.
 
     The merge is the costly part of a refresh. It is kept, so that a run that stops afterwards is
     restarted from the merged tables, provided that snapshot, policy and production are still the same.
     """
-    work = snapshot.identity and f"{snapshot.identity} {policy}"
+    work = snapshot.identity and f"{snapshot.identity} {snapshot.day} {policy}"
     if work and (parked := warehouse.production.resume(work)):
         log.info("resuming version %d from its stored merge", parked.number)
         return parked
-    draft = warehouse.production.begin()
+    draft, day = warehouse.production.begin(), snapshot.day or datetime.now(UTC).date()
+    if day < as_of(draft):
+        raise StaleSnapshot(f"the snapshot of {day} is older than production, which is as of {as_of(draft)}")
+    draft.notes["as_of"] = day.isoformat()
     merge_snapshot(draft, snapshot, policy)
     if work:
         draft.park(work)
     return draft
 
 
+def as_of(version: Version) -> date:
+    """The day of the newest snapshot that a version holds, or the earliest possible day if it holds none."""
+    return date.fromisoformat(max([version.notes.get("as_of", str(date.min)), *version.notes.get("applied", [])]))
+
+
 def applied_snapshots(version: Version) -> dict[date, int]:
-    """The dates that `backfill` has applied, each with the number of the version that it published."""
+    """The days of the snapshots that have been published, each with the number of its version."""
     return {date.fromisoformat(day): number for day, number in version.notes.get("applied", {}).items()}
 
 
+def skipped_snapshots(version: Version) -> list[date]:
+    """The days of the snapshots that `backfill` never applied, because a later one came first."""
+    return [date.fromisoformat(day) for day in version.notes.get("skipped", [])]
+
+
 def backfill(
     warehouse: Warehouse,
     days: Iterable[date],
@@ -71,19 +97,34 @@ def backfill(
     """Publish one version for each of `days` that is not applied yet, oldest first.
 
     A date is recorded in the same commit as its tables, so a rerun goes on where the last one stopped.
-    A snapshot older than one already applied is skipped: merging it would turn production back.
+    A snapshot older than production would turn it back. It is left out with a warning, and is listed in
+    `skipped_snapshots` from then on; `rollback` to a version before its day makes room for it.
     """
     version = warehouse.production.latest()
-    for day in sorted(set(days)):
-        if day <= max(applied_snapshots(version), default=date.min):
-            log.info("skipping the snapshot of %s: production is at least as new", day)
-            continue
-        draft = prepare(warehouse, snapshot_of(day), policy)
-        draft.notes.setdefault("applied", {})[day.isoformat()] = draft.number
-        version = publish(draft, policy)
+    pending = sorted(set(days).difference(applied_snapshots(version), skipped_snapshots(version)))
+    if too_late := [day for day in pending if day < as_of(version)]:
+        log.warning("production is as of %s, so it skips %s", as_of(version), ", ".join(map(str, too_late)))
+        draft = warehouse.production.begin()
+        draft.notes["skipped"] = sorted(map(str, skipped_snapshots(version) + too_late))
+        version = draft.commit()
+    for day in pending[len(too_late) :]:
+        version = postprocess(warehouse, replace(snapshot_of(day), day=day), policy)
     return version
 
 
+def rollback(warehouse: Warehouse, number: int) -> Version:
+    """Undo all later refreshes by publishing the five tables of version `number` again.
+
+    The undone snapshots no longer count as applied. Raises `NotPublished`, and changes nothing, unless that
+    version exists and all five tables are still stored.
+    """
+    earlier = warehouse.production.version(number)
+    for name in PUBLISHED_TABLES:
+        if not (name in earlier.tables and all(Location(earlier.spark, path).exists() for path in earlier.paths(name))):
+            raise NotPublished(f"table {name} of version {number} is not stored, so that version cannot be restored")
+    return warehouse.production.restore(number)
+
+
 def ranking_history(warehouse: Warehouse) -> DataFrame:
     """The rankings as they were published for each applied snapshot."""
     production = warehouse.production

@@ -7,7 +7,8 @@ from linkdrift.frames import union_all
 from linkdrift.operators.outdatedness import outdated_pages, outdatedness_diff
 from linkdrift.plans.loading import load_report
 from linkdrift.plans.policy import Policy
-from linkdrift.plans.refresh import backfill, load, postprocess, prepare, ranking_history, refresh
+from linkdrift.plans.publishing import compare_versions
+from linkdrift.plans.refresh import backfill, load, postprocess, prepare, ranking_history, refresh, rollback
 from linkdrift.queries.sql_dump import PARSED_DUMP
 from linkdrift.queries.sql_parts import MERGED_TABLES, NEWEST_SNAPSHOT, WIKI_RESULTS, cleaned, merged, results, select
 from linkdrift.queries.workspace import (
@@ -17,7 +18,7 @@ from linkdrift.queries.workspace import (
     restored_dump,
     with_outdatedness,
 )
-from linkdrift.schema import BASE_TABLES, UNIQUE_KEYS
+from linkdrift.schema import BASE_TABLES, PUBLISHED_TABLES, UNIQUE_KEYS
 from linkdrift.sources.tables import TableFolder, snapshot_dates
 
 _NO_TABLES = """
@@ -112,6 +113,42 @@ REFRESH_RESTART_SQL = select(
 )
 
 
+def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, undo that, and carry on with the oldest snapshot; compare what readers get each time with the start."""
+    tables = TableFolder(spark, data_dir)
+    warehouse = published_warehouse(tables, copy=True)
+    first, seen = warehouse.production.latest(), {}
+    postprocess(warehouse, tables.newest_snapshot())
+    seen["refreshed"] = warehouse.production.latest()
+    rollback(warehouse, first.number)
+    seen["restored"] = warehouse.production.latest()
+    postprocess(warehouse, tables.snapshot(min(snapshot_dates(tables.staged("page")), default=None)))
+    seen["resumed"] = warehouse.production.latest()
+    return compare_versions(first, seen).withColumnRenamed("label", "phase")
+
+
+REFRESH_ROLLBACK_SQL = select(
+    " UNION ALL ".join(
+        f"""SELECT '{phase}' AS phase, '{name}' AS table_name,
+            (SELECT count(*) FROM (SELECT DISTINCT * FROM {state}_{table})) AS row_count,
+            (SELECT count(*) FROM (FROM {state}_{table} EXCEPT FROM wiki_{table})) AS rows_added,
+            (SELECT count(*) FROM (FROM wiki_{table} EXCEPT FROM {state}_{table})) AS rows_removed"""
+        for phase, state in {"refreshed": "merged", "restored": "wiki", "resumed": "resumed"}.items()
+        for name, table in zip(PUBLISHED_TABLES, [*BASE_TABLES, "outdated", "rankings"])
+    ),
+    WIKI_RESULTS,
+    MERGED_TABLES,
+    results("merged"),
+    *(
+        f"oldest_{table} AS (FROM stg_{table} WHERE dump_date = (SELECT min(dump_date) FROM stg_page))"
+        for table in BASE_TABLES
+    ),
+    cleaned("oldest"),
+    merged("resumed", "wiki", "oldest"),
+    results("resumed"),
+)
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all staged snapshots in order, and return the rankings published for each."""
     tables = TableFolder(spark, data_dir)

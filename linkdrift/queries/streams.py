@@ -15,7 +15,7 @@ from linkdrift.queries.workspace import (
 )
 from linkdrift.schema import STAGING_TABLES
 from linkdrift.sources.scratch import scratch_folder
-from linkdrift.sources.tables import TableFolder, snapshot_dates
+from linkdrift.sources.tables import TableFolder
 from linkdrift.streaming.batches import await_all
 from linkdrift.streaming.dumps import StreamedStaging
 from linkdrift.streaming.links import append_new_links, track_category_ranking, track_outdatedness
@@ -53,8 +53,8 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh production for each snapshot as it is announced. Returns the last published `pageoutdatedness`."""
     tables = TableFolder(spark, data_dir)
     warehouse = published_warehouse(tables)
-    for day in snapshot_dates(tables.staged("page")):
-        announce_snapshot(warehouse, day)
+    for day, rows in tables.snapshot_sizes().items():
+        announce_snapshot(warehouse, day, rows)
     refresh_on_arrival(warehouse, tables.snapshot).awaitTermination()
     return warehouse.production.latest().table("pageoutdatedness")
 

@@ -18,9 +18,9 @@ def empty_database(spark: SparkSession) -> Database:
     return Database(spark, scratch_folder(spark, "database"))
 
 
-def production_draft(tables: TableFolder, warehouse: Warehouse | None = None) -> Draft:
+def production_draft(tables: TableFolder, warehouse: Warehouse | None = None, copy: bool = False) -> Draft:
     """A first version, not yet committed, whose base tables are the folder's production tables."""
-    return adopt_tables(warehouse or empty_warehouse(tables.spark), tables.production_paths)
+    return adopt_tables(warehouse or empty_warehouse(tables.spark), tables.production_paths, copy)
 
 
 def with_outdatedness(tables: TableFolder) -> Version:
@@ -37,10 +37,10 @@ def loaded_warehouse(tables: TableFolder) -> Warehouse:
     return warehouse
 
 
-def published_warehouse(tables: TableFolder) -> Warehouse:
-    """A warehouse holding the folder's production tables and both result tables."""
+def published_warehouse(tables: TableFolder, copy: bool = False) -> Warehouse:
+    """A warehouse holding the folder's production tables, or a `copy` of them, and both result tables."""
     warehouse = empty_warehouse(tables.spark)
-    draft = production_draft(tables, warehouse)
+    draft = production_draft(tables, warehouse, copy)
     rebuild_results(draft)
     draft.commit()
     return warehouse

@@ -63,8 +63,10 @@ class Database:
 
     def restore(self, number: int) -> "Version":
         """Publish an earlier version again, as the newest. No rows are copied and no version is lost."""
-        earlier = self.version(number)
-        return Draft(self, self.latest().number + 1, earlier.tables, earlier.notes).commit()
+        earlier, latest = self.version(number), self.latest()
+        if (earlier.tables, earlier.notes) == (latest.tables, latest.notes):
+            return latest
+        return Draft(self, latest.number + 1, earlier.tables, earlier.notes).commit()
 
     def create_missing(self, schemas: Mapping[str, T.StructType]) -> None:
         """Commit, without rows, the tables that do not exist yet. Existing tables are kept."""

@@ -1,29 +1,34 @@
 """Refreshes production whenever a complete snapshot is announced, instead of on a calendar.
 
 Files of a snapshot arrive one by one, so they cannot tell when it is whole. Whoever stages a snapshot
-announces it afterwards, and it is these announcements that are streamed.
+announces it with its row counts, and it is these announcements that are streamed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkdrift.errors import DumpError
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
 from linkdrift.plans.refresh import backfill
-from linkdrift.schema import DATE, columns
-from linkdrift.sources.files import Location
-from linkdrift.sources.tables import Snapshot, snapshot_dates
+from linkdrift.schema import BIGINT, DATE, STAGING_TABLES, columns
+from linkdrift.sources.files import ANY_FILE_AGE, Location
+from linkdrift.sources.tables import Snapshot
 from linkdrift.sources.warehouse import Warehouse
 from linkdrift.streaming.batches import checkpointed
 
+ANNOUNCEMENTS = columns(dump_date=DATE, **dict.fromkeys(STAGING_TABLES, BIGINT))
 
-def announce_snapshot(warehouse: Warehouse, day: date) -> None:
-    """Declare that all three staged tables hold the whole snapshot of `day`."""
-    Location(warehouse.spark, f"{_inbox(warehouse)}/{day}-{uuid4().hex}.csv").create_once(f"{day}\n")
+
+def announce_snapshot(warehouse: Warehouse, day: date, rows: Mapping[str, int]) -> None:
+    """Declare that the snapshot of `day` is whole once each staged table has that many `rows` of it, possibly 0."""
+    line = ",".join(map(str, [day, *(rows[table] for table in STAGING_TABLES)]))
+    Location(warehouse.spark, f"{_inbox(warehouse)}/{day}-{uuid4().hex}.csv").create_once(f"{line}\n")
 
 
 def refresh_on_arrival(
@@ -34,21 +39,26 @@ def refresh_on_arrival(
 ) -> StreamingQuery:
     """Publish a version for every announced snapshot, oldest first, ignoring those already applied.
 
-    An announcement without any staged pages stops the stream, which resumes there once they have arrived.
+    If a table has fewer rows than announced, nothing of that snapshot is published and the stream stops. It
+    resumes there once the rows have arrived.
     """
 
-    def staged_snapshot(day: date) -> Snapshot:
+    def complete_snapshot(announced: Mapping[date, list[int]], day: date) -> Snapshot:
         snapshot = snapshot_of(day)
-        if snapshot.tables["page"].isEmpty():
-            raise DumpError(f"the snapshot of {day} is announced, but has no pages")
+        for table, expected in zip(STAGING_TABLES, announced[day]):
+            if (staged := snapshot.tables[table].count()) < expected:
+                raise DumpError(f"the snapshot of {day} has only {staged} of the {expected} announced rows of {table}")
         return snapshot
 
     def apply(announcements: DataFrame, _batch_id: int) -> None:
-        backfill(warehouse, snapshot_dates(announcements), staged_snapshot, policy)
+        per_day = announcements.groupBy("dump_date").agg(F.array(*map(F.max, STAGING_TABLES)))
+        announced = dict(per_day.collect())
+        backfill(warehouse, announced, partial(complete_snapshot, announced), policy)
 
     Location(warehouse.spark, _inbox(warehouse)).make_folder()
-    stream = warehouse.spark.readStream.schema(columns(dump_date=DATE)).csv(_inbox(warehouse), mode="FAILFAST")
-    return checkpointed(stream, warehouse.production.root, "snapshots", interval).foreachBatch(apply).start()
+    reader = warehouse.spark.readStream.schema(ANNOUNCEMENTS).options(mode="FAILFAST", **ANY_FILE_AGE)
+    writer = checkpointed(reader.csv(_inbox(warehouse)), warehouse.production.root, "snapshots", interval)
+    return writer.foreachBatch(apply).start()
 
 
 def _inbox(warehouse: Warehouse) -> str:
