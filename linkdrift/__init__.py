@@ -1,8 +1,9 @@
 """Freshness analytics for a wiki's link graph, on Spark."""
 
+from linkdrift.plans.exporting import export_dump
 from linkdrift.plans.importing import import_dump
 from linkdrift.plans.policy import Policy
-from linkdrift.plans.refresh import backfill, postprocess, refresh
+from linkdrift.plans.refresh import backfill, postprocess, refresh, rollback
 from linkdrift.serving.lookup import outdated_page
 from linkdrift.serving.sql import SqlService
 from linkdrift.session import build_session
@@ -16,8 +17,10 @@ __all__ = [
     "Warehouse",
     "backfill",
     "build_session",
+    "export_dump",
     "import_dump",
     "outdated_page",
     "postprocess",
     "refresh",
+    "rollback",
 ]

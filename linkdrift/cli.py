@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkdrift.errors import LinkdriftError
 from linkdrift.functions.rendering import stringify
+from linkdrift.plans.exporting import export_dump
 from linkdrift.plans.importing import check_layout, import_dump, import_report
 from linkdrift.plans.loading import load_report
 from linkdrift.plans.policy import DEFAULT_POLICY, Policy
-from linkdrift.plans.publishing import adopt_tables, publish
-from linkdrift.plans.refresh import backfill, postprocess, refresh
+from linkdrift.plans.publishing import adopt_tables, compare_versions, publish
+from linkdrift.plans.refresh import backfill, postprocess, refresh, rollback, skipped_snapshots
 from linkdrift.queries.catalog import QUERIES, purpose
+from linkdrift.schema import STAGING_TABLES
 from linkdrift.serving.lookup import outdated_page
 from linkdrift.serving.sql import SqlService
 from linkdrift.session import build_session
@@ -39,11 +41,16 @@ _ARGUMENTS = {
     "category": {"help": "the category, spelt exactly"},
     "text": {"help": "one Spark SQL query"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the command 'queries'"},
-    "version": {"type": int, "help": "number of the version to publish again"},
+    "version": {"type": int, "help": "number of an earlier version"},
     "name": {"help": "name of the table"},
     "job": {"choices": STREAM_JOBS, "help": "the streaming job"},
     "source": {"help": "folder of dump files for the job 'dumps', else of Parquet input tables"},
     "day": {"type": date.fromisoformat, "help": "the snapshot's date, as YYYY-MM-DD"},
+    "rows": {"type": int, "nargs": 3, "help": "the snapshot's numbers of page, pagelinks and categorylinks rows"},
+    "folder": {"help": "folder that keeps the exports"},
+    "--day": {"type": date.fromisoformat, "help": "the day that the dump shows, as YYYY-MM-DD; else today"},
+    "--by-name": {"action": "store_true", "help": "take values by the column names that the dump declares"},
+    "--copy": {"action": "store_true", "help": "copy the tables, so that the warehouse does not depend on them"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'; else stop when caught up"},
     "--database": {"default": "production", "help": "production, staging, or the name of a streaming job"},
     "--version": {"type": int, "help": "read this version instead of the newest"},
@@ -57,6 +64,7 @@ _ARGUMENTS = {
     "--direction": {"choices": ["source_minus_target", "target_minus_source"], "help": "how a gap is measured"},
     "--places": {"type": int, "help": "number of categories in the rankings"},
 }
+_IMPORT_OPTIONS = ["--max-reject-share", "--by-name", "--day"]
 _POLICY_OPTIONS = [f"--{field.name.replace('_', '-')}" for field in fields(Policy)]
 
 
@@ -88,15 +96,17 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run, **asdict(DEFAULT_POLICY))
 
     add("setup", _setup, "warehouse")
-    add("adopt", _adopt, "warehouse", "tables")
+    add("adopt", _adopt, "warehouse", "tables", "--copy")
     add("layout", _layout, "dump")
-    add("refresh", _refresh, "warehouse", "dump", "--max-reject-share", *_POLICY_OPTIONS)
-    add("import", _import, "warehouse", "dump", "--max-reject-share")
+    add("refresh", _refresh, "warehouse", "dump", *_IMPORT_OPTIONS, *_POLICY_OPTIONS)
+    add("import", _import, "warehouse", "dump", *_IMPORT_OPTIONS)
     add("postprocess", _postprocess, "warehouse", *_POLICY_OPTIONS)
     add("backfill", _backfill, "warehouse", "tables", *_POLICY_OPTIONS)
     add("restore", _restore, "warehouse", "version")
+    add("compare", _compare, "warehouse", "version")
+    add("export", _export, "warehouse", "folder", "--version")
     add("stream", _stream, "warehouse", "job", "source", "--interval")
-    add("announce", _announce, "warehouse", "day")
+    add("announce", _announce, "warehouse", "day", "rows")
     add("table", _table, "warehouse", "name", "--database", "--version", "--output")
     add("lookup", _lookup, "warehouse", "category", "--version")
     add("sql", _sql, "warehouse", "text", "--version", "--output")
@@ -111,9 +121,9 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Publish existing Parquet tables as production, without copying them."""
+    """Publish existing Parquet tables as production."""
     paths = TableFolder(spark, args.tables).production_paths
-    _report(publish(adopt_tables(Warehouse(spark, args.warehouse), paths)))
+    _report(publish(adopt_tables(Warehouse(spark, args.warehouse), paths, args.copy)))
 
 
 def _layout(spark: SparkSession, args: Namespace) -> None:
@@ -123,13 +133,14 @@ def _layout(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The monthly job: import a dump, merge it into production and publish."""
-    version = refresh(Warehouse(spark, args.warehouse), args.dump, _policy(args), args.max_reject_share)
+    warehouse = Warehouse(spark, args.warehouse)
+    version = refresh(warehouse, args.dump, _policy(args), args.max_reject_share, args.by_name, args.day)
     _report(version, load_report(version))
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """The first half of a refresh: replace the staging tables by a dump."""
-    version = import_dump(Warehouse(spark, args.warehouse), args.dump, args.max_reject_share)
+    version = import_dump(Warehouse(spark, args.warehouse), args.dump, args.max_reject_share, args.by_name, args.day)
     _report(version, import_report(version))
 
 
@@ -149,7 +160,18 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Undo a refresh by publishing an earlier version again."""
-    _report(Warehouse(spark, args.warehouse).production.restore(args.version))
+    _report(rollback(Warehouse(spark, args.warehouse), args.version))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows that came and went in each published table since an earlier version."""
+    production = Warehouse(spark, args.warehouse).production
+    _preview(compare_versions(production.version(args.version), {"newest": production.latest()}).drop("label"))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the five published tables as gzip SQL dumps, and print where they lie."""
+    print(export_dump(Warehouse(spark, args.warehouse), args.folder, args.version))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -158,8 +180,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _announce(spark: SparkSession, args: Namespace) -> None:
-    """Tell the streaming job 'snapshots' that a snapshot is completely staged."""
-    announce_snapshot(Warehouse(spark, args.warehouse), args.day)
+    """Tell the streaming job 'snapshots' that a snapshot is complete with these numbers of rows."""
+    announce_snapshot(Warehouse(spark, args.warehouse), args.day, dict(zip(STAGING_TABLES, args.rows)))
 
 
 def _table(spark: SparkSession, args: Namespace) -> None:
@@ -199,6 +221,8 @@ def _published(spark: SparkSession, args: Namespace, name: str = "production") -
 
 def _report(version: Version, report: DataFrame | None = None) -> None:
     print(f"{version.database.root} is at version {version.number}")
+    if skipped := skipped_snapshots(version):
+        print(f"snapshots that came too late to be applied: {', '.join(map(str, skipped))}")
     if report is not None:
         _preview(report)
 

@@ -20,6 +20,9 @@ _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Escapes that stand for a control byte. A backslash before any other byte gives that byte.
 CONTROL_ESCAPES = {"0": "\x00", "b": "\x08", "t": "\t", "n": "\n", "r": "\r", "Z": "\x1a"}
 
+# What a dump escapes when it is written. The backslash comes first, as all the others add one.
+WRITTEN_ESCAPES = {"\\": "\\", "'": "'", '"': '"', "\x00": "0", "\n": "n", "\r": "r", "\x1a": "Z"}
+
 # Byte text ends at U+00FF, so this character can hold the place of an escaped backslash.
 _PLACEHOLDER = "Ā"
 
@@ -56,6 +59,18 @@ def typed_value(literal: Column, content: Column, kind: T.DataType) -> Column:
     raise TypeError(f"a dump cannot hold values of type {kind.simpleString()}")
 
 
+def to_literal(value: Column, kind: T.DataType) -> Column:
+    """A value as a dump writes it. Strings keep all their bytes, and times lose their fraction of a second."""
+    text = value.cast("string")
+    if isinstance(kind, T.NumericType):
+        return F.coalesce(F.lower(text), F.lit("NULL"))
+    if isinstance(kind, T.TimestampNTZType):
+        text = F.substring_index(text, ".", 1)
+    for character, letter in WRITTEN_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit("\\" + letter))
+    return F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("NULL"))
+
+
 def _unescape(body: Column) -> Column:
     text = F.replace(body, F.lit("\\\\"), F.lit(_PLACEHOLDER))
     for letter, control in CONTROL_ESCAPES.items():

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkdrift.functions.times import parse_stamp
-from linkdrift.operators.dump import declared_layouts, fitting_rows, parse_dump
+from linkdrift.operators.dump import declared_layouts, fitting_rows, parse_dump, tuple_texts
+from linkdrift.plans.exporting import export_dump
 from linkdrift.plans.importing import import_dump, import_report
 from linkdrift.queries.sql_dump import PARSED_DUMP
-from linkdrift.queries.sql_parts import select, stamp_time
-from linkdrift.queries.workspace import empty_warehouse, restored_dump, stored
-from linkdrift.schema import STAGING_TABLES
+from linkdrift.queries.sql_parts import WIKI_RESULTS, select, stamp_time
+from linkdrift.queries.workspace import empty_warehouse, published_warehouse, restored_dump, stored
+from linkdrift.schema import PUBLISHED_TABLES, STAGING_TABLES
+from linkdrift.sources.dump_files import read_dump_lines
+from linkdrift.sources.scratch import scratch_folder
 from linkdrift.sources.tables import TableFolder
 
 _LAYOUTS = ", ".join(f"('{table}', '{','.join(schema.names)}')" for table, schema in STAGING_TABLES.items())
@@ -84,3 +87,30 @@ DUMP_SCHEMA_CHECK_SQL = f"""
         (dump_table, declared) IN ({_LAYOUTS}) AS as_expected, count(*) AS line_count
     FROM (SELECT *, nullif(regexp_extract(line::VARCHAR, '^  `([A-Za-z0-9_]+)`', 1), '') AS name FROM dump_lines)
     GROUP BY 1, 2"""
+
+
+def dump_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five published tables as gzip SQL dumps, and return every tuple as read back from the files."""
+    path = export_dump(published_warehouse(TableFolder(spark, data_dir)), scratch_folder(spark, "export"))
+    return tuple_texts(read_dump_lines(spark, path, PUBLISHED_TABLES), list(PUBLISHED_TABLES))
+
+
+def _quoted(text: str) -> str:
+    text = rf"""regexp_replace({text}, '[\\''"]', '\\\0', 'g')"""
+    for byte, letter in {0: "0", 10: "n", 13: "r", 26: "Z"}.items():
+        text = rf"replace({text}, chr({byte}), '\{letter}')"
+    return f"chr(39) || {text} || chr(39)"
+
+
+DUMP_EXPORT_SQL = select(
+    f"""SELECT DISTINCT table_name, '(' || tuple || ')' AS tuple_text FROM (
+        SELECT 'page' AS table_name, concat_ws(',', page_id, page_namespace, {_quoted("page_title")},
+            {_quoted("strftime(page_touched, '%Y-%m-%d %H:%M:%S')")}) AS tuple FROM wiki_page
+        UNION ALL SELECT 'pagelinks', concat_ws(',', pl_from, pl_namespace, {_quoted("pl_title")}) FROM wiki_pagelinks
+        UNION ALL SELECT 'categorylinks', concat_ws(',', cl_from, {_quoted("cl_to")}) FROM wiki_categorylinks
+        UNION ALL SELECT 'pageoutdatedness', concat_ws(',', page_id, page_behind) FROM wiki_outdated
+        UNION ALL SELECT 'categoryoutdated', concat_ws(',', {_quoted("category")}, page_id, page_namespace,
+            {_quoted("page_title")}, page_outdatedness) FROM wiki_rankings
+    )""",
+    WIKI_RESULTS,
+)

@@ -24,7 +24,7 @@ def run(spark):
 def test_load_query_and_undo(spark, run, wiki, tmp_path, capsys):
     staged, root = staged_on(wiki, DAYS[0]), tmp_path / "warehouse"
     assert run("layout", write_dump(tmp_path / "dump", staged)) == 0
-    assert run("import", root, tmp_path / "dump") == 0
+    assert run("import", root, tmp_path / "dump", "--by-name", "--day", DAYS[0]) == 0
     assert run("postprocess", root, "--places", 2, "--identity", "id") == 0
     assert Warehouse(spark, root).production.latest().table("categoryoutdated").count() == 2
 
@@ -40,6 +40,11 @@ def test_load_query_and_undo(spark, run, wiki, tmp_path, capsys):
     assert run("table", root, "dump_quarantine", "--database", "staging") == 0
     assert capsys.readouterr().out.count("|reason") == 2
 
+    assert run("compare", root, 1) == 0
+    assert "|categoryoutdated|2        |2         |0           |" in capsys.readouterr().out
+    assert run("export", root, tmp_path / "export") == 0
+    assert len(list((tmp_path / "export").rglob("*.gz"))) == 5
+
     assert run("restore", root, 1) == 0
     assert run("lookup", root, "Living_villagers") == 1
     assert "not in the rankings" in capsys.readouterr().err
@@ -78,7 +83,7 @@ def test_every_stream_starts_on_a_new_warehouse(run, empty_dir, tmp_path, job):
 
 def test_a_snapshot_that_is_announced_too_early_is_applied_once_it_is_staged(spark, run, empty_dir, odd_dir, tmp_path):
     production = Warehouse(spark, tmp_path).production
-    assert run("announce", tmp_path, DAYS[0]) == 0
+    assert run("announce", tmp_path, DAYS[0], 1, 1, 0) == 0
     assert run("stream", tmp_path, "snapshots", empty_dir) == 1
     assert production.latest().number == 0
     assert run("stream", tmp_path, "snapshots", odd_dir) == 0

@@ -1,19 +1,22 @@
 """The monthly job: its result, and what readers see when it is repeated, fails or is restarted."""
 
+from datetime import date
+
 import pytest
 
-from linkdrift import Policy, TableFolder, Warehouse, backfill, postprocess, refresh
-from linkdrift.errors import DumpError, IntegrityError, NotPublished
+from linkdrift import Policy, TableFolder, Warehouse, backfill, postprocess, refresh, rollback
+from linkdrift.errors import DumpError, IntegrityError, NotPublished, StaleSnapshot
 from linkdrift.plans.incremental import apply_outdatedness_changes, update_outdatedness
 from linkdrift.plans.loading import load_report
 from linkdrift.plans.publishing import publish
-from linkdrift.plans.refresh import applied_snapshots, prepare
+from linkdrift.plans.refresh import applied_snapshots, prepare, skipped_snapshots
 from linkdrift.queries.jobs import snapshot_backfill
+from linkdrift.queries.workspace import published_warehouse
 from linkdrift.schema import RESULT_TABLES
 from tests.support.dumps import write_dump
 from tests.support.odd_wiki import DAYS, staged_on
 from tests.support.plain import Production
-from tests.support.tables import frame, rows_of
+from tests.support.tables import frame, rows_of, write_tables
 from tests.support.warehouses import Crash, assert_published, crash, monthly_states, warehouse_on
 
 
@@ -41,11 +44,17 @@ def test_a_first_load_fills_the_warehouse_and_repeating_it_changes_nothing(spark
     assert rows_of(load_report(second).select("rows_added", "rows_changed", "rows_removed")) == [(0, 0, 0)] * 3
 
 
-def test_a_failed_import_is_not_merged(warehouse, wiki, tmp_path):
+@pytest.mark.parametrize("damage", ["missing", "truncated", "empty"])
+def test_a_failed_import_is_not_merged(warehouse, wiki, tmp_path, damage):
     warehouse.set_up()
-    before = warehouse.production.latest().number
+    before, staged = warehouse.production.latest().number, staged_on(wiki, DAYS[0])
+    links = {"missing": {}, "truncated": {"pagelinks": staged.pop("pagelinks")}, "empty": {"pagelinks": []}}[damage]
+    dump = write_dump(tmp_path / "dump", staged | links)
+    if damage == "truncated":
+        [file] = (tmp_path / "dump").glob("*-pagelinks.*")
+        file.write_bytes(file.read_bytes()[:-100])
     with pytest.raises(DumpError):
-        refresh(warehouse, write_dump(tmp_path / "dump", staged_on(wiki, DAYS[0]) | {"pagelinks": []}))
+        refresh(warehouse, dump)
     with pytest.raises(NotPublished, match="no dump has been imported"):
         warehouse.staged_snapshot()
     assert warehouse.production.latest().number == before
@@ -93,6 +102,29 @@ def test_a_backfill_resumes_at_the_first_snapshot_not_applied(warehouse, tables,
         assert_published(warehouse.production.version(number), monthly_states(wiki)[day])
 
 
+@pytest.mark.parametrize("day", [date(2024, 5, 1), None])
+def test_a_backfill_reports_older_snapshots_and_does_not_undo_a_refresh(warehouse, tables, wiki, tmp_path, caplog, day):
+    refreshed = refresh(warehouse, write_dump(tmp_path / "dump", staged_on(wiki, DAYS[-1])), day=day)
+    version = backfill(warehouse, DAYS[:2], crash)
+    assert version.tables == refreshed.tables and skipped_snapshots(version) == list(DAYS[:2])
+    assert f"skips {DAYS[0]}, {DAYS[1]}" in caplog.text
+    assert backfill(warehouse, DAYS[:2], crash).number == version.number
+    with pytest.raises(StaleSnapshot):
+        postprocess(warehouse, tables.snapshot(DAYS[0]))
+
+
+def test_a_rollback_needs_no_inputs_and_lets_undone_snapshots_be_applied_again(spark, tables, wiki, tmp_path):
+    warehouse = published_warehouse(TableFolder(spark, write_tables(tmp_path, wiki)), copy=True)
+    write_tables(tmp_path, {})
+    backfill(warehouse, DAYS[1:2], tables.snapshot)
+    for unknown in (-1, 0, 3):
+        with pytest.raises(NotPublished):
+            rollback(warehouse, unknown)
+    assert rollback(warehouse, 1).number == rollback(warehouse, 1).number == 3
+    assert_published(warehouse.production.latest(), Production.of(wiki))
+    assert_published(backfill(warehouse, DAYS[:2], tables.snapshot), monthly_states(wiki)[DAYS[1]])
+
+
 def test_a_backfill_keeps_each_months_rankings(spark, odd_dir, wiki):
     expected = [(day, *row) for day, state in monthly_states(wiki).items() for row in state.categoryoutdated]
     assert rows_of(snapshot_backfill(spark, odd_dir)) == sorted(expected)
