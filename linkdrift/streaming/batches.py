@@ -6,9 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkdrift.frames import in_session
+from linkdrift.session import default_settings
 from linkdrift.sources.database import Database, Draft
 from linkdrift.sources.scratch import reusable, scratch_scope
 
+# There is a state row for each page or link, so state is kept on disk rather than on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+type BatchHandler = Callable[[Draft, DataFrame], None]
+
+
+def checkpoint_folder(root: str, job: str) -> str:
+    return f"{root}/checkpoints/{job}"
+
 
 def checkpointed(stream: DataFrame, root: str, job: str, interval: str | None) -> DataStreamWriter:
     """A writer that keeps its progress below `root`, beside the tables it fills.
@@ -16,7 +31,7 @@ def checkpointed(stream: DataFrame, root: str, job: str, interval: str | None) -
     With an `interval` such as "1 minute" the stream runs until stopped. Without, it ends once it has
     handled all that has arrived, and goes on from there when started again.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/{job}")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_folder(root, job))
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
@@ -24,11 +39,12 @@ def commit_batches(
     stream: DataFrame,
     database: Database,
     job: str,
-    apply: Callable[[Draft, DataFrame], None],
+    apply: BatchHandler,
     interval: str | None = None,
     mode: str = "append",
+    apply_first: BatchHandler | None = None,
 ) -> StreamingQuery:
-    """Commit one version per batch, with the changes that `apply` makes.
+    """Commit one version per batch, with the changes that `apply` makes, or `apply_first` for a stream's first.
 
     The batch's number is committed along with its tables, so a batch that Spark delivers again after a
     crash is recognised and skipped. Numbers are kept per stream id, as a new checkpoint counts from 0 again.
@@ -42,12 +58,14 @@ def commit_batches(
             # Spark saves a stateful operator's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
+        handler = apply if stream_id in last_batches else apply_first or apply
         with scratch_scope():
-            apply(draft, in_session(database.spark, batch))
+            handler(draft, in_session(database.spark, batch))
         last_batches[stream_id] = batch_id
         draft.commit()
 
-    return checkpointed(stream, database.root, job, interval).outputMode(mode).foreachBatch(commit).start()
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        return checkpointed(stream, database.root, job, interval).outputMode(mode).foreachBatch(commit).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

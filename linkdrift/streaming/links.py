@@ -1,11 +1,13 @@
 """Keeps tables current while links and memberships stream in.
 
 A link can be repeated any time later, so no watermark could bound the state needed to recognise it.
-The stored tables serve as that state instead: each batch is compared with them, and executors hold none.
+All keys are kept in Spark's state store instead, which a stream's first batch fills from the stored table.
+Later batches never read that table, so their cost follows their own size.
 Each job is the only writer of its database, whose `page` table it takes as fixed.
 """
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +17,17 @@ from linkdrift.operators.categories import category_leaders, most_outdated
 from linkdrift.operators.keys import absent_from
 from linkdrift.operators.links import clean_links, flag_orphans
 from linkdrift.operators.outdatedness import outdated_pages
-from linkdrift.operators.skew import HotKeys
 from linkdrift.schema import BASE_TABLES, CATEGORYLINKS, PAGELINKS, LinkTable
 from linkdrift.session import run_together
 from linkdrift.sources.database import Database, Draft
-from linkdrift.sources.scratch import reusable
-from linkdrift.streaming.batches import accumulate, commit_batches
+from linkdrift.sources.files import Location, stream_parquet, write_new_folder
+from linkdrift.sources.scratch import materialize, reusable
+from linkdrift.streaming.batches import BatchHandler, accumulate, checkpoint_folder, commit_batches
 
 
 def append_new_links(staged: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
     """Append to `pagelinks`, once, each link it lacks. Those whose source is no page go to `pagelinks_orphans`."""
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        _append_absent(draft, batch, PAGELINKS)
-
-    return commit_batches(staged.select(PAGELINKS.key), database, "new_links", apply, interval)
+    return _append_absent(staged, database, PAGELINKS, "new_links", interval)
 
 
 def track_outdatedness(staged: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
@@ -47,8 +45,8 @@ def track_outdatedness(staged: DataFrame, database: Database, interval: str | No
 def track_category_ranking(staged: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
     """Keep every category's size and most outdated member in `category_ranking`, starting from `categorylinks`."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        joined = category_leaders(_append_absent(draft, batch, CATEGORYLINKS), draft.table("pageoutdatedness"))
+    def rank(draft: Draft, appended: DataFrame) -> None:
+        joined = category_leaders(appended, draft.table("pageoutdatedness"))
         leader = most_outdated(behind="page_outdatedness")
         accumulate(
             draft,
@@ -66,19 +64,50 @@ def track_category_ranking(staged: DataFrame, database: Database, interval: str
         members = judged.where(~F.col("is_orphan")).select(CATEGORYLINKS.key).distinct()
         first.replace("category_ranking", category_leaders(members, first.table("pageoutdatedness")))
         first.commit()
-    return commit_batches(staged.select(CATEGORYLINKS.key), database, "category_ranking", apply, interval)
-
-
-def _append_absent(draft: Draft, batch: DataFrame, table: LinkTable) -> DataFrame:
-    """Append the batch's rows that are new to the table or to its orphans, and return the former."""
+    return _append_absent(staged, database, CATEGORYLINKS, "category_ranking", interval, rank)
+
+
+def _append_absent(
+    staged: DataFrame,
+    database: Database,
+    table: LinkTable,
+    job: str,
+    interval: str | None,
+    on_appended: BatchHandler | None = None,
+) -> StreamingQuery:
+    """Append the streamed rows that are new to the table or to its orphans, and pass the former to `on_appended`."""
     quarantine = f"{table.name}_orphans"
-    draft.create_missing({quarantine: BASE_TABLES[table.name]})
-    cleaned = clean_links(batch, table)
-    judged = reusable(flag_orphans(cleaned.distinct(), draft.table("page"), table, HotKeys(cleaned, [table.source])))
-
-    def append(name: str, is_orphan: bool) -> DataFrame:
-        rows = judged.where(F.col("is_orphan") == is_orphan)
-        return draft.append(name, absent_from(rows, draft.table(name), table.key))
-
-    appended, _ = run_together(draft.spark, [partial(append, table.name, False), partial(append, quarantine, True)])
-    return appended
+    database.create_missing({quarantine: BASE_TABLES[table.name]})
+
+    def apply(draft: Draft, batch: DataFrame, is_first: bool = False) -> None:
+        arrived = materialize(batch.where(~F.col("stored")).drop("stored"))
+        judged = reusable(flag_orphans(arrived, draft.table("page"), table))
+
+        def append(name: str, is_orphan: bool) -> DataFrame:
+            rows = judged.where(F.col("is_orphan") == is_orphan)
+            # In the first batch, a streamed row may reach the state store ahead of its stored twin.
+            return draft.append(name, absent_from(rows, draft.table(name), table.key) if is_first else rows)
+
+        appends = [partial(append, table.name, False), partial(append, quarantine, True)]
+        appended, _ = run_together(draft.spark, appends)
+        if on_appended:
+            on_appended(draft, appended)
+
+    seed = _seed(database, table, quarantine, job).withColumn("stored", F.lit(True))
+    unseen = clean_links(staged, table).withColumn("stored", F.lit(False)).unionByName(seed).dropDuplicates(table.key)
+    return commit_batches(unseen, database, job, apply, interval, apply_first=partial(apply, is_first=True))
+
+
+def _seed(database: Database, table: LinkTable, quarantine: str, job: str) -> DataFrame:
+    """As a stream, the rows that had already found their place when the job's checkpoint began.
+
+    They are copied into the checkpoint, because a stream must resume with the same sources.
+    """
+    folder = checkpoint_folder(database.root, job)
+    record = Location(database.spark, f"{folder}/seed.txt")
+    if not record.exists():
+        version, name = database.latest(), f"seed-{uuid4().hex}"
+        settled = flag_orphans(version.table(table.name), version.table("page"), table).where(~F.col("is_orphan"))
+        write_new_folder(settled.select(table.key).unionByName(version.table(quarantine)), f"{folder}/{name}")
+        record.create_once(name)
+    return stream_parquet(database.spark, f"{folder}/{record.read_text()}", BASE_TABLES[table.name])

@@ -1,17 +1,19 @@
 """Streams give the result of their batch SQL when rows come in several files, out of order, across a crash."""
 
+import os
 import random
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linkdrift import TableFolder
+from linkdrift import TableFolder, Warehouse
 from linkdrift.plans.refresh import applied_snapshots
 from linkdrift.queries import streams
 from linkdrift.queries.workspace import published_warehouse, with_outdatedness
-from linkdrift.sources.database import Database, Draft
+from linkdrift.sources.database import Database, Draft, Version
 from linkdrift.sources.tables import INPUT_TABLES
 from linkdrift.streaming.batches import await_all, commit_batches
 from linkdrift.streaming.dumps import StreamedStaging
@@ -22,7 +24,7 @@ from linkdrift.streaming.snapshots import announce_snapshot, refresh_on_arrival
 from tests.support import plain
 from tests.support.dumps import write_dump, write_dump_file
 from tests.support.odd_wiki import DAMAGED_LINES, DAYS, staged_on
-from tests.support.tables import arrow_table, assert_same_rows, duck_rows, rows_of
+from tests.support.tables import arrow_table, assert_same_rows, duck_rows, rows_of, write_tables
 from tests.support.warehouses import assert_published, crash, monthly_states, warehouse_on
 
 
@@ -30,18 +32,27 @@ def append_to_log(draft, batch):
     draft.append("log", batch)
 
 
+def backdate(file):
+    os.utime(file, (time.time() - 60 * 86_400,) * 2)
+
+
 @pytest.fixture
 def deliver(spark, wiki, tmp_path, monkeypatch):
-    """Feeds a table to a job in two files. The job is killed between committing the first and Spark noting that."""
-    inbox, commit = tmp_path / "inbox", Draft.commit
-    inbox.mkdir()
+    """Feeds a table to a job in two files, of which the second is dated two months back.
+
+    The job is killed between committing the first and Spark noting that.
+    """
+    commit = Draft.commit
 
     def feed(table, start):
         schema, rows = INPUT_TABLES[table], random.Random(1).sample(wiki[table], len(wiki[table]))
+        (inbox := tmp_path / f"{table}.parquet").mkdir()
 
         def run_with_half(number):
             pq.write_table(arrow_table(schema, rows[number::2]), inbox / f"{number}.parquet")
-            started = start(spark.readStream.schema(schema).parquet(str(inbox)))
+            if number:
+                backdate(inbox / f"{number}.parquet")
+            started = start(TableFolder(spark, str(tmp_path)).stream(table))
             await_all(started if isinstance(started, list) else [started])
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
@@ -122,6 +133,19 @@ def test_new_links(deliver, production, wiki, odd_dir):
     assert rows_of(version.table("pagelinks_orphans")) == sorted(link for link in cleaned if link[0] not in ids)
 
 
+@pytest.mark.parametrize(("table", "job"), [("pagelinks", append_new_links), ("categorylinks", track_category_ranking)])
+def test_only_the_first_batch_reads_the_stored_table(deliver, production, monkeypatch, table, job):
+    read = Version.table
+
+    def read_before_first_commit(version, name):
+        assert not (name.startswith(table) and version.notes.get("last_batch"))
+        return read(version, name)
+
+    monkeypatch.setattr(Version, "table", read_before_first_commit)
+    deliver(f"stg_{table}", lambda staged: job(staged, production))
+    assert list(production.latest().notes["last_batch"].values()) == [1]
+
+
 def test_outdatedness(deliver, production, odd_dir):
     deliver("stg_pagelinks", lambda staged: track_outdatedness(staged, production))
     expected = [row[:2] for row in duck_rows(odd_dir, streams.STREAM_OUTDATEDNESS_SQL)]
@@ -152,7 +176,10 @@ def test_each_dump_file_is_staged_once(spark, wiki, tmp_path):
     staging, staged, inbox = StreamedStaging(spark, tmp_path / "staging"), staged_on(wiki, DAYS[0]), tmp_path / "dumps"
     write_dump_file(inbox / "damaged.sql.gz", DAMAGED_LINES[:1])
     staging.watch(inbox).awaitTermination()
-    staging.watch(write_dump(inbox, staged), files_per_batch=2).awaitTermination()
+    write_dump(inbox, staged)
+    backdate(inbox / "wiki-latest-pagelinks.sql.gz")
+    staging.watch(inbox, files_per_batch=2).awaitTermination()
+    staging.watch(inbox).awaitTermination()
     for table, rows in staged.items():
         assert_same_rows(staging.snapshot().tables[table].collect(), rows)
     assert rows_of(staging.table("dump_quarantine").select("raw")) == [(DAMAGED_LINES[0],)]
@@ -161,13 +188,28 @@ def test_each_dump_file_is_staged_once(spark, wiki, tmp_path):
 def test_only_announced_snapshots_are_applied_and_each_once(spark, wiki, odd_dir, tmp_path):
     warehouse = warehouse_on(spark, odd_dir, tmp_path / "warehouse")
     for _ in range(2):
-        announce_snapshot(warehouse, DAYS[0])
+        announce_snapshot(warehouse, DAYS[0], {table: len(rows) for table, rows in staged_on(wiki, DAYS[0]).items()})
         refresh_on_arrival(warehouse, TableFolder(spark, odd_dir).snapshot).awaitTermination()
         version = warehouse.production.latest()
         assert (version.number, applied_snapshots(version)) == (2, {DAYS[0]: 2})
     assert_published(version, monthly_states(wiki)[DAYS[0]])
 
 
+def test_an_announced_snapshot_waits_for_all_its_rows(spark, wiki, tmp_path):
+    warehouse, staged = Warehouse(spark, tmp_path / "warehouse"), staged_on(wiki, DAYS[0]) | {"categorylinks": []}
+    announce_snapshot(warehouse, DAYS[0], {table: len(rows) for table, rows in staged.items()})
+
+    def run_with(links):
+        arrived = {"stg_page": wiki["stg_page"], "stg_pagelinks": [(*link, DAYS[0]) for link in links]}
+        refresh_on_arrival(warehouse, TableFolder(spark, write_tables(tmp_path, arrived)).snapshot).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="announced rows of pagelinks"):
+        run_with(staged["pagelinks"][:-1])
+    assert warehouse.production.latest().number == 0
+    run_with(staged["pagelinks"])
+    assert_published(warehouse.production.latest(), plain.Production().merged(**staged))
+
+
 def test_snapshots_that_arrive_together_are_applied_in_order(spark, wiki, odd_dir):
     expected = monthly_states(wiki)[DAYS[-1]].pageoutdatedness
     assert rows_of(streams.stream_snapshot_refresh(spark, odd_dir)) == sorted(expected)
