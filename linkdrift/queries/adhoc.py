@@ -166,7 +166,7 @@ ADHOC_CATEGORY_STATUS_SQL = select(
 
 def adhoc_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category tree four levels down from its root."""
-    folder, arguments = scratch_folder(spark, "subcategories"), {"root": "All_topics", "levels": 4}
+    folder, arguments = scratch_folder(spark, "subcategories"), {"root": "All_topics"}
     return _service(spark, data_dir).export(saved_query("subcategories"), folder, arguments)
 
 

@@ -1,16 +1,28 @@
 """The read service, run on its request logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkdrift.functions.rendering import stringify
+from linkdrift.frames import union_all
+from linkdrift.functions.rendering import stringify, tab_separated
 from linkdrift.operators.outdatedness import page_gaps
 from linkdrift.queries.sql_parts import WIKI_RESULTS, select
 from linkdrift.queries.workspace import published_warehouse
 from linkdrift.serving.lookup import answer_lookups, explain_misses
 from linkdrift.serving.request_log import answer_requests, judge_requests
-from linkdrift.serving.sql import SqlService
+from linkdrift.serving.sql import SqlService, saved_query
 from linkdrift.sources.tables import TableFolder
 
+# Each form of SQL with the saved query that is posed in it.
+SAVED_FORMS = {
+    "intersect": "linked_names",
+    "except": "wanted_names",
+    "distinct_pairs": "target_count",
+    "right_join": "page_gaps",
+    "inequality_join": "leader_rivals",
+    "charset": "latin1_titles",
+}
+
 
 def category_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a whole log of category lookups from the published rankings, each request once."""
@@ -59,6 +71,34 @@ def select_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(service, tables.read("sql_requests"))
 
 
+def select_service_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set comparisons, distinct pairs, right and inequality joins and charset conversion, through the service."""
+    service = SqlService.of(published_warehouse(TableFolder(spark, data_dir)).production.latest())
+    return union_all(
+        tab_separated(service.select(saved_query(name))).select(F.lit(form).alias("form"), "row_text")
+        for form, name in SAVED_FORMS.items()
+    )
+
+
+SELECT_SERVICE_FORMS_SQL = select(
+    """SELECT 'intersect' AS form, concat_ws(chr(9), pl_namespace, pl_title) AS row_text
+    FROM targets SEMI JOIN wiki_page ON page_namespace = pl_namespace AND page_title = pl_title
+    UNION ALL SELECT 'except', concat_ws(chr(9), pl_namespace, pl_title)
+    FROM targets ANTI JOIN wiki_page ON page_namespace = pl_namespace AND page_title = pl_title
+    UNION ALL SELECT 'distinct_pairs', CAST(count(*) AS VARCHAR) FROM targets
+    UNION ALL SELECT 'right_join', concat_ws(chr(9), page_id, coalesce(CAST(page_behind AS VARCHAR), 'NULL'))
+    FROM wiki_page LEFT JOIN wiki_outdated USING (page_id)
+    UNION ALL SELECT 'inequality_join',
+        concat_ws(chr(9), category, (SELECT count(*) FROM wiki_outdated WHERE page_behind >= page_outdatedness))
+    FROM wiki_rankings
+    UNION ALL SELECT 'charset', concat_ws(chr(9), page_id,
+        array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(page_title), '..')], ''))
+    FROM wiki_page WHERE strlen(page_title) > length(page_title)""",
+    WIKI_RESULTS,
+    "targets AS (SELECT DISTINCT pl_namespace, pl_title FROM wiki_pagelinks)",
+)
+
+
 def stringify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its outdatedness, in the read service's all-text form."""
     tables = TableFolder(spark, data_dir)

@@ -4,7 +4,6 @@ The text is parsed by Spark itself, so the guard sees exactly what Spark would r
 module that looks at parsed plans.
 """
 
-import math
 from collections.abc import Collection, Iterator
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +20,19 @@ FORBIDDEN_FUNCTIONS = frozenset({"reflect", "try_reflect", "java_method", "from_
 # Built-in functions whose options can name a file, each with the number of arguments before the options.
 ARGUMENTS_BEFORE_OPTIONS = {"from_xml": 2, "schema_of_xml": 1, "from_avro": 2, "schema_of_avro": 1}
 
+# The options of those functions that only steer parsing, in lower case. Any other option is refused.
+HARMLESS_OPTIONS = frozenset(
+    "attributeprefix columnnameofcorruptrecord dateformat datetimerebasemode excludeattribute ignorenamespace "
+    "ignoresurroundingspaces inferschema locale mode nullvalue prefersdecimal rowtag timestampformat "
+    "timestampntzformat timezone valuetag wildcardcolname".split()
+)
+
+# The functions that may stand in place of a table: those that make rows from nothing but their arguments.
+TABLE_FUNCTIONS = frozenset(
+    "explode explode_outer inline inline_outer json_tuple posexplode posexplode_outer range stack variant_explode "
+    "variant_explode_outer".split()
+)
+
 # Frequent parts of a plan that hold neither tables nor calls. Skipping them only saves time.
 _INERT_PARTS = frozenset({"Literal", "UnresolvedAttribute", "ExprId", "AliasIdentifier", "Nil$", "None$"})
 
@@ -28,7 +40,10 @@ type Scope = frozenset[str]
 
 
 class SelectGuard:
-    """Allows one query that reads only `tables` and those it defines, and calls no outside code at any depth."""
+    """Allows one query that reads only `tables` and those it defines, and calls no outside code at any depth.
+
+    The query needs a SELECT clause: Spark's short forms `VALUES ...`, `TABLE page` and `FROM page` are refused.
+    """
 
     def __init__(self, spark: SparkSession, tables: Collection[str] = PUBLISHED_TABLES):
         self._spark = spark
@@ -40,7 +55,7 @@ class SelectGuard:
 
     def check(self, text: str | None) -> set[str]:
         """Return the tables that the query reads, or raise `RefusedQuery`."""
-        read = set()
+        read, kinds = set(), set()
         pending: list[tuple[JavaObject, Scope]] = [(self._parse(text), frozenset())]
         while pending:
             part, defined = pending.pop()
@@ -56,8 +71,11 @@ class SelectGuard:
                 case "ScriptTransformation":
                     raise RefusedQuery("runs an outside program")
                 case kind if kind not in _INERT_PARTS:
+                    kinds.add(kind)
                     self._check_call(kind, part)
                     pending.extend((member, defined) for member in self._members(part))
+        if kinds.isdisjoint({"Project", "Aggregate"}):
+            raise RefusedQuery("only SELECT queries are allowed")
         return read
 
     def refusal(self, text: str | None) -> str | None:
@@ -123,10 +141,14 @@ class SelectGuard:
         match kind:
             case "UnresolvedFunction":
                 name = _name(part.nameParts())
-                if part.arguments().size() > ARGUMENTS_BEFORE_OPTIONS.get(name[-1], math.inf):
-                    raise RefusedQuery(f"passes options to {name[-1]}, which can make it read a file")
+                if name[-1] in ARGUMENTS_BEFORE_OPTIONS:
+                    options = list(_drain(part.arguments().iterator()))[ARGUMENTS_BEFORE_OPTIONS[name[-1]] :]
+                    if not all(map(_are_harmless_options, options)):
+                        raise RefusedQuery(f"passes options to {name[-1]} that could make it read a file")
             case "UnresolvedTableValuedFunction":
                 name = _name(part.name())
+                if ".".join(name) not in TABLE_FUNCTIONS:
+                    raise RefusedQuery(f"reads from the function {'.'.join(name)}, which is not a published table")
             case "UnresolvedGenerator":
                 name = _name(part.name().nameParts())
             case _:
@@ -153,6 +175,14 @@ def _name(parts: JavaObject) -> tuple[str, ...]:
     return tuple(part.lower() for part in _drain(parts.iterator()))
 
 
+def _are_harmless_options(options: JavaObject) -> bool:
+    """Whether this is a call of `map` whose keys are all spelt out and harmless."""
+    if options.getClass().getSimpleName() != "UnresolvedFunction" or _name(options.nameParts()) != ("map",):
+        return False
+    keys = list(_drain(options.arguments().iterator()))[::2]
+    return all(_constant_text(key).lower() in HARMLESS_OPTIONS for key in keys)
+
+
 def _constant_text(expression: JavaObject) -> str:
     match expression.getClass().getSimpleName():
         case "Literal" if expression.dataType().typeName() == "string":

@@ -22,6 +22,9 @@ ALLOWED = [
     "SELECT * FROM page WHERE EXISTS (SELECT 1 FROM pagelinks WHERE pl_from = page_id)",
     "SELECT * FROM IDENTIFIER('pa' || 'ge')",
     "SELECT from_xml('<a/>', 'b INT')",
+    "SELECT from_xml('<a><b>1</b></a>', 'b INT', map('MODE', 'PERMISSIVE', 'rowTag', 'a'))",
+    "SELECT * FROM range(3), explode(array(1, 2))",
+    "SELECT count(*) FROM (TABLE page) GROUP BY page_namespace",
 ]
 
 REFUSED = [
@@ -40,6 +43,9 @@ REFUSED = [
     "SELECT transform(array(1), x -> reflect('java.lang.Math', 'abs', x))",
     "SELECT * FROM parquet.`/no/such/folder`",
     "SELECT from_xml('<a/>', 'b INT', map('rowValidationXSDPath', '/no/such/file'))",
+    "SELECT from_xml('<a/>', 'b INT', map('mode', 'PERMISSIVE', reverse('htaPDSXnoitadilaVwor'), '/no/such/file'))",
+    "SELECT from_xml('<a/>', 'b INT', str_to_map('rowValidationXSDPath:/no/such/file'))",
+    *("VALUES (1)", "TABLE page", "FROM page", "SELECT * FROM python_worker_logs()"),
     "SELECT * FROM default.page",
     "SELECT * FROM IDENTIFIER('stg_' || 'page')",
     "SELECT (SELECT max(id) FROM accounts)",
@@ -76,6 +82,11 @@ def test_arguments_are_values_and_results_are_text(service):
     assert rows_of(service.select_text(text, {"title": "x' OR '1'='1"})) == [("0",)]
 
 
+def test_a_recursive_query_runs_to_its_end(service):
+    text = "WITH RECURSIVE r (n) AS (SELECT 1 UNION ALL SELECT 2 * n FROM r WHERE n < :last) SELECT n FROM r"
+    assert rows_of(service.select(text, {"last": 8})) == [(1,), (2,), (4,), (8,)]
+
+
 def test_variables_in_a_text_are_not_substituted(service):
     assert rows_of(service.select("SELECT '${system:java.version}'")) == [("${system:java.version}",)]
 
