@@ -1,10 +1,14 @@
-"""Exact Jaccard self-join of sets given as (`set`, `item`) rows.
+"""Jaccard self-joins of sets given as (`set`, `item`) rows.
 
-Sets are never gathered into arrays, and sets that merely share a popular item are never paired. The
-method is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008), applied to one representative of each group of identical sets.
+Sets are never gathered into arrays, and each group of identical sets has one representative. Candidates
+come from one of two filters, and are then counted exactly:
+
+- Prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
+  misses no pair, but pairs many sets if even their rarest items are popular.
+- MinHash bands pair sets according to their similarity, however popular their items, and may miss a few.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +18,9 @@ from linkdrift.operators.ranking import running_total
 from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
 from linkdrift.sources.scratch import materialize, reusable
 
+# Two sets agree in a band with the chance of their similarity to this power.
+BAND_SAMPLES = 5
+
 
 def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
     """Each `set` with its `size`, the smallest set with the same items (`leader`) and the number of such `twins`.
@@ -27,13 +34,23 @@ def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
     return lookup_join(sets, groups, content).select("set", "size", "leader", "twins")
 
 
-def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, min_shared: int = 1) -> DataFrame:
-    """All pairs `set_a` < `set_b` whose `jaccard` reaches `threshold`, with `size_a`, `size_b` and `shared`."""
+def similar_sets(
+    items: DataFrame, threshold: Fraction, min_size: int = 1, min_shared: int = 1, recall: float = 1.0
+) -> DataFrame:
+    """The pairs `set_a` < `set_b` whose `jaccard` reaches `threshold`, with `size_a`, `size_b` and `shared`.
+
+    With a `recall` below 1, bands are used. That is then the chance of finding a pair that lies exactly on the
+    threshold; closer pairs are found more surely, and identical sets always.
+    """
     items = reusable(items.select("set", "item").distinct())
     sets = materialize(identical_sets(items, max(min_size, min_shared)))
     leaders = sets.where(F.col("set") == F.col("leader"))
     ordered = materialize(_order_items(items, leaders.select("set", "size")))
-    pairs = _count_shared(_candidates(ordered, threshold, min_shared), ordered)
+    if recall < 1 and threshold < 1:
+        candidates = _band_candidates(lookup_join(items, leaders.select("set", "size"), ["set"]), threshold, recall)
+    else:
+        candidates = _prefix_candidates(ordered, threshold, min_shared)
+    pairs = _count_shared(candidates, ordered)
     pairs = pairs.where((F.col("shared") >= min_shared) & _suffices(F.col("shared"), threshold))
     with_itself = leaders.where(F.col("twins") > 1).select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "size")),
@@ -61,18 +78,39 @@ def _order_items(items: DataFrame, sets: DataFrame) -> DataFrame:
     return ranked.select("set", "size", "item", F.col("running_total").alias("remaining"))
 
 
-def _candidates(ordered: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """Pairs, the smaller set first, whose rarest common item leaves enough items to reach the threshold."""
+def _prefix_candidates(ordered: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """Pairs, the smaller set first, whose `min_shared` rarest common items leave enough to reach the threshold.
+
+    Prefixes are lengthened by the `spare` items after the first, so that one common item makes no candidate.
+    """
+    spare = min_shared - 1
 
     def prefix(share: Fraction, side: str) -> DataFrame:
-        enough = F.col("remaining") * share.denominator >= F.col("size") * share.numerator
-        return _side(ordered.where(enough & (F.col("remaining") >= min_shared)), side, "set", "size", "remaining")
+        enough = (F.col("remaining") + spare) * share.denominator >= F.col("size") * share.numerator
+        return _side(ordered.where(enough), side, "set", "size", "remaining")
 
     smaller, larger = prefix(2 * threshold / (1 + threshold), "a"), prefix(threshold, "b")
     return (
         grid_join(smaller, larger, ["item"])
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
-        .where(_suffices(F.least("remaining_a", "remaining_b"), threshold))
+        .where(_suffices(F.least(F.least("remaining_a", "remaining_b") + spare, "size_a"), threshold))
+        .groupBy("set_a", "size_a", "set_b", "size_b")
+        .count()
+        .where(F.col("count") > spare)
+        .drop("count")
+    )
+
+
+def _band_candidates(held: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """Pairs, the smaller set first, that agree in some band of MinHash samples and whose sizes allow the threshold."""
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**BAND_SAMPLES))
+    samples = [f"min(xxhash64(hash, {number}))" for number in range(bands * BAND_SAMPLES)]
+    keys = F.array([F.expr(f"xxhash64({', '.join(samples[band::bands])})") for band in range(bands)])
+    signatures = held.withColumn("hash", F.xxhash64("item")).groupBy("set", "size").agg(keys.alias("keys"))
+    entries = materialize(signatures).select("set", "size", F.explode("keys").alias("item"))
+    return (
+        grid_join(_side(entries, "a", "set", "size"), _side(entries, "b", "set", "size"), ["item"])
+        .where((F.struct("size_a", "set_a") < F.struct("size_b", "set_b")) & _suffices(F.col("size_a"), threshold))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )

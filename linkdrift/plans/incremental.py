@@ -1,5 +1,8 @@
 """Jobs that bring a stored table up to date by writing only what is new."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,15 @@ def apply_outdatedness_changes(draft: Draft, changes: DataFrame) -> None:
     draft.upsert("pageoutdatedness", rows, ["page_id"], deleted=F.col("change_type") == "delete")
 
 
-def add_link_summaries(database: Database, staged: DataFrame) -> Version:
+def add_link_summaries(database: Database, staged: DataFrame, again: Collection[date] = ()) -> Version:
     """Add to `link_summaries` the snapshots of `staged` that it lacks. The others are filtered out at the scan.
 
-    A snapshot is summarised once, so call this when it is complete: rows that reach it later are not counted.
+    Rows that reach a snapshot after its summary count once its day is named in `again`.
     """
     draft = database.begin()
     is_new = draft.create_missing({"link_summaries": LINK_SUMMARIES})
+    if again:
+        draft.replace("link_summaries", draft.table("link_summaries").where(~F.col("dump_date").isin(*again)))
     known = [] if is_new else snapshot_dates(draft.table("link_summaries"))
     draft.append("link_summaries", summarize_links(staged.where(~F.col("dump_date").isin(known))))
     return draft.commit()

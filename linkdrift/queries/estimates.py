@@ -44,14 +44,14 @@ def approx_link_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of pages with at least five links, of which they share 70%. The search misses none."""
+    """Pairs of pages with at least five links, of which they share 70%. Under 1% may be missed."""
     links = TableFolder(spark, data_dir).links
     targets = links.select(F.col("pl_from").alias("set"), F.concat_ws(":", *TARGET_NAME).alias("item"))
-    pairs = similar_sets(targets, Fraction(7, 10), min_size=5)
+    pairs = similar_sets(targets, Fraction(7, 10), min_size=5, recall=0.995)
     return pairs.select("set_a", "set_b", "jaccard").toDF("page_a", "page_b", "similarity")
 
 
-APPROX_SIMILAR_PAGES_SQL = select(
+ALL_SIMILAR_PAGES_SQL = select(
     """SELECT a.pl_from AS page_a, b.pl_from AS page_b, count(*) / (a.links + b.links - count(*)) AS similarity
     FROM sized a JOIN sized b ON a.pl_namespace = b.pl_namespace AND a.pl_title = b.pl_title AND a.pl_from < b.pl_from
     GROUP BY 1, 2, a.links, b.links HAVING similarity >= 0.7""",

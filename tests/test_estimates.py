@@ -1,4 +1,4 @@
-"""Sketches stay within their error bounds, and the similarity search misses nothing."""
+"""Sketches stay within their error bounds, and the similarity searches find what they promise."""
 
 import random
 from bisect import bisect_left, bisect_right
@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkdrift import TableFolder
+from linkdrift.operators import similarity
 from linkdrift.operators.similarity import similar_sets
 from linkdrift.operators.sketches import link_growth
 from linkdrift.plans.incremental import add_link_summaries
 from linkdrift.queries import estimates
 from linkdrift.sources.database import Database
 from tests.support.odd_wiki import DAYS
-from tests.support.tables import assert_same_rows, at, frame, rows_of, write_tables
+from tests.support.tables import assert_same_rows, at, duck_rows, frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -100,15 +101,48 @@ def test_a_month_is_summarised_once_and_without_the_earlier_ones(spark, wide_wik
     assert_growth(link_growth(version.table("link_summaries")), wide_wiki["stg_pagelinks"])
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10)])
-def test_similar_sets_are_exactly_those_of_a_full_comparison(at_scale, threshold):
+def test_late_rows_count_once_their_month_is_summarised_again(spark, wide_wiki, wide_dir, tmp_path):
+    database, staged = Database(spark, tmp_path), TableFolder(spark, wide_dir).staged("pagelinks")
+    add_link_summaries(database, staged.where((F.col("dump_date") != DAYS[1]) | (F.col("pl_from") == 0)))
+    version = add_link_summaries(database, staged, again=[DAYS[1]])
+    assert_growth(link_growth(version.table("link_summaries")), wide_wiki["stg_pagelinks"])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_nearly_all_similar_pages_are_reported_with_their_exact_similarity(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = rows_of(estimates.approx_similar_pages(spark, folder))
+    every = duck_rows(folder, estimates.ALL_SIMILAR_PAGES_SQL)
+    assert {pair for pair in every if pair[2] == 1} <= set(found) <= set(every)
+    assert len(set(found)) == len(found) >= 0.9 * len(every)
+
+
+def test_bands_find_planted_pairs_without_pairing_sets_that_only_share_popular_items(compiled, monkeypatch):
+    rng, count_shared, candidates = random.Random(1), similarity._count_shared, []
+    sets = [rng.sample(range(100), 10) for _ in range(4000)]
+    sets += [items[:7] for items in sets[:200]] + sets[200:250]
+
+    def counting(pairs, ordered):
+        candidates.append(pairs.count())
+        return count_shared(pairs, ordered)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    items = frame(compiled, "set int, item int", [(number, item) for number, held in enumerate(sets) for item in held])
+    found = {row[:2] for row in similar_sets(items, Fraction(7, 10), recall=0.995).collect()}
+    planted = [(number, 4000 + number) in found for number in range(250)]
+    assert sum(planted[:200]) >= 195 and all(planted[200:])
+    assert candidates[0] < 8000
+
+
+@pytest.mark.parametrize(("threshold", "min_shared"), [(Fraction(1, 2), 3), (Fraction(7, 10), 2), (Fraction(1, 3), 1)])
+def test_similar_sets_are_exactly_those_of_a_full_comparison(at_scale, threshold, min_shared):
     rng = random.Random(1)
     sets = [{0, *rng.sample(range(1, 14), rng.randrange(9))} for _ in range(150)]
     sets += [set(range(500)), set(range(100, 550)), *[{0, 1, 2}] * 30]
     expected = [
         (a, b, len(first), len(second), len(first & second), len(first & second) / len(first | second))
         for (a, first), (b, second) in combinations(enumerate(sets), 2)
-        if len(first & second) >= max(2, threshold * len(first | second))
+        if len(first & second) >= max(min_shared, threshold * len(first | second))
     ]
     items = frame(at_scale, "set int, item int", [(number, item) for number, held in enumerate(sets) for item in held])
-    assert_same_rows(similar_sets(items, threshold, min_shared=2).collect(), expected)
+    assert_same_rows(similar_sets(items, threshold, min_shared=min_shared).collect(), expected)
