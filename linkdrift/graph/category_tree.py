@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkdrift.graph.chains import Chains
 from linkdrift.graph.components import cyclic_components
-from linkdrift.operators.categories import category_leaders, most_outdated
+from linkdrift.operators.categories import category_leaders, leader_key, leader_of
 from linkdrift.operators.similarity import identical_sets
-from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
+from linkdrift.operators.skew import HotKeys, lookup_join
 from linkdrift.schema import CATEGORY_NAMESPACE
-from linkdrift.sources.scratch import Saved, materialize, reusable
+from linkdrift.sources.scratch import materialize, reusable
 
 
 def subcategory_edges(pages: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -35,55 +36,35 @@ def cycle_groups(hierarchy: DataFrame) -> DataFrame:
 def tree_totals(pages: DataFrame, memberships: DataFrame, outdatedness: DataFrame) -> DataFrame:
     """Per category with members: the categories and distinct members in its whole tree, and the most outdated one.
 
-    Each cycle is first shrunk to one *branch*, so that a large cycle is never paired with itself.
-    Pages filed under exactly the same categories climb the tree as one weighted row.
+    Each cycle is first shrunk to one *branch*, and the branches are laid out in chains, so that neither a large
+    cycle nor a deep line of categories is paired with itself. Pages filed under exactly the same categories
+    climb the tree as one weighted row.
     """
     hierarchy = subcategory_edges(pages, memberships)
     cycles = materialize(cycle_groups(hierarchy).select("category", "cycle_name"))
 
-    def with_branch(rows: DataFrame, category: str, branch: str = "branch") -> DataFrame:
+    def with_branch(rows: DataFrame, category: str, branch: str) -> DataFrame:
         joined = lookup_join(rows, cycles.toDF(category, branch), [category], "left")
         return joined.withColumn(branch, F.coalesce(branch, category))
 
-    steps = with_branch(with_branch(hierarchy, "parent", "root"), "child").select("root", "branch")
-    below = _transitive_closure(steps.where(F.col("root") != F.col("branch")).distinct())
-
-    def with_roots(rows: DataFrame) -> DataFrame:
-        return grid_join(rows, below, ["branch"]).unionByName(rows.withColumn("root", F.col("branch")))
-
     children = hierarchy.select(F.col("child").alias("category")).distinct()
     categories = reusable(category_leaders(memberships, outdatedness).join(children, "category", "full"))
-    categories = materialize(with_branch(categories, "category"))
-    branches = categories.groupBy("branch").agg(
-        F.count("*").alias("categories"), most_outdated(behind="page_outdatedness").alias("leader")
-    )
-    trees = (
-        with_roots(reusable(branches))
-        .groupBy("root")
-        .agg(
-            F.sum("categories").alias("tree_categories"),
-            most_outdated("leader.page_id", "leader.page_outdatedness").alias("leader"),
-        )
-    )
+    categories = materialize(with_branch(categories, "category", "node"))
+    steps = with_branch(with_branch(hierarchy, "parent", "above"), "child", "node").select("above", "node")
+    chains = Chains(categories.select("node").distinct(), steps.where(F.col("above") != F.col("node")).distinct())
 
-    filings = reusable(with_branch(memberships, "cl_to").select("cl_from", "branch").distinct().toDF("set", "item"))
+    branches = categories.groupBy("node").agg(
+        F.count("*").alias("tree_categories"), F.min(leader_key("page_id", "page_outdatedness")).alias("leader")
+    )
+    filed = with_branch(memberships, "cl_to", "item")
+    filings = reusable(filed.select(F.col("cl_from").alias("set"), "item").distinct())
     alike = identical_sets(filings).where(F.col("set") == F.col("leader")).select("set", "twins")
-    weighted = reusable(lookup_join(filings, alike, ["set"]).withColumnRenamed("item", "branch"))
-    sizes = with_roots(weighted).drop("branch").distinct().groupBy("root").agg(F.sum("twins").alias("tree_members"))
+    members = lookup_join(filings, alike, ["set"]).select("set", "item", "twins").toDF("item", "node", "tree_members")
+    deposits = chains.deposits(reusable(branches.withColumn("item", F.col("node")))).unionByName(
+        chains.deposits(reusable(members)), allowMissingColumns=True
+    )
+    trees = chains.totals(deposits, tree_categories=F.sum, tree_members=F.sum, leader=F.min)
 
-    listed = categories.where(F.col("members").isNotNull()).select("category", F.col("branch").alias("root"))
-    totals = lookup_join(listed, trees.join(sizes, "root"), ["root"])
+    listed = categories.where(F.col("members").isNotNull()).select("category", "node")
+    totals = lookup_join(listed, trees.withColumn("leader", leader_of(F.col("leader"))), ["node"])
     return totals.select("category", "tree_categories", "tree_members", "leader.*")
-
-
-def _transitive_closure(steps: DataFrame) -> DataFrame:
-    """All pairs of a `root` and a `branch` below it. Each step doubles the distance covered."""
-    distance = F.col("distance")
-    state, covered = Saved(steps.withColumn("distance", F.lit(1)), longest=F.max(distance)), 1
-    while state.metrics["longest"] == covered:
-        longest = state.rows.where(distance == covered).select("root", F.col("branch").alias("via"))
-        onward = grid_join(longest, state.rows.withColumnRenamed("root", "via"), ["via"])
-        paths = onward.select("root", "branch", (distance + covered).alias("distance")).unionByName(state.rows)
-        shortest = paths.groupBy("root", "branch").agg(F.min(distance).alias("distance"))
-        state, covered = state.replace(shortest, longest=F.max(distance)), 2 * covered
-    return state.rows.drop("distance")

@@ -1,5 +1,7 @@
 """Topic communities: groups of pages that link to each other far more than to the rest."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,53 @@ FULL_VOTES = 30
 # Weights are whole numbers, whose sums do not depend on the order of adding.
 VOTE_UNIT = 1000
 
+# If all nodes moved at once, neighbours would keep swapping labels.
+MAX_MOVING_SHARE = 0.8
+
 
-def detect_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 14) -> DataFrame:
+def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """All `nodes` with their `community`, named after the node that it spread from.
 
-    In every iteration, each node takes the label with the most weight among itself and its neighbours
-    (Raghavan et al., "Near linear time algorithm to detect community structures", 2007). Ties are broken
-    by a hash, so the same graph always gives the same communities.
+    Nodes move to the label with the most weight among their neighbours (Raghavan et al., "Near linear time
+    algorithm to detect community structures", 2007), until no more than `tolerance` of them would still move.
+
+    Each step lets a random share of the nodes move. It is taken only if it raises the total weight of the edges
+    whose ends agree, or keeps that and raises the labels' hashes; otherwise it is tried again with half as many
+    nodes. So no state can recur. All chance comes from hashes: the same graph gives the same communities.
     """
     arcs = both_ways(reusable(edges))
     weight = F.ceil(VOTE_UNIT * F.least(F.lit(1.0), FULL_VOTES / F.count("*")))
-    voters = arcs.groupBy("tail").agg(weight.alias("weight"))
-    own_votes = voters.select("tail", F.col("tail").alias("head"), "weight")
-    state = Saved(nodes.select("node", F.col("node").alias("community")))
-    with Network(lookup_join(arcs, voters, ["tail"]).unionByName(own_votes)) as network:
-        for _ in range(iterations):
-            tally = network.send(state.rows).groupBy("node", "community").agg(F.sum("weight").alias("votes"))
-            winner = F.max_by("community", F.struct("votes", F.xxhash64("community")))
-            state = state.replace(tally.groupBy("node").agg(winner.alias("community")))
-    return nodes.join(state.rows, "node", "left").withColumn("community", F.coalesce("community", "node"))
+    voters = reusable(arcs.groupBy(F.col("tail").alias("node")).agg(weight.alias("weight")))
+    with Network(arcs) as network:
+        state, share = _tally(network, voters.withColumn("community", F.col("node"))), MAX_MOVING_SHARE
+        steps = itertools.count()
+        while state.metrics["restless"] > tolerance * state.count:
+            moves = F.pmod(F.xxhash64("node", F.lit(str(next(steps)))), 2**30) < share * 2**30
+            moved = state.rows.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+            trial = _tally(network, moved.select("node", "weight", "community"))
+            if trial.metrics["harmony"] > state.metrics["harmony"]:
+                state, trial, share = trial, state, min(MAX_MOVING_SHARE, 2 * share)
+            elif trial.metrics != state.metrics:
+                share /= 2
+            trial.discard()
+    labels = state.rows.select("node", "community")
+    return nodes.join(labels, "node", "left").withColumn("community", F.coalesce("community", "node"))
+
+
+def _tally(network: Network, labels: DataFrame) -> Saved:
+    """Add to each node the `best` label around it, and measure how well all labels agree and how many are not best."""
+    heard = network.send(labels).withColumnRenamed("weight", "votes")
+    both = heard.unionByName(labels.withColumn("votes", F.lit(0)), allowMissingColumns=True)
+    tally = both.groupBy("node", "community").agg(F.sum("votes").alias("votes"), F.max("weight").alias("weight"))
+    is_own = F.col("weight").isNotNull()
+    nodes = tally.groupBy("node").agg(
+        F.max("weight").alias("weight"),
+        F.max(F.when(is_own, F.col("community"))).alias("community"),
+        F.max_by("community", F.struct("votes", F.xxhash64("community"))).alias("best"),
+        F.sum(F.col("weight") * F.col("votes")).alias("agreement"),
+    )
+    harmony = F.struct(*(F.sum(part.cast("decimal(20)")) for part in (F.col("agreement"), F.xxhash64("community"))))
+    return Saved(nodes, harmony=harmony, restless=F.count_if(F.col("best") != F.col("community")))
 
 
 def community_report(communities: DataFrame, outdatedness: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Graph algorithms on long chains, random graphs and planted communities."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import mean
 
+from linkdrift.graph.category_tree import tree_totals
 from linkdrift.graph.communities import detect_communities
 from linkdrift.graph.components import connected_components, cyclic_components
 from linkdrift.graph.importance import pagerank
 from linkdrift.graph.paths import nearest_starts
 from linkdrift.graph.redirects import follow_forwards
 from linkdrift.queries.graph import link_communities
+from linkdrift.schema import BASE_TABLES, RESULT_TABLES
+from linkdrift.sources import scratch
 from linkdrift.sources.scratch import Saved
 from tests.support.plain import Production, reachable
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -97,6 +100,61 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert groups_of(found.where(f"node != {hub}"), "community") == set(map(frozenset, [*topics, [loner]]))
 
 
+def test_communities_go_on_spreading_until_no_node_would_move(spark):
+    # Along the path, each node is tied more strongly to the next, so the last label has to travel all the way.
+    edges = [(node, node + 1) for node in range(15) for _ in range(node + 1)]
+    edges += [(100, 101), *((200, leaf) for leaf in range(201, 210)), *pairwise([*range(300, 306), 300])]
+    nodes = sorted({node for edge in edges for node in edge})
+    labels = dict(detect_communities(nodes_of(spark, nodes), edges_of(spark, edges)).collect())
+    assert len({labels[node] for node in range(16)}) == 1
+    for node in nodes:
+        votes = Counter(labels[sum(edge) - node] for edge in edges if node in edge)
+        assert votes[labels[node]] == max(votes.values())
+
+
+def category_trees(spark, steps, filings):
+    """Category n has page n. `steps` are pairs of parent and child, and page n is n seconds behind."""
+    categories = {category for step in steps for category in step}
+    members = {(child, parent) for parent, child in steps} | set(filings)
+    totals = tree_totals(
+        frame(spark, BASE_TABLES["page"], [(number, 14, str(number), None) for number in categories]),
+        frame(spark, BASE_TABLES["categorylinks"], [(page, str(category)) for page, category in members]),
+        frame(spark, RESULT_TABLES["pageoutdatedness"], {(page, page) for page, _ in members}),
+    )
+    return {int(category): tuple(values) for category, *values, _ in totals.collect()}, members
+
+
+def test_trees_with_diamonds_and_cycles_count_everything_once(at_scale, monkeypatch):
+    monkeypatch.setattr("linkdrift.graph.chains.SEGMENT_NODES", 3)
+    rng = random.Random(1)
+    steps = [(max(0, child - rng.randint(1, 9)), child) for child in range(1, 120) for _ in range(rng.randint(1, 2))]
+    steps += [(30, 30), *((child, parent) for parent, child in steps[::25])]
+    found, members = category_trees(at_scale, steps, [(1000 + n // 3, rng.randrange(125)) for n in range(400)])
+    expected = {}
+    for category in {category for _, category in members}:
+        tree = reachable(steps, category)
+        pages = {page for page, holder in members if holder in tree}
+        expected[category] = len(tree), len(pages), max(pages)
+    assert found == expected
+
+
+def test_a_very_deep_tree_is_summed_in_linear_space(compiled, monkeypatch):
+    depth, written, sizes = 5000, scratch._written, []
+
+    def measured(rows, path):
+        stored = written(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    no_cycles = frame(compiled, "category string, cycle_name string", [])
+    monkeypatch.setattr("linkdrift.graph.category_tree.cycle_groups", lambda _hierarchy: no_cycles)
+    monkeypatch.setattr(scratch, "_written", measured)
+    filings = [(depth + level, category) for level in range(depth) for category in (level, level // 2)]
+    found, _ = category_trees(compiled, list(pairwise(range(depth))), filings)
+    assert found == {level: (depth - level, 2 * (depth - level) - 1, 2 * depth - 1) for level in range(depth)}
+    assert max(sizes) <= 3 * depth
+
+
 def test_each_community_reports_the_outdatedness_of_its_pages(at_scale, wiki, odd_dir):
     report, behind = link_communities(at_scale, odd_dir).collect(), dict(Production.of(wiki).pageoutdatedness)
     communities = defaultdict(list)
