@@ -1,17 +1,13 @@
 """Clusters categories by how recently their members were touched, to tell tended areas from abandoned ones."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkdrift.functions.times import seconds_between
+from linkdrift.learning.k_means import fit_centres, nearest_centre
 from linkdrift.operators.skew import lookup_join
 from linkdrift.schema import SECONDS_PER_DAY
-from linkdrift.session import run_together
-from linkdrift.sources.scratch import Saved
+from linkdrift.sources.scratch import materialize
 
 # Each age band with the days at which it starts and ends.
 AGE_BANDS = {
@@ -21,12 +17,6 @@ AGE_BANDS = {
     "share_old": (730, float("inf")),
 }
 
-# Shares sum to 1, so at this many steps across their range under half a million grid cells can be occupied.
-GRID_STEPS = 50
-
-# K-means can end in a poor local optimum, so the best of several seeded runs is taken.
-RESTARTS = 8
-
 
 def age_profiles(pages: DataFrame, memberships: DataFrame, min_members: int = 5) -> DataFrame:
     """Per category, the share of its member pages in each age band. Ages count back from the wiki's latest change."""
@@ -47,25 +37,7 @@ def age_profiles(pages: DataFrame, memberships: DataFrame, min_members: int = 5)
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add to each profile the `cluster_id` of the nearest k-means centre; 0 has the most fresh members."""
-    saved = Saved(profiles, widest_range=F.greatest(*(F.max(name) - F.min(name) for name in AGE_BANDS)))
-    cell_width = (saved.metrics["widest_range"] or 1.0) / GRID_STEPS
-    distances = F.array(*map(_squared_distance, _centres(saved.rows, cell_width, clusters)))
-    return saved.rows.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-
-
-def _squared_distance(centre: list[float]) -> Column:
-    return sum((F.col(name) - share) ** 2 for name, share in zip(AGE_BANDS, centre))
-
-
-def _centres(profiles: DataFrame, cell_width: float, clusters: int) -> list[list[float]]:
-    """One pass counts the profiles per grid cell. K-means iterates over that bounded summary, in a fixed order."""
-    cell = [(F.round(F.col(name) / cell_width) * cell_width).alias(name) for name in AGE_BANDS]
-    grid = Saved(profiles.groupBy(cell).count())
-    if not grid.count:
-        return [[0.0] * len(AGE_BANDS)]
-    ordered = grid.rows.coalesce(1).sortWithinPartitions(*AGE_BANDS)
-    points = ordered.select(array_to_vector(F.array(*AGE_BANDS)).alias("features"), "count")
-    runs = [partial(KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3).fit, points) for seed in range(RESTARTS)]
-    best = min(run_together(profiles.sparkSession, runs), key=lambda model: model.summary.trainingCost)
-    grid.discard()
-    return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
+    profiles, point = materialize(profiles), F.array(*AGE_BANDS)
+    points = profiles.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
+    centres = sorted(fit_centres(points, clusters), reverse=True)
+    return profiles.withColumn("cluster_id", nearest_centre(point, centres))

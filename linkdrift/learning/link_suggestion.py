@@ -14,18 +14,26 @@ from linkdrift.sources.scratch import materialize, reusable
 # A target counts half once its age and its own outdatedness add up to this.
 HALF_WEIGHT_SECONDS = 10 * 365 * SECONDS_PER_DAY
 
+# Being outdated at all costs a target this factor besides.
+OUTDATED_WEIGHT = 0.5
+
+# A smaller community has too few links to learn from, so its pages learn from the whole wiki.
+MIN_COMMUNITY_PAGES = 10
+_WHOLE_WIKI = "all"
+
 
 def suggest_links(pages: DataFrame, edges: DataFrame, outdatedness: DataFrame, places: int = 5) -> DataFrame:
     """For every page, up to `places` new targets by falling `score`, the product of:
 
-    - `affinity`: the share of the pages in its community that link to the target;
+    - `affinity`: the share of the pages in its community that link to the target, times the share of the
+      target's linkers that are in the community, which discounts the hubs that everybody links to;
     - `freshness`: 1 for a target that was just touched and is not outdated, less for all others.
 
     Each community's targets are ranked once, and a page takes the first ranks that it does not link to.
     That is its exact top list, at a cost linear in the edges; pages are never paired with all candidates.
     """
     edges = materialize(edges.select("tail", "head").where(F.col("tail") != F.col("head")).distinct())
-    members = reusable(detect_communities(page_nodes(pages), edges).withColumnRenamed("node", "page_id"))
+    members = reusable(_without_small_communities(reusable(detect_communities(page_nodes(pages), edges))))
     linked = reusable(lookup_join(edges.toDF("page_id", "target_id"), members, ["page_id"]))
     ranked = materialize(_rank_targets(linked, members, _freshness(pages, outdatedness)))
     excluded = linked.unionByName(members.withColumn("target_id", F.col("page_id")))
@@ -34,24 +42,38 @@ def suggest_links(pages: DataFrame, edges: DataFrame, outdatedness: DataFrame, p
     return suggestions.select("page_id", "place", "target_id", "score", "affinity", "freshness")
 
 
+def _without_small_communities(communities: DataFrame) -> DataFrame:
+    sized = lookup_join(communities, communities.groupBy("community").count(), ["community"])
+    name = F.when(F.col("count") >= MIN_COMMUNITY_PAGES, F.col("community").cast("string")).otherwise(_WHOLE_WIKI)
+    return sized.select(F.col("node").alias("page_id"), name.alias("community"))
+
+
+def _counts_with_whole_wiki(rows: DataFrame, *keys: str) -> DataFrame:
+    """The `count` of rows per `community` and `keys`, where the whole wiki counts the rows of all communities."""
+    own_and_whole = F.explode(F.array_union(F.array("community"), F.array(F.lit(_WHOLE_WIKI))))
+    return rows.withColumn("community", own_and_whole).groupBy("community", *keys).count()
+
+
 def _freshness(pages: DataFrame, outdatedness: DataFrame) -> DataFrame:
     age = seconds_between("page_touched", pages.select(F.max("page_touched")).scalar())
-    freshness = HALF_WEIGHT_SECONDS / (HALF_WEIGHT_SECONDS + age + F.coalesce("page_behind", F.lit(0)))
+    standing = F.when(F.col("page_behind").isNull(), 1.0).otherwise(OUTDATED_WEIGHT)
+    freshness = standing * HALF_WEIGHT_SECONDS / (HALF_WEIGHT_SECONDS + age + F.coalesce("page_behind", F.lit(0)))
     return pages.join(outdatedness, "page_id", "left").select("page_id", freshness).toDF("target_id", "freshness")
 
 
 def _rank_targets(linked: DataFrame, members: DataFrame, freshness: DataFrame) -> DataFrame:
-    hot = HotKeys(linked, ["community"])
-    sizes = members.groupBy("community").agg(F.count("*").alias("pages"))
-    targets = linked.groupBy("community", "target_id").agg(F.count("*").alias("linkers"))
-    targets = lookup_join(targets, freshness, ["target_id"], hot=HotKeys(linked, ["target_id"]))
+    sizes = _counts_with_whole_wiki(members).withColumnRenamed("count", "pages")
+    targets = reusable(_counts_with_whole_wiki(linked, "target_id").withColumnRenamed("count", "linkers"))
+    overall = targets.where(F.col("community") == _WHOLE_WIKI).select("target_id", F.col("linkers").alias("overall"))
+    hot = HotKeys(targets, ["community"])
+    described = lookup_join(targets, overall.join(freshness, "target_id"), ["target_id"])
     scored = (
-        lookup_join(targets, sizes, ["community"], hot=hot)
-        .withColumn("affinity", F.col("linkers") / F.col("pages"))
+        lookup_join(described, sizes, ["community"], hot=hot)
+        .withColumn("affinity", F.col("linkers") / F.col("pages") * (F.col("linkers") / F.col("overall")))
         .withColumn("score", F.col("affinity") * F.col("freshness"))
     )
     ranked = running_total(scored, ["community"], [F.desc("score"), "target_id"], F.lit(1), hot)
-    return ranked.withColumnRenamed("running_total", "rank").drop("linkers", "pages")
+    return ranked.withColumnRenamed("running_total", "rank").drop("linkers", "overall", "pages")
 
 
 def _first_free_ranks(excluded: DataFrame, ranked: DataFrame, places: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Predicts which pages will be touched before the next snapshot."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from linkdrift.operators.history import Calendar, page_versions
 from linkdrift.sources.scratch import Saved, materialize
 
+log = logging.getLogger(__name__)
+
 # Namespaces with an effect of their own: article, talk, user, user talk, project, file, template, category.
 NAMESPACES = (0, 1, 2, 3, 4, 6, 10, 14)
 SCALES = ("age", "length", "links")
@@ -57,6 +61,7 @@ def fit_touch_model(examples: DataFrame) -> Column:
     """
     cells = Saved(examples.groupBy(*TRAITS, "touched").count(), touched=F.count_if("touched"))
     if cells.metrics["touched"] in (0, cells.count):
+        log.warning("the earlier snapshots lack touched or untouched pages, so scores follow age alone, not a model")
         return DAYS_PER_MONTH / (2 * DAYS_PER_MONTH + F.pow(2, F.col("age") / 2))
     ordered = cells.rows.coalesce(1).sortWithinPartitions(*TRAITS, "touched")
     training = ordered.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkdrift import TableFolder
 from linkdrift.graph.network import link_edges
 from linkdrift.learning.age_clusters import AGE_BANDS, cluster_profiles
-from linkdrift.learning.link_suggestion import HALF_WEIGHT_SECONDS, suggest_links
+from linkdrift.learning.link_suggestion import HALF_WEIGHT_SECONDS, OUTDATED_WEIGHT, suggest_links
 from linkdrift.learning.touch_forecast import forecast_touches
 from linkdrift.operators.outdatedness import outdated_pages
 from linkdrift.queries import estimates, graph
@@ -121,10 +121,22 @@ def test_age_clusters_are_nearly_the_tightest_possible(spark, request, tables):
     assert_nearly_tightest(rows)
 
 
-def test_very_similar_profiles_are_still_told_apart(spark):
-    profiles = np.random.default_rng(1).dirichlet([10**6] * 4, size=100).tolist()
-    schema = ", ".join(f"{name} double" for name in AGE_BANDS)
-    assert_nearly_tightest(cluster_profiles(frame(spark, schema, profiles)).collect())
+def profiles_of(spark, shares):
+    return frame(spark, ", ".join(f"{name} double" for name in AGE_BANDS), shares)
+
+
+def test_very_similar_profiles_are_told_apart_beside_an_outlier_in_any_partitioning(spark):
+    profiles = profiles_of(spark, [*np.random.default_rng(1).dirichlet([10**6] * 4, size=900).tolist(), [1.0, 0, 0, 0]])
+    clustered = cluster_profiles(profiles).collect()
+    assert_nearly_tightest(clustered)
+    assert sorted(cluster_profiles(profiles.repartition(7)).collect()) == sorted(clustered)
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 3])
+def test_a_few_distinct_profiles_each_get_a_cluster(spark, distinct):
+    shares = np.eye(4)[:distinct].tolist()
+    clustered = cluster_profiles(profiles_of(spark, shares + shares[-1:] * 60))
+    assert set(rows_of(clustered)) == {(*profile, number) for number, profile in enumerate(shares)}
 
 
 def test_only_new_links_between_pages_are_suggested(spark, wiki, odd_dir):
@@ -134,18 +146,27 @@ def test_only_new_links_between_pages_are_suggested(spark, wiki, odd_dir):
     assert all(tail != head and {tail, head} <= ids for tail, head in links)
 
 
-def test_suggested_links_recover_hidden_ones_better_than_the_most_linked_pages(spark, sample_dir):
-    tables = TableFolder(spark, sample_dir)
+def test_suggested_links_are_fresh_and_varied_and_recover_hidden_ones(compiled, sample_dir):
+    tables = TableFolder(compiled, sample_dir)
     is_hidden = F.pmod(F.xxhash64("pl_from", "pl_title"), F.lit(10)) == 0
     pages, links = tables.pages, tables.links.where(~is_hidden)
     known, hidden = (set(rows_of(link_edges(pages, part))) for part in (links, tables.links.where(is_hidden)))
     suggested = lists_by_page(suggest_links(pages, link_edges(pages, links), outdated_pages(pages, links)))
     assert not any(page == target or (page, target) in known for page in suggested for target in suggested[page])
+    assert len(suggested) >= 0.99 * pages.count()
+
+    outdated = {page for page, _ in outdated_pages(pages, links).collect()}
+    times_suggested = Counter(target for targets in suggested.values() for target in targets)
+    assert np.mean([target in outdated for target in times_suggested.elements()]) < len(outdated) / pages.count() - 0.1
+    assert max(times_suggested.values()) < 0.25 * len(suggested)
 
-    popular = [target for target, _ in Counter(head for _, head in sorted(known)).most_common()]
+    # Links to the hubs of the whole wiki need no suggesting, so they are left out for both contestants.
+    linkers = Counter(head for _, head in sorted(known))
+    popular = [target for target, count in linkers.most_common() if count < 0.05 * len(suggested)]
+    hidden = [(tail, head) for tail, head in hidden if linkers[head] <= linkers[popular[0]]]
     simple = {tail: [head for head in popular if head != tail and (tail, head) not in known][:5] for tail, _ in hidden}
     hits, simple_hits = (sum(head in lists.get(tail, ()) for tail, head in hidden) for lists in (suggested, simple))
-    assert hits > simple_hits
+    assert hits > 1.5 * simple_hits
 
 
 def test_suggested_links_are_the_exact_top_lists(at_scale, monkeypatch):
@@ -156,11 +177,13 @@ def test_suggested_links_are_the_exact_top_lists(at_scale, monkeypatch):
     ages = {page: page % 7 * 10**7 for page in range(60)}
     edges = {(int(tail), int(head)) for tail, head in np.random.default_rng(1).integers(55, size=(80, 2))}
     edges |= {(0, head) for head in range(57)} | {(tail, 1) for tail in range(50)}
-    expected = []
+    overall, expected = Counter(head for tail, head in edges if tail != head), []
+    freshness = {page: HALF_WEIGHT_SECONDS / (HALF_WEIGHT_SECONDS + age) for page, age in ages.items()}
+    freshness[2] = OUTDATED_WEIGHT * HALF_WEIGHT_SECONDS / (HALF_WEIGHT_SECONDS + ages[2] + 10**9)
     for page in ages:
         linkers = Counter(head for tail, head in edges if tail != head and tail % 2 == page % 2)
         free = sorted(head for head in linkers if head != page and (page, head) not in edges)
-        free.sort(key=lambda head: -linkers[head] / (HALF_WEIGHT_SECONDS + ages[head] + (head == 2) * 10**9))
+        free.sort(key=lambda head: -linkers[head] / 30 * (linkers[head] / overall[head]) * freshness[head])
         expected += [(page, place, head) for place, head in enumerate(free[:5], start=1)]
     suggested = suggest_links(
         frame(at_scale, BASE_TABLES["page"], [(page, 0, str(page), at(-age)) for page, age in ages.items()]),
