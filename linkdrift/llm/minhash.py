@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from linkdrift.llm.arrays import GOLDEN, scramble, sorted_distinct
+from linkdrift.llm.arrays import GOLDEN, chunks, scramble, sorted_distinct
 
 SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
@@ -46,6 +46,14 @@ class MinHashScheme:
             rolled = rolled * GOLDEN + hashes[shift : shift + len(rolled)]
         return sorted_distinct(rolled)
 
+    def shingle_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of `doc_id` and binary `text` into one row of `doc_id` per `shingle`."""
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                sets = [self.shingles(text.as_py()).view(np.int64) for text in batch["text"][part]]
+                owners = batch["doc_id"][part].to_numpy().repeat([len(shingles) for shingles in sets])
+                yield pa.record_batch({"doc_id": owners, "shingle": np.concatenate(sets)})
+
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:
         """The exact test, on two full sets."""
         shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)

@@ -3,10 +3,12 @@
 A bucket is never expanded into all its pairs:
 
 1. Documents with identical shingle sets are represented by one of them.
-2. Every member of a bucket is compared with the bucket's leader, and the links are merged into groups. That
-   settles even a huge group of copies in linear time.
+2. Every member of a bucket is compared with the bucket's most central member, and the links are merged into
+   groups. That settles even a huge group of copies in linear time.
 3. Where a bucket still spans several groups, those outside its largest one are compared with the other groups'
    members. This happens on sketches, in tiles of bounded size, and only the pairs that pass go on.
+4. If that would take many tiles, as when texts share a long passage and differ otherwise, members first leave
+   the bucket if too many of their shingles are theirs alone for any link to be possible.
 
 Pairs within one group cannot change the result, so it equals that of checking every pair of every bucket.
 """
@@ -60,14 +62,13 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
     )
 
 
-def _suspects(sketches: DataFrame, scheme: MinHashScheme) -> Saved:
-    """The documents that share enough bands with others, each with its sketch and those `buckets`."""
+def _suspects(sketches: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The documents that share enough bands with others: their sketches, those `buckets`, and the `company` there."""
     entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    members = sized_join(entries, Saved(buckets.where(F.col("size") > 1)), ["bucket"])
-    shared = members.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "leader", "size")).alias("buckets"))
+    members = sized_join(entries, Saved(entries.groupBy("bucket").count().where(F.col("count") > 1)), ["bucket"])
+    shared = members.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
     enough = shared.where(F.size("buckets") >= scheme.min_shared_bands())
-    return Saved(enough.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    return materialize(enough.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
 
 
 def _groups(links: DataFrame) -> Saved:
@@ -83,6 +84,22 @@ def _labelled(rows: DataFrame, groups: Saved) -> DataFrame:
     return sized_join(rows, groups, ["doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id"))
 
 
+def _per_bucket(suspects: DataFrame) -> DataFrame:
+    return suspects.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _grids(members: DataFrame) -> Saved:
+    """The buckets that span several groups, with the `largest` group and the `rows` and `columns` of their tiles."""
+    parties = members.groupBy("bucket", "label").agg(F.count("*").alias("count"), F.min("n_shingles").alias("fewest"))
+    grids = parties.groupBy("bucket").agg(
+        F.ceil(F.sum("count") / TILE_SIDE).cast("int").alias("columns"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).cast("int").alias("rows"),
+        F.max(F.struct("count", "label")).label.alias("largest"),
+        F.min("fewest").alias("fewest"),
+    )
+    return Saved(grids.where(F.col("rows") > 0), crowded=F.count_if(F.col("rows") > 1))
+
+
 class _LinkSearch:
     """Finds links among the suspects, whose texts alone are shuffled.
 
@@ -90,9 +107,12 @@ class _LinkSearch:
     once however many hosts it has there.
     """
 
-    def __init__(self, scheme: MinHashScheme, suspects: Saved, texts: DataFrame):
-        self._scheme, self._suspects = scheme, suspects.rows
-        own_texts = sized_join(texts, Saved(suspects.rows.select("doc_id")), ["doc_id"], "left_semi")
+    def __init__(self, scheme: MinHashScheme, suspects: DataFrame, texts: DataFrame):
+        self._scheme, self._suspects = scheme, suspects
+        most_central = F.max(F.struct("company", "doc_id")).doc_id.alias("leader")
+        buckets = _per_bucket(suspects).groupBy("bucket").agg(most_central, F.count("*").alias("size"))
+        self._leaders = Saved(buckets.where(F.col("size") > 1))
+        own_texts = sized_join(texts, Saved(suspects.select("doc_id")), ["doc_id"], "left_semi")
         saved = Saved(own_texts, size=F.sum(F.length("text")))
         self._texts = saved.rows
         self._shards = shard_count(texts.sparkSession, saved.metrics["size"] or 0, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
@@ -100,8 +120,7 @@ class _LinkSearch:
 
     def links_to_leaders(self) -> DataFrame:
         """Confirmed links, as `tail` and `head`, between documents and the leaders of their buckets."""
-        leader = F.explode(F.array_except("buckets.leader", F.array("doc_id"))).alias("guest")
-        members = self._suspects.select("doc_id", "sketch", leader)
+        members = self._followers(self._suspects).select("doc_id", "sketch", F.col("leader").alias("guest")).distinct()
         leaders = self._suspects.select(F.col("doc_id").alias("guest"), F.col("sketch").alias("other"))
         differing = F.zip_with("sketch", "other", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
         distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
@@ -111,15 +130,11 @@ class _LinkSearch:
 
     def links_between(self, groups: Saved) -> DataFrame:
         """Confirmed links, as the labels `tail` and `head`, between different `groups` that share a bucket."""
-        places = _labelled(self._suspects, groups).select("*", F.inline("buckets"))
-        followers = places.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
-        parties = followers.groupBy("bucket", "label").count()
-        census = parties.groupBy("bucket").agg(
-            F.ceil(F.sum("count") / TILE_SIDE).cast("int").alias("columns"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).cast("int").alias("rows"),
-            F.max(F.struct("count", "label")).label.alias("largest"),
-        )
-        unsettled = sized_join(followers, Saved(census.where(F.col("rows") > 0)), ["bucket"])
+        followers = self._followers(_labelled(self._suspects, groups)).where(F.col("size") > 2)
+        if (grids := _grids(followers)).metrics["crowded"]:
+            followers = self._without_hopeless(sized_join(followers, grids, ["bucket"])).select(followers.columns)
+            grids = _grids(followers)
+        unsettled = sized_join(followers, grids, ["bucket"])
 
         def seats(is_guest: bool, own: str, every: str) -> Column:
             """A guest sits in all tiles of one row, and a host in all tiles of one column."""
@@ -143,6 +158,24 @@ class _LinkSearch:
         hosts = F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts")
         return self._confirm(sifted.groupBy("guest", "shard").agg(hosts), _labelled(self._texts, groups))
 
+    def _followers(self, suspects: DataFrame) -> DataFrame:
+        return sized_join(_per_bucket(suspects), self._leaders, ["bucket"]).where(F.col("doc_id") != F.col("leader"))
+
+    def _without_hopeless(self, members: DataFrame) -> DataFrame:
+        """Drop from crowded buckets the members that could not reach the threshold even with their smallest rival.
+
+        A shingle that occurs once among all members of such buckets is in no intersection of two of them.
+        """
+        is_crowded, percent = F.col("rows") > 1, self._scheme.percent
+        crowd = sized_join(self._texts, Saved(members.where(is_crowded).select("doc_id").distinct()), ["doc_id"])
+        shingles = crowd.mapInArrow(self._scheme.shingle_rows, "doc_id long, shingle long")
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        private = Saved(holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("private")))
+        size = F.col("n_shingles")
+        shared = size - F.coalesce("private", F.lit(0))
+        hopeful = 100 * shared >= percent * F.greatest(size, size + F.col("fewest") - shared)
+        return sized_join(members, private, ["doc_id"], "left").where(~is_crowded | hopeful)
+
     def _confirm(self, visits: DataFrame, texts: DataFrame) -> DataFrame:
         guests = visits.join(texts.withColumnRenamed("doc_id", "guest"), "guest")
         meetings = by_shard(guests, self._shards).cogroup(by_shard(texts.select("*", self._home), self._shards))

@@ -1,5 +1,6 @@
 """Near duplicates, against a comparison of all pairs."""
 
+import math
 import random
 import re
 from itertools import combinations
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from linkdrift.llm.minhash import MinHashScheme, sketch_distances
-from linkdrift.llm.near_dedup import near_duplicates
+from linkdrift.llm.near_dedup import _LinkSearch, near_duplicates
 from tests.llm.corpora import documents, prose, words
 from tests.support.plain import reachable
 from tests.support.tables import rows_of
@@ -43,7 +44,8 @@ def awkward_texts():
     rng, numbered = random.Random(1), [f"w{number}" for number in range(400)]
     original, passage, long = words(rng, 120), prose(2, 60), words(rng, 60_000)
     return [
-        *(None, None, "", " \t\n", "one", "ONE ", "one two", "É", "é", "a b c d e", "A\x0bB\x0cc\rd\te", "a b\xa0c d e"),
+        *(None, None, "", " \t\n", "one", "ONE ", "one two", "É", "é"),
+        *("a b c d e", "A\x0bB\x0cc\rd\te", "a b\xa0c d e"),
         # 30 of 40 shingles are shared, which is just enough, and then 29 of 39.
         *(" ".join(numbered[:34]), " ".join(numbered[:44]), " ".join(numbered[50:83]), " ".join(numbered[50:93])),
         # A chain whose ends have nothing in common.
@@ -68,6 +70,22 @@ def test_groups_are_those_of_comparing_all_pairs(request, session, monkeypatch):
     assert rows_of(found) == all_pairs(rows)
 
 
+def test_a_huge_family_and_a_common_passage_cause_few_exact_comparisons(compiled, monkeypatch):
+    rng, original, passage = random.Random(1), prose(1, 150).split(), prose(2, 100)
+    family = [edited(rng, original, rng.randint(1, 4)) for _ in range(3000)] + [" ".join(original)]
+    quoting = [f"{passage} {prose(seed, 25)}" for seed in range(10, 3010)]
+    confirm, compared = _LinkSearch._confirm, []
+
+    def counting(search, visits, texts):
+        compared.append(visits.selectExpr("explode(hosts)").count())
+        return confirm(search, visits, texts)
+
+    monkeypatch.setattr(_LinkSearch, "_confirm", counting)
+    found = rows_of(near_duplicates(documents(compiled, enumerate(family + quoting))))
+    assert [row[2] for row in found] == [0] * 3001 + list(range(3001, 6001))
+    assert sum(compared) < 0.01 * (math.comb(len(family), 2) + math.comb(len(quoting), 2))
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
