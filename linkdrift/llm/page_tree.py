@@ -45,6 +45,9 @@ FURNITURE_WORDS = frozenset(
     "topbar trending widget".split()
 )
 
+# Names that say what an element has, lacks or is about, and not what it is.
+QUALIFYING_NAME = re.compile(r"(has|no|with|without|category|tag)[-_].*|.*[-_]free", re.IGNORECASE)
+
 
 @dataclass(eq=False)
 class Block:
@@ -143,7 +146,8 @@ class _TreeBuilder(HTMLParser):
 
     def _new_node(self, tag: str, attributes: dict[str, str]) -> Node | None:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split() if attributes else []
-        words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        telling = " ".join(name for name in names if not QUALIFYING_NAME.fullmatch(name))
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
         marks = (FURNITURE_WORDS & words) | (FURNITURE_TAGS & {tag})
         if (tag in PROSE_TAGS and not marks) or len(self._nodes) > MAX_DEPTH:
             return None

@@ -76,13 +76,14 @@ def test_an_article_with_many_copies_does_not_become_template():
         ("<p>a&amp;b &lt;i&gt; &#233;&#x1F600; &amp;amp;\n c<br>d</p><p> </p><p>e", "a&b <i> é😀 &amp; c d\n\ne"),
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a> stays</b></div><!-- <p>no</p> -->", "unbroken link stays"),
         ("<p>a<span hidden>b</span><button>c</button><style>p{}</style><p style='display: none'>d<p>e", "a\n\ne"),
-        ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
+        ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "\n\n".join("abcdef")),
+        ("<div class='post tag-social no-sidebar ad-free'><p>a<p>b</div><div class='sideBar'><p>c</div>", "a\n\nb"),
         ("<![broken]>a<![if x]>b", "ab"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>line</div>" * 20_000, "\n\n".join(["line"] * 20_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_text_of_awkward_markup(html, text):
     assert extract_texts([html]) == [text]
