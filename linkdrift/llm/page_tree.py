@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 # Elements nested deeper than this still give their text, but no nodes of their own.
@@ -53,14 +54,15 @@ QUALIFYING_NAME = re.compile(r"(has|no|with|without|category|tag)[-_].*|.*[-_]fr
 class Block:
     text: str
     link_chars: int
+    tag: str
 
 
 @dataclass(eq=False)
 class Node:
     """An element, or a leaf of prose, that holds the page's blocks from `start` up to `stop`.
 
-    `name` is an element's first class or id without digits, `marks` are its furniture words, and `opening`
-    is the first text of a leaf.
+    `name` is an element's first class or id, `marks` are its furniture words, and `opening` is the first text
+    of a leaf.
     """
 
     tag: str
@@ -71,9 +73,10 @@ class Node:
     opening: str = ""
     children: list["Node"] = field(default_factory=list)
 
-    @property
+    @cached_property
     def key(self) -> tuple[str, str]:
-        return self.tag, self.name
+        """What nodes must share to be aligned. Digits in a name usually number the page or the record."""
+        return self.tag, re.sub(r"\d+", "", self.name)
 
     @property
     def span(self) -> range:
@@ -105,6 +108,7 @@ class _TreeBuilder(HTMLParser):
         self._open_blocks: list[str] = []
         self._pieces: list[str] = []
         self._link_chars = self._hiding = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if is_block := tag in BLOCK_TAGS:
@@ -112,7 +116,11 @@ class _TreeBuilder(HTMLParser):
                 self.handle_endtag(self._open_blocks[-1])
             self._end_block()
         if tag == "br":
+            # Two line breaks in a row are how older pages end a paragraph.
+            if self._after_break:
+                self._end_block()
             self.handle_data(" ")
+            self._after_break = True
         if tag in VOID_TAGS:
             return
         attributes = {name: value or "" for name, value in attrs}
@@ -131,6 +139,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hiding:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -152,7 +161,7 @@ class _TreeBuilder(HTMLParser):
         if (tag in PROSE_TAGS and not marks) or len(self._nodes) > MAX_DEPTH:
             return None
         kind = attributes["role"] if attributes.get("role") in ("article", "main") else tag
-        self._nodes.append(Node(kind, len(self.blocks), name=re.sub(r"\d+", "", "".join(names[:1])), marks=marks))
+        self._nodes.append(Node(kind, len(self.blocks), name="".join(names[:1]), marks=marks))
         return self._nodes[-1]
 
     def _close_innermost(self) -> None:
@@ -172,7 +181,7 @@ class _TreeBuilder(HTMLParser):
             siblings = self._nodes[-1].children
             if not siblings or siblings[-1].tag != PROSE:
                 siblings.append(Node(PROSE, len(self.blocks), opening=text))
-            self.blocks.append(Block(text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), "".join(self._open_blocks[-1:])))
             siblings[-1].stop = len(self.blocks)
         self._pieces, self._link_chars = [], 0
 

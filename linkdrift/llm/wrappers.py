@@ -3,7 +3,7 @@
 The pages of a host come from a few templates. Their trees are aligned by simple tree matching (Yang,
 "Identifying syntactic differences between two programs", 1991) and merged into a wrapper. Text that is
 constant in its slot of the wrapper is template, and the slot where most text varies holds the article.
-Adverts and comments vary too, so elements whose tag or name says what they are never count as content.
+Menus, adverts and comments vary too. They are known by their tag or name, by their links, or as repeated records.
 
 A host is dealt into cohorts of bounded size, and each cohort induces a wrapper from all its pages. So
 pages are shuffled once, and a host of any size spreads over many tasks.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkdrift.llm.documents import whole_text
-from linkdrift.llm.page_tree import FLOW_TAGS, PROSE, Node, parse_page
+from linkdrift.llm.page_tree import FLOW_TAGS, PROSE, Block, Node, parse_page
 from linkdrift.llm.shards import shard_of, sized_join
 from linkdrift.sources.scratch import Saved
 
@@ -30,8 +30,16 @@ CONSTANT_SHARE = 0.7
 MIN_PAGES_FOR_ELEMENT = 2
 MIN_PAGES_FOR_LINE = 4
 
-# Several blocks that consist of links to this degree are a menu.
-MENU_LINK_SHARE = 0.7
+# A line of its own is template too if its slot has this many pages per wording, as a rotating notice does.
+PAGES_PER_WORDING = 4
+
+# An element that consists of links to this degree is a menu.
+MENU_LINK_SHARE = 0.65
+
+# A label, a byline or a caption has at most this many characters.
+LABEL_CHARS = 40
+
+DECLARED_CONTENT = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
@@ -47,7 +55,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"), host.alias("host"))
     cohorts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     sized = sized_join(rows, Saved(cohorts.where(F.col("cohorts") > 1)), ["host"], "left")
-    dealt = sized.withColumn("cohort", shard_of(F.coalesce("cohorts", F.lit(1)), "page_id", "url"))
+    dealt = sized.withColumn("cohort", shard_of(F.coalesce("cohorts", F.lit(1)), "page_id", "url", "html"))
     return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, "page_id long, url string, text string")
 
 
@@ -64,7 +72,7 @@ def extract_texts(htmls: list[str]) -> list[str]:
         pages.append(page := _Page(html))
         wrapper.absorb(page.root, page.slots, {})
         if witnesses.setdefault(page.wording(), page) is page:
-            page.report_texts()
+            page.report()
     for page in pages:
         page.weigh()
     for page in witnesses.values():
@@ -83,6 +91,7 @@ class Slot:
     texts: Counter[str] = field(default_factory=Counter)
     most_blocks: int = 0
     content: float = 0.0
+    record_shapes: set[tuple] = field(default_factory=set)
 
     def absorb(self, node: Node, slots: dict[Node, "Slot"], tables: dict) -> None:
         """Record in `slots` where `node` and those below it belong. Nodes without a match get new slots."""
@@ -135,35 +144,36 @@ class _Page:
         self.slots: dict[Node, Slot] = {}
         self.weights: dict[Node, float] = {}
         self._parents = {child: node for node in self.root.walk() for child in node.children}
+        self._size = _size(self.blocks)
         self._readable = set(self._without_furniture(self.root))
         self._constant: set[int] = set()
 
     def wording(self) -> int:
         return hash(tuple(self.blocks[number].text for number in sorted(self._readable)))
 
-    def report_texts(self) -> None:
+    def report(self) -> None:
+        """Tell the slots what this page holds in them."""
         seen = set()
         for node, slot in self.slots.items():
             slot.most_blocks = max(slot.most_blocks, len(node.span))
+            slot.record_shapes |= self._record_shapes(node)
             if node.tag == PROSE:
-                seen.update((slot, self.blocks[number].text) for number in node.span)
+                seen.update((slot, block.text) for block in self._blocks_of(node))
         for slot in set(self.slots.values()):
             slot.pages += 1
         for slot, text in seen:
             slot.texts[text] += 1
 
     def weigh(self) -> None:
-        """Find the constant blocks, and give each element the amount of content in its own paragraphs."""
-        for node in reversed(list(self.root.walk())):
-            if node.tag != PROSE:
+        """Set aside template and records, and give each element the amount of content in its own paragraphs."""
+        nodes = list(self.root.walk())
+        self._constant.update(number for node in nodes if node.tag == PROSE for number in self._constant_blocks(node))
+        self._readable.difference_update(*(node.span for node in nodes[1:] if self._is_addition(node)))
+        for node in reversed(nodes):
+            if node.tag == PROSE:
+                self.weights[node] = sum(map(self._worth, self._readable.intersection(node.span)))
+            else:
                 self.weights[node] = sum(self.weights.pop(child) for child in node.children if self._flows(child))
-                continue
-            slot = self.slots[node]
-            votes = [slot.texts[self.blocks[number].text] for number in node.span]
-            whole = min(votes) >= MIN_PAGES_FOR_ELEMENT
-            needed = max(MIN_PAGES_FOR_ELEMENT if whole else MIN_PAGES_FOR_LINE, CONSTANT_SHARE * slot.pages)
-            self._constant.update(number for number, count in zip(node.span, votes) if count >= needed)
-            self.weights[node] = sum(map(self._worth, self._readable.intersection(node.span)))
 
     def main_text(self) -> str:
         candidates = [node for node, weight in self.weights.items() if weight]
@@ -171,40 +181,68 @@ class _Page:
             return ""
 
         def promise(node: Node) -> tuple[float, float]:
-            slot, declared = self.slots[node], any(above.tag in ("article", "main") for above in self._lineage(node))
-            return slot.content / max(slot.pages, 1) * (4 if declared else 1), self.weights[node]
+            slot, has_headline = self.slots[node], any(child.tag == "h1" for child in node.children)
+            return slot.content / max(slot.pages, 1) * 3 ** (self._is_declared(node) + has_headline), self.weights[node]
 
         article = self._whole_article(max(candidates, key=promise))
-        headlines = [node.start for node in self._parents if node.tag == "h1" and node.start < article.stop]
-        start = min(article.start, max(set(headlines) & self._readable - self._constant, default=article.start))
-        numbers = [number for number in range(start, article.stop) if number in self._readable]
+        headline = self._headline_before(article)
+        body = self._readable.intersection(range(min(headline, default=article.start), article.stop))
+        numbers = sorted(body.union(headline))
         varying = [number for number in numbers if number not in self._constant]
         return "\n\n".join(self.blocks[number].text for number in varying or numbers)
 
     def _without_furniture(self, node: Node) -> list[int]:
         if node.tag == PROSE:
             return list(node.span)
-        blocks = self.blocks[node.start : node.stop]
-        size = sum(len(block.text) for block in blocks)
-        is_menu = len(blocks) > 1 and sum(block.link_chars for block in blocks) >= MENU_LINK_SHARE * size
-        if node.marks or is_menu:
-            landmarks = [below for below in node.walk() if below.tag in ("h1", "main", "article")]
-            if node.marks == {"header"} and any(above.tag in ("article", "main") for above in self._lineage(node)):
-                return [number for below in landmarks for number in below.span]
+        blocks = self._blocks_of(node)
+        if node is not self.root and (node.marks or (_are_links(blocks) and (len(blocks) > 1 or node.tag == "div"))):
+            if node.marks == {"header"} and self._is_declared(node):
+                return [number for number in node.span if self.blocks[number].tag in ("h1", "h2")]
             # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            holds_most = 2 * size > sum(len(block.text) for block in self.blocks)
-            is_frame = holds_most and any(below.tag != "article" or not node.marks for below in landmarks)
-            if not is_frame and node is not self.root:
+            landmarks = ("h1", "main") if node.marks else ("h1", *DECLARED_CONTENT)
+            if not (2 * _size(blocks) > self._size and any(below.tag in landmarks for below in node.walk())):
                 return []
         return [number for child in node.children for number in self._without_furniture(child)]
 
+    def _constant_blocks(self, leaf: Node) -> list[int]:
+        slot = self.slots[leaf]
+        votes = [slot.texts[block.text] for block in self._blocks_of(leaf)]
+        needed = MIN_PAGES_FOR_ELEMENT if min(votes) >= MIN_PAGES_FOR_ELEMENT else MIN_PAGES_FOR_LINE
+        rotates = slot.most_blocks == 1 and PAGES_PER_WORDING * len(slot.texts) <= slot.pages
+        needed = needed if rotates else max(needed, CONSTANT_SHARE * slot.pages)
+        return [number for number, count in zip(leaf.span, votes) if count >= needed]
+
+    def _record_shapes(self, node: Node) -> set[tuple]:
+        """The shapes that several children repeat."""
+        shapes = Counter(filter(None, map(self._record_shape, node.children)))
+        return {shape for shape, count in shapes.items() if count > 1}
+
+    def _record_shape(self, node: Node) -> tuple | None:
+        """The structure of what could be a comment or a teaser: some text with a byline or a line that is a link."""
+        if node.tag not in ("article", "div") or len(node.span) < 2:
+            return None
+        first, last = self.blocks[node.start], self.blocks[node.stop - 1]
+        has_byline = len(node.children) > 1 and len(first.text) <= LABEL_CHARS and first.tag not in ("h1", "h2", "h3")
+        signs = has_byline, _are_links([first]), _are_links([last])
+        return (node.key, signs, *(child.key for child in node.children)) if any(signs) else None
+
+    def _is_addition(self, node: Node) -> bool:
+        """Whether a node is a record, a list of records under a label, or a box of a constant label and a link."""
+        blocks, slot = self._blocks_of(node), self.slots[node]
+        if node.tag == PROSE or any(block.tag == "h1" for block in blocks):
+            return False
+        others = (child for child in node.children if self._record_shape(child) not in slot.record_shapes)
+        return (
+            self._record_shape(node) in self.slots[self._parents[node]].record_shapes
+            or (bool(slot.record_shapes) and sum(_size(self._blocks_of(child)) for child in others) <= LABEL_CHARS)
+            or (slot.most_blocks == 2 and node.start in self._constant and blocks[-1].link_chars > 0)
+        )
+
     def _flows(self, node: Node) -> bool:
         """Whether a node reads as paragraphs of its parent, not as a region of its own."""
-        return node.tag == PROSE or node.tag in FLOW_TAGS or (node.tag != "article" and self._is_line(node))
-
-    def _is_line(self, node: Node) -> bool:
-        is_record = self.slots[node] is self.slots[self._parents[node]]
-        return (len(node.span) if is_record else self.slots[node].most_blocks) <= 1
+        is_aligned = self.slots[node] is not self.slots[self._parents[node]]
+        blocks = self.slots[node].most_blocks if is_aligned else len(node.span)
+        return node.tag == PROSE or node.tag in FLOW_TAGS or (node.tag != "article" and blocks <= 1)
 
     def _worth(self, number: int) -> float:
         """Characters outside links. Constant ones count a little, for pages on which nothing varies."""
@@ -217,10 +255,33 @@ class _Page:
         if article := next((node for node in lineage if node.tag == "article"), None):
             return article
         siblings = lineage[1].children if len(lineage) > 1 and (body.name or body.tag == "section") else []
-        return lineage[1] if sum(sibling.key == body.key for sibling in siblings) > 1 else body
+        return lineage[1] if [(node.tag, node.name) for node in siblings].count((body.tag, body.name)) > 1 else body
+
+    def _headline_before(self, article: Node) -> list[int]:
+        """The last varying `h1`, even in a header, or else a heading just before the article. It may be absent."""
+        free = self._readable - self._constant
+        for leaf in reversed(self._parents):
+            if leaf.tag == PROSE and leaf.start < article.stop and self.blocks[leaf.start].tag == "h1":
+                if leaf.start in free or (leaf.start not in self._constant and len(self.slots[leaf].texts) > 1):
+                    return [leaf.start] * (leaf.start < article.start)
+        return [number for number in free & {article.start - 1} if self.blocks[number].tag in ("h2", "h3")]
+
+    def _is_declared(self, node: Node) -> bool:
+        return any(above.tag in DECLARED_CONTENT for above in self._lineage(node))
 
     def _lineage(self, node: Node) -> list[Node]:
         lineage = [node]
         while lineage[-1] in self._parents:
             lineage.append(self._parents[lineage[-1]])
         return lineage
+
+    def _blocks_of(self, node: Node) -> list[Block]:
+        return self.blocks[node.start : node.stop]
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _are_links(blocks: list[Block]) -> bool:
+    return sum(block.link_chars for block in blocks) >= MENU_LINK_SHARE * _size(blocks)

@@ -23,6 +23,14 @@ TEMPLATES = {
         <div>{advert}</div><div><p>Imprint</p><p>Contact</p></div></div>""",
     "table": """<table><tr><td colspan=2>The Site<tr><td><ul>{links}</ul><p>{notice}<td><h1>{title}</h1>{paragraphs}
         <tr><td>{advert}<td>All rights reserved</table>""",
+    "unmarked comments": """<article><h1>{title}</h1><div>{paragraphs}</div><div><h3>{number} replies</h3>
+        <div><div>Reader {number}</div><p>{comment}</p></div><div><div>Guest</div><p>{advert}</p></div></div>""",
+    "teasers and boxes": """<div class=c1><h1>The Site</h1></div><div class=c2><h2>{title}</h2><div class=c3>
+        {paragraphs}<div><b>Paid</b><p>{advert} <a href=#>now</a></div><div>Tags: <a href=#>{advert}</a></div></div>
+        <div class=c4><article><h3><a href=#>{advert}</a></h3>{comment}</article>
+        <article><h3><a href=#>More</a></h3>{comment}</article></div></div>""",
+    "rotating notice": """<div class=entry-header><h1>{title}</h1></div>
+        <div class=entry>{paragraphs}<div>Tip number {parity} of the day</div></div>""",
 }
 
 
@@ -31,6 +39,7 @@ def page(template, number):
     blocks = [prose(100 * number + place, 5 + 9 * min(place, 2)) for place in range(2 + number % 4)]
     html = TEMPLATES[template].format(
         number=number,
+        parity=number % 2,
         title=blocks[0],
         paragraphs="".join(f"<p>{block}</p>\n" for block in blocks[1:]),
         links=LINKS,
@@ -55,7 +64,7 @@ def test_markup_is_enough_for_a_lone_page_and_its_copies(template, copies):
 
 
 def test_only_other_pages_reveal_an_unmarked_template():
-    assert NOTICE in extract_texts([page("anonymous", 3)[0]])[0]
+    assert "Tell your friends" in extract_texts([page("anonymous", 3)[0]])[0]
 
 
 def test_pages_align_despite_optional_elements_and_other_templates():
@@ -78,12 +87,13 @@ def test_an_article_with_many_copies_does_not_become_template():
         ("<p>a<span hidden>b</span><button>c</button><style>p{}</style><p style='display: none'>d<p>e", "a\n\ne"),
         ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "\n\n".join("abcdef")),
         ("<div class='post tag-social no-sidebar ad-free'><p>a<p>b</div><div class='sideBar'><p>c</div>", "a\n\nb"),
+        ("a<br>b<br>\n<br/>c", "a b\n\nc"),
         ("<![broken]>a<![if x]>b", "ab"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>line</div>" * 20_000, "\n\n".join(["line"] * 20_000)),
     ],
-    ids=range(10),
+    ids=lambda text: text[:12],
 )
 def test_text_of_awkward_markup(html, text):
     assert extract_texts([html]) == [text]
