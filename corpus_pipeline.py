@@ -4,6 +4,7 @@ A stage is a function of `(spark, docs, sf_dir)`. All but the last return some o
 their columns. No rows in give no rows out.
 """
 
+from argparse import ArgumentParser
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from linkdrift.llm.exact_dedup import exact_duplicates
 from linkdrift.llm.language_id import LanguageFilters
 from linkdrift.llm.mixing import mix_sources
 from linkdrift.llm.near_dedup import near_duplicates
-from linkdrift.llm.packing import pack_documents
+from linkdrift.llm.packing import assemble_sequences, pack_documents
 from linkdrift.llm.settings import MIXTURE, SEQUENCE_TOKENS, read_table, tokenizer_file, with_domain
 from linkdrift.llm.shards import sized_join
-from linkdrift.sources.scratch import Saved, materialize
+from linkdrift.session import build_session
+from linkdrift.sources.scratch import Saved, materialize, scratch_scope
 
 # Low enough for a text that mixes two or three of the known languages.
 MIN_LANGUAGE_SCORE = 0.3
@@ -87,3 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    with scratch_scope():
+        pieces = run(build_session("corpus pipeline"), args.tables)
+        assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
