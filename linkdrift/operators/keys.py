@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from linkdrift.errors import IntegrityError
 from linkdrift.frames import is_small, union_all
+from linkdrift.operators.skew import lookup_join
 from linkdrift.schema import LINK_TABLES, UNIQUE_KEYS
+from linkdrift.sources.scratch import Saved
 
 # Production's keys by name: the staged table, and its columns for the id, namespace and title of the key.
 STAGED_KEYS = {
@@ -50,7 +52,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame
 def check_integrity(tables: Mapping[str, DataFrame]) -> None:
     """Raise `IntegrityError` if a table repeats a key, or has a link whose source is not in `page`."""
     breaches = [
-        _describe(repeated_keys(rows, key), f"{name} repeats a key")
+        _describe(repeated_keys(_possible_repeats(rows, key), key), f"{name} repeats a key")
         for name, rows in tables.items()
         for key in UNIQUE_KEYS[name]
     ]
@@ -64,5 +66,17 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> None:
         raise IntegrityError(f"{count} key violation(s), such as: {example}")
 
 
+def _possible_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Narrow a large table that is all key to the rows whose hash repeats, so that only hashes are shuffled."""
+    if key != rows.columns or is_small(rows):
+        return rows
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = Saved(repeated_keys(hashed, ["key_hash"]))
+    if repeated.count:
+        return lookup_join(hashed, repeated.rows, ["key_hash"], "left_semi")
+    repeated.discard()
+    return rows.limit(0)
+
+
 def _describe(breaches: DataFrame, what: str) -> DataFrame:
     return breaches.select(F.concat(F.lit(f"{what} "), F.to_json(F.struct("*"))).alias("breach"))

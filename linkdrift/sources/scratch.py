@@ -4,6 +4,8 @@ A written table cuts lineage and outlives any executor. It also tells Spark the
 so that later joins broadcast it only if it really is small.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,14 +22,16 @@ _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without it."""
+    """The folder named by `spark.checkpoint.dir`. A local session without it gets one that lasts until exit."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise LinkdriftError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkdrift-"))
+    own_folder = tempfile.mkdtemp(prefix="linkdrift-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkdrift import TableFolder
+from linkdrift.errors import IntegrityError
 from linkdrift.operators.categories import most_outdated
+from linkdrift.operators.keys import check_integrity
 from linkdrift.operators.links import merge_links
 from linkdrift.operators.ranking import flag_first, running_total, top_per_group
 from linkdrift.operators.skew import HotKeys, grid_join, lookup_join
@@ -88,6 +90,14 @@ def test_leaders_are_found_without_sorting_for_any_ids_and_gaps(spark, capsys):
     assert "Sort" not in plan_of(leaders, capsys)
 
 
+def test_a_repeated_link_in_a_large_table_is_found_through_its_hash(cluster):
+    pages = cluster.range(ROWS).selectExpr("id AS page_id", "0 AS page_namespace", "string(id) AS page_title")
+    links = pages.toDF(*PAGELINKS.key)
+    check_integrity({"page": pages, "pagelinks": links})
+    with pytest.raises(IntegrityError, match='1 key violation.*"pl_from":7,'):
+        check_integrity({"page": pages, "pagelinks": links.union(links.where("pl_from = 7"))})
+
+
 def test_without_a_hot_source_links_and_pages_are_shuffled_once_each(cluster, sample_dir, capsys):
     tables = TableFolder(fork_session(cluster, {"spark.sql.shuffle.partitions": "2"}), sample_dir)
     plan = plan_of(merge_links(tables.links, tables.newest("pagelinks"), tables.pages, PAGELINKS), capsys)
