@@ -130,7 +130,7 @@ class Mixer:
             _adagrad(self.corrections, effort.corrections, pull, MAP_RATE)
 
     def _predict(self, counts: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
-        zeros, ones = counts[..., 0], counts[..., 1]
+        zeros, ones = _without_collisions(counts, events.bits())
         inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
         short, whole = (_level(zeros[row] + ones[row]) for row in (ORDERS.index(3), -1))
         gates = short * LEVELS + whole
@@ -141,6 +141,20 @@ class Mixer:
         return inputs, gates, mixed, knots, nearness, refined
 
 
+def _without_collisions(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The counts of zeros and of ones per predictor and bit, less what other contexts have visibly added.
+
+    A bit cannot have followed a context more often than a shorter one, nor more often than the bit before it.
+    """
+    counts = np.ascontiguousarray(counts.reshape(PREDICTORS, -1, 8, 2).transpose(3, 0, 2, 1))
+    for row in range(1, PREDICTORS):
+        np.minimum(counts[:, row], counts[:, row - 1], out=counts[:, row])
+    for place, earlier in enumerate(bits.reshape(-1, 8).T[:-1]):
+        reached = np.where(earlier, counts[1, :, place], counts[0, :, place])
+        np.minimum(counts[:, :, place + 1], reached, out=counts[:, :, place + 1])
+    return counts.transpose(0, 1, 3, 2).reshape(2, PREDICTORS, -1)
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """0 for an unseen context, then one level for every threefold count."""
     return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1).astype(np.intp)
