@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkdrift.errors import LinkdriftError
 from linkdrift.llm.arrays import GOLDEN, chunks, code_points, scramble, split_words
 from linkdrift.llm.documents import whole_text
+from linkdrift.llm.shards import use_small_batches
 from linkdrift.sources.scratch import Saved
 
 UNDETERMINED = "und"
@@ -43,6 +44,7 @@ class LanguageFilters:
         language that uses it most. The table grows with the n-grams up to `max_bytes`. Past that it still
         takes them all, and the correction for false positives grows.
         """
+        use_small_batches(docs.sparkSession)
         texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
         partial = texts.where(F.col("lang") != UNDETERMINED).mapInArrow(_count_grams, "lang string, gram long, n long")
         counts = Saved(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))

@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, split_words
 from linkdrift.llm.context_mixing import JUNCTION_BYTES, SPACE, TAIL_BYTES, Events, Mixer, count_bits
 from linkdrift.llm.documents import whole_text
-from linkdrift.llm.shards import by_shard, shard_of
+from linkdrift.llm.shards import by_shard, shard_of, use_small_batches
 from linkdrift.operators.skew import lookup_join
 from linkdrift.sources.scratch import Saved, materialize
 
 # Stands before the first word of a text and after the last. As a unit, it is the end token.
 BOUNDARY = b"\n"
 
+# Bytes of text that are reduced to their distinct units at a time.
+TEXT_BYTES = 5 * 1024 * 1024
+
 # Bytes of units that one task learns from, and that it unfolds into bits at a time.
 SHARD_BYTES = 4 * 1024 * 1024
 UNFOLDED_BYTES = 256 * 1024
@@ -67,6 +70,7 @@ class LanguageModel:
         The hashed table of bit counts grows with the units up to 2 ** `max_slot_bits` slots of 8 bytes. Beyond
         that, it still takes every bit, and rare contexts share slots. The table of units has no bound.
         """
+        use_small_batches(docs.sparkSession)
         partial = docs.select(whole_text().alias("text")).mapInArrow(_count_units, _UNITS)
         units = Saved(
             partial.groupBy("unit", "is_token").agg(F.sum("occurrences").alias("occurrences")),
@@ -95,7 +99,7 @@ class LanguageModel:
         frequent = docs.sparkSession.sparkContext.broadcast(self._frequent_units())
 
         def add_up(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_add_up(texts[part], frequent.value) for part in chunks(texts)])
+            return pa.concat_arrays([_add_up(texts[part], frequent.value) for part in chunks(texts, TEXT_BYTES)])
 
         summed = docs.select("doc_id", F.arrow_udf(add_up, _SUMS)(whole_text()).alias("sums"))
         rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
@@ -215,7 +219,7 @@ def _units(texts: pa.Array) -> tuple[Words, Words]:
 
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch["text"]):
+        for part in chunks(batch["text"], TEXT_BYTES):
             for units, is_token in zip(_units(batch["text"][part]), (True, False)):
                 kind = np.full(len(units.distinct), is_token)
                 yield pa.record_batch({"unit": units.distinct, "is_token": kind, "occurrences": units.occurrences()})

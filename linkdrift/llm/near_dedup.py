@@ -25,7 +25,7 @@ from linkdrift.graph.components import connected_components
 from linkdrift.llm.arrays import list_array
 from linkdrift.llm.documents import document_id, one_row_per_id, whole_text
 from linkdrift.llm.minhash import SKETCHES, MinHashScheme, sketch_distances
-from linkdrift.llm.shards import by_shard, shard_count, shard_of, sized_join
+from linkdrift.llm.shards import by_shard, shard_count, shard_of, sized_join, use_small_batches
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.operators.skew import lookup_join
 from linkdrift.sources.scratch import Saved, materialize
@@ -47,6 +47,7 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
     shingle. A null, empty or blank text has none and is linked with nothing. Rows without an id are left
     out, and of rows that share one, the longest text counts. Other columns are ignored, and no rows give none.
     """
+    use_small_batches(docs.sparkSession)
     texts = one_row_per_id(docs.select(document_id(), "text")).withColumn("text", whole_text().cast("binary"))
     sketches = materialize(texts.mapInArrow(scheme.sketch, SKETCHES))
     distinct = materialize(first_per_group(sketches.where(F.col("n_shingles") > 0), ["digest"], ["doc_id"]))

@@ -13,6 +13,14 @@ from linkdrift.sources.scratch import Saved
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python 4 MB at a time. Both sides hold copies of a batch."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
 
 def shard_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     """One shard per shuffle partition, unless that gives a shard less than `least` or more than `most` of `amount`."""

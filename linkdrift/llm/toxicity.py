@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkdrift.llm.arrays import chunks, code_points, list_array, places_in_runs, scramble, sorted_distinct, split_words
 from linkdrift.llm.documents import whole_text
 from linkdrift.llm.factorization import FactorizationMachine, SparseRows, Training
-from linkdrift.llm.shards import sized_join
+from linkdrift.llm.shards import sized_join, use_small_batches
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.sources.scratch import Saved
 
@@ -32,9 +32,6 @@ CHANCE_EVIDENCE = 10
 FULL_SHIFT = 4
 LEAST_SALIENCE = 0.05
 
-# A word gives several terms, so fewer texts than usual are handled at a time.
-CHUNK_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -61,6 +58,7 @@ class ToxicityModel:
         the label, and the `common_terms` that are most frequent, which may say something only in pairs. So the
         application receives at most that many 2-byte numbers for each example.
         """
+        use_small_batches(docs.sparkSession)
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
         chosen = Saved(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         texts = sized_join(docs.select("doc_id", "text"), chosen, ["doc_id"])
@@ -93,7 +91,7 @@ class ToxicityModel:
             return machine.probabilities(SparseRows(rows, features, salience[features], len(texts)))
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([score_chunk(texts[part]) for part in chunks(texts, CHUNK_BYTES)]))
+            return pa.array(np.concatenate([score_chunk(texts[part]) for part in chunks(texts)]))
 
         # Spark would repeat a deterministic function in every filter on its result.
         return F.arrow_udf(score_batch, "double").asNondeterministic()(whole_text(text))
@@ -121,7 +119,7 @@ def _chosen_terms(examples: Saved, telling: int, common: int) -> tuple[np.ndarra
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     lists = []
-    for part in chunks(texts, CHUNK_BYTES):
+    for part in chunks(texts):
         rows, terms = _terms(texts[part])
         lists.append(list_array(terms, rows, len(texts[part])))
     return pa.concat_arrays(lists)
