@@ -10,14 +10,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkdrift.llm.documents import kept_documents, one_row_per_id
+from linkdrift.llm.documents import kept_documents, one_row_per_id, with_ids
 from linkdrift.llm.exact_dedup import exact_duplicates
 from linkdrift.llm.language_id import LanguageFilters
 from linkdrift.llm.mixing import mix_sources
 from linkdrift.llm.near_dedup import near_duplicates
 from linkdrift.llm.packing import assemble_sequences, pack_documents
 from linkdrift.llm.settings import MIXTURE, SEQUENCE_TOKENS, read_table, tokenizer_file, with_domain
-from linkdrift.llm.shards import sized_join
 from linkdrift.session import build_session
 from linkdrift.sources.scratch import Saved, materialize, scratch_scope
 
@@ -66,7 +65,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows that share one stay or go together.
     """
     drawn = mix_sources(with_domain(docs), SINGLE_EPOCH_MIXTURE)
-    return sized_join(docs, Saved(drawn.select("doc_id")), ["doc_id"], "left_semi")
+    return with_ids(docs, Saved(drawn.select("doc_id")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,13 +34,18 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = Saved(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
     if not repeated.count:
         return docs
-    rivals = sized_join(docs, repeated, ["doc_id"], "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    rivals = with_ids(docs, repeated).select("doc_id", "text", F.struct("*").alias("row"))
     order = [F.length("text").desc_nulls_last(), "text", F.col("row").cast("string")]
     winners = first_per_group(rivals, ["doc_id"], order).select("row.*")
-    return sized_join(docs, repeated, ["doc_id"], "left_anti").unionByName(winners)
+    return with_ids(docs, repeated, wanted=False).union(winners)
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """`docs` without those whose id has a false `kept` in `decisions`. Most are kept, so the rest are looked up."""
-    dropped = Saved(decisions.where(~F.col("kept")).select("doc_id"))
-    return sized_join(docs, dropped, ["doc_id"], "left_anti")
+    return with_ids(docs, Saved(decisions.where(~F.col("kept")).select("doc_id")), wanted=False)
+
+
+def with_ids(docs: DataFrame, ids: Saved, wanted: bool = True) -> DataFrame:
+    """The rows whose `doc_id` is, or is not, among `ids`. Their columns stay as they are, whatever their names."""
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    return sized_join(packed, ids, ["doc_id"], "left_semi" if wanted else "left_anti").select("row.*")

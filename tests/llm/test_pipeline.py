@@ -43,6 +43,12 @@ def test_each_stage_removes_its_own_defects_and_nothing_else(spark):
     assert {row.doc_id for row in kept["packing"]} == {row.doc_id for row in kept["mixing"]}
 
 
+def test_an_id_that_holds_most_rows_leaves_one_with_all_its_columns(at_scale):
+    docs = documents(at_scale, [*[(1, "the same row")] * 300, (1, "short"), (2, "the samerow"), (3, None)])
+    expected = documents(at_scale, [(1, "the same row"), (3, None)])
+    assert rows_of(corpus_pipeline.drop_exact_duplicates(at_scale, docs, "unused")) == rows_of(expected)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     empty = arrow_table("doc_id long, text string, lang string, source string", [])
     pq.write_table(empty, tmp_path / "documents.parquet")
