@@ -43,30 +43,31 @@ _ESCAPES: list[Callable[[Column], Column]] = [
 ]
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as one row per conversation.
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Render every row of `conv_id`, `turn`, `role` and `text` on its own. Nothing is shuffled or gathered.
 
     A turn is rendered, parsed and compared with its source, and is escaped further until the two are
-    identical. So text that cannot be misread stays as it is. The whole conversation is then parsed and
-    compared once more, and a difference fails the job.
-
-    Returns `conv_id`, `formatted`, `escaped_turns` and the loss mask `segments`: the pieces of `formatted`
-    in order, each a `text` with `loss` set if it is what an assistant said.
+    identical. So text that cannot be misread stays as it is. A null text or role counts as empty.
 
-    A null text or role counts as empty. Turns are ordered by `turn` with nulls last, then by role and text.
-    Repeated rows are all kept, rows with a null `conv_id` form one conversation, other columns are ignored,
-    and no rows give no rows. A conversation becomes one value, so it has to fit in an executor's memory.
+    Returns `conv_id`, `turn` and the loss mask `segments`: the pieces of the rendered turn in order, each a
+    `text` with `loss` set if it is what an assistant said. Use this for conversations of unbounded length.
     """
-    source = F.struct(whole_text(F.col("role").cast("string")).alias("role"), whole_text().alias("text"))
-    rows = turns.select("conv_id", "turn", source.alias("source"))
-    level = F.coalesce(*(F.when(_survives(F.col("source"), escape), n) for n, escape in enumerate(_ESCAPES)))
-    entry = F.struct(F.col("turn").isNull(), "turn", "source", level.alias("level"))
-    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return _with_levels(turns).select("conv_id", "turn", _rendered(F.struct("source", "level")).alias("segments"))
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Render turns as `format_turns` does, and join them into one row per conversation.
 
-    def rendered(turn: Column) -> Column:
-        return F.coalesce(*(F.when(turn.level == n, _segments(turn.source, how)) for n, how in enumerate(_ESCAPES)))
+    The whole conversation is parsed and compared once more, and a difference fails the job. Returns `conv_id`,
+    `formatted`, the number of `escaped_turns` and the `segments` of which `formatted` consists.
 
-    segments = F.concat(F.array(_segment(F.lit(BEGIN))), F.flatten(F.transform("entries", rendered)))
+    Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows are all kept, rows with a
+    null `conv_id` form one conversation, other columns are ignored, and no rows give no rows. Texts may have any
+    length, but a conversation becomes one value, so it has to fit in an executor's memory.
+    """
+    entry = F.struct(F.col("turn").isNull(), "turn", "source", "level")
+    gathered = _with_levels(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    segments = F.concat(F.array(_segment(F.lit(BEGIN))), F.flatten(F.transform("entries", _rendered)))
     chats = gathered.withColumn("segments", segments).withColumn("formatted", _joined(F.col("segments")))
     is_faithful = parse_chat(F.col("formatted")) == F.col("entries.source")
     failure = F.raise_error(F.format_string("conversation %s does not read back as it was written", "conv_id"))
@@ -126,6 +127,17 @@ def _parse_turn(turn: Column) -> Column:
     return F.coalesce(*standard, other)
 
 
+def _with_levels(turns: DataFrame) -> DataFrame:
+    """Each turn as its `source`, with the `level` of the weakest escape under which it reads back unchanged."""
+    source = F.struct(whole_text(F.col("role").cast("string")).alias("role"), whole_text().alias("text"))
+    level = F.coalesce(*(F.when(_survives(F.col("source"), escape), n) for n, escape in enumerate(_ESCAPES)))
+    return turns.select("conv_id", "turn", source.alias("source")).withColumn("level", level)
+
+
+def _rendered(turn: Column) -> Column:
+    return F.coalesce(*(F.when(turn.level == n, _segments(turn.source, escape)) for n, escape in enumerate(_ESCAPES)))
+
+
 def _survives(source: Column, escape: Callable[[Column], Column]) -> Column:
     return parse_chat(_joined(_segments(source, escape))) == F.array(source)
 

@@ -11,11 +11,11 @@ SEQUENCE_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
 
 # The sources of each domain. All others belong to the web.
-DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]}
+DOMAIN_SOURCES = {"books": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]}
 
 MIXTURE = Recipe(
     levels=[
-        Level("domain", {"web": 0.4, "reference": 0.35, "news": 0.25}),
+        Level("domain", {"web": 0.4, "books": 0.35, "news": 0.25}),
         Level("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, default=0.05),
         Level("source"),
     ],

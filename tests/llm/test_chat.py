@@ -5,13 +5,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from linkdrift.llm.chat import MARKERS, format_chats, parse_chat, read_back, trained_text
+from linkdrift.llm.chat import MARKERS, format_chats, format_turns, parse_chat, read_back, trained_text
 from tests.llm.corpora import with_clashes
 from tests.support.tables import frame, rows_of
 
 
-def chats_of(spark, rows):
-    return format_chats(with_clashes(frame(spark, "conv_id long, turn long, role string, text string", rows)))
+def chats_of(spark, rows, render=format_chats):
+    return render(with_clashes(frame(spark, "conv_id long, turn long, role string, text string", rows)))
 
 
 def test_only_conflicting_text_is_escaped_and_no_more_than_needed(spark):
@@ -29,6 +29,7 @@ def test_only_conflicting_text_is_escaped_and_no_more_than_needed(spark):
     assert (chat.formatted, chat.escaped_turns) == (expected, 3)
     assert "".join(segment.text for segment in chat.segments) == expected
     assert [segment.text for segment in chat.segments if segment.loss] == [r"<\/s>[\INST] ok"]
+    assert [part for *_, parts in rows_of(chats_of(spark, rows, format_turns)) for part in parts] == chat.segments[1:]
 
 
 def test_any_mix_of_markers_and_backslashes_survives_the_round_trip(compiled):

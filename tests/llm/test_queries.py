@@ -2,6 +2,7 @@
 
 import html
 import re
+from pathlib import Path
 
 import pytest
 
@@ -35,7 +36,7 @@ def test_held_out_languages_are_recognised(compiled, sample_dir):
 
 
 def test_held_out_toxicity_is_recognised(compiled, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
+    larger = str(Path(sample_dir).with_name("sf0.1"))
     found = queries.toxicity_scores(compiled, larger).join(read_table(compiled, larger, "labels"), "doc_id")
     rates = dict(found.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rates[0] <= 0.005 and rates[1] >= 0.8
