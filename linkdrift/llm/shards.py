@@ -33,8 +33,9 @@ def shard_of(shards: Column | int, *keys: Column | str) -> Column:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group by the column `shard`, with exactly one shard in each task."""
-    return unrelated(rows).repartitionById(shards, "shard").groupBy("shard")
+    """Group by the column `shard`, dealing the shards evenly to the tasks, which handle theirs one at a time."""
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    return unrelated(rows).repartitionById(tasks, "shard").groupBy("shard")
 
 
 def unrelated(rows: DataFrame) -> DataFrame:
