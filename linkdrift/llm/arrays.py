@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled this many bytes at a time, which bounds a task's memory whatever the size of its batches.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 # 2**64 divided by the golden ratio: an odd multiplier for rolling hashes.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -53,15 +53,16 @@ def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, none of them null, with about `size` bytes each.
-
-    After the last range, the memory that the caller has freed goes back to the system. Allocators would otherwise
-    keep it, in workers that outlive their task.
-    """
+    """Consecutive ranges of whole texts, none of them null, with about `size` bytes each."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
     for start, stop in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, stop)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Allocators would keep it, in workers that outlive their task."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -11,13 +11,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import binary_array, chunks, offsets_of, places_in_runs
+from linkdrift.llm.arrays import binary_array, chunks, offsets_of, places_in_runs, release_memory
 from linkdrift.llm.documents import document_id, whole_text
 from linkdrift.llm.shards import by_shard, shard_count, shard_of, sized_join
-from linkdrift.llm.tokenizing import BulkEncoder
+from linkdrift.llm.tokenizing import encode_batches
 from linkdrift.sources.scratch import Saved
 
 # Bytes of text in a shard: enough for its windows to fill up, few enough to hold its ids in memory.
@@ -98,8 +99,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     def pack_shard(rows: pa.Table) -> pa.Table:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        pieces = _cut(rows, BulkEncoder(definition.value), capacity, end_id)
-        windows, offsets = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
+        pieces = _cut(rows, definition.value, capacity, end_id)
+        release_memory()
+        # Rows arrive in any order, which must not decide between pieces of equal length.
+        order = pc.sort_indices(pieces, [(name, "ascending") for name in ("doc_id", "copy", "start")]).to_numpy()
+        windows, offsets = np.empty((2, len(pieces)), np.int64)
+        windows[order], offsets[order] = best_fit_decreasing(pieces["length"].to_numpy()[order], capacity)
         sequences = (rows["shard"][0].as_py() << 32) + windows
         return pieces.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
@@ -137,13 +142,10 @@ def _numbered_copies(texts: DataFrame) -> DataFrame:
     return single.select("doc_id", "text", only_copy).union(counted.select("doc_id", "text", F.xxhash64("text", "n")))
 
 
-def _cut(rows: pa.Table, encoder: BulkEncoder, capacity: int, end_id: int) -> pa.Table:
-    """Tokenize a shard in the order of its ids, and cut every document into full windows and a remainder."""
-    rows = rows.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
-    parts = []
-    for part in chunks(rows["text"]):
-        docs = rows[part]
-        ids, bounds = encoder.encode(docs["text"].combine_chunks())
+def _cut(rows: pa.Table, definition: str, capacity: int, end_id: int) -> pa.Table:
+    """Tokenize a shard, and cut every document into full windows and a remainder."""
+    batches, parts = [batch[part] for batch in rows.to_batches() for part in chunks(batch["text"])], []
+    for docs, (ids, bounds) in zip(batches, encode_batches(definition, [docs["text"] for docs in batches])):
         doc_tokens = np.diff(bounds) + 1
         piece_counts = -(-doc_tokens // capacity)
         owners, starts = np.repeat(np.arange(len(docs)), piece_counts), capacity * places_in_runs(piece_counts)

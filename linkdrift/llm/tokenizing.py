@@ -1,97 +1,109 @@
 """Token ids for many texts at once, equal to those that the tokenizer gives for each text alone.
 
-A byte-level tokenizer never merges across the place where a space follows a visible character. Texts are
-cut there, and each distinct word is encoded once, which saves about four fifths of the work.
+A byte-level tokenizer never merges across the end of a word. So texts are cut there, and each distinct word
+is encoded once, which saves about four fifths of the work.
 """
 
-import json
+from collections.abc import Iterator
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from linkdrift.llm.arrays import binary_array, byte_layout, offsets_of, sorted_distinct
+from linkdrift.llm.arrays import binary_array, byte_layout, offsets_of, release_memory
 
-# The words remembered between calls. The memory is emptied when it holds more.
-MAX_KNOWN_WORDS = 2_000_000
-
-# A call into the tokenizer has a fixed cost, so new words are encoded in strings of this many.
+# A call into the tokenizer has a fixed cost, so words are encoded in strings of up to this many.
 WORDS_PER_STRING = 256
-STRINGS_PER_CALL = 64
-
-
-class BulkEncoder:
-    """Encodes with the tokenizer that `definition`, the content of a `tokenizers` JSON file, describes."""
-
-    def __init__(self, definition: str):
-        self._by_word = _keeps_words_apart(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets at which texts start or end."""
-        if not self._by_word:
-            return self._encode_each(texts)
+STRINGS_PER_CALL = 16
+
+
+def encode_batches(definition: str, batches: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each batch of texts, all their ids end to end, and the offsets at which texts start or end.
+
+    `definition` is the content of a `tokenizers` JSON file. No special tokens are added.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not _keeps_words_apart(tokenizer):
+        yield from (_encode_each(tokenizer, texts) for texts in batches)
+        return
+    words, first_words = _distinct_words(batches)
+    release_memory()
+    spellings = _encode_words(tokenizer, words.dictionary)
+    del tokenizer
+    release_memory()
+    codes = words.indices
+    for firsts in first_words:
+        spelled, codes = spellings.take(codes[: firsts[-1]]), codes[firsts[-1] :]
+        yield spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[firsts]
+
+
+def _distinct_words(batches: list[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """The words of all batches in order, and per batch the numbers of the words at which texts start or end."""
+    words, first_words = [], []
+    for texts in batches:
         data, text_bounds = byte_layout(texts)
-        word_bounds = sorted_distinct(np.concatenate([text_bounds, np.flatnonzero(_safe_cuts(data))]))
-        words = binary_array(data, word_bounds).dictionary_encode()
-        spelled = self._spell(words.dictionary).take(words.indices)
-        return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
-
-    def _spell(self, words: pa.Array) -> pa.Array:
-        """The list of ids of each of these distinct words."""
-        if len(self._words) > MAX_KNOWN_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        if (is_new := places < 0).any():
-            new = words.filter(is_new)
-            places[is_new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
-            self._spellings = pa.concat_arrays([self._spellings, self._encode_words(new)])
-        return self._spellings.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        data, bounds = byte_layout(words)
-        joinable = np.append(_safe_cuts(data), False)[bounds]
-        joinable[::WORDS_PER_STRING] = False
-        ids, _ = self._encode_each(binary_array(data, bounds[~joinable]).cast(pa.string()))
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        groups = batched(texts.to_pylist(), STRINGS_PER_CALL)
-        encoded = (self._tokenizer.encode_batch_fast(list(group), add_special_tokens=False) for group in groups)
-        ids = [np.array(encoding.ids, "<u4") for encoding in chain.from_iterable(encoded)]
-        return np.concatenate(ids), offsets_of(np.array([len(each) for each in ids]))
-
-    def _forget(self) -> None:
-        self._words, self._spellings = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        cuts = _safe_cuts(data)
+        cuts[text_bounds] = True
+        word_bounds = np.flatnonzero(cuts)
+        words.append(binary_array(data, word_bounds))
+        first_words.append(np.searchsorted(word_bounds, text_bounds))
+    return pa.chunked_array(words, pa.binary()).dictionary_encode().combine_chunks(), first_words
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The list of ids of each word. Words share a string only where they could be cut apart again."""
+    data, bounds = byte_layout(words)
+    joinable = _safe_cuts(data)[bounds]
+    joinable[::WORDS_PER_STRING] = False
+    ids, _ = _encode_each(tokenizer, binary_array(data, bounds[~joinable]).cast(pa.string()))
+    token_bytes = np.bincount(ids)
+    used = np.flatnonzero(token_bytes)
+    token_bytes[used] = [len(tokenizer.id_to_token(token)) for token in used.tolist()]
+    return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), bounds), ids)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    groups = batched(texts.to_pylist(), STRINGS_PER_CALL)
+    encoded = (tokenizer.encode_batch_fast(list(group), add_special_tokens=False) for group in groups)
+    ids = [np.array(encoding.ids, "<u4") for encoding in chain.from_iterable(encoded)]
+    return np.concatenate([np.empty(0, "<u4"), *ids]), offsets_of(np.array([len(each) for each in ids], int))
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether this is a plain byte-level BPE, in which every character of a token stands for one byte of text."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     plain_specials = all(
-        token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
-        for token in definition["added_tokens"]
+        token.content.isascii()
+        and not (token.lstrip or token.rstrip or token.single_word)
+        and not _safe_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and tokenizer.normalizer is None
+        and not splitter.add_prefix_space
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and plain_specials
     )
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Marks each space that follows visible ASCII or a character from U+00C0 to U+07FF, where no white space is."""
-    after_visible = np.zeros(len(data), bool)
-    after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_visible & (data == 0x20)
+    """For each offset up to the end, whether a word surely ends there.
+
+    That is so where a space or line feed follows visible ASCII or a character from U+00C0 to U+07FF, among
+    which there is no white space, and where a full stop or comma follows a small ASCII letter.
+    """
+    before, after = data[:-1], data[1:]
+    is_visible = (before > ord(" ")) & (before <= ord("~"))
+    is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+    return cuts

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from linkdrift.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from linkdrift.llm.settings import tokenizer_file
-from linkdrift.llm.tokenizing import BulkEncoder
+from linkdrift.llm.tokenizing import encode_batches
 from tests.llm.corpora import documents, prose
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -21,16 +21,16 @@ def ids_in(raw):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_bulk_encoding_gives_the_ids_of_each_text_alone(name, monkeypatch):
-    monkeypatch.setattr("linkdrift.llm.tokenizing.MAX_KNOWN_WORDS", 1000)
+def test_bulk_encoding_gives_the_ids_of_each_text_alone(name):
     definition = Path(tokenizer_file()).with_name(name).read_text(encoding="utf-8")
-    tokenizer, encoder, rng = Tokenizer.from_str(definition), BulkEncoder(definition), random.Random(1)
-    pieces = [*"    \n\t\r\xa0\x85\u2003\u3000\x1f\x00'.é漢😀7", "the", "'s", "'ll", "Word", "<|endoftext|>"]
-    for count in (1, 500, 500, 500):
-        texts = ["", *("".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(count - 1))]
-        ids, bounds = encoder.encode(pa.array(texts))
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(1)
+    pieces = [*"    \n\n\t\r\xa0\x85\u2003\u3000\x1f\x00'.,é漢😀7", "the", "'s", "'ll", "Word", "<|endoftext|>"]
+    mixed = [["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)] for _ in range(3)]
+    for batches in ([[""]], [mixed[0], ["", ""], *mixed[1:]]):
+        encoded = encode_batches(definition, list(map(pa.array, batches)))
+        for texts, (ids, bounds) in zip(batches, encoded, strict=True):
+            expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+            assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 64, 100])
