@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages that are each stored before the next begins.
 
 A stage is a function of `(spark, docs, sf_dir)`. All but the last return some of the rows of `docs`, with all
-their columns. No rows in give no rows out.
+their columns, whatever their names. Texts of any length are handled whole, and no rows in give no rows out.
 """
 
 from argparse import ArgumentParser

@@ -87,7 +87,8 @@ def exact_duplicates(docs: DataFrame, historical: Column | None = None) -> DataF
 
     Returns `doc_id`, `keep_id` (the winner's id), `group_size`, `kept` and `digest` for every row that has
     an id. Null, empty and blank texts are all equal. Repeated rows each count and each get a result row; as
-    they share an id, they share `kept`. Other columns are ignored, and no rows give no rows.
+    they share an id, they share `kept`. Texts of any length are digested whole. Other columns are ignored,
+    whatever their names, and no rows give no rows.
     """
     if historical is None:
         low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()

@@ -43,6 +43,9 @@ class LanguageFilters:
         language contains an n-gram only if it uses it at least `min_relative_rate` times as often as the
         language that uses it most. The table grows with the n-grams up to `max_bytes`. Past that it still
         takes them all, and the correction for false positives grows.
+
+        Rows with a null `lang` or without letters teach nothing, and repeated rows count each time. Other columns
+        are ignored, whatever their names. From no rows, no language is learned.
         """
         use_small_batches(docs.sparkSession)
         texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -75,7 +78,7 @@ class LanguageFilters:
         return np.array([_bit(self.masks, language).mean() ** PROBES for language in range(len(self.languages))])
 
     def verdict(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """A struct of `lang_pred` and `score` for a whole text. Nothing else is read, so equal texts agree.
+        """A struct of `lang_pred` and `score` for a text of any length. Nothing else is read, so equal texts agree.
 
         `score`, from 0 to 1, is the share of the text's n-grams that the language contains. Ties go to the
         more common language, so a text in an unknown script gets some learned language with a score near 0.

@@ -94,7 +94,8 @@ class LanguageModel:
         Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `base_score` (log10 probability under
         add-one unigrams), `score` (log10 probability under context mixing) and `bits_per_byte` of the text as
         the model sees it. A null or empty text is just the end token. A model that learned from nothing takes
-        8 bits for every byte. Other columns are ignored, and no rows give no rows.
+        8 bits for every byte. Texts of any length are scored whole, and equal texts score the same. Other columns
+        are ignored, whatever their names, and no rows give no rows.
         """
         frequent = docs.sparkSession.sparkContext.broadcast(self._frequent_units())
 

@@ -65,7 +65,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
 
     `tokens` gives a document's size and counts as at least 1. By default it is the number of words plus one
     for the end, so null and empty texts have size 1. Repeated rows are separate documents, ties in the order
-    go to the smaller id, and a null id is drawn like any other. No rows give no rows.
+    go to the smaller id, and a null id is drawn like any other. A text longer than its leaf's budget is taken in
+    part. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")) + 1 if tokens is None else tokens
     path = F.array([F.col(level.column).cast("string") for level in recipe.levels])

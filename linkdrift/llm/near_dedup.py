@@ -45,7 +45,8 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
 
     A-Z are lower-cased and words end at ASCII white space. A text with fewer words than a shingle has one
     shingle. A null, empty or blank text has none and is linked with nothing. Rows without an id are left
-    out, and of rows that share one, the longest text counts. Other columns are ignored, and no rows give none.
+    out, and of rows that share one, the longest text counts. Texts of any length are compared whole. Other
+    columns are ignored, whatever their names, and no rows give no rows.
     """
     use_small_batches(docs.sparkSession)
     texts = one_row_per_id(docs.select(document_id(), "text")).withColumn("text", whole_text().cast("binary"))

@@ -57,6 +57,9 @@ class ToxicityModel:
         toxic if any says so. The cluster counts all their terms and keeps the `telling_terms` that say most about
         the label, and the `common_terms` that are most frequent, which may say something only in pairs. So the
         application receives at most that many 2-byte numbers for each example.
+
+        Rows without an id teach nothing, and a repeated id counts once. Other columns are ignored, whatever their
+        names. Either table may be empty.
         """
         use_small_batches(docs.sparkSession)
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -80,7 +83,7 @@ class ToxicityModel:
         return cls(terms, salience, FactorizationMachine.fit(matrix, targets, len(terms), training))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. Nothing else is read, so equal texts score the same.
+        """The probability that a text of any length is toxic. No other column is read, so equal texts score the same.
 
         A null or empty text scores like any text without known terms. Without any labels, that is 0.5.
         """

@@ -48,8 +48,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined in
     page order by an empty line. Null or empty markup gives empty text. Pages without a readable URL count as
     one host. A page that is alone on its host, or has only copies there, has no constant text and is judged
-    by its markup alone. Every row gets a result, also with a null or repeated id. Other columns are ignored,
-    and no rows give no rows.
+    by its markup alone. Every row gets a result, also with a null or repeated id. Pages of any length are read
+    whole. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)))
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"), host.alias("host"))
