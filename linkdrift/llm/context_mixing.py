@@ -6,8 +6,12 @@ with the bits so far, into a table of how often a 0 or a 1 came next. A mixer ad
 the set of weights that a gate picks by how well the long contexts are known. An adaptive probability map
 then refines the result. Mixer and map learn online: they predict some bits and are corrected by the error.
 
-Text reaches the model as units of two kinds. A word codes its bytes after the first, and the space that ends
-it. A junction is the tail of a word, a space, and the one byte that it codes: the first of the next word.
+Text reaches the model as units of three kinds:
+
+- A choice follows every word that has known successors (see `successors`). It is that word's hash, the number
+  of its successors, a tab, and the one byte that it codes: the rank of the next word, or 0 if that is spelled out.
+- A junction is the tail of a word, a space, and the one byte that it codes: the first of a spelled word.
+- A word codes its bytes after the first, and the space that ends it.
 """
 
 from dataclasses import dataclass
@@ -18,19 +22,21 @@ import pyarrow as pa
 
 from linkdrift.llm.arrays import GOLDEN, byte_layout, offsets_of, places_in_runs, scramble, sigmoid
 
-SPACE = ord(" ")
+SPACE, TAB = b" \t"
 TAIL_BYTES = 3
 JUNCTION_BYTES = TAIL_BYTES + 2
+CHOICE_BYTES = 7
 
 # The lengths of the contexts in bytes. One more predictor takes the whole unit so far.
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 
-# The gate tells this many levels of count apart, for order 3 and for the whole unit.
+# The gate tells this many levels of count apart, for order 3 and for the whole unit, and choices from letters.
 LEVELS = 8
-GATES = LEVELS * LEVELS
+GATES = 2 * LEVELS * LEVELS
 
-# The map has a row for each partial byte, with a knot at every whole log odds up to the limit.
+# The map has a row for each partial choice or letter, with a knot at every whole log odds up to the limit.
+MAP_ROWS = 2 * 256
 LOGIT_LIMIT = 12
 KNOTS = 2 * LOGIT_LIMIT + 2
 
@@ -41,10 +47,11 @@ MAP_RATE = 0.03
 
 
 class Events(NamedTuple):
-    """Bytes to predict: each one's unit, its value, and the hash of its context for every predictor."""
+    """Bytes to predict: each one's unit, its value, whether that is a rank, and its context's hash per predictor."""
 
     units: np.ndarray
     values: np.ndarray
+    is_choice: np.ndarray
     contexts: np.ndarray
 
     @classmethod
@@ -54,7 +61,9 @@ class Events(NamedTuple):
         stream, places = np.insert(data, bounds[1:], SPACE), places_in_runs(lengths)
         owners, starts = np.repeat(np.arange(len(units)), lengths), offsets_of(lengths)[:-1]
         is_junction = (lengths == JUNCTION_BYTES + 1) & (stream.take(starts + TAIL_BYTES, mode="clip") == SPACE)
-        coded = np.flatnonzero(np.where(is_junction[owners], places == JUNCTION_BYTES - 1, places > 0))
+        is_choice = (lengths == CHOICE_BYTES + 1) & (stream.take(starts + CHOICE_BYTES - 2, mode="clip") == TAB)
+        is_last = places == lengths[owners] - 2
+        coded = np.flatnonzero(np.where((is_junction | is_choice)[owners], is_last, places > 0))
 
         contexts, history, depth = [], np.zeros(len(coded), np.uint64), places[coded]
         for back in range(1, max(ORDERS) + 1):
@@ -64,10 +73,10 @@ class Events(NamedTuple):
         sums = np.cumsum(np.append(np.uint64(0), scramble(places.astype(np.uint64) << 8 | stream)))
         contexts.append(sums[coded] - sums[coded - depth])
         hashes = np.stack([scramble(context + GOLDEN).astype(np.uint32) for context in contexts])
-        return cls(owners[coded], stream[coded], hashes)
+        return cls(owners[coded], stream[coded], is_choice[owners[coded]], hashes)
 
     def part(self, which: slice | np.ndarray) -> "Events":
-        return Events(self.units[which], self.values[which], self.contexts[:, which])
+        return Events(self.units[which], self.values[which], self.is_choice[which], self.contexts[:, which])
 
     def parts(self, size: int) -> list["Events"]:
         return [self.part(slice(start, start + size)) for start in range(0, len(self.units), size)]
@@ -101,7 +110,7 @@ class Mixer:
 
     @classmethod
     def untrained(cls) -> "Mixer":
-        return cls(np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32), np.zeros(256 * KNOTS, np.float32))
+        return cls(np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32), np.zeros(MAP_ROWS * KNOTS, np.float32))
 
     def cost(self, counts: np.ndarray, events: Events, unit_count: int) -> np.ndarray:
         """The number of bits that it takes to code each unit."""
@@ -133,10 +142,11 @@ class Mixer:
         zeros, ones = _without_collisions(counts, events.bits())
         inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
         short, whole = (_level(zeros[row] + ones[row]) for row in (ORDERS.index(3), -1))
-        gates = short * LEVELS + whole
+        kinds = events.is_choice.astype(np.intp).repeat(8)
+        gates = (kinds * LEVELS + short) * LEVELS + whole
         mixed = np.clip((self.weights.take(gates, axis=1) * inputs).sum(axis=0), -LOGIT_LIMIT, LOGIT_LIMIT)
-        below = np.floor(mixed)
-        knots, nearness = KNOTS * events.partial_bytes().ravel() + below.astype(np.intp) + LOGIT_LIMIT, mixed - below
+        map_rows, below = 256 * kinds + events.partial_bytes().ravel(), np.floor(mixed)
+        knots, nearness = KNOTS * map_rows + below.astype(np.intp) + LOGIT_LIMIT, mixed - below
         refined = mixed + (1 - nearness) * self.corrections[knots] + nearness * self.corrections[knots + 1]
         return inputs, gates, mixed, knots, nearness, refined
 

@@ -1,10 +1,11 @@
 """Scoring texts with a context-mixing language model and, for comparison, with a unigram model.
 
-Both see a text as its words, with A-Z lower-cased, followed by an end token. The contexts of the model lie
-within units (see `context_mixing`), so the corpus is first reduced to the exact count of every distinct
-unit. Bit counts, online training and coding all run on that table, spread over the cluster, and the cost
-of a text is the sum over its units. The frequent units are broadcast, up to a fixed number, and only the
-rare ones are joined. That leaves no hot key in the join, and texts are never shuffled.
+Both see a text as its words, with A-Z lower-cased, followed by an end token. The model names a word by its rank
+if it often follows the word before, and spells it otherwise. Its contexts lie within units (see `context_mixing`),
+so the corpus is reduced to the exact count of every distinct unit. Bit counts, online training and coding all run
+on that table, spread over the cluster, and the cost of a text is the sum over its units. The frequent units are
+broadcast, up to a fixed number, and only the rare ones are joined. That leaves no hot key in the join, and texts
+are never shuffled.
 """
 
 import math
@@ -18,16 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, split_words
-from linkdrift.llm.context_mixing import JUNCTION_BYTES, SPACE, TAIL_BYTES, Events, Mixer, count_bits
+from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array
+from linkdrift.llm.context_mixing import CHOICE_BYTES, JUNCTION_BYTES, SPACE, TAB, TAIL_BYTES, Events, Mixer, count_bits
 from linkdrift.llm.documents import whole_text
-from linkdrift.llm.shards import by_shard, shard_of, use_small_batches
+from linkdrift.llm.shards import by_shard, most_frequent, shard_of, use_small_batches
+from linkdrift.llm.successors import Successors, preceding, split_tokens
 from linkdrift.operators.skew import lookup_join
 from linkdrift.sources.scratch import Saved, materialize
 
-# Stands before the first word of a text and after the last. As a unit, it is the end token.
-BOUNDARY = b"\n"
-
 # Bytes of text that are reduced to their distinct units at a time.
 TEXT_BYTES = 5 * 1024 * 1024
 
@@ -38,7 +37,7 @@ UNFOLDED_BYTES = 256 * 1024
 # The online learner takes about this many steps over its shard.
 STEPS = 2_000
 
-MAX_BROADCAST_UNITS = 500_000
+MAX_BROADCAST_UNITS = 750_000
 MAX_BROADCAST_UNIT_BYTES = 32
 
 # Partial tables of bit counts are added up in segments of this many slots.
@@ -47,46 +46,51 @@ SEGMENT_SLOTS = 1 << 14
 # Costs are whole numbers of these parts of a bit, so that their sums do not depend on any order.
 BIT_PARTS = 1 << 20
 
-_UNITS = "unit binary, is_token boolean, occurrences long"
-_SUMS = (
-    "n_tokens long, n_bytes long, n_known long, log_counts double, cost long, rare array<struct<unit: binary, n: long>>"
-)
+# How often a unit occurs as a token, which only words do, and how often the model codes it.
+_UNITS = "unit binary, tokens long, coded long"
+_SUMS = f"n_tokens long, n_bytes long, n_known long, log_counts double, cost long, rare array<struct<{_UNITS}>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `units` of the training texts with their occurrences and costs, and the model that prices any other."""
+    """The `units` of the training texts with their counts and costs, and the model that prices any other."""
 
     units: DataFrame
     tokens: int
     distinct_tokens: int
+    successors: Broadcast
     bit_counts: Broadcast
     mixer: Mixer
 
     @classmethod
-    def train(cls, docs: DataFrame, max_slot_bits: int = 22) -> "LanguageModel":
+    def train(cls, docs: DataFrame, max_slot_bits: int = 22, max_pairs: int = 250_000) -> "LanguageModel":
         """Learn from the whole `text` of every row.
 
         The hashed table of bit counts grows with the units up to 2 ** `max_slot_bits` slots of 8 bytes. Beyond
-        that, it still takes every bit, and rare contexts share slots. The table of units has no bound.
+        that, it still takes every bit, and rare contexts share slots. Likewise, words in pairs beyond the
+        `max_pairs` commonest are spelled rather than ranked. The table of units has no bound.
         """
         use_small_batches(docs.sparkSession)
-        partial = docs.select(whole_text().alias("text")).mapInArrow(_count_units, _UNITS)
+        context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
+        successors = context.broadcast(Successors.learn(texts, max_pairs))
+        counts = texts.mapInArrow(lambda batches: _count_units(batches, successors.value), _UNITS)
         units = Saved(
-            partial.groupBy("unit", "is_token").agg(F.sum("occurrences").alias("occurrences")),
-            tokens=F.sum(F.when(F.col("is_token"), F.col("occurrences"))),
-            distinct_tokens=F.count_if("is_token"),
+            counts.groupBy("unit").agg(F.sum("tokens").alias("tokens"), F.sum("coded").alias("coded")),
+            tokens=F.sum("tokens"),
+            distinct_tokens=F.count_if(F.col("tokens") > 0),
             size=F.sum(F.length("unit")),
         )
         size = units.metrics["size"] or 1
         shards = math.ceil(size / SHARD_BYTES)
-        sharded = by_shard(units.rows.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")}), shards)
+        coded = units.rows.where(F.col("coded") > 0).drop("tokens")
+        sharded = by_shard(coded.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")}), shards)
         slots = max(SEGMENT_SLOTS, 1 << min(max_slot_bits, (32 * size).bit_length()))
-        bit_counts = docs.sparkSession.sparkContext.broadcast(_count_bits(sharded, slots))
+        bit_counts = context.broadcast(_count_bits(sharded, slots))
         mixer = _train_mixer(sharded, bit_counts)
         priced = materialize(units.rows.withColumn("cost", _cost(F.col("unit"), bit_counts, mixer)))
         units.discard()
-        return cls(priced, units.metrics["tokens"] or 0, units.metrics["distinct_tokens"], bit_counts, mixer)
+        tokens, distinct_tokens = units.metrics["tokens"] or 0, units.metrics["distinct_tokens"]
+        return cls(priced, tokens, distinct_tokens, successors, bit_counts, mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for every row of `docs`, also with a null or repeated `doc_id`.
@@ -97,23 +101,27 @@ class LanguageModel:
         8 bits for every byte. Texts of any length are scored whole, and equal texts score the same. Other columns
         are ignored, whatever their names, and no rows give no rows.
         """
-        frequent = docs.sparkSession.sparkContext.broadcast(self._frequent_units())
+        short = self.units.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
+        table = most_frequent(short, F.greatest("tokens", "coded"), MAX_BROADCAST_UNITS).drop_columns("coded")
+        frequent, successors = docs.sparkSession.sparkContext.broadcast(table), self.successors
 
         def add_up(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_add_up(texts[part], frequent.value) for part in chunks(texts, TEXT_BYTES)])
+            parts = (_units(texts[part], successors.value) for part in chunks(texts, TEXT_BYTES))
+            return pa.concat_arrays([_add_up(tokens, coded, frequent.value) for tokens, coded in parts])
 
         summed = docs.select("doc_id", F.arrow_udf(add_up, _SUMS)(whole_text()).alias("sums"))
         rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
         uses = rows.select("row", F.inline("rare"))
-        looked_up = lookup_join(uses, self.units, ["unit"], "left")
+        known = self.units.select("unit", F.col("tokens").alias("seen"), "cost")
+        looked_up = lookup_join(uses, known, ["unit"], "left")
         unseen = _cost(F.when(F.col("cost").isNull(), F.col("unit")), self.bit_counts, self.mixer)
-        seen = F.when(F.col("is_token"), F.col("occurrences")).otherwise(0)
+        seen = F.coalesce("seen", F.lit(0))
         rare = looked_up.withColumn("cost", F.coalesce("cost", unseen)).select(
             "row",
-            (F.col("n") * (seen > 0).cast("long")).alias("n_known"),
-            (F.col("n") * F.log10(seen + 1)).alias("log_counts"),
-            (F.col("n") * F.col("cost")).alias("cost"),
+            (F.col("tokens") * (seen > 0).cast("long")).alias("n_known"),
+            (F.col("tokens") * F.log10(seen + 1)).alias("log_counts"),
+            (F.col("coded") * F.col("cost")).alias("cost"),
         )
         parts = rows.drop("rare").unionByName(rare, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_bytes", "n_known", "log_counts", "cost")]
@@ -128,16 +136,6 @@ class LanguageModel:
             (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
-    def _frequent_units(self) -> pa.Table:
-        """The short units from the lowest frequency on at which they number at most `MAX_BROADCAST_UNITS`."""
-        grade = F.floor(4 * F.log2("occurrences"))
-        short = self.units.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
-        lowest, room = math.inf, MAX_BROADCAST_UNITS
-        for value, count in sorted(short.groupBy(grade).count().collect(), reverse=True):
-            if (room := room - count) >= 0:
-                lowest = value
-        return short.where(grade >= lowest).toArrow().combine_chunks()
-
 
 def _count_bits(units: GroupedData, slots: int) -> np.ndarray:
     def count_shard(rows: pa.Table) -> pa.Table:
@@ -184,7 +182,7 @@ def _train_mixer(units: GroupedData, bit_counts: Broadcast) -> Mixer:
 
 def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
     for part in chunks(rows["unit"], UNFOLDED_BYTES):
-        yield Events.of(rows["unit"][part].combine_chunks()), rows["occurrences"][part].to_numpy()
+        yield Events.of(rows["unit"][part].combine_chunks()), rows["coded"][part].to_numpy()
 
 
 def _cost(unit: Column, bit_counts: Broadcast, mixer: Mixer) -> Column:
@@ -197,52 +195,72 @@ def _cost(unit: Column, bit_counts: Broadcast, mixer: Mixer) -> Column:
     return F.arrow_udf(price, "long")(unit)
 
 
-def _units(texts: pa.Array) -> tuple[Words, Words]:
-    """The tokens of the texts, and the junction that leads into each token."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([BOUNDARY])])
-    counts = np.bincount(words.rows, minlength=len(texts))
-    codes = np.insert(words.codes, np.cumsum(counts), len(distinct) - 1)
-    rows = np.repeat(np.arange(len(texts)), counts + 1)
-
-    data, bounds = byte_layout(distinct)
-    tails = np.full(len(distinct), SPACE << 8 * TAIL_BYTES)
+def _units(texts: pa.Array, successors: Successors) -> tuple[Words, Words]:
+    """The tokens of the texts, and the units that code them. Both refer to one list of distinct units."""
+    tokens = split_tokens(texts)
+    hash_before, listed, ranks = successors.rank(tokens)
+    chosen, spelled = listed > 0, ranks == 0
+    choices = _as_units((hash_before | listed << 32 | TAB << 40 | ranks << 48)[chosen], CHOICE_BYTES)
+    junctions = _as_units(_junctions(tokens)[spelled], JUNCTION_BYTES)
+
+    distinct = pa.concat_arrays([tokens.distinct, junctions.dictionary, choices.dictionary])
+    codes = [
+        tokens.codes[spelled],
+        junctions.indices.to_numpy() + len(tokens.distinct),
+        choices.indices.to_numpy() + len(tokens.distinct) + len(junctions.dictionary),
+    ]
+    rows = np.concatenate([tokens.rows[which] for which in (spelled, spelled, chosen)])
+    return tokens._replace(distinct=distinct), Words(distinct, np.concatenate(codes), rows, len(texts))
+
+
+def _junctions(tokens: Words) -> np.ndarray:
+    """The junction that leads into each token, as a little-endian number."""
+    data, bounds = byte_layout(tokens.distinct)
+    tails = np.full(len(tokens.distinct), SPACE << 8 * TAIL_BYTES)
     for place in range(TAIL_BYTES):
         at = bounds[1:] - TAIL_BYTES + place
         tails |= np.where(at >= bounds[:-1], data.take(at, mode="clip"), SPACE).astype(np.int64) << 8 * place
     heads = data[bounds[:-1]].astype(np.int64) << 8 * (JUNCTION_BYTES - 1)
-    # Every text ends in the boundary, so rolling the tokens also puts one before the start of each.
-    junctions = pa.array(tails[np.roll(codes, 1)] | heads[codes]).dictionary_encode()
-    spelled = junctions.dictionary.to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)[:, :JUNCTION_BYTES]
-    names = binary_array(spelled, JUNCTION_BYTES * np.arange(len(spelled) + 1))
-    return Words(distinct, codes, rows, len(texts)), Words(names, junctions.indices.to_numpy(), rows, len(texts))
+    return tails[preceding(tokens)] | heads[tokens.codes]
 
 
-def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_units(numbers: np.ndarray, width: int) -> pa.DictionaryArray:
+    """The lowest `width` bytes of each number."""
+    encoded = pa.array(numbers).dictionary_encode()
+    data = encoded.dictionary.to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data.ravel(), width * np.arange(len(data) + 1)))
+
+
+def _count_units(batches: Iterator[pa.RecordBatch], successors: Successors) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"], TEXT_BYTES):
-            for units, is_token in zip(_units(batch["text"][part]), (True, False)):
-                kind = np.full(len(units.distinct), is_token)
-                yield pa.record_batch({"unit": units.distinct, "is_token": kind, "occurrences": units.occurrences()})
+            tokens, coded = _units(batch["text"][part], successors)
+            counts = {"tokens": tokens.occurrences(), "coded": coded.occurrences()}
+            yield pa.record_batch({"unit": tokens.distinct, **counts})
 
 
-def _add_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
+def _add_up(tokens: Words, coded: Words, frequent: pa.Table) -> pa.Array:
     """Per text, its sizes, its sums over the `frequent` units, and how often it uses each other unit."""
-    tokens, junctions = _units(texts)
-    codes = np.concatenate([tokens.codes, len(tokens.distinct) + junctions.codes])
-    units = Words(pa.concat_arrays([tokens.distinct, junctions.distinct]), codes, np.tile(tokens.rows, 2), len(texts))
-    places = pc.index_in(units.distinct, frequent["unit"])
-    occurrences, costs = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("occurrences", "cost"))
-
-    is_rare = (occurrences == 0)[codes]
-    uses, repeats = np.unique(units.rows[is_rare] << 32 | codes[is_rare], return_counts=True)
-    rare = pa.StructArray.from_arrays([units.distinct.take(uses & 0xFFFFFFFF), repeats], ["unit", "n"])
+    places = pc.index_in(tokens.distinct, frequent["unit"])
+    seen, costs = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("tokens", "cost"))
     sums = {
         "n_tokens": np.bincount(tokens.rows),
         "n_bytes": tokens.total(pc.binary_length(tokens.distinct).to_numpy() + 1).astype(np.int64),
-        "n_known": tokens.total(occurrences > 0).astype(np.int64),
-        "log_counts": tokens.total(np.log10(occurrences + 1)),
-        "cost": units.total(costs).astype(np.int64),
-        "rare": list_array(rare, uses >> 32, len(texts)),
+        "n_known": tokens.total(seen > 0).astype(np.int64),
+        "log_counts": tokens.total(np.log10(seen + 1)),
+        "cost": coded.total(costs).astype(np.int64),
+        "rare": _rare_uses(tokens, coded, places.is_null().to_numpy(zero_copy_only=False)),
     }
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))
+
+
+def _rare_uses(tokens: Words, coded: Words, is_rare: np.ndarray) -> pa.Array:
+    def uses_in(units: Words) -> np.ndarray:
+        which = is_rare[units.codes]
+        return units.rows[which] << 32 | units.codes[which]
+
+    as_tokens = uses_in(tokens)
+    uses, places = np.unique(np.append(as_tokens, uses_in(coded)), return_inverse=True)
+    repeats = [np.bincount(part, minlength=len(uses)) for part in np.split(places, [len(as_tokens)])]
+    rare = pa.StructArray.from_arrays([tokens.distinct.take(uses & 0xFFFFFFFF), *repeats], ["unit", "tokens", "coded"])
+    return list_array(rare, uses >> 32, tokens.text_count)

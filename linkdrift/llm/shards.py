@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,15 @@ def unrelated(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns)
 
 
+def most_frequent(rows: DataFrame, frequency: Column, limit: int) -> pa.Table:
+    """Fetch the rows from the lowest `frequency` on at which they number at most `limit`, without sorting any."""
+    grade, lowest, room = F.floor(4 * F.log2(frequency)), math.inf, limit
+    for value, count in sorted(rows.groupBy(grade).agg(F.count("*")).collect(), reverse=True):
+        if (room := room - count) >= 0:
+            lowest = value
+    return rows.where(grade >= lowest).toArrow().combine_chunks()
+
+
 def sized_join(rows: DataFrame, lookup: Saved, on: list[str], how: str = "inner") -> DataFrame:
     """Join wide or numerous `rows` to a narrow `lookup`.
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from linkdrift.llm.context_mixing import Events, Mixer, count_bits
 from linkdrift.llm.lm_scoring import LanguageModel
+from linkdrift.llm.successors import MAX_RANK, MIN_OCCURRENCES, Successors, split_tokens
 from tests.llm.corpora import documents, prose, words
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -58,6 +60,34 @@ def test_unseen_prose_beats_foreign_words_and_noise_and_order_counts(spark, mode
     assert in_order.score > backwards.score + 5
 
 
+def test_the_whole_word_before_is_context(spark):
+    texts = [f"{prose(seed, 30)} morning coffee {prose(seed + 100, 30)} evening cocoa" for seed in range(60)]
+    model = LanguageModel.train(documents(spark, enumerate(texts)))
+    usual, swapped = scores(spark, model, ["morning coffee evening cocoa x", "morning cocoa evening coffee x"])
+    assert usual.base_score == pytest.approx(swapped.base_score)
+    assert usual.score > swapped.score + 4
+
+
+def test_successors_are_ranked_by_exact_counts_across_shards(spark, monkeypatch):
+    monkeypatch.setattr("linkdrift.llm.successors.MAX_SHARD_BYTES", 10_000)
+    hub = " ".join(f"hub w{number}" for number in range(300) for _ in range(3 + number % 4))
+    texts = [*(text or "" for text in TRAINING), hub]
+    pairs = [pair for text in texts for pair in pairwise(["end", *tokens(text)])]
+    counts = Counter(pairs)
+    table = documents(spark, enumerate(texts)).repartition(3)
+    _, listed, ranks = Successors.learn(table, max_pairs=10_000).rank(split_tokens(pa.array(texts)))
+    repeated = [(first, count) for (first, _), count in counts.most_common() if count >= MIN_OCCURRENCES]
+    for pair, length, rank in set(zip(pairs, listed, ranks)):
+        best = [count for first, count in repeated if first == pair[0]][:MAX_RANK]
+        assert length == len(best)
+        if rank:
+            assert counts[pair] == best[rank - 1]
+        else:
+            assert counts[pair] < MIN_OCCURRENCES or (length == MAX_RANK and counts[pair] <= best[-1])
+    assert ranks.max() == MAX_RANK
+    assert 0 < len(Successors.learn(table, max_pairs=10).pairs) <= 10
+
+
 def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, at_scale, model, monkeypatch):
     expected = scores(spark, model, ODD)
     monkeypatch.setattr("linkdrift.llm.lm_scoring.MAX_BROADCAST_UNITS", 20)
@@ -83,5 +113,6 @@ def test_online_learning_shortens_the_code_and_leaves_a_distribution():
     assert mixer.cost(counts, unseen, 1000).sum() < before
     assert mixer.corrections.any() and len(np.unique(mixer.weights[-1])) > 5
 
-    every_next_byte = Events.of(pa.array([b"alo " + bytes([value]) for value in range(256)]))
-    assert (2 ** -mixer.cost(counts, every_next_byte, 256)).sum() == pytest.approx(1, abs=1e-4)
+    for context in (b"alo ", b"hash\x03\t"):
+        every_next_byte = Events.of(pa.array([context + bytes([value]) for value in range(256)]))
+        assert (2 ** -mixer.cost(counts, every_next_byte, 256)).sum() == pytest.approx(1, abs=1e-4)
