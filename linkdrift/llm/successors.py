@@ -1,7 +1,8 @@
 """The words that often follow each word, ranked, so that a language model can name one instead of spelling it.
 
-A word is known here by a 32-bit hash, and a pair of neighbours by the two hashes side by side. Every pair of
+A word is known here by a 24-bit hash, and a pair of neighbours by the two hashes side by side. Every pair of
 every text is counted. Most occur once, so tasks hand them on in sorted lists rather than as single rows.
+A list holds the first bytes of all its entries, then the second, and so on, which the shuffle compresses well.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import GOLDEN, Words, byte_layout, chunks, list_array, places_in_runs, scramble, split_words
+from linkdrift.llm.arrays import (
+    GOLDEN,
+    Words,
+    binary_array,
+    byte_layout,
+    chunks,
+    offsets_of,
+    places_in_runs,
+    scramble,
+    split_words,
+)
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count
 from linkdrift.sources.scratch import Saved
 
@@ -29,6 +40,8 @@ MAX_RANK = 255
 MIN_SHARD_BYTES = 4 * 1024 * 1024
 MAX_SHARD_BYTES = 16 * 1024 * 1024
 
+_ENTRY = np.dtype([("pair", "<i8"), ("count", "<i4")])
+
 
 @dataclass(frozen=True)
 class Successors:
@@ -42,7 +55,7 @@ class Successors:
         """Count the pairs of the column `text`, which has no nulls, and rank at most `max_pairs` of the commonest."""
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = shard_count(texts.sparkSession, size, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
-        lists = texts.mapInArrow(partial(_count_pairs, shards), "shard int, pairs array<long>, counts array<int>")
+        lists = texts.mapInArrow(partial(_count_pairs, shards), "shard int, entries binary")
         repeated = by_shard(lists, shards).applyInArrow(_repeated_pairs, "pair long, count long")
         rank = F.row_number().over(Window.partitionBy(F.shiftright("pair", 32)).orderBy(F.desc("count"), "pair"))
         ranked = Saved(repeated.withColumn("rank", rank).where(F.col("rank") <= MAX_RANK))
@@ -74,9 +87,10 @@ def preceding(tokens: Words) -> np.ndarray:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
+    """The hash of each word, in the upper three of four bytes."""
     data, bounds = byte_layout(words)
     placed = scramble((places_in_runs(np.diff(bounds)).astype(np.uint64) << 8 | data) + GOLDEN)
-    return (np.add.reduceat(placed, bounds[:-1]) >> 32).astype(np.int64)
+    return (np.add.reduceat(placed, bounds[:-1]) >> 40 << 8).astype(np.int64)
 
 
 def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,18 +100,36 @@ def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             hashes = _hashes(tokens.distinct)
             pairs, counts = np.unique(hashes[preceding(tokens)] << 32 | hashes[tokens.codes], return_counts=True)
             homes = (scramble(pairs.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(homes, kind="stable")
+            entries = np.rec.fromarrays([pairs, counts], _ENTRY).take(np.argsort(homes, kind="stable"))
             used, sizes = np.unique(homes, return_counts=True)
-            rows = np.repeat(np.arange(len(used)), sizes)
-            lists = [list_array(values[order], rows, len(used)) for values in (pairs, counts.astype(np.int32))]
-            yield pa.record_batch([pa.array(used, pa.int32()), *lists], ["shard", "pairs", "counts"])
+            yield pa.record_batch({"shard": used.astype(np.int32), "entries": _packed(entries, sizes)})
+
+
+def _byte_places(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each byte of an entry, where it lies for every entry of consecutive lists with these numbers of entries."""
+    first, step = _ENTRY.itemsize * offsets_of(sizes)[:-1].repeat(sizes) + places_in_runs(sizes), sizes.repeat(sizes)
+    return (first + byte * step for byte in range(_ENTRY.itemsize))
+
+
+def _packed(entries: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    data, entry_bytes = np.empty(entries.nbytes, np.uint8), np.frombuffer(entries, np.uint8)
+    for byte, places in enumerate(_byte_places(sizes)):
+        data[places] = entry_bytes[byte :: _ENTRY.itemsize]
+    return binary_array(data, _ENTRY.itemsize * offsets_of(sizes))
+
+
+def _unpacked(lists: pa.Array) -> np.ndarray:
+    data, bounds = byte_layout(lists)
+    columns = [data[places] for places in _byte_places(np.diff(bounds) // _ENTRY.itemsize)]
+    return np.column_stack(columns).view(_ENTRY).ravel()
 
 
 def _repeated_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the lists of one shard batch by batch, so that a pair that is in all of them is still held once."""
     pairs, counts = np.empty((2, 0), np.int64)
     for batch in batches:
-        pairs, counts = np.append(pairs, batch["pairs"].flatten()), np.append(counts, batch["counts"].flatten())
+        entries = _unpacked(batch["entries"])
+        pairs, counts = np.append(pairs, entries["pair"]), np.append(counts, entries["count"])
         order = np.argsort(pairs, kind="stable")
         firsts = np.append(0, np.flatnonzero(np.diff(pairs[order])) + 1)
         pairs, counts = pairs[order[firsts]], np.add.reduceat(counts[order], firsts)
