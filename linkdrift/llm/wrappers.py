@@ -9,8 +9,12 @@ A host is dealt into cohorts of bounded size, and each cohort induces a wrapper
 pages are shuffled once, and a host of any size spreads over many tasks.
 """
 
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from fractions import Fraction
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +25,8 @@ from linkdrift.llm.page_tree import FLOW_TAGS, PROSE, Block, Node, parse_page
 from linkdrift.llm.shards import shard_of, sized_join
 from linkdrift.sources.scratch import Saved
 
-# An element with more children is a list of records. It takes one slot, and its inside is not aligned.
-MAX_ALIGNED_CHILDREN = 32
+# A table of matchings is quadratic in two long rows of siblings, so rows longer than this are first cut at anchors.
+LONG_ROW = 32
 
 # Text is constant if this share of the pages have it in the same slot. A line among varying lines needs
 # more pages to say so than an element of its own, since articles quote each other.
@@ -41,6 +45,9 @@ LABEL_CHARS = 40
 
 DECLARED_CONTENT = ("article", "main")
 
+# The places of slots and of the nodes aligned with them, each among its siblings, in page order.
+Pairs = list[tuple[int, int]]
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row's `html`.
@@ -93,47 +100,131 @@ class Slot:
     content: float = 0.0
     record_shapes: set[tuple] = field(default_factory=set)
 
-    def absorb(self, node: Node, slots: dict[Node, "Slot"], tables: dict) -> None:
+    def absorb(self, node: Node, slots: dict[Node, "Slot"], pairings: dict) -> None:
         """Record in `slots` where `node` and those below it belong. Nodes without a match get new slots."""
         slots[node] = self
-        if len(node.children) > MAX_ALIGNED_CHILDREN:
-            slots.update(dict.fromkeys(node.walk(), self))
-            return
-        table, merged = self._table(node, tables), []
-        mine, theirs = len(self.children), len(node.children)
-        while theirs:
-            child = node.children[theirs - 1]
-            gain = self.children[mine - 1].match(child, tables) if mine else 0
-            if gain and table[mine][theirs] == table[mine - 1][theirs - 1] + gain:
-                slot, mine = self.children[mine - 1], mine - 1
-            elif mine and table[mine][theirs] == table[mine - 1][theirs]:
-                merged.append(self.children[mine := mine - 1])
-                continue
+        partners = {theirs: mine for mine, theirs in self._pairing(node, pairings)[1]}
+        merged, taken = [], len(self.children)
+        for theirs, child in reversed(list(enumerate(node.children))):
+            if theirs in partners:
+                merged += reversed(self.children[partners[theirs] : taken])
+                taken = partners[theirs]
             else:
-                slot = Slot(child.key)
-            slot.absorb(child, slots, tables)
-            merged.append(slot)
-            theirs -= 1
-        self.children[mine:] = reversed(merged)
-
-    def match(self, node: Node, tables: dict) -> int:
-        """Simple tree matching: the most nodes that can be paired top-down and in order. Known text counts extra."""
+                if theirs + 1 in partners or not merged:
+                    before = next((partners[place] for place in reversed(range(theirs)) if place in partners), -1)
+                    merged += reversed(self.children[before + 1 : taken])
+                    taken = before + 1
+                merged.append(Slot(child.key))
+            merged[-1].absorb(child, slots, pairings)
+        self.children[taken:] = reversed(merged)
+
+    def match(self, node: Node, pairings: dict) -> int:
+        """Simple tree matching: the nodes that are paired top-down and in order. Known text counts extra."""
         if self.key != node.key:
             return 0
-        if not node.children or len(node.children) > MAX_ALIGNED_CHILDREN:
+        if not node.children:
             return 1 + (node.opening in self.texts)
-        return 1 + self._table(node, tables)[-1][-1]
-
-    def _table(self, node: Node, tables: dict) -> list[list[int]]:
-        """Entry [i][j] is the best matching of the first i children of this slot with the first j of the node."""
-        if (self, node) not in tables:
-            table = tables[self, node] = [[0] * (len(node.children) + 1)]
-            for slot in self.children:
-                above, row = table[-1], [0]
-                for before, child in enumerate(node.children):
-                    row.append(max(row[-1], above[before + 1], above[before] + slot.match(child, tables)))
-                table.append(row)
-        return tables[self, node]
+        return 1 + self._pairing(node, pairings)[0]
+
+    def wordings(self) -> Iterator[tuple[str, int]]:
+        """The texts that this slot and those below it have held, each with its number of pages."""
+        yield from self.texts.items()
+        for child in self.children:
+            yield from child.wordings()
+
+    def _pairing(self, node: Node, pairings: dict) -> tuple[int, Pairs]:
+        """How well the children of this slot and of the node match, and which are paired."""
+        if (self, node) not in pairings:
+            slots, nodes = self.children, node.children
+            pairs = (_pairs_by_anchors if _are_long(slots, nodes) else _best_pairs)(slots, nodes, pairings)
+            pairings[self, node] = sum(slots[mine].match(nodes[theirs], pairings) for mine, theirs in pairs), pairs
+        return pairings[self, node]
+
+
+def _are_long(slots: list[Slot], nodes: list[Node]) -> bool:
+    return min(len(slots), len(nodes)) > LONG_ROW
+
+
+def _best_pairs(slots: list[Slot], nodes: list[Node], pairings: dict) -> Pairs:
+    """Entry [i][j] of the table is the best matching of the first i slots with the first j nodes."""
+    table = [[0] * (len(nodes) + 1)]
+    for slot in slots:
+        above, row = table[-1], [0]
+        for before, node in enumerate(nodes):
+            row.append(max(row[-1], above[before + 1], above[before] + slot.match(node, pairings)))
+        table.append(row)
+    pairs, mine, theirs = [], len(slots), len(nodes)
+    while mine and theirs:
+        gain = slots[mine - 1].match(nodes[theirs - 1], pairings)
+        if gain and table[mine][theirs] == table[mine - 1][theirs - 1] + gain:
+            pairs.append((mine := mine - 1, theirs := theirs - 1))
+        elif table[mine][theirs] == table[mine - 1][theirs]:
+            mine -= 1
+        else:
+            theirs -= 1
+    return pairs[::-1]
+
+
+def _pairs_by_anchors(slots: list[Slot], nodes: list[Node], pairings: dict) -> Pairs:
+    """Pair the anchors, and then the stretches between them."""
+    pairs = []
+    for (mine, theirs), anchor in pairwise([(-1, -1), *_anchors(slots, nodes), (len(slots), len(nodes))]):
+        stretches = slots[mine + 1 : anchor[0]], nodes[theirs + 1 : anchor[1]]
+        within = _pairs_by_key(*stretches) if _are_long(*stretches) else _best_pairs(*stretches, pairings)
+        pairs += [*((mine + 1 + slot, theirs + 1 + node) for slot, node in within), anchor]
+    return pairs[:-1]
+
+
+def _anchors(slots: list[Slot], nodes: list[Node]) -> Pairs:
+    """Pairs that share a text, or a key that no sibling has. Of pairs that cross, those more pages vouch for stay."""
+    known, found = defaultdict(dict), defaultdict(list)
+    for mine, slot in enumerate(slots):
+        for text, pages in [(None, slot.pages), *slot.wordings()]:
+            known[slot.key, text][mine] = pages
+    for theirs, node in enumerate(nodes):
+        for text in {None, *(below.opening for below in node.walk() if below.tag == PROSE)}:
+            found[node.key, text].append(theirs)
+    votes = Counter()
+    for (key, text), places in found.items():
+        holders = known.get((key, text), {})
+        if text is not None or len(holders) == len(places) == 1:
+            usual = sorted(holders, key=holders.get)[-len(places) :]
+            for mine, theirs in zip(sorted(usual, reverse=True), reversed(places)):
+                votes[mine, theirs] += Fraction(holders[mine], len(places) ** 2)
+    return _heaviest_chain(votes)
+
+
+def _heaviest_chain(votes: Counter[tuple[int, int]]) -> Pairs:
+    """The pairs that rise in both places and have the most votes. `chains[i]` is the best one up to slot `ends[i]`."""
+    ends, chains = [-1], [(0, None, None)]
+    for mine, theirs in sorted(votes, key=lambda pair: (pair[1], -pair[0])):
+        start = stop = bisect_left(ends, mine)
+        total = chains[start - 1][0] + votes[mine, theirs]
+        while stop < len(ends) and chains[stop][0] <= total:
+            stop += 1
+        if mine not in ends[stop : stop + 1]:
+            ends[start:stop], chains[start:stop] = [mine], [(total, (mine, theirs), chains[start - 1])]
+    pairs, (_, pair, earlier) = [], chains[-1]
+    while pair:
+        pairs.append(pair)
+        _, pair, earlier = earlier
+    return pairs[::-1]
+
+
+def _pairs_by_key(slots: list[Slot], nodes: list[Node]) -> Pairs:
+    """Pair equal keys from the end, in linear time. Of two that differ, the one in greater surplus is passed over."""
+    surplus = Counter(slot.key for slot in slots)
+    surplus.subtract(node.key for node in nodes)
+    pairs, mine, theirs = [], len(slots), len(nodes)
+    while mine and theirs:
+        my_key, their_key = slots[mine - 1].key, nodes[theirs - 1].key
+        if my_key == their_key:
+            pairs.append((mine := mine - 1, theirs := theirs - 1))
+        elif surplus[my_key] >= -surplus[their_key]:
+            surplus[my_key], mine = surplus[my_key] - 1, mine - 1
+        else:
+            surplus[their_key], theirs = surplus[their_key] + 1, theirs - 1
+    return pairs[::-1]
 
 
 class _Page:
@@ -240,8 +331,7 @@ class _Page:
 
     def _flows(self, node: Node) -> bool:
         """Whether a node reads as paragraphs of its parent, not as a region of its own."""
-        is_aligned = self.slots[node] is not self.slots[self._parents[node]]
-        blocks = self.slots[node].most_blocks if is_aligned else len(node.span)
+        blocks = self.slots[node].most_blocks
         return node.tag == PROSE or node.tag in FLOW_TAGS or (node.tag != "article" and blocks <= 1)
 
     def _worth(self, number: int) -> float:

@@ -78,6 +78,26 @@ def test_an_article_with_many_copies_does_not_become_template():
     assert tuple(extract_texts(htmls)) == texts
 
 
+def wide_page(number, children, with_comments):
+    """The markup and main text of an article with that many paragraphs, short cells and unmarked template."""
+    title, *lines = (f"{prose(10_000 * number + place, 12)} {place}" for place in range(children + 1))
+    cells = [f"{number} kg", f"{number} m"]
+    comments = "".join(f"<div><div>Guest {number}{n}</div><p>{prose(number + n, 20, 'cc')}</p></div>" for n in (0, 50))
+    html = f"""<article><h1>{title}</h1><div>Read on</div>{"".join(f"<div>{line}</div>" for line in lines)}
+        <table><tr><td>{cells[0]}<td>{cells[1]}</table><div>All rights reserved</div>
+        <section>{comments * with_comments}</section></article>"""
+    return html, "\n\n".join([title, *lines, *cells])
+
+
+@pytest.mark.parametrize("with_comments", [False, True])
+@pytest.mark.parametrize(
+    "widths", [[5] * 8, [5] * 7 + [40], [40, 5, 5, 70, 5, 40, 5, 200], [40] * 8, [5000, 4000, 5, 5, 6000]], ids=str
+)
+def test_long_articles_lose_the_same_template_and_keep_the_same_cells_as_short_ones(widths, with_comments):
+    htmls, texts = zip(*(wide_page(number, width, with_comments) for number, width in enumerate(widths)))
+    assert [found == text for found, text in zip(extract_texts(htmls), texts)] == [True] * len(widths)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
