@@ -2,10 +2,13 @@
 compression", 2005).
 
 A byte is predicted one bit at a time. Each predictor hashes a different stretch of the preceding bytes,
-with the bits so far, into a table of how often a 0 or a 1 came next. A mixer adds up their log odds, with
+with the bits so far, and looks up how often a 0 or a 1 came next. A mixer adds up their log odds, with
 the set of weights that a gate picks by how well the long contexts are known. An adaptive probability map
 then refines the result. Mixer and map learn online: they predict some bits and are corrected by the error.
 
+Counts are kept per context and whole byte, under a key of 56 bits of the context's hash and then the byte. The
+count of a bit is the sum over a range of those keys, so contexts share no counters.
+
 Text reaches the model as units of three kinds:
 
 - A choice follows every word that has known successors (see `successors`). It is that word's hash, the number
@@ -14,13 +17,15 @@ Text reaches the model as units of three kinds:
 - A word codes its bytes after the first, and the space that ends it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from linkdrift.llm.arrays import GOLDEN, byte_layout, offsets_of, places_in_runs, scramble, sigmoid
+from linkdrift.llm.arrays import GOLDEN, byte_layout, offsets_of, places_in_runs, scramble, sigmoid, sorted_distinct
+from linkdrift.llm.keyed_table import Entries
 
 SPACE, TAB = b" \t"
 TAIL_BYTES = 3
@@ -72,15 +77,12 @@ class Events(NamedTuple):
                 contexts.append(history | back << 56)
         sums = np.cumsum(np.append(np.uint64(0), scramble(places.astype(np.uint64) << 8 | stream)))
         contexts.append(sums[coded] - sums[coded - depth])
-        hashes = np.stack([scramble(context + GOLDEN).astype(np.uint32) for context in contexts])
+        hashes = np.stack([scramble(context + GOLDEN).view(np.int64) for context in contexts])
         return cls(owners[coded], stream[coded], is_choice[owners[coded]], hashes)
 
     def part(self, which: slice | np.ndarray) -> "Events":
         return Events(self.units[which], self.values[which], self.is_choice[which], self.contexts[:, which])
 
-    def parts(self, size: int) -> list["Events"]:
-        return [self.part(slice(start, start + size)) for start in range(0, len(self.units), size)]
-
     def bits(self) -> np.ndarray:
         return np.unpackbits(self.values)
 
@@ -88,17 +90,45 @@ class Events(NamedTuple):
         """For each bit, a 1 followed by the bits of its byte that come before it."""
         return (self.values.astype(np.uint32)[:, None] | 256) >> np.arange(8, 0, -1, dtype=np.uint32)
 
-    def slots(self, slot_count: int) -> np.ndarray:
-        """Per predictor and bit, its slot in a table whose size is a power of two. A byte's slots lie close by."""
-        return ((self.contexts[:, :, None] + self.partial_bytes()) & (slot_count - 1)).reshape(PREDICTORS, -1)
+    def keys(self) -> np.ndarray:
+        """The key of every byte under the first predictor, then under the second, and so on."""
+        return (self.contexts & ~0xFF | self.values).ravel()
+
+
+def count_bytes(events: Events, occurrences: np.ndarray) -> Entries:
+    """Count the events, each as often as its unit occurs."""
+    return Entries.summed(events.keys(), np.tile(occurrences[events.units], PREDICTORS))
+
 
+def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
+    """At most nine entries for each of the sorted `keys` that give its bits the same counts as the whole table does.
 
-def count_bits(counts: np.ndarray, events: Events, occurrences: np.ndarray) -> None:
-    """Add the events, each as often as its unit occurs, to a table with a row of two counters per slot."""
-    for part in events.parts(8192):
-        amounts = occurrences[part.units].repeat(8).astype(counts.dtype)
-        for cells in 2 * part.slots(len(counts)) + part.bits():
-            np.add.at(counts.reshape(-1), cells, amounts)
+    Other bytes of the same context matter only up to the bit at which they branch off, so they are added up there.
+    """
+    contexts = sorted_distinct(keys & ~0xFF)
+    starts = np.searchsorted(counts.keys, contexts)
+    sizes = np.searchsorted(counts.keys, contexts | 0xFF, "right") - starts
+    places = starts.repeat(sizes) + places_in_runs(sizes)
+    found = counts.keys[places]
+    after = np.searchsorted(keys, found)
+    difference = np.minimum(*((found ^ keys.take(at, mode="clip")).view(np.uint64) for at in (after - 1, after)))
+    idle_bits = np.maximum(np.frexp(difference)[1] - 1, 0)
+    return Entries.summed(found >> idle_bits << idle_bits, counts.values[places], "stable")
+
+
+def bit_counts(counts: Entries, events: Events, size: int) -> Iterator[tuple[Events, np.ndarray]]:
+    """The events, `size` at a time, with how often a 0 and a 1 came next, per predictor and bit."""
+    keys, places = np.unique(events.keys(), return_inverse=True)
+    totals, table = offsets_of(counts.values), np.empty((len(keys), 8, 2), np.float32)
+    low = totals[np.searchsorted(counts.keys, keys & ~0xFF)]
+    high = totals[np.searchsorted(counts.keys, keys | 0xFF, "right")]
+    for place, shift in enumerate(reversed(range(8))):
+        middle, is_one = totals[np.searchsorted(counts.keys, (keys >> shift | 1) << shift)], keys >> shift & 1
+        table[:, place, 0], table[:, place, 1] = middle - low, high - middle
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    for start in range(0, len(events.units), size):
+        part = slice(start, start + size)
+        yield events.part(part), table.take(places.reshape(PREDICTORS, -1)[:, part], axis=0).reshape(PREDICTORS, -1, 2)
 
 
 @dataclass
@@ -112,22 +142,22 @@ class Mixer:
     def untrained(cls) -> "Mixer":
         return cls(np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32), np.zeros(MAP_ROWS * KNOTS, np.float32))
 
-    def cost(self, counts: np.ndarray, events: Events, unit_count: int) -> np.ndarray:
+    def cost(self, counts: Entries, events: Events, unit_count: int) -> np.ndarray:
         """The number of bits that it takes to code each unit."""
         nats = [np.empty(0)]
-        for part in events.parts(2048):
-            refined = self._predict(counts.take(part.slots(len(counts)), axis=0), part)[-1]
+        for part, seen in bit_counts(counts, events, 2048):
+            refined = self._predict(seen, part)[-1]
             nats.append(np.log1p(np.exp(np.where(part.bits(), -refined, refined))).reshape(-1, 8).sum(axis=1))
         return np.bincount(events.units, np.concatenate(nats), unit_count) / np.log(2)
 
-    def learn(self, counts: np.ndarray, events: Events, occurrences: np.ndarray, step: int, effort: "Mixer") -> None:
+    def learn(self, counts: Entries, events: Events, occurrences: np.ndarray, step: int, effort: "Mixer") -> None:
         """One online pass, `step` bytes at a time, with Adagrad, whose sums of squared gradients are kept in `effort`.
 
         Each bit is first taken out of the counts, so that the mixer meets it as it would meet unseen text.
         """
-        for part in events.parts(step):
+        for part, seen in bit_counts(counts, events, step):
             bits = part.bits()
-            others = counts.take(part.slots(len(counts)), axis=0) - np.eye(2, dtype=np.float32).take(bits, axis=0)
+            others = seen - np.eye(2, dtype=np.float32).take(bits, axis=0)
             inputs, gates, mixed, knots, nearness, refined = self._predict(others, part)
             amounts = occurrences[part.units].repeat(8)
             errors = amounts * (bits - sigmoid(mixed))
@@ -139,7 +169,7 @@ class Mixer:
             _adagrad(self.corrections, effort.corrections, pull, MAP_RATE)
 
     def _predict(self, counts: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
-        zeros, ones = _without_collisions(counts, events.bits())
+        zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
         short, whole = (_level(zeros[row] + ones[row]) for row in (ORDERS.index(3), -1))
         kinds = events.is_choice.astype(np.intp).repeat(8)
@@ -151,20 +181,6 @@ class Mixer:
         return inputs, gates, mixed, knots, nearness, refined
 
 
-def _without_collisions(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """The counts of zeros and of ones per predictor and bit, less what other contexts have visibly added.
-
-    A bit cannot have followed a context more often than a shorter one, nor more often than the bit before it.
-    """
-    counts = np.ascontiguousarray(counts.reshape(PREDICTORS, -1, 8, 2).transpose(3, 0, 2, 1))
-    for row in range(1, PREDICTORS):
-        np.minimum(counts[:, row], counts[:, row - 1], out=counts[:, row])
-    for place, earlier in enumerate(bits.reshape(-1, 8).T[:-1]):
-        reached = np.where(earlier, counts[1, :, place], counts[0, :, place])
-        np.minimum(counts[:, :, place + 1], reached, out=counts[:, :, place + 1])
-    return counts.transpose(0, 1, 3, 2).reshape(2, PREDICTORS, -1)
-
-
 def _level(counts: np.ndarray) -> np.ndarray:
     """0 for an unseen context, then one level for every threefold count."""
     return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1).astype(np.intp)

@@ -6,6 +6,8 @@ so the corpus is reduced to the exact count of every distinct unit. Bit counts,
 on that table, spread over the cluster, and the cost of a text is the sum over its units. The frequent units are
 broadcast, up to a fixed number, and only the rare ones are joined. That leaves no hot key in the join, and texts
 are never shuffled.
+
+The counts of all contexts stay on the cluster too. Each shard of units fetches just those that its own bytes need.
 """
 
 import math
@@ -16,13 +18,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array
-from linkdrift.llm.context_mixing import CHOICE_BYTES, JUNCTION_BYTES, SPACE, TAB, TAIL_BYTES, Events, Mixer, count_bits
+from linkdrift.llm.context_mixing import (
+    CHOICE_BYTES,
+    JUNCTION_BYTES,
+    SPACE,
+    TAB,
+    TAIL_BYTES,
+    Events,
+    Mixer,
+    count_bytes,
+    counts_for,
+)
 from linkdrift.llm.documents import whole_text
-from linkdrift.llm.shards import by_shard, most_frequent, shard_of, use_small_batches
+from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
+from linkdrift.llm.shards import by_shard, most_frequent, shard_count, shard_of, use_small_batches
 from linkdrift.llm.successors import Successors, preceding, split_tokens
 from linkdrift.operators.skew import lookup_join
 from linkdrift.sources.scratch import Saved, materialize
@@ -40,9 +53,6 @@ STEPS = 2_000
 MAX_BROADCAST_UNITS = 750_000
 MAX_BROADCAST_UNIT_BYTES = 32
 
-# Partial tables of bit counts are added up in segments of this many slots.
-SEGMENT_SLOTS = 1 << 14
-
 # Costs are whole numbers of these parts of a bit, so that their sums do not depend on any order.
 BIT_PARTS = 1 << 20
 
@@ -59,16 +69,15 @@ class LanguageModel:
     tokens: int
     distinct_tokens: int
     successors: Broadcast
-    bit_counts: Broadcast
+    contexts: KeyedTable
     mixer: Mixer
 
     @classmethod
-    def train(cls, docs: DataFrame, max_slot_bits: int = 22, max_pairs: int = 250_000) -> "LanguageModel":
+    def train(cls, docs: DataFrame, max_pairs: int = 250_000) -> "LanguageModel":
         """Learn from the whole `text` of every row.
 
-        The hashed table of bit counts grows with the units up to 2 ** `max_slot_bits` slots of 8 bytes. Beyond
-        that, it still takes every bit, and rare contexts share slots. Likewise, words in pairs beyond the
-        `max_pairs` commonest are spelled rather than ranked. The table of units has no bound.
+        The tables of units and of contexts have no bound. Words in pairs beyond the `max_pairs` commonest are
+        spelled rather than ranked.
         """
         use_small_batches(docs.sparkSession)
         context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
@@ -80,17 +89,18 @@ class LanguageModel:
             distinct_tokens=F.count_if(F.col("tokens") > 0),
             size=F.sum(F.length("unit")),
         )
-        size = units.metrics["size"] or 1
-        shards = math.ceil(size / SHARD_BYTES)
-        coded = units.rows.where(F.col("coded") > 0).drop("tokens")
-        sharded = by_shard(coded.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")}), shards)
-        slots = max(SEGMENT_SLOTS, 1 << min(max_slot_bits, (32 * size).bit_length()))
-        bit_counts = context.broadcast(_count_bits(sharded, slots))
-        mixer = _train_mixer(sharded, bit_counts)
-        priced = materialize(units.rows.withColumn("cost", _cost(F.col("unit"), bit_counts, mixer)))
+        sharded, shards = _sharded(units)
+        context_shards = shard_count(docs.sparkSession, units.metrics["size"] or 0, UNFOLDED_BYTES, SHARD_BYTES)
+        counted = Saved(_count_contexts(sharded, context_shards))
+        contexts = KeyedTable.add_up(counted.rows, context_shards)
+        answers = counted.replace(contexts.answers(counted.rows, counts_for))
+        informed = _with_counts(sharded, answers.rows, shards)
+        mixer = _train_mixer(informed)
+        priced = _priced(informed, mixer)
+        answers.discard()
         units.discard()
         tokens, distinct_tokens = units.metrics["tokens"] or 0, units.metrics["distinct_tokens"]
-        return cls(priced, tokens, distinct_tokens, successors, bit_counts, mixer)
+        return cls(priced, tokens, distinct_tokens, successors, contexts, mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for every row of `docs`, also with a null or repeated `doc_id`.
@@ -113,11 +123,9 @@ class LanguageModel:
         rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
         uses = rows.select("row", F.inline("rare"))
-        known = self.units.select("unit", F.col("tokens").alias("seen"), "cost")
-        looked_up = lookup_join(uses, known, ["unit"], "left")
-        unseen = _cost(F.when(F.col("cost").isNull(), F.col("unit")), self.bit_counts, self.mixer)
-        seen = F.coalesce("seen", F.lit(0))
-        rare = looked_up.withColumn("cost", F.coalesce("cost", unseen)).select(
+        priced = self.units.unionByName(self._unseen(uses))
+        seen = F.col("seen")
+        rare = lookup_join(uses, priced.select("unit", F.col("tokens").alias("seen"), "cost"), ["unit"], "left").select(
             "row",
             (F.col("tokens") * (seen > 0).cast("long")).alias("n_known"),
             (F.col("tokens") * F.log10(seen + 1)).alias("log_counts"),
@@ -136,38 +144,45 @@ class LanguageModel:
             (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
+    def _unseen(self, uses: DataFrame) -> DataFrame:
+        """Rows like those of `units` for the units that are used but were not in the training texts."""
+        new = uses.select("unit").distinct().join(self.units, "unit", "left_anti")
+        units = Saved(new.selectExpr("unit", "0L AS tokens", "0L AS coded"), size=F.sum(F.length("unit")))
+        sharded, shards = _sharded(units)
+        answers = self.contexts.answers(_count_contexts(sharded, self.contexts.shards), counts_for)
+        priced = _priced(_with_counts(sharded, answers, shards), self.mixer)
+        units.discard()
+        return priced
+
+
+def _sharded(units: Saved) -> tuple[GroupedData, int]:
+    shards = math.ceil((units.metrics["size"] or 1) / SHARD_BYTES)
+    return by_shard(units.rows.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")}), shards), shards
+
+
+def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
+    """What each shard of units adds to the counts. Its keys are also all that the shard needs to ask for."""
 
-def _count_bits(units: GroupedData, slots: int) -> np.ndarray:
     def count_shard(rows: pa.Table) -> pa.Table:
-        counts = np.zeros((slots, 2), np.int64)
-        for events, occurrences in _unfolded(rows):
-            count_bits(counts, events, occurrences)
-        segments = np.arange(slots // SEGMENT_SLOTS + 1)
-        packed = binary_array(counts.astype(np.float32), 8 * SEGMENT_SLOTS * segments)
-        return pa.table({"segment": segments[:-1], "counts": packed})
-
-    def add_segments(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * SEGMENT_SLOTS)
-        for batch in batches:
-            total += byte_layout(batch["counts"])[0].view(np.float32).reshape(-1, len(total)).sum(axis=0, dtype=float)
-        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "segment long, counts binary"
-    segments = units.applyInArrow(count_shard, schema).groupBy("segment").applyInArrow(add_segments, schema).toArrow()
-    table = np.zeros((slots // SEGMENT_SLOTS, 2 * SEGMENT_SLOTS), np.float32)
-    for segment, counts in zip(*segments.columns):
-        table[segment.as_py()] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table.reshape(slots, 2)
-
-
-def _train_mixer(units: GroupedData, bit_counts: Broadcast) -> Mixer:
+        counts = Entries.merged(count_bytes(events, occurrences) for events, occurrences in _unfolded(rows))
+        return pa.Table.from_batches(counts.dealt(context_shards, rows["shard"][0].as_py()))
+
+    return units.applyInArrow(count_shard, LISTS)
+
+
+def _with_counts(units: GroupedData, answers: DataFrame, shards: int) -> PandasCogroupedOps:
+    return units.cogroup(by_shard(answers.select(F.col("shard").cast("int"), "entries"), shards))
+
+
+def _train_mixer(units: PandasCogroupedOps) -> Mixer:
     """Each shard is a random part of the units and trains a mixer of its own. The mixers are then averaged."""
 
-    def learn_shard(rows: pa.Table) -> pa.Table:
+    def learn_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, counts = rows.filter(pc.greater(rows["coded"], 0)), Entries.unpacked(answers["entries"])
         mixer, effort = Mixer.untrained(), Mixer.untrained()
-        step_bytes = max(16, pc.sum(pc.binary_length(rows["unit"])).as_py() // STEPS)
+        step_bytes = max(16, pc.sum(pc.binary_length(rows["unit"]), min_count=0).as_py() // STEPS)
         for events, occurrences in _unfolded(rows.sort_by([("turn", "ascending"), ("unit", "ascending")])):
-            mixer.learn(bit_counts.value, events, occurrences, step_bytes, effort)
+            mixer.learn(counts, events, occurrences, step_bytes, effort)
         values = np.append(mixer.weights, mixer.corrections).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
@@ -185,14 +200,14 @@ def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
         yield Events.of(rows["unit"][part].combine_chunks()), rows["coded"][part].to_numpy()
 
 
-def _cost(unit: Column, bit_counts: Broadcast, mixer: Mixer) -> Column:
-    def price(units: pa.Array) -> pa.Array:
-        encoded = units.dictionary_encode()
-        parts = [encoded.dictionary[part] for part in chunks(encoded.dictionary, UNFOLDED_BYTES)]
-        bits = np.concatenate([[], *(mixer.cost(bit_counts.value, Events.of(part), len(part)) for part in parts)])
-        return pa.array(np.rint(bits * BIT_PARTS).astype(np.int64)).take(encoded.indices)
+def _priced(units: PandasCogroupedOps, mixer: Mixer) -> DataFrame:
+    def price_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = Entries.unpacked(answers["entries"])
+        bits = np.concatenate([mixer.cost(counts, events, len(coded)) for events, coded in _unfolded(rows)])
+        costs = pa.array(np.rint(bits * BIT_PARTS).astype(np.int64))
+        return rows.select(["unit", "tokens", "coded"]).append_column("cost", costs)
 
-    return F.arrow_udf(price, "long")(unit)
+    return materialize(units.applyInArrow(price_shard, f"{_UNITS}, cost long"))
 
 
 def _units(texts: pa.Array, successors: Successors) -> tuple[Words, Words]:

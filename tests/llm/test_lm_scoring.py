@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkdrift.llm.context_mixing import Events, Mixer, count_bits
-from linkdrift.llm.lm_scoring import LanguageModel
+from linkdrift.llm.context_mixing import Events, Mixer, bit_counts, count_bytes, counts_for
+from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel
 from linkdrift.llm.successors import MAX_RANK, MIN_OCCURRENCES, Successors, split_tokens
 from tests.llm.corpora import documents, prose, words
 from tests.support.tables import assert_same_rows, rows_of
@@ -95,6 +95,34 @@ def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, at_sc
     assert_same_rows(scores(at_scale, other, ODD), expected)
 
 
+def test_contexts_share_no_counts_however_many_there_are():
+    rng = random.Random(1)
+    seen = [rng.randbytes(8).hex() for _ in range(40_000)]
+    counts = count_bytes(Events.of(pa.array(seen)), np.ones(len(seen), int))
+    for word in (seen[0], seen[1][:3] + "xyz", "UNSEEN"):
+        events, spelled = Events.of(pa.array([word])), f"{word} "
+        expected = []
+        for place in range(1, len(spelled)):
+            followers = [ord(f"{other} "[place]) for other in seen if other.startswith(word[:place])]
+            for shift in reversed(range(8)):
+                found = Counter(value >> shift for value in followers)
+                expected.append([found[ord(spelled[place]) >> shift & ~1 | bit] for bit in (0, 1)])
+        [(_, from_all)] = bit_counts(counts, events, 100)
+        [(_, from_fetched)] = bit_counts(counts_for(counts, np.unique(events.keys())), events, 100)
+        assert from_all[-1].tolist() == expected
+        assert np.array_equal(from_fetched, from_all)
+
+
+def test_shards_price_units_as_one_table_of_all_counts_would(spark, monkeypatch):
+    monkeypatch.setattr("linkdrift.llm.lm_scoring.SHARD_BYTES", 3000)
+    model = LanguageModel.train(documents(spark, enumerate(TRAINING)))
+    units = model.units.toArrow()
+    events = Events.of(units["unit"].combine_chunks())
+    expected = model.mixer.cost(count_bytes(events, units["coded"].to_numpy()), events, len(units))
+    assert model.contexts.shards > 2
+    assert np.allclose(units["cost"].to_numpy() / BIT_PARTS, expected, atol=1e-4)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     model = LanguageModel.train(documents(spark, []))
     [row] = scores(spark, model, ["two words"])
@@ -105,8 +133,7 @@ def test_without_training_every_byte_costs_eight_bits(spark):
 def test_online_learning_shortens_the_code_and_leaves_a_distribution():
     seen = Counter(words(random.Random(1), 3000))
     events, occurrences = Events.of(pa.array(list(seen))), np.array(list(seen.values()))
-    counts, mixer = np.zeros((1 << 20, 2), np.float32), Mixer.untrained()
-    count_bits(counts, events, occurrences)
+    counts, mixer = count_bytes(events, occurrences), Mixer.untrained()
     unseen = Events.of(pa.array(words(random.Random(2), 1000)))
     before = mixer.cost(counts, unseen, 1000).sum()
     mixer.learn(counts, events, occurrences, 16, Mixer.untrained())
