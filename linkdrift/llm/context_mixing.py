@@ -12,7 +12,8 @@ count of a bit is the sum over a range of those keys, so contexts share no count
 Text reaches the model as units of three kinds:
 
 - A choice follows every word that has known successors (see `successors`). It is that word's hash, the number
-  of its successors, a tab, and the one byte that it codes: the rank of the next word, or 0 if that is spelled out.
+  of its successors (255 for more), a tab, and the byte that it codes: the rank of the next word, or 0 if that is
+  spelled out. From rank 255 on, further bytes code the excess, seven bits each, with the top bit set if more follow.
 - A junction is the tail of a word, a space, and the one byte that it codes: the first of a spelled word.
 - A word codes its bytes after the first, and the space that ends it.
 """
@@ -31,6 +32,7 @@ SPACE, TAB = b" \t"
 TAIL_BYTES = 3
 JUNCTION_BYTES = TAIL_BYTES + 2
 CHOICE_BYTES = 7
+ESCAPE = 255
 
 # The lengths of the contexts in bytes. One more predictor takes the whole unit so far.
 ORDERS = (1, 2, 3, 5)
@@ -66,9 +68,10 @@ class Events(NamedTuple):
         stream, places = np.insert(data, bounds[1:], SPACE), places_in_runs(lengths)
         owners, starts = np.repeat(np.arange(len(units)), lengths), offsets_of(lengths)[:-1]
         is_junction = (lengths == JUNCTION_BYTES + 1) & (stream.take(starts + TAIL_BYTES, mode="clip") == SPACE)
-        is_choice = (lengths == CHOICE_BYTES + 1) & (stream.take(starts + CHOICE_BYTES - 2, mode="clip") == TAB)
-        is_last = places == lengths[owners] - 2
-        coded = np.flatnonzero(np.where((is_junction | is_choice)[owners], is_last, places > 0))
+        is_choice = (lengths > CHOICE_BYTES) & (stream.take(starts + CHOICE_BYTES - 2, mode="clip") == TAB)
+        first_coded = np.select([is_junction, is_choice], [JUNCTION_BYTES - 1, CHOICE_BYTES - 1], 1)
+        stops = lengths - (is_junction | is_choice)
+        coded = np.flatnonzero((places >= first_coded[owners]) & (places < stops[owners]))
 
         contexts, history, depth = [], np.zeros(len(coded), np.uint64), places[coded]
         for back in range(1, max(ORDERS) + 1):

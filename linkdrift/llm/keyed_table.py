@@ -55,6 +55,18 @@ class Entries(NamedTuple):
         planes = (np.frombuffer(each.as_buffer(), np.uint8).reshape(16, -1) for each in lists)
         return cls.merged(cls(*each.T.copy().view("<i8").T) for each in planes)
 
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or 0. Sorted keys are found fastest."""
+        if not len(self.keys):
+            return np.zeros_like(keys)
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, self.values[places], 0)
+
+    def among(self, keys: np.ndarray) -> "Entries":
+        """Those of the sorted distinct `keys` that have a value other than 0."""
+        values = self.get(keys)
+        return Entries(keys[values != 0], values[values != 0])
+
     def packed(self, shard: int, sender: int) -> pa.RecordBatch:
         rows = np.column_stack(self).astype("<i8", copy=False).view(np.uint8)
         lists = [rows[start : start + LIST_ENTRIES].T.tobytes() for start in range(0, len(rows), LIST_ENTRIES)]

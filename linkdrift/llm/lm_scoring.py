@@ -5,7 +5,7 @@ if it often follows the word before, and spells it otherwise. Its contexts lie w
 so the corpus is reduced to the exact count of every distinct unit. Bit counts, online training and coding all run
 on that table, spread over the cluster, and the cost of a text is the sum over its units. The frequent units are
 broadcast, up to a fixed number, and only the rare ones are joined. That leaves no hot key in the join, and texts
-are never shuffled.
+are shuffled only if there are too many repeated pairs of words to broadcast (see `successors`).
 
 The counts of all contexts stay on the cluster too. Each shard of units fetches just those that its own bytes need.
 """
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array
+from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, offsets_of
 from linkdrift.llm.context_mixing import (
     CHOICE_BYTES,
+    ESCAPE,
     JUNCTION_BYTES,
     SPACE,
     TAB,
@@ -36,7 +36,7 @@ from linkdrift.llm.context_mixing import (
 from linkdrift.llm.documents import whole_text
 from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count, shard_of, use_small_batches
-from linkdrift.llm.successors import Successors, preceding, split_tokens
+from linkdrift.llm.successors import Ranks, Successors, preceding, split_tokens
 from linkdrift.operators.skew import lookup_join
 from linkdrift.sources.scratch import Saved, materialize
 
@@ -68,21 +68,17 @@ class LanguageModel:
     units: DataFrame
     tokens: int
     distinct_tokens: int
-    successors: Broadcast
+    successors: Successors
     contexts: KeyedTable
     mixer: Mixer
 
     @classmethod
-    def train(cls, docs: DataFrame, max_pairs: int = 250_000) -> "LanguageModel":
-        """Learn from the whole `text` of every row.
-
-        The tables of units and of contexts have no bound. Words in pairs beyond the `max_pairs` commonest are
-        spelled rather than ranked.
-        """
+    def train(cls, docs: DataFrame) -> "LanguageModel":
+        """Learn from the whole `text` of every row. The tables of units, contexts and ranked pairs have no bound."""
         use_small_batches(docs.sparkSession)
-        context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
-        successors = context.broadcast(Successors.learn(texts, max_pairs))
-        counts = texts.mapInArrow(lambda batches: _count_units(batches, successors.value), _UNITS)
+        texts = docs.select(whole_text().alias("text"))
+        successors = Successors.learn(texts)
+        counts = successors.map_texts(texts, _count_units, _UNITS)
         units = Saved(
             counts.groupBy("unit").agg(F.sum("tokens").alias("tokens"), F.sum("coded").alias("coded")),
             tokens=F.sum("tokens"),
@@ -113,13 +109,15 @@ class LanguageModel:
         """
         short = self.units.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
         table = most_frequent(short, F.greatest("tokens", "coded"), MAX_BROADCAST_UNITS).drop_columns("coded")
-        frequent, successors = docs.sparkSession.sparkContext.broadcast(table), self.successors
+        frequent = docs.sparkSession.sparkContext.broadcast(table)
+        texts = docs.select("doc_id", whole_text().alias("text"))
 
-        def add_up(texts: pa.Array) -> pa.Array:
-            parts = (_units(texts[part], successors.value) for part in chunks(texts, TEXT_BYTES))
-            return pa.concat_arrays([_add_up(tokens, coded, frequent.value) for tokens, coded in parts])
+        def add_up(batch: pa.RecordBatch, ranks: Ranks) -> Iterator[pa.RecordBatch]:
+            for part in chunks(batch["text"], TEXT_BYTES):
+                sums = _add_up(*_units(batch["text"][part], ranks), frequent.value)
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "sums": sums})
 
-        summed = docs.select("doc_id", F.arrow_udf(add_up, _SUMS)(whole_text()).alias("sums"))
+        summed = self.successors.map_texts(texts, add_up, f"{texts.schema[:1].toDDL()}, sums struct<{_SUMS}>")
         rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
         uses = rows.select("row", F.inline("rare"))
@@ -210,12 +208,12 @@ def _priced(units: PandasCogroupedOps, mixer: Mixer) -> DataFrame:
     return materialize(units.applyInArrow(price_shard, f"{_UNITS}, cost long"))
 
 
-def _units(texts: pa.Array, successors: Successors) -> tuple[Words, Words]:
+def _units(texts: pa.Array, known: Ranks) -> tuple[Words, Words]:
     """The tokens of the texts, and the units that code them. Both refer to one list of distinct units."""
     tokens = split_tokens(texts)
-    hash_before, listed, ranks = successors.rank(tokens)
+    hash_before, listed, ranks = known.of(tokens)
     chosen, spelled = listed > 0, ranks == 0
-    choices = _as_units((hash_before | listed << 32 | TAB << 40 | ranks << 48)[chosen], CHOICE_BYTES)
+    choices = _choices(hash_before[chosen], listed[chosen], ranks[chosen])
     junctions = _as_units(_junctions(tokens)[spelled], JUNCTION_BYTES)
 
     distinct = pa.concat_arrays([tokens.distinct, junctions.dictionary, choices.dictionary])
@@ -228,6 +226,19 @@ def _units(texts: pa.Array, successors: Successors) -> tuple[Words, Words]:
     return tokens._replace(distinct=distinct), Words(distinct, np.concatenate(codes), rows, len(texts))
 
 
+def _choices(hashes: np.ndarray, listed: np.ndarray, ranks: np.ndarray) -> pa.DictionaryArray:
+    """The unit that names each rank. The lowest byte of a hash is free, so one number tells the choices apart."""
+    encoded = pa.array(ranks << 32 | hashes | np.minimum(listed, ESCAPE)).dictionary_encode()
+    numbers = encoded.dictionary.to_numpy()[:, None]
+    heads = numbers & 0xFFFFFF00 | (numbers & 0xFF) << 32 | TAB << 40 | np.minimum(numbers >> 32, ESCAPE) << 48
+    shifts = np.arange(28, -1, -7)
+    excess = (numbers >> 32) - ESCAPE >> shifts
+    further = (excess & 0x7F | (shifts > 0) << 7).astype(np.uint8)
+    data = np.hstack([heads.astype("<i8").view(np.uint8)[:, :CHOICE_BYTES], further])
+    used = np.hstack([np.ones((len(data), CHOICE_BYTES), bool), excess >= (shifts > 0)])
+    return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data[used], offsets_of(used.sum(axis=1))))
+
+
 def _junctions(tokens: Words) -> np.ndarray:
     """The junction that leads into each token, as a little-endian number."""
     data, bounds = byte_layout(tokens.distinct)
@@ -246,12 +257,10 @@ def _as_units(numbers: np.ndarray, width: int) -> pa.DictionaryArray:
     return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data.ravel(), width * np.arange(len(data) + 1)))
 
 
-def _count_units(batches: Iterator[pa.RecordBatch], successors: Successors) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["text"], TEXT_BYTES):
-            tokens, coded = _units(batch["text"][part], successors)
-            counts = {"tokens": tokens.occurrences(), "coded": coded.occurrences()}
-            yield pa.record_batch({"unit": tokens.distinct, **counts})
+def _count_units(batch: pa.RecordBatch, ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    for part in chunks(batch["text"], TEXT_BYTES):
+        tokens, coded = _units(batch["text"][part], ranks)
+        yield pa.record_batch({"unit": tokens.distinct, "tokens": tokens.occurrences(), "coded": coded.occurrences()})
 
 
 def _add_up(tokens: Words, coded: Words, frequent: pa.Table) -> pa.Array:

@@ -3,15 +3,17 @@
 A word is known here by a 24-bit hash, and a pair of neighbours by the two hashes side by side. Every pair of
 every text is counted. Most occur once, so tasks hand them on in sorted lists rather than as single rows.
 A list holds the first bytes of all its entries, then the second, and so on, which the shuffle compresses well.
+Every repeated pair gets a rank. The frequent ones are broadcast, and the others are joined to the texts that use them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +26,22 @@ from linkdrift.llm.arrays import (
     offsets_of,
     places_in_runs,
     scramble,
+    sorted_distinct,
     split_words,
 )
+from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count
-from linkdrift.sources.scratch import Saved
+from linkdrift.sources.scratch import Saved, materialize
 
 # Stands before the first word of a text and after the last. As a token, it is the end.
 BOUNDARY = b"\n"
 
-# A pair must occur this often to be worth a rank. A rank takes one byte, in which 0 stands for all other words.
+# A pair must occur this often to be worth a rank.
 MIN_OCCURRENCES = 3
-MAX_RANK = 255
+
+# Entries of 16 bytes that are broadcast, and that a shard of the others holds. No result depends on these.
+MAX_BROADCAST_ENTRIES = 4_000_000
+SHARD_ENTRIES = 1_000_000
 
 # Bytes of text whose pairs one task adds up at a time.
 MIN_SHARD_BYTES = 4 * 1024 * 1024
@@ -45,31 +52,64 @@ _ENTRY = np.dtype([("pair", "<i8"), ("count", "<i4")])
 
 @dataclass(frozen=True)
 class Successors:
-    """`pairs` are sorted. `ranks[i]` is the place, from 1, of pair i among those with the same first word."""
+    """The place, from 1, of each pair among those with the same first word, and the length of each such list.
+
+    The `rare` entries are those beyond the broadcast, if there are any.
+    """
 
-    pairs: np.ndarray
-    ranks: np.ndarray
+    frequent: Broadcast
+    rare: KeyedTable | None
 
     @classmethod
-    def learn(cls, texts: DataFrame, max_pairs: int) -> "Successors":
-        """Count the pairs of the column `text`, which has no nulls, and rank at most `max_pairs` of the commonest."""
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = shard_count(texts.sparkSession, size, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
+    def learn(cls, texts: DataFrame) -> "Successors":
+        """Count the pairs of the column `text`, which has no nulls, and rank all that are repeated."""
+        spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = shard_count(spark, size, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
         lists = texts.mapInArrow(partial(_count_pairs, shards), "shard int, entries binary")
-        repeated = by_shard(lists, shards).applyInArrow(_repeated_pairs, "pair long, count long")
-        rank = F.row_number().over(Window.partitionBy(F.shiftright("pair", 32)).orderBy(F.desc("count"), "pair"))
-        ranked = Saved(repeated.withColumn("rank", rank).where(F.col("rank") <= MAX_RANK))
-        table = most_frequent(ranked.rows, F.col("count"), max_pairs).sort_by("pair")
+        ranked = Saved(_ranked(by_shard(lists, shards).applyInArrow(_repeated_pairs, "pair long, count long")))
+        table, rare = most_frequent(ranked.rows, F.col("count"), MAX_BROADCAST_ENTRIES), None
+        if len(table) < ranked.count:
+            others = ranked.rows.where(F.col("count") < pc.min(table["count"]).as_py() if len(table) else F.lit(True))
+            shards = shard_count(spark, ranked.count - len(table), SHARD_ENTRIES // 100, SHARD_ENTRIES)
+            rare = KeyedTable.add_up(others.mapInArrow(partial(_deal_entries, shards), LISTS), shards)
         ranked.discard()
-        return cls(table["pair"].to_numpy(), table["rank"].to_numpy().astype(np.uint8))
+        return cls(spark.sparkContext.broadcast(tuple(_entries(table))), rare)
+
+    def map_texts(self, texts: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The batches that `work` makes of each batch of rows and the ranks of all pairs in its column `text`."""
+        frequent = self.frequent
+
+        def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from work(batch, Ranks([Entries(*frequent.value)]))
+
+        def work_with_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            ranks = Ranks([Entries(*frequent.value), Entries.unpacked(answers["entries"])])
+            return pa.Table.from_batches(made for batch in rows.to_batches() for made in work(batch, ranks))
+
+        if self.rare is None:
+            return texts.mapInArrow(work_in_place, schema)
+        numbered = materialize(texts.mapInArrow(_number_chunks, texts.selectExpr("*", "0L AS shard").schema))
+        questions = numbered.mapInArrow(partial(_ask, frequent, self.rare.shards), LISTS)
+        answers = self.rare.answers(questions, Entries.among)
+        return numbered.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(work_with_answers, schema)
+
 
-    def rank(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Ranks:
+    """The entries of `Successors` that a task holds, in `parts` that share no key."""
+
+    parts: list[Entries]
+
+    def of(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: the hash of the one before it, how many successors that has, and its own rank or 0."""
         hashes, before = _hashes(tokens.distinct), preceding(tokens)
-        listed = np.searchsorted(self.pairs, hashes << 32 | 0xFFFFFFFF, "right")
-        listed -= np.searchsorted(self.pairs, hashes << 32)
-        places = pc.index_in(hashes[before] << 32 | hashes[tokens.codes], pa.array(self.pairs))
-        return hashes[before], listed[before], pa.array(self.ranks, pa.int64()).take(places).fill_null(0).to_numpy()
+        listed, ranks = map(self._get, _keys(tokens, hashes))
+        return hashes[before], listed[before], ranks
+
+    def _get(self, keys: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(keys, return_inverse=True)
+        return sum(part.get(distinct) for part in self.parts)[places]
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -93,6 +133,48 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return (np.add.reduceat(placed, bounds[:-1]) >> 40 << 8).astype(np.int64)
 
 
+def _keys(tokens: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each distinct token's list, which is odd and so no pair, and the pair that each token ends."""
+    return hashes << 32 | 1, hashes[preceding(tokens)] << 32 | hashes[tokens.codes]
+
+
+def _ranked(repeated: DataFrame) -> DataFrame:
+    """The `key` and `value` of every entry. A list has the `count` of its commonest pair."""
+    first = F.shiftright("pair", 32)
+    in_order = Window.partitionBy(first).orderBy(F.desc("count"), "pair")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = repeated.withColumns({"rank": F.row_number().over(in_order), "listed": F.count("*").over(whole)})
+    of_pair = F.struct(F.col("pair").alias("key"), F.col("rank").cast("long").alias("value"))
+    of_list = F.struct((F.shiftleft(first, 32) + 1).alias("key"), F.col("listed").alias("value"))
+    entries = F.when(F.col("rank") == 1, F.array(of_pair, of_list)).otherwise(F.array(of_pair))
+    return placed.select("count", F.inline(entries))
+
+
+def _entries(rows: pa.Table | pa.RecordBatch) -> Entries:
+    return Entries.summed(rows["key"].to_numpy(), rows["value"].to_numpy())
+
+
+def _deal_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _entries(batch).dealt(shards, 0)
+
+
+def _number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (batch[part] for batch in batches for part in chunks(batch["text"], MIN_SHARD_BYTES))
+    for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
+        yield rows.append_column("shard", pa.array(np.full(len(rows), number)))
+
+
+def _ask(frequent: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts, the distinct keys that it needs and the broadcast lacks."""
+    for batch in batches:
+        for sender in batch["shard"].unique():
+            tokens = split_tokens(batch["text"].filter(pc.equal(batch["shard"], sender)))
+            keys = sorted_distinct(np.concatenate(_keys(tokens, _hashes(tokens.distinct))))
+            missing = keys[Entries(*frequent.value).get(keys) == 0]
+            yield from Entries(missing, np.zeros_like(missing)).dealt(shards, sender.as_py())
+
+
 def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"], MIN_SHARD_BYTES):

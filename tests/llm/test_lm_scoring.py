@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 
 from linkdrift.llm.context_mixing import Events, Mixer, bit_counts, count_bytes, counts_for
-from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel
-from linkdrift.llm.successors import MAX_RANK, MIN_OCCURRENCES, Successors, split_tokens
+from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel, _choices
+from linkdrift.llm.successors import MIN_OCCURRENCES, Successors, split_tokens
 from tests.llm.corpora import documents, prose, words
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -68,29 +68,49 @@ def test_the_whole_word_before_is_context(spark):
     assert usual.score > swapped.score + 4
 
 
-def test_successors_are_ranked_by_exact_counts_across_shards(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [10, 10_000])
+def test_successors_are_ranked_by_exact_counts_across_shards(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("linkdrift.llm.successors.MAX_BROADCAST_ENTRIES", broadcast)
+    monkeypatch.setattr("linkdrift.llm.successors.SHARD_ENTRIES", 200)
     monkeypatch.setattr("linkdrift.llm.successors.MAX_SHARD_BYTES", 10_000)
     hub = " ".join(f"hub w{number}" for number in range(300) for _ in range(3 + number % 4))
     texts = [*(text or "" for text in TRAINING), hub]
     pairs = [pair for text in texts for pair in pairwise(["end", *tokens(text)])]
     counts = Counter(pairs)
     table = documents(spark, enumerate(texts)).repartition(3)
-    _, listed, ranks = Successors.learn(table, max_pairs=10_000).rank(split_tokens(pa.array(texts)))
+
+    def ranked(batch, known):
+        _, listed, ranks = known.of(split_tokens(batch["text"]))
+        ids = batch["doc_id"].take(split_tokens(batch["text"]).rows)
+        yield pa.record_batch({"doc_id": ids, "listed": listed, "rank": ranks})
+
+    successors = Successors.learn(table)
+    found = successors.map_texts(table.select("doc_id", "text"), ranked, "doc_id long, listed long, rank long")
+    _, listed, ranks = (column.to_numpy() for column in found.toArrow().sort_by("doc_id").columns)
     repeated = [(first, count) for (first, _), count in counts.most_common() if count >= MIN_OCCURRENCES]
-    for pair, length, rank in set(zip(pairs, listed, ranks)):
-        best = [count for first, count in repeated if first == pair[0]][:MAX_RANK]
+    for pair, length, rank in set(zip(pairs, listed, ranks, strict=True)):
+        best = [count for first, count in repeated if first == pair[0]]
         assert length == len(best)
         if rank:
             assert counts[pair] == best[rank - 1]
         else:
-            assert counts[pair] < MIN_OCCURRENCES or (length == MAX_RANK and counts[pair] <= best[-1])
-    assert ranks.max() == MAX_RANK
-    assert 0 < len(Successors.learn(table, max_pairs=10).pairs) <= 10
+            assert counts[pair] < MIN_OCCURRENCES
+    assert ranks.max() == 300
+    assert len(successors.frequent.value[0]) <= broadcast
+
+
+def test_every_rank_has_a_code_that_begins_no_other():
+    ranks = np.array([*range(20_000), 2**21 + 255, 2**31 - 1])
+    events = Events.of(_choices(np.full(len(ranks), 0xFEDCBA00), np.full(len(ranks), 2**31), ranks).dictionary_decode())
+    codes = sorted(bytes(code) for code in np.split(events.values, np.flatnonzero(np.diff(events.units)) + 1))
+    assert len(codes) == len(ranks) and events.is_choice.all()
+    assert not any(later.startswith(code) for code, later in pairwise(codes))
 
 
 def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, at_scale, model, monkeypatch):
     expected = scores(spark, model, ODD)
     monkeypatch.setattr("linkdrift.llm.lm_scoring.MAX_BROADCAST_UNITS", 20)
+    monkeypatch.setattr("linkdrift.llm.successors.MAX_BROADCAST_ENTRIES", 0)
     other = LanguageModel.train(documents(at_scale, enumerate(reversed(TRAINING))).repartition(3))
     assert_same_rows(scores(at_scale, other, ODD), expected)
 
