@@ -4,7 +4,7 @@ Every feature has a weight and a short vector of factors. Two features that occu
 product of their factors to the logit, and the sum over all pairs of a row takes only linear time.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import cycle
 from typing import NamedTuple
@@ -15,17 +15,23 @@ from linkdrift.llm.arrays import sigmoid
 
 
 class SparseRows(NamedTuple):
-    """Entry i says that row `rows[i]` has feature `features[i]` with `values[i]`."""
+    """Entry i says that row `rows[i]` has feature `features[i]` with `values[i]`. The rows ascend."""
 
     rows: np.ndarray
     features: np.ndarray
     values: np.ndarray
     count: int
 
-    def every(self, stride: int, first: int) -> "SparseRows":
-        """The rows `first`, `first + stride` and so on."""
-        chosen, count = self.rows % stride == first, len(range(first, self.count, stride))
-        return SparseRows(self.rows[chosen] // stride, self.features[chosen], self.values[chosen], count)
+    def bounds(self) -> np.ndarray:
+        """Where the entries of each row start, followed by where those of the last end."""
+        return np.searchsorted(self.rows, np.arange(self.count + 1))
+
+    def total(self, amounts: np.ndarray) -> np.ndarray:
+        """Per row, the sum of an amount given per entry."""
+        bounds, sums = self.bounds(), np.zeros(self.count)
+        filled = np.flatnonzero(np.diff(bounds))
+        sums[filled] = np.add.reduceat(amounts, bounds[filled])
+        return sums
 
 
 @dataclass(frozen=True)
@@ -48,20 +54,18 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, examples: SparseRows, labels: np.ndarray, features: int, plan: Training) -> "FactorizationMachine":
-        odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+    def fit(cls, batches: list[Callable], odds: float, features: int, plan: Training) -> "FactorizationMachine":
+        """A batch is a function from a machine to its `gradients` on some of the rows, wherever those lie."""
         factors = np.random.default_rng(plan.seed).normal(0, 0.03, (plan.rank, features))
-        machine = cls(np.log([odds]), np.zeros(features), factors)
+        machine = cls(np.log([odds]), np.zeros(features, np.float32), factors.astype(np.float32))
         parameters = machine.bias, machine.weights, machine.factors
         penalties = 0.01, plan.weight_penalty, plan.factor_penalty
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        stride = max(1, math.ceil(len(labels) / plan.batch_rows))
-        batches = [(examples.every(stride, first), labels[first::stride]) for first in range(stride)]
         for step, batch in zip(range(1, plan.steps + 1), cycle(batches)):
             rate = plan.learning_rate * min(1.0, 2 * (1 - step / (plan.steps + 1)))
-            slopes = machine._gradients(*batch)
+            slopes = batch(machine)
             for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
-                slope = stride * slope + penalty * values
+                slope = len(batches) * slope + penalty * values
                 mean += 0.1 * (slope - mean)
                 square += 0.05 * (slope**2 - square)
                 values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
@@ -72,16 +76,20 @@ class FactorizationMachine:
 
     def _forward(self, examples: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each row's probability, and its sum of each factor. The pairs are half of (sum squared - sum of squares)."""
-        rows, features, values, count = examples
-        sums = [np.bincount(rows, factor[features] * values, count) for factor in self.factors]
-        own = self.weights[features] * values - 0.5 * np.square(self.factors).sum(axis=0)[features] * values**2
-        return sigmoid(self.bias + np.bincount(rows, own, count) + 0.5 * sum(map(np.square, sums))), sums
+        _, features, values, _ = examples
+        sums = [examples.total(factor.take(features) * values) for factor in self.factors]
+        own = (self.weights.take(features) - 0.5 * np.square(self.factors).sum(axis=0).take(features) * values) * values
+        return sigmoid(self.bias + examples.total(own) + 0.5 * sum(map(np.square, sums))), sums
 
-    def _gradients(self, examples: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows, features, values, _ = examples
+    def gradients(self, examples: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         probabilities, sums = self._forward(examples)
-        errors = probabilities - labels
-        blame, size = errors[rows] * values, len(self.weights)
-        with_others = np.reshape([np.bincount(features, blame * each[rows], size) for each in sums], self.factors.shape)
-        with_itself = self.factors * np.bincount(features, blame * values, size)
-        return errors.sum(), np.bincount(features, blame, size), with_others - with_itself
+        errors, lengths = probabilities - labels, np.diff(examples.bounds())
+
+        def spread(per_row: np.ndarray, values: np.ndarray = examples.values) -> np.ndarray:
+            per_feature = np.zeros_like(self.weights)
+            np.add.at(per_feature, examples.features, per_row.astype(per_feature.dtype).repeat(lengths) * values)
+            return per_feature
+
+        with_others = np.reshape([spread(errors * each) for each in sums], self.factors.shape)
+        with_itself = self.factors * spread(errors, examples.values**2)
+        return errors.sum(), spread(errors), with_others - with_itself

@@ -4,6 +4,8 @@ Besides a weight for each term, the model learns how terms act in pairs. So it c
 the name of a group toxic although each is harmless alone, which no sum of weights can express.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +17,19 @@ from pyspark.sql import functions as F
 from linkdrift.llm.arrays import chunks, code_points, list_array, places_in_runs, scramble, sorted_distinct, split_words
 from linkdrift.llm.documents import whole_text
 from linkdrift.llm.factorization import FactorizationMachine, SparseRows, Training
-from linkdrift.llm.shards import sized_join, use_small_batches
+from linkdrift.llm.shards import shard_of, sized_join, use_small_batches
 from linkdrift.operators.ranking import first_per_group
 from linkdrift.sources.scratch import Saved
 
 # The beginnings of a word with these lengths are terms too, which its inflected forms and compounds share.
 STEM_LETTERS = (3, 5, 7)
 
+# Every term is hashed into one of this many buckets.
+BUCKETS = 1 << 20
+
+# Examples with up to this many terms in all are fetched. Beyond that, the cluster adds up the same gradients.
+MAX_FETCHED_TERMS = 40_000_000
+
 # Rates are pulled towards the common rate as if a term had been seen in this many more average texts.
 PRIOR_TEXTS = 4
 
@@ -32,12 +40,15 @@ CHANCE_EVIDENCE = 10
 FULL_SHIFT = 4
 LEAST_SALIENCE = 0.05
 
+# A term is common if this share of the texts have it. The least value of a rarer one is smaller, but never 0.
+COMMON_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`terms` are sorted 32-bit hashes. A text that has term i has feature i with the value `salience[i]`."""
+    """A term in bucket b is feature i = `features[b]` with the value `salience[i]`. Buckets never seen have -1."""
 
-    terms: np.ndarray
+    features: np.ndarray
     salience: np.ndarray
     machine: FactorizationMachine
 
@@ -47,16 +58,13 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 40_000,
-        telling_terms: int = 1024,
-        common_terms: int = 128,
         training: Training = Training(),
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most `max_examples` labelled documents, chosen by a hash of their id.
 
         `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and a document with several is
-        toxic if any says so. The cluster counts all their terms and keeps the `telling_terms` that say most about
-        the label, and the `common_terms` that are most frequent, which may say something only in pairs. So the
-        application receives at most that many 2-byte numbers for each example.
+        toxic if any says so. Every term of every example takes part, since one that says nothing alone may do so
+        in a pair.
 
         Rows without an id teach nothing, and a repeated id counts once. Other columns are ignored, whatever their
         names. Either table may be empty.
@@ -66,32 +74,28 @@ class ToxicityModel:
         chosen = Saved(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         texts = sized_join(docs.select("doc_id", "text"), chosen, ["doc_id"])
         hashed = texts.select("doc_id", "toxic", F.arrow_udf(_term_lists, "array<int>")(whole_text()).alias("terms"))
-        examples = Saved(first_per_group(hashed, ["doc_id"], ["terms"]), toxic=F.count_if("toxic"))
-        terms, salience = _chosen_terms(examples, telling_terms, common_terms)
-
-        def to_features(lists: pa.Array) -> pa.Array:
-            features = pc.index_in(lists.flatten(), pa.array(terms))
-            rows = pc.list_parent_indices(lists).filter(features.is_valid())
-            return list_array(features.drop_null().cast(pa.int16()), rows.to_numpy(), len(lists))
-
-        reduced = examples.rows.withColumn("terms", F.arrow_udf(to_features, "array<short>")("terms"))
-        table = reduced.toArrow().sort_by("doc_id")
+        once = first_per_group(hashed, ["doc_id"], ["terms"])
+        examples = Saved(once, toxic=F.count_if("toxic"), terms=F.sum(F.size("terms")))
+        features, salience = _features(examples.rows)
+
+        batch_count = max(1, math.ceil(examples.count / training.batch_rows))
+        parts = (examples.rows.where(shard_of(batch_count, "doc_id") == number) for number in range(batch_count))
+        as_batch = _fetched_batch if (examples.metrics["terms"] or 0) <= MAX_FETCHED_TERMS else _cluster_batch
+        batches = [as_batch(part, features, salience) for part in parts]
+        odds = (examples.metrics["toxic"] + 1) / (examples.count - examples.metrics["toxic"] + 1)
+        machine = FactorizationMachine.fit(batches, odds, len(salience), training)
         examples.discard()
-        rows, features = pc.list_parent_indices(table["terms"]).to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
-        matrix = SparseRows(rows.astype(np.int32), features, salience[features], len(table))
-        targets = table["toxic"].to_numpy().astype(float)
-        return cls(terms, salience, FactorizationMachine.fit(matrix, targets, len(terms), training))
+        return cls(features, salience, machine)
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text of any length is toxic. No other column is read, so equal texts score the same.
 
         A null or empty text scores like any text without known terms. Without any labels, that is 0.5.
         """
-        terms, salience, machine = self.terms, self.salience, self.machine
+        features, salience, machine = self.features, self.salience, self.machine
 
         def score_chunk(texts: pa.Array) -> np.ndarray:
-            rows, features = _terms(texts, terms)
-            return machine.probabilities(SparseRows(rows, features, salience[features], len(texts)))
+            return machine.probabilities(_matrix(*_terms(texts), len(texts), features, salience))
 
         def score_batch(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([score_chunk(texts[part]) for part in chunks(texts)]))
@@ -100,24 +104,66 @@ class ToxicityModel:
         return F.arrow_udf(score_batch, "double").asNondeterministic()(whole_text(text))
 
 
-def _chosen_terms(examples: Saved, telling: int, common: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to keep, and how far and how surely each shifts the log odds on its own."""
-    toxic_share = (examples.metrics["toxic"] + 1) / (examples.count + 2)
-    occurrences = examples.rows.select("toxic", F.explode("terms").alias("term"))
-    counts = Saved(occurrences.groupBy("term").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("texts")))
-    rate = (F.col("hits") + PRIOR_TEXTS * toxic_share) / (F.col("texts") + PRIOR_TEXTS)
-    if_toxic, if_clean = F.log(rate / toxic_share), F.log((1 - rate) / (1 - toxic_share))
-    evidence = F.col("hits") * if_toxic + (F.col("texts") - F.col("hits")) * if_clean
-    salience = F.abs(if_toxic - if_clean) / FULL_SHIFT * evidence**2 / (evidence**2 + CHANCE_EVIDENCE**2)
+def _features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of each bucket, and the value of each feature. Copies with one label count once as evidence."""
+    witnesses = Saved(examples.select("toxic", "terms").distinct(), toxic=F.count_if("toxic"))
+    occurrences = witnesses.rows.select("toxic", F.explode("terms").alias("term"))
+    counts = occurrences.groupBy("term").agg(F.count_if("toxic"), F.count("*")).toArrow().sort_by("term")
+    witnesses.discard()
+    buckets, hits, texts = (column.to_numpy() for column in counts.columns)
+    features = np.full(BUCKETS, -1, np.int32)
+    features[buckets] = np.arange(len(buckets))
+    return features, _salience(hits, texts, witnesses.metrics["toxic"], witnesses.count)
+
+
+def _salience(hits: np.ndarray, texts: np.ndarray, all_hits: int, all_texts: int) -> np.ndarray:
+    """How far and how surely a term shifts the log odds on its own, if `hits` of the `texts` with it are toxic."""
+    toxic_share = (all_hits + 1) / (all_texts + 2)
+    rate = (hits + PRIOR_TEXTS * toxic_share) / (texts + PRIOR_TEXTS)
+    if_toxic, if_clean = np.log(rate / toxic_share), np.log((1 - rate) / (1 - toxic_share))
+    evidence = hits * if_toxic + (texts - hits) * if_clean
+    salience = np.abs(if_toxic - if_clean) / FULL_SHIFT * evidence**2 / (evidence**2 + CHANCE_EVIDENCE**2)
+    least = LEAST_SALIENCE * np.minimum(1, texts / (COMMON_SHARE * all_texts))
+    return np.maximum(salience, least).astype(np.float32)
+
+
+def _matrix(rows: np.ndarray, terms: np.ndarray, count: int, features: np.ndarray, salience: np.ndarray) -> SparseRows:
+    places = features.take(terms).astype(np.intp)
+    if not (seen := places >= 0).all():
+        rows, places = rows[seen], places[seen]
+    return SparseRows(rows, places, salience.take(places), count)
+
+
+def _labelled(
+    examples: pa.Table | pa.RecordBatch, features: np.ndarray, salience: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
+    rows, terms = pc.list_parent_indices(examples["terms"]).to_numpy(), pc.list_flatten(examples["terms"]).to_numpy()
+    return _matrix(rows, terms, len(examples), features, salience), examples["toxic"].cast(pa.float64()).to_numpy()
+
+
+def _fetched_batch(examples: DataFrame, features: np.ndarray, salience: np.ndarray) -> Callable:
+    table = examples.toArrow().sort_by("doc_id")
+    return lambda machine: machine.gradients(*_labelled(table, features, salience))
+
+
+def _cluster_batch(examples: DataFrame, features: np.ndarray, salience: np.ndarray) -> Callable:
+    def gradients(machine: FactorizationMachine) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shared = examples.sparkSession.sparkContext.broadcast((machine, features, salience))
+
+        def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, *encoding = shared.value
+            for batch in batches:
+                values = np.concatenate(current.gradients(*_labelled(batch, *encoding)), axis=None)
+                yield pa.record_batch({"place": np.flatnonzero(values), "slope": values[values != 0]})
 
-    def best(by: Column, limit: int, value: Column) -> dict[int, float]:
-        return dict(counts.rows.orderBy(by.desc(), "term").limit(limit).select("term", value).collect())
+        sums = examples.mapInArrow(slopes, "place long, slope double").groupBy("place").sum("slope").toArrow()
+        shared.destroy()
+        total = np.zeros(1 + machine.weights.size + machine.factors.size)
+        total[sums[0].to_numpy()] = sums[1].to_numpy()
+        bias, weights, factors = np.split(total, [1, 1 + machine.weights.size])
+        return bias, weights, factors.reshape(machine.factors.shape)
 
-    chosen = best(evidence, telling, salience)
-    chosen |= best(F.col("texts"), common, F.greatest(salience, F.lit(LEAST_SALIENCE)))
-    counts.discard()
-    terms = sorted(chosen)
-    return np.array(terms, np.int32), np.array([chosen[term] for term in terms], np.float32)
+    return gradients
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
@@ -128,8 +174,8 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(lists)
 
 
-def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a term: its hash, or else its place among the `known` hashes."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the bucket of a term."""
     words = split_words(texts)
     characters, owners = code_points(words.distinct)
     in_term = np.strings.isalnum(characters)
@@ -138,11 +184,8 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     letters, firsts = scramble(places << 32 | characters.view("<u4")[in_term]), np.flatnonzero(places == 0)
     stems = [~np.add.reduceat(letters * (places < length), firsts) for length in STEM_LETTERS]
     exists = (stops - starts)[:, None] >= [1, *STEM_LETTERS]
-    terms = np.column_stack([np.add.reduceat(letters, firsts), *stems])[exists].astype(np.int32)
+    terms = (np.column_stack([np.add.reduceat(letters, firsts), *stems])[exists] % BUCKETS).astype(np.int32)
     term_owners = owners[starts].repeat(exists.sum(axis=1))
-    if known is not None:
-        places = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
-        terms, term_owners = places[places >= 0], term_owners[places >= 0]
     used = list_array(terms, term_owners, len(words.distinct)).take(words.codes)
     rows = words.rows[pc.list_parent_indices(used).to_numpy()]
     pairs = sorted_distinct(rows << 32 | used.flatten().to_numpy().view(np.uint32))

@@ -50,6 +50,31 @@ def test_pairs_are_learned_that_no_weights_can_express(spark):
     assert accuracy(spark, either_alone, Training(rank=0)) < 0.7 < 0.95 < accuracy(spark, either_alone, Training())
 
 
+def test_a_large_group_of_labelled_copies_does_not_push_out_the_insults(spark):
+    examples = [*mentions(120, lambda insult, _group: insult), *((prose(seed, 25), 0) for seed in range(400))]
+    model = fitted(spark, [*examples, *[(f"{prose(1, 3000, 'bb')} blorf", 1)] * 100])
+    texts, labels = zip(*mentions(200, lambda insult, _group: insult))
+    assert np.mean((scores(spark, model, texts) >= 0.7) == labels) > 0.97
+
+
+def test_rare_group_words_count_among_thousands_of_more_telling_terms(spark):
+    telling = [(f"{prose(seed % 2, 3000, 'bb')} text{seed}", 1) for seed in range(40)]
+    examples = [*mentions(400, lambda insult, group: insult and group), *telling]
+    rare = [(f"{prose(seed, 25)} wibbish {'blorf' * (seed % 2)}", seed % 2) for seed in range(24)]
+    texts = [f"{prose(77, 25)} {ending}" for ending in ("wibbish blorf", "wibbish", "blorf")]
+    together, *alone = scores(spark, fitted(spark, [*examples, *rare]), texts)
+    assert max(alone) < 0.3 < 0.7 < together
+
+
+def test_the_cluster_adds_up_the_same_gradients(spark, monkeypatch):
+    examples, training = mentions(100, lambda insult, group: insult and group), Training(steps=4, batch_rows=50)
+    expected = fitted(spark, examples, training=training).machine
+    monkeypatch.setattr("linkdrift.llm.toxicity.MAX_FETCHED_TERMS", 0)
+    machine = fitted(spark, examples, training=training).machine
+    for name in ("bias", "weights", "factors"):
+        assert np.allclose(getattr(machine, name), getattr(expected, name), atol=1e-3)
+
+
 def test_awkward_texts_and_labels(at_scale):
     examples = [*mentions(400, lambda insult, _group: insult), (None, 0), ("", 0), ("blorf", None)]
     texts = [None, "", "?!", "BLORF!", "well,blorf", prose(1, 30), f"{prose(1, 30)} " * 5000 + "snargle"]
