@@ -2,13 +2,13 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkdrift.graph.network import Network, both_ways
 from linkdrift.operators.categories import most_outdated
 from linkdrift.operators.skew import lookup_join
-from linkdrift.sources.scratch import Saved, reusable
+from linkdrift.sources.scratch import Saved, materialize, reusable
 
 # A page with more edges than this splits as much voting weight among them, so hubs cannot fuse topics.
 FULL_VOTES = 30
@@ -19,6 +19,9 @@ VOTE_UNIT = 1000
 # If all nodes moved at once, neighbours would keep swapping labels.
 MAX_MOVING_SHARE = 0.8
 
+# Votes are counted anew once corrections for this share of the nodes have been sent. No result depends on it.
+RECOUNT_SHARE = 0.7
+
 
 def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """All `nodes` with their `community`, named after the node that it spread from.
@@ -30,39 +33,119 @@ def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.
     whose ends agree, or keeps that and raises the labels' hashes; otherwise it is tried again with half as many
     nodes. So no state can recur. All chance comes from hashes: the same graph gives the same communities.
     """
-    arcs = both_ways(reusable(edges))
     weight = F.ceil(VOTE_UNIT * F.least(F.lit(1.0), FULL_VOTES / F.count("*")))
-    voters = reusable(arcs.groupBy(F.col("tail").alias("node")).agg(weight.alias("weight")))
-    with Network(arcs) as network:
-        state, share = _tally(network, voters.withColumn("community", F.col("node"))), MAX_MOVING_SHARE
-        steps = itertools.count()
-        while state.metrics["restless"] > tolerance * state.count:
-            moves = F.pmod(F.xxhash64("node", F.lit(str(next(steps)))), 2**30) < share * 2**30
-            moved = state.rows.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
-            trial = _tally(network, moved.select("node", "weight", "community"))
-            if trial.metrics["harmony"] > state.metrics["harmony"]:
-                state, trial, share = trial, state, min(MAX_MOVING_SHARE, 2 * share)
-            elif trial.metrics != state.metrics:
-                share /= 2
-            trial.discard()
-    labels = state.rows.select("node", "community")
+    with Network(both_ways(edges)) as network:
+        voters = network.edges.groupBy(F.col("tail").alias("node")).agg(weight.alias("weight"))
+        poll = _Poll(network, voters.withColumn("community", F.col("node")))
+        state, share, steps = poll.outcome(), MAX_MOVING_SHARE, itertools.count()
+        try:
+            while state.metrics["restless"] > tolerance * poll.labels.count:
+                moves = F.pmod(F.xxhash64("node", F.lit(str(next(steps)))), 2**30) < share * 2**30
+                moved = state.rows.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+                poll.corrections += state.count
+                is_stale = poll.corrections > RECOUNT_SHARE * poll.labels.count
+                other = _Poll(network, poll.labels_after(moved)) if is_stale else poll
+                trial = other.outcome(None if is_stale else moved)
+                if trial.metrics["harmony"] > state.metrics["harmony"]:
+                    state, trial, poll, other = trial, state, other, poll
+                    share = min(MAX_MOVING_SHARE, 2 * share)
+                elif any(trial.metrics[name] != state.metrics[name] for name in ("harmony", "restless")):
+                    share /= 2
+                trial.discard()
+                if is_stale:
+                    other.discard()
+            labels = materialize(poll.labels_after(state.rows).drop("weight"))
+        finally:
+            state.discard()
+            poll.discard()
     return nodes.join(labels, "node", "left").withColumn("community", F.coalesce("community", "node"))
 
 
-def _tally(network: Network, labels: DataFrame) -> Saved:
-    """Add to each node the `best` label around it, and measure how well all labels agree and how many are not best."""
-    heard = network.send(labels).withColumnRenamed("weight", "votes")
-    both = heard.unionByName(labels.withColumn("votes", F.lit(0)), allowMissingColumns=True)
-    tally = both.groupBy("node", "community").agg(F.sum("votes").alias("votes"), F.max("weight").alias("weight"))
-    is_own = F.col("weight").isNotNull()
-    nodes = tally.groupBy("node").agg(
-        F.max("weight").alias("weight"),
-        F.max(F.when(is_own, F.col("community"))).alias("community"),
-        F.max_by("community", F.struct("votes", F.xxhash64("community"))).alias("best"),
-        F.sum(F.col("weight") * F.col("votes")).alias("agreement"),
-    )
-    harmony = F.struct(*(F.sum(part.cast("decimal(20)")) for part in (F.col("agreement"), F.xxhash64("community"))))
-    return Saved(nodes, harmony=harmony, restless=F.count_if(F.col("best") != F.col("community")))
+class _Poll:
+    """The votes that each node gets for each label, counted once and left on the executors.
+
+    Later labels are judged by sending corrections along the edges of just the nodes that have moved since.
+    The votes of a hot node are dealt into slices, each of which is a row. The cache sits on saved tables.
+    """
+
+    def __init__(self, network: Network, labels: DataFrame):
+        self.labels, self.corrections = Saved(labels), 0
+        self._network, self._hot = network, network.hot
+        self._keys = ["node", "salt"] if self._hot else ["node"]
+        own = self.labels.rows.withColumnRenamed("community", "counted")
+        own = self._to_all_slices(own).repartition(network.task_count(), *self._keys)
+        heard = self._gathered(self._delivered(self.labels.rows), "votes")
+        self._counted = own.join(heard, self._keys, "left").withColumn("top", _top(F.col("votes"))).persist()
+
+    def outcome(self, changes: DataFrame | None = None) -> Saved:
+        """Measure how well all labels agree and how many are not the `best` around their node.
+
+        Saves the nodes whose `community` is not the best or not the `counted` one. `changes` are such rows.
+        """
+        rows = self._counted.withColumn("community", F.col("counted")) if changes is None else self._corrected(changes)
+        own = ["node", "weight", "counted", "community"]
+        nodes = rows.select(*own, "top", F.try_element_at("votes", "community").alias("support"))
+        if self._hot:
+            is_hot = self._hot.holds(["node"])
+            slices = rows.where(is_hot).select(*own, F.explode("votes"))
+            sums = slices.groupBy(*own, "key").agg(F.sum("value").alias("value"))
+            support = F.sum(F.when(F.col("key") == F.col("community"), F.col("value")))
+            nodes = nodes.where(~is_hot).union(sums.groupBy(own).agg(F.max(_standing(sums)), support))
+        agreement = F.col("weight") * F.coalesce("support", F.lit(0))
+        nodes, is_restless = nodes.withColumn("best", F.col("top.label")), F.col("best") != F.col("community")
+        parts = (F.sum(part.cast("decimal(20)")) for part in (agreement, F.xxhash64("community")))
+        return Saved(
+            nodes.drop("top"),
+            is_restless | (F.col("community") != F.col("counted")),
+            harmony=F.struct(*parts),
+            restless=F.count_if(is_restless),
+        )
+
+    def labels_after(self, changes: DataFrame) -> DataFrame:
+        rows = self._relabelled(changes)
+        return (rows.where(F.col("salt") == 0) if self._hot else rows).select("node", "weight", "community")
+
+    def discard(self) -> None:
+        self._counted.unpersist()
+        self.labels.discard()
+
+    def _relabelled(self, changes: DataFrame) -> DataFrame:
+        rows = self._counted.join(self._to_all_slices(changes.select("node", "community")), self._keys, "left")
+        return rows.withColumn("community", F.coalesce("community", "counted"))
+
+    def _corrected(self, changes: DataFrame) -> DataFrame:
+        moved = changes.where(F.col("community") != F.col("counted")).select("node", "weight", "counted", "community")
+        withdrawn = F.struct(F.col("counted").alias("community"), (-F.col("weight")).alias("weight"))
+        ballots = F.inline(F.array(F.struct("community", "weight"), withdrawn))
+        heard = self._delivered(moved).select(*self._keys, ballots)
+        rows = self._relabelled(moved).join(self._gathered(heard, "shifts"), self._keys, "left")
+        is_same = F.col("shifts").isNull()
+        sums = F.map_zip_with("votes", "shifts", lambda _, votes, shift: F.coalesce(votes + shift, votes, shift))
+        rows = rows.withColumn("votes", F.when(is_same, F.col("votes")).otherwise(F.coalesce(sums, "shifts")))
+        return rows.withColumn("top", F.when(is_same, F.col("top")).otherwise(_top(F.col("votes"))))
+
+    def _delivered(self, values: DataFrame) -> DataFrame:
+        heard = self._network.send(values)
+        dealt = self._hot.deal(heard, ["node"]) if self._hot else heard
+        return dealt.repartition(self._network.task_count(), *self._keys)
+
+    def _gathered(self, heard: DataFrame, name: str) -> DataFrame:
+        """Per node and slice, a map from each label to its weight."""
+        sums = heard.groupBy(*self._keys, "community").agg(F.sum("weight").alias("weight"))
+        votes = F.map_from_entries(F.collect_list(F.struct("community", "weight")))
+        return sums.groupBy(self._keys).agg(votes.alias(name))
+
+    def _to_all_slices(self, rows: DataFrame) -> DataFrame:
+        return self._hot.copy(rows, ["node"]) if self._hot else rows
+
+
+def _standing(entry: Column | DataFrame) -> Column:
+    """The `label` of an entry of votes, in a struct that sorts by its votes and then by its hash."""
+    return F.struct(entry["value"].alias("votes"), F.xxhash64(entry["key"]).alias("hash"), entry["key"].alias("label"))
+
+
+def _top(votes: Column) -> Column:
+    return F.array_max(F.transform(F.map_entries(votes), _standing))
 
 
 def community_report(communities: DataFrame, outdatedness: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ class Network:
     def __init__(self, edges: DataFrame):
         self._saved = Saved(edges)
         self.edges = self._saved.rows
-        self._hot = HotKeys(self.edges, ["tail"])
-        self._keys = ["tail", "salt"] if self._hot else ["tail"]
-        dealt = self._hot.deal(self.edges, ["tail"]) if self._hot else self.edges
-        self._placed = dealt.repartition(self._task_count(), *self._keys).sortWithinPartitions(*self._keys).persist()
+        self.hot = HotKeys(self.edges, ["tail"])
+        self._keys = ["tail", "salt"] if self.hot else ["tail"]
+        dealt = self.hot.deal(self.edges, ["tail"]) if self.hot else self.edges
+        self._placed = dealt.repartition(self.task_count(), *self._keys).sortWithinPartitions(*self._keys).persist()
 
     def __enter__(self) -> "Network":
         return self
@@ -62,9 +62,9 @@ class Network:
         `values` has one row per `node`. With `how` left, an edge whose tail has none carries nulls.
         """
         values = values.withColumnRenamed("node", "tail")
-        values = self._hot.copy(values, ["tail"]) if self._hot else values
+        values = self.hot.copy(values, ["tail"]) if self.hot else values
         return self._placed.join(values, self._keys, how).drop(*self._keys).withColumnRenamed("head", "node")
 
-    def _task_count(self) -> int:
+    def task_count(self) -> int:
         count, cores = self._saved.count, self.edges.sparkSession.sparkContext.defaultParallelism
         return max(1, min(cores, math.ceil(count / MIN_TASK_EDGES)), math.ceil(count / MAX_TASK_EDGES))

@@ -54,13 +54,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class Saved:
-    """A DataFrame written to shared storage, with its row count and any `metrics` taken while writing."""
+    """A DataFrame written to shared storage, with its row count and any `metrics` taken while writing.
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    With `keep`, only the rows for which it holds are written and counted, while the metrics still cover all.
+    """
+
+    def __init__(self, rows: DataFrame, keep: Column | None = None, /, **metrics: Column):
         self._folder = _new_folder(rows.sparkSession, "step")
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        self.rows = _written(rows.observe(observation, F.count("*").alias("row_count"), *named), self._folder.absolute)
+        count = F.count("*") if keep is None else F.count_if(keep)
+        observed = rows.observe(observation, count.alias("row_count"), *named)
+        self.rows = _written(observed if keep is None else observed.where(keep), self._folder.absolute)
         self.metrics = observation.get
         self.count: int = self.metrics["row_count"]
 

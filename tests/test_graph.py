@@ -9,10 +9,12 @@ from linkdrift.graph.category_tree import tree_totals
 from linkdrift.graph.communities import detect_communities
 from linkdrift.graph.components import connected_components, cyclic_components
 from linkdrift.graph.importance import pagerank
+from linkdrift.graph.network import Network
 from linkdrift.graph.paths import nearest_starts
 from linkdrift.graph.redirects import follow_forwards
 from linkdrift.queries.graph import link_communities
 from linkdrift.schema import BASE_TABLES, RESULT_TABLES
+from linkdrift.session import fork_session
 from linkdrift.sources import scratch
 from linkdrift.sources.scratch import Saved
 from tests.support.plain import Production, reachable
@@ -112,6 +114,31 @@ def test_communities_go_on_spreading_until_no_node_would_move(spark):
         assert votes[labels[node]] == max(votes.values())
 
 
+def test_settled_communities_send_no_more_votes_while_others_spread(spark, monkeypatch):
+    send, sent = Network.send, []
+
+    def counting(network, values):
+        messages = send(network, values)
+        sent.append(messages.count())
+        return messages
+
+    monkeypatch.setattr(Network, "send", counting)
+    edges = [(node, node + 1) for node in range(10) for _ in range(node + 1)]
+    edges += [edge for start in range(100, 300, 10) for edge in random_edges(range(start, start + 10), 60)]
+    detect_communities(nodes_of(spark, range(300)), edges_of(spark, edges))
+    assert sent[0] > len(edges) > 5 * sent[-1]
+
+
+def test_communities_do_not_depend_on_recounts_or_on_slicing_a_hub(spark, at_scale, monkeypatch):
+    edges = [edge for start in range(0, 60, 12) for edge in random_edges(range(start, start + 12), 50)]
+    edges += [(node, 60) for node in range(60)]
+    found = []
+    for session, share in ((spark, 0), (fork_session(at_scale, {"spark.sql.shuffle.partitions": "8"}), 2)):
+        monkeypatch.setattr("linkdrift.graph.communities.RECOUNT_SHARE", share)
+        found.append(sorted(detect_communities(nodes_of(session, range(61)), edges_of(session, edges)).collect()))
+    assert found[0] == found[1]
+
+
 def category_trees(spark, steps, filings):
     """Category n has page n. `steps` are pairs of parent and child, and page n is n seconds behind."""
     categories = {category for step in steps for category in step}
