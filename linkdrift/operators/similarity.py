@@ -6,6 +6,7 @@ come from one of two filters, and are then counted exactly:
 - Prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
   misses no pair, but pairs many sets if even their rarest items are popular.
 - MinHash bands pair sets according to their similarity, however popular their items, and may miss a few.
+  Very many sets can agree in a band that sampled only popular items, so these must share a prefix item as well.
 """
 
 import math
@@ -21,6 +22,9 @@ from linkdrift.sources.scratch import materialize, reusable
 # Two sets agree in a band with the chance of their similarity to this power.
 BAND_SAMPLES = 5
 
+# An item is popular if more sets than this hold it. No result depends on it.
+MAX_RARE_HOLDERS = 32
+
 
 def identical_sets(items: DataFrame, min_size: int = 1) -> DataFrame:
     """Each `set` with its `size`, the smallest set with the same items (`leader`) and the number of such `twins`.
@@ -47,10 +51,10 @@ def similar_sets(
     leaders = sets.where(F.col("set") == F.col("leader"))
     ordered = materialize(_order_items(items, leaders.select("set", "size")))
     if recall < 1 and threshold < 1:
-        candidates = _band_candidates(lookup_join(items, leaders.select("set", "size"), ["set"]), threshold, recall)
+        candidates = _band_candidates(ordered, threshold, recall)
     else:
         candidates = _prefix_candidates(ordered, threshold, min_shared)
-    pairs = _count_shared(candidates, ordered)
+    pairs = _count_shared(candidates, ordered.where(F.col("holders") > 1))
     pairs = pairs.where((F.col("shared") >= min_shared) & _suffices(F.col("shared"), threshold))
     with_itself = leaders.where(F.col("twins") > 1).select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "size")),
@@ -69,13 +73,19 @@ def _side(rows: DataFrame, side: str, *names: str) -> DataFrame:
 
 
 def _order_items(items: DataFrame, sets: DataFrame) -> DataFrame:
-    """The items that several `sets` share, with `remaining`: how many of its set's items are at least as popular."""
-    hot_sets = HotKeys(items, ["set"])
+    """The items of `sets` with their `holders` and `remaining`: how many of its set's items are at least as popular."""
+    hot_sets, hot_items = HotKeys(items, ["set"]), HotKeys(items, ["item"])
     held = reusable(lookup_join(items, sets, ["set"], hot=hot_sets))
-    popularity = held.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared = lookup_join(held, popularity, ["item"])
-    ranked = running_total(shared, ["set"], [F.desc("holders"), "item"], F.lit(1), hot_sets)
-    return ranked.select("set", "size", "item", F.col("running_total").alias("remaining"))
+    popularity = held.groupBy("item").agg(F.count("*").alias("holders"))
+    counted = lookup_join(held, popularity, ["item"], hot=hot_items)
+    ranked = running_total(counted, ["set"], [F.desc("holders"), "item"], F.lit(1), hot_sets)
+    return ranked.select("set", "size", "item", "holders", F.col("running_total").alias("remaining"))
+
+
+def _prefix(ordered: DataFrame, share: Fraction, spare: int = 0) -> DataFrame:
+    """The items that can be a set's rarest in common with another that has `share` of it, and `spare` more."""
+    enough = (F.col("remaining") + spare) * share.denominator >= F.col("size") * share.numerator
+    return ordered.where(enough & (F.col("holders") > 1))
 
 
 def _prefix_candidates(ordered: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
@@ -86,8 +96,7 @@ def _prefix_candidates(ordered: DataFrame, threshold: Fraction, min_shared: int)
     spare = min_shared - 1
 
     def prefix(share: Fraction, side: str) -> DataFrame:
-        enough = (F.col("remaining") + spare) * share.denominator >= F.col("size") * share.numerator
-        return _side(ordered.where(enough), side, "set", "size", "remaining")
+        return _side(_prefix(ordered, share, spare), side, "set", "size", "remaining")
 
     smaller, larger = prefix(2 * threshold / (1 + threshold), "a"), prefix(threshold, "b")
     return (
@@ -101,13 +110,21 @@ def _prefix_candidates(ordered: DataFrame, threshold: Fraction, min_shared: int)
     )
 
 
-def _band_candidates(held: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
-    """Pairs, the smaller set first, that agree in some band of MinHash samples and whose sizes allow the threshold."""
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**BAND_SAMPLES))
-    samples = [f"min(xxhash64(hash, {number}))" for number in range(bands * BAND_SAMPLES)]
-    keys = F.array([F.expr(f"xxhash64({', '.join(samples[band::bands])})") for band in range(bands)])
-    signatures = held.withColumn("hash", F.xxhash64("item")).groupBy("set", "size").agg(keys.alias("keys"))
-    entries = materialize(signatures).select("set", "size", F.explode("keys").alias("item"))
+def _band_candidates(ordered: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """Pairs, the smaller set first, that agree in some band of MinHash samples and whose sizes allow the threshold.
+
+    A band that sampled a rare item is shared by no more sets than hold that item. Any other band is split by the
+    items of each set's prefix. Sets that reach the threshold have one of these in common, so they still meet.
+    """
+    prefix, hot_sets = _prefix(ordered, threshold), HotKeys(ordered, ["set"])
+    hashed = ordered.selectExpr("set", "size", "xxhash64(item) AS hash", f"holders > {MAX_RARE_HOLDERS} AS popular")
+    hopeful = lookup_join(hashed, prefix.select("set").distinct(), ["set"], "left_semi", hot_sets)
+    bands = materialize(_signatures(hopeful, threshold, recall)).select("set", "size", F.explode("keys").alias("key"))
+    is_popular = F.col("key").bitwiseAND(1) == 1
+    parts = prefix.select("set", F.xxhash64("item").alias("part"))
+    split = lookup_join(parts, bands.where(is_popular), ["set"], hot=hot_sets)
+    keyed = bands.where(~is_popular).union(materialize(split.select("set", "size", F.xxhash64("key", "part"))))
+    entries = keyed.withColumnRenamed("key", "item")
     return (
         grid_join(_side(entries, "a", "set", "size"), _side(entries, "b", "set", "size"), ["item"])
         .where((F.struct("size_a", "set_a") < F.struct("size_b", "set_b")) & _suffices(F.col("size_a"), threshold))
@@ -116,6 +133,15 @@ def _band_candidates(held: DataFrame, threshold: Fraction, recall: float) -> Dat
     )
 
 
+def _signatures(hashed: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """The `keys` of each set's bands. The lowest bit of a sample or key tells whether all its items are popular."""
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**BAND_SAMPLES))
+    samples = [f"min((xxhash64(hash, {number}) & -2) | bigint(popular))" for number in range(bands * BAND_SAMPLES)]
+    banded = (samples[band::bands] for band in range(bands))
+    keys = F.array([F.expr(f"(xxhash64({', '.join(band)}) & -2) | ({' & '.join(band)} & 1)") for band in banded])
+    return hashed.groupBy("set", "size").agg(keys.alias("keys"))
+
+
 def _count_shared(candidates: DataFrame, ordered: DataFrame) -> DataFrame:
     probes = grid_join(reusable(candidates), _side(ordered, "a", "set"), ["set_a"])
     found = probes.join(_side(ordered, "b", "set"), ["set_b", "item"], "left_semi")

@@ -134,6 +134,22 @@ def test_bands_find_planted_pairs_without_pairing_sets_that_only_share_popular_i
     assert candidates[0] < 8000
 
 
+def test_sets_are_not_paired_by_bands_that_sampled_only_hubs(compiled, monkeypatch):
+    count_shared, candidates = similarity._count_shared, []
+    sets = [[-1, -2, -3, number, number + 1000] for number in range(0, 2000, 4)]
+    sets += [[*items, -4] for items in sets[:50]]
+
+    def counting(pairs, ordered):
+        candidates.append(pairs.count())
+        return count_shared(pairs, ordered)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    items = frame(compiled, "set int, item int", [(number, item) for number, held in enumerate(sets) for item in held])
+    found = {row[:2] for row in similar_sets(items, Fraction(7, 10), recall=0.995).collect()}
+    assert found == {(number, 500 + number) for number in range(50)}
+    assert candidates[0] < len(sets)
+
+
 @pytest.mark.parametrize(("threshold", "min_shared"), [(Fraction(1, 2), 3), (Fraction(7, 10), 2), (Fraction(1, 3), 1)])
 def test_similar_sets_are_exactly_those_of_a_full_comparison(at_scale, threshold, min_shared):
     rng = random.Random(1)
