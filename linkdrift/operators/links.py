@@ -1,5 +1,6 @@
 """Cleaning staged links and memberships, and adding those that a table lacks."""
 
+import math
 import operator
 from functools import reduce
 
@@ -11,6 +12,9 @@ from linkdrift.functions.text import clip_title, is_too_long
 from linkdrift.operators.skew import HotKeys, lookup_join
 from linkdrift.schema import BINARY, MAX_TITLE_BYTES, LinkTable
 
+# A task of the merge holds its rows several times over, to group, join and write them.
+MAX_TASK_LINKS = 400_000
+
 
 def clean_links(staged: DataFrame, table: LinkTable, *carried: str) -> DataFrame:
     """Staged rows in the table's columns: null numbers become 0, null titles empty, and long titles are cut."""
@@ -41,7 +45,8 @@ def merge_links(
     if not is_small(pages) and not hot:
         # No source, and hence no group of repeats, is too large for a task. So one shuffle by source can
         # serve both the aggregation and the join. Otherwise repeats are merged first and the join is salted.
-        both = both.repartition(table.source)
+        tasks = max(both.sparkSession.sparkContext.defaultParallelism, math.ceil(both.count() / MAX_TASK_LINKS))
+        both = both.repartition(tasks, table.source)
     distinct = both.groupBy(table.key).agg(
         F.max("stored").alias("stored"),
         F.count_if(~F.col("stored")).alias("copies"),

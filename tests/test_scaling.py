@@ -104,6 +104,16 @@ def test_without_a_hot_source_links_and_pages_are_shuffled_once_each(cluster, sa
     assert plan.count("hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("count", [ROWS, 3 * ROWS])
+def test_a_task_of_the_merge_gets_no_more_links_as_the_table_grows(at_scale, monkeypatch, count):
+    monkeypatch.setattr("linkdrift.operators.links.MAX_TASK_LINKS", 1000, raising=False)
+    pages = at_scale.range(count).selectExpr("id AS page_id", "0 AS page_namespace", "string(id) AS page_title")
+    links = pages.toDF(*PAGELINKS.key)
+    ledger = merge_links(links.where("pl_from % 2 = 0"), links.where("pl_from % 2 = 1"), pages, PAGELINKS)
+    assert ledger.where("kept").count() == count
+    assert largest_task_share(ledger) * count < 1200
+
+
 @pytest.fixture(scope="module")
 def hub_dir(tmp_path_factory):
     """A wiki in which a third of the links and memberships have the same source, and a third the same target."""
