@@ -18,14 +18,23 @@ Text reaches the model as units of three kinds:
 - A word codes its bytes after the first, and the space that ends it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from linkdrift.llm.arrays import GOLDEN, byte_layout, offsets_of, places_in_runs, scramble, sigmoid, sorted_distinct
+from linkdrift.llm.arrays import (
+    GOLDEN,
+    byte_layout,
+    offsets_of,
+    places_in_runs,
+    scramble,
+    sigmoid,
+    sorted_codes,
+    sorted_distinct,
+)
 from linkdrift.llm.keyed_table import Entries
 
 SPACE, TAB = b" \t"
@@ -52,6 +61,9 @@ PRIOR_COUNT = 0.1
 MIXER_RATE = 0.06
 MAP_RATE = 0.03
 
+# Counts are looked up for this many keys at a time, so that the arrays stay in the processor's cache.
+CACHED_KEYS = 4096
+
 
 class Events(NamedTuple):
     """Bytes to predict: each one's unit, its value, whether that is a rank, and its context's hash per predictor."""
@@ -100,7 +112,8 @@ class Events(NamedTuple):
 
 def count_bytes(events: Events, occurrences: np.ndarray) -> Entries:
     """Count the events, each as often as its unit occurs."""
-    return Entries.summed(events.keys(), np.tile(occurrences[events.units], PREDICTORS))
+    keys, places = sorted_codes(events.keys())
+    return Entries(keys, np.bincount(places, np.tile(occurrences[events.units], PREDICTORS)).astype(np.int64))
 
 
 def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
@@ -116,24 +129,62 @@ def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
     after = np.searchsorted(keys, found)
     difference = np.minimum(*((found ^ keys.take(at, mode="clip")).view(np.uint64) for at in (after - 1, after)))
     idle_bits = np.maximum(np.frexp(difference)[1] - 1, 0)
-    return Entries.summed(found >> idle_bits << idle_bits, counts.values[places], "stable")
-
-
-def bit_counts(counts: Entries, events: Events, size: int) -> Iterator[tuple[Events, np.ndarray]]:
-    """The events, `size` at a time, with how often a 0 and a 1 came next, per predictor and bit."""
-    keys, places = np.unique(events.keys(), return_inverse=True)
-    totals, table = offsets_of(counts.values), np.empty((len(keys), 8, 2), np.float32)
-    low = totals[np.searchsorted(counts.keys, keys & ~0xFF)]
-    high = totals[np.searchsorted(counts.keys, keys | 0xFF, "right")]
-    for place, shift in enumerate(reversed(range(8))):
-        middle, is_one = totals[np.searchsorted(counts.keys, (keys >> shift | 1) << shift)], keys >> shift & 1
-        table[:, place, 0], table[:, place, 1] = middle - low, high - middle
-        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return Entries.summed(found >> idle_bits << idle_bits, counts.values[places])
+
+
+def bit_counts(
+    counts: Entries, events: Events, size: int, convert: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[Events, np.ndarray]]:
+    """The events, `size` at a time, with how often a 0 and a 1 came next, per predictor and bit.
+
+    `convert` makes two other numbers of these counts, given the bits. It sees each context and byte only once.
+    """
+    keys, places = sorted_codes(events.keys())
+    table = _branch_counts(counts, keys)
+    if convert:
+        table = convert(table, np.unpackbits(keys.astype(np.uint8)[None], axis=0))
+    table = table.T.copy()
     for start in range(0, len(events.units), size):
         part = slice(start, start + size)
         yield events.part(part), table.take(places.reshape(PREDICTORS, -1)[:, part], axis=0).reshape(PREDICTORS, -1, 2)
 
 
+def _branch_counts(counts: Entries, keys: np.ndarray) -> np.ndarray:
+    """The counts of 0 and of 1, at each bit, for each of the sorted `keys`.
+
+    Every bit narrows a range of entries. Most ranges lie wholly on one side of a bit, and only the others are searched.
+    """
+    totals, table = offsets_of(counts.values), np.zeros((2, 8, len(keys)), np.float32)
+    for start in range(0, len(keys) if len(counts.keys) else 0, CACHED_KEYS):
+        some, (zeros, ones) = keys[start : start + CACHED_KEYS], table[:, :, start : start + CACHED_KEYS]
+        first, last = counts.keys.searchsorted([some[0] & ~0xFF, some[-1] | 0xFF]).clip(max=len(counts.keys) - 1)
+        near, sums = counts.keys[first : last + 1], totals[first : last + 2]
+        low, high = near.searchsorted(some & ~0xFF), near.searchsorted(some | 0xFF, "right")
+        for place, shift in enumerate(reversed(range(8))):
+            border = (some >> shift | 1) << shift
+            has_zeros = near.take(low, mode="clip") < border
+            middle = low + has_zeros * (high - low)
+            split = np.flatnonzero(has_zeros & (near.take(high - 1, mode="clip") >= border))
+            middle[split] = near.searchsorted(border[split])
+            before, is_one = sums[middle], some >= border
+            zeros[place], ones[place] = before - sums[low], sums[high] - before
+            low, high = low + is_one * (middle - low), middle + is_one * (high - middle)
+    return table
+
+
+def _evidence(counts: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """Overwrite the counts of 0 and 1 with the log odds of a 1 and the level of their sum."""
+    for zeros, ones in zip(*counts):
+        zeros[:], ones[:] = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), _level(zeros + ones)
+    return counts
+
+
+def _evidence_of_others(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    counts[0] -= 1 - bits
+    counts[1] -= bits
+    return _evidence(counts, bits)
+
+
 @dataclass
 class Mixer:
     """`weights` has a row for each predictor and a column for each gate. `corrections` are the knots of the map."""
@@ -148,7 +199,7 @@ class Mixer:
     def cost(self, counts: Entries, events: Events, unit_count: int) -> np.ndarray:
         """The number of bits that it takes to code each unit."""
         nats = [np.empty(0)]
-        for part, seen in bit_counts(counts, events, 2048):
+        for part, seen in bit_counts(counts, events, 1024, _evidence):
             refined = self._predict(seen, part)[-1]
             nats.append(np.log1p(np.exp(np.where(part.bits(), -refined, refined))).reshape(-1, 8).sum(axis=1))
         return np.bincount(events.units, np.concatenate(nats), unit_count) / np.log(2)
@@ -158,10 +209,9 @@ class Mixer:
 
         Each bit is first taken out of the counts, so that the mixer meets it as it would meet unseen text.
         """
-        for part, seen in bit_counts(counts, events, step):
+        for part, seen in bit_counts(counts, events, step, _evidence_of_others):
             bits = part.bits()
-            others = seen - np.eye(2, dtype=np.float32).take(bits, axis=0)
-            inputs, gates, mixed, knots, nearness, refined = self._predict(others, part)
+            inputs, gates, mixed, knots, nearness, refined = self._predict(seen, part)
             amounts = occurrences[part.units].repeat(8)
             errors = amounts * (bits - sigmoid(mixed))
             pull = np.stack([np.bincount(gates, errors * each, GATES) for each in inputs])
@@ -171,13 +221,12 @@ class Mixer:
             pull += np.bincount(knots + 1, errors * nearness, len(self.corrections))
             _adagrad(self.corrections, effort.corrections, pull, MAP_RATE)
 
-    def _predict(self, counts: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
-        zeros, ones = counts[..., 0], counts[..., 1]
-        inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
-        short, whole = (_level(zeros[row] + ones[row]) for row in (ORDERS.index(3), -1))
+    def _predict(self, evidence: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
+        inputs, levels = evidence[..., 0], evidence[..., 1]
         kinds = events.is_choice.astype(np.intp).repeat(8)
-        gates = (kinds * LEVELS + short) * LEVELS + whole
-        mixed = np.clip((self.weights.take(gates, axis=1) * inputs).sum(axis=0), -LOGIT_LIMIT, LOGIT_LIMIT)
+        gates = kinds * LEVELS**2 + (levels[ORDERS.index(3)] * LEVELS + levels[-1]).astype(np.intp)
+        weighted = (weights.take(gates, mode="wrap") * each for weights, each in zip(self.weights, inputs))
+        mixed = np.clip(sum(weighted), -LOGIT_LIMIT, LOGIT_LIMIT)
         map_rows, below = 256 * kinds + events.partial_bytes().ravel(), np.floor(mixed)
         knots, nearness = KNOTS * map_rows + below.astype(np.intp) + LOGIT_LIMIT, mixed - below
         refined = mixed + (1 - nearness) * self.corrections[knots] + nearness * self.corrections[knots + 1]
@@ -186,7 +235,7 @@ class Mixer:
 
 def _level(counts: np.ndarray) -> np.ndarray:
     """0 for an unseen context, then one level for every threefold count."""
-    return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1).astype(np.intp)
+    return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1)
 
 
 def _adagrad(values: np.ndarray, effort: np.ndarray, pull: np.ndarray, rate: float) -> None:

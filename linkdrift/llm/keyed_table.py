@@ -2,25 +2,30 @@
 
 A task asks once for each distinct key that it needs, so no key is hot. Entries, questions and answers travel in
 short sorted lists. A list holds the first bytes of all its entries, then the second, and so on, which compresses well.
+A shard is a range of keys, so their upper bits must be evenly spread. Neighbours in a list then start alike, and only
+the bits in which a key differs from the one before are stored.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkdrift.llm.arrays import offsets_of, release_memory, scramble
+from linkdrift.llm.arrays import offsets_of, release_memory, sort_order
 from linkdrift.session import shuffle_partitions
-from linkdrift.sources.scratch import materialize
+from linkdrift.sources.scratch import materialize, release_shuffles
 
 # A list goes to `shard` and comes from `sender`.
 LISTS = "shard long, sender long, entries binary"
 LIST_ENTRIES = 512
 
+# Lists are packed and unpacked this many at a time.
+BATCH_LISTS = 128
+
 # The sender of a table's own lists, which sort before all questions.
 _TABLE = -1
 
@@ -32,12 +37,15 @@ class Entries(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def summed(cls, keys: np.ndarray, values: np.ndarray, kind: str | None = None) -> "Entries":
-        """Add up the values of equal keys. The stable `kind` of sort is faster for keys in sorted runs."""
-        order = np.argsort(keys, kind=kind)
+    def summed(cls, keys: np.ndarray, values: np.ndarray) -> "Entries":
+        """Add up the values of equal keys."""
+        if (keys[1:] > keys[:-1]).all():
+            return cls(keys, values)
+        order = sort_order(keys)
         keys, is_first = keys[order], np.ones(len(keys), bool)
         is_first[1:] = keys[1:] != keys[:-1]
-        return cls(keys[is_first], np.add.reduceat(values[order], np.flatnonzero(is_first)))
+        firsts = np.flatnonzero(is_first)
+        return cls(keys[firsts], np.add.reduceat(values[order], firsts))
 
     @classmethod
     def merged(cls, parts: Iterable["Entries"]) -> "Entries":
@@ -46,14 +54,24 @@ class Entries(NamedTuple):
         for part in parts:
             pile.append(part)
             if (room := room - len(part.keys)) < 0:
-                pile = [cls.summed(*map(np.concatenate, zip(*pile)), "stable")]
+                pile = [cls.summed(*map(np.concatenate, zip(*pile)))]
                 room = max(1 << 20, len(pile[0].keys))
-        return cls.summed(*map(np.concatenate, zip(*pile)), "stable")
+        return cls.summed(*map(np.concatenate, zip(*pile)))
 
     @classmethod
     def unpacked(cls, lists: Iterable[pa.Scalar]) -> "Entries":
-        planes = (np.frombuffer(each.as_buffer(), np.uint8).reshape(16, -1) for each in lists)
-        return cls.merged(cls(*each.T.copy().view("<i8").T) for each in planes)
+        """The sum of any lists."""
+        return cls.merged(cls(*_unpack(some)) for some in batched(lists, BATCH_LISTS))
+
+    @classmethod
+    def answered(cls, answers: pa.Table) -> "Entries":
+        """All that a table answered to one sender. Its shards share no key, so their lists are only put in order."""
+        lists = sorted(answers["entries"], key=lambda each: _planes(each)[:8, 0].copy().view("<i8")[0])
+        entries, start = np.empty((2, sum(_planes(each).shape[1] for each in lists)), np.int64), 0
+        for part in map(_unpack, batched(lists, BATCH_LISTS)):
+            entries[:, start : start + part.shape[1]] = part
+            start += part.shape[1]
+        return cls(*entries)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or 0. Sorted keys are found fastest."""
@@ -67,18 +85,22 @@ class Entries(NamedTuple):
         values = self.get(keys)
         return Entries(keys[values != 0], values[values != 0])
 
-    def packed(self, shard: int, sender: int) -> pa.RecordBatch:
-        rows = np.column_stack(self).astype("<i8", copy=False).view(np.uint8)
-        lists = [rows[start : start + LIST_ENTRIES].T.tobytes() for start in range(0, len(rows), LIST_ENTRIES)]
-        address = {"shard": np.full(len(lists), shard), "sender": np.full(len(lists), sender)}
-        return pa.record_batch({**address, "entries": pa.array(lists, pa.binary())})
+    def packed(self, shards: int | np.ndarray, sender: int) -> Iterator[pa.RecordBatch]:
+        """Lists for one shard, or for the shard that is given for each entry."""
+        shards = np.broadcast_to(shards, self.keys.shape)
+        for start in range(0, len(shards), BATCH_LISTS * LIST_ENTRIES):
+            part = slice(start, start + BATCH_LISTS * LIST_ENTRIES)
+            keys, homes = self.keys[part], shards[part]
+            firsts = np.union1d(np.arange(0, len(keys), LIST_ENTRIES), np.flatnonzero(np.diff(homes)) + 1)
+            rows = np.column_stack([keys ^ np.roll(keys, 1), self.values[part]]).astype("<i8", copy=False)
+            rows[firsts, 0] = keys[firsts]
+            lists = [rows[first:stop].view(np.uint8).T.tobytes() for first, stop in pairwise([*firsts, len(keys)])]
+            address = {"shard": homes[firsts].astype(np.int64), "sender": np.full(len(lists), sender)}
+            yield pa.record_batch({**address, "entries": pa.array(lists, pa.binary())})
 
     def dealt(self, shards: int, sender: int) -> Iterator[pa.RecordBatch]:
-        """Lists for each shard of a table. Keys that differ only in their lowest byte stay together."""
-        homes = (scramble((self.keys >> 8).view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-        bounds = offsets_of(np.bincount(homes, minlength=shards))
-        for shard, places in enumerate(np.split(np.argsort(homes, kind="stable"), bounds[1:-1])):
-            yield Entries(self.keys[places], self.values[places]).packed(shard, sender)
+        """Lists for each shard of a table. Keys that differ only in their lower half stay together."""
+        return self.packed((((self.keys >> 32) + 2**31) * shards >> 32).astype(np.min_scalar_type(shards)), sender)
 
 
 @dataclass(frozen=True)
@@ -89,12 +111,9 @@ class KeyedTable:
     @classmethod
     def add_up(cls, lists: DataFrame, shards: int) -> "KeyedTable":
         """Save the sums of the entries that were dealt to this many shards."""
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (shard,), entries in _gathered(batches, "shard"):
-                yield entries.packed(shard, _TABLE)
-
-        return cls(materialize(_in_order(lists, shards).mapInArrow(add, LISTS)), shards)
+        table = cls(materialize(map_sums(lists, shards, lambda shard, sums: sums.packed(shard, _TABLE), LISTS)), shards)
+        release_shuffles(lists.sparkSession)
+        return table
 
     def answers(self, questions: DataFrame, reply: Callable[[Entries, np.ndarray], Entries]) -> DataFrame:
         """Address to each sender what `reply` makes of a shard of this table and the keys that it dealt there."""
@@ -105,11 +124,38 @@ class KeyedTable:
                 if sender == _TABLE:
                     held = {shard: entries}
                 elif shard in held:
-                    yield reply(held[shard], entries.keys).packed(sender, shard)
+                    yield from reply(held[shard], entries.keys).packed(sender, shard)
 
         return _in_order(self.lists.unionByName(questions), self.shards).mapInArrow(answer, LISTS)
 
 
+def map_sums(
+    lists: DataFrame, shards: int, work: Callable[[int, Entries], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The batches that `work` makes of each shard's number and the sums of the entries that were dealt to it."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (shard,), entries in _gathered(batches, "shard"):
+            yield from work(shard, entries)
+
+    return _in_order(lists, shards).mapInArrow(add, schema)
+
+
+def _planes(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(16, -1)
+
+
+def _unpack(lists: Iterable[pa.Scalar]) -> np.ndarray:
+    """The keys and the values of the lists, end to end."""
+    planes = [_planes(each) for each in lists]
+    sizes = np.array([each.shape[1] for each in planes])
+    rows = np.empty((sizes.sum(), 2), "<i8")
+    np.concatenate([each.T for each in planes], out=rows.view(np.uint8))
+    chained = np.bitwise_xor.accumulate(np.append(0, rows[:, 0]))
+    rows[:, 0] = chained[1:] ^ chained[offsets_of(sizes)[:-1]].repeat(sizes)
+    return rows.T
+
+
 def _in_order(lists: DataFrame, shards: int) -> DataFrame:
     tasks = min(shards, shuffle_partitions(lists.sparkSession))
     return lists.repartitionById(tasks, lists["shard"].cast("int")).sortWithinPartitions("shard", "sender")

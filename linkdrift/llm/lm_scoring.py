@@ -3,9 +3,10 @@
 Both see a text as its words, with A-Z lower-cased, followed by an end token. The model names a word by its rank
 if it often follows the word before, and spells it otherwise. Its contexts lie within units (see `context_mixing`),
 so the corpus is reduced to the exact count of every distinct unit. Bit counts, online training and coding all run
-on that table, spread over the cluster, and the cost of a text is the sum over its units. The frequent units are
-broadcast, up to a fixed number, and only the rare ones are joined. That leaves no hot key in the join, and texts
-are shuffled only if there are too many repeated pairs of words to broadcast (see `successors`).
+on that table, spread over the cluster, and the cost of a text is the sum over its units. A choice is counted and
+looked up by the pair of words that it names. Of the other units the frequent ones are broadcast, up to a fixed
+number, and only the rare ones are joined. That leaves no hot key in the join, and texts are shuffled only if there
+are too many repeated pairs of words to broadcast (see `successors`).
 
 The counts of all contexts stay on the cluster too. Each shard of units fetches just those that its own bytes need.
 """
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, offsets_of
+from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, offsets_of, sort_order
 from linkdrift.llm.context_mixing import (
     CHOICE_BYTES,
     ESCAPE,
@@ -38,7 +39,7 @@ from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count, shard_of, use_small_batches
 from linkdrift.llm.successors import Ranks, Successors, preceding, split_tokens
 from linkdrift.operators.skew import lookup_join
-from linkdrift.sources.scratch import Saved, materialize
+from linkdrift.sources.scratch import Saved, materialize, release_shuffles
 
 # Bytes of text that are reduced to their distinct units at a time.
 TEXT_BYTES = 5 * 1024 * 1024
@@ -63,40 +64,39 @@ _SUMS = f"n_tokens long, n_bytes long, n_known long, log_counts double, cost lon
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `units` of the training texts with their counts and costs, and the model that prices any other."""
+    """The `units` of the training texts with their counts and costs, and the model that prices any other.
+
+    In place of a pair's rank, `choice_costs` holds one more than the cost of naming it. For a word's list of
+    successors, it holds one more than the cost of saying that the next word is not among them.
+    """
 
     units: DataFrame
     tokens: int
     distinct_tokens: int
-    successors: Successors
+    choice_costs: Successors
     contexts: KeyedTable
     mixer: Mixer
 
     @classmethod
     def train(cls, docs: DataFrame) -> "LanguageModel":
         """Learn from the whole `text` of every row. The tables of units, contexts and ranked pairs have no bound."""
-        use_small_batches(docs.sparkSession)
-        texts = docs.select(whole_text().alias("text"))
-        successors = Successors.learn(texts)
-        counts = successors.map_texts(texts, _count_units, _UNITS)
-        units = Saved(
-            counts.groupBy("unit").agg(F.sum("tokens").alias("tokens"), F.sum("coded").alias("coded")),
-            tokens=F.sum("tokens"),
-            distinct_tokens=F.count_if(F.col("tokens") > 0),
-            size=F.sum(F.length("unit")),
-        )
+        use_small_batches(spark := docs.sparkSession)
+        units = _training_units(docs.select(whole_text().alias("text")))
         sharded, shards = _sharded(units)
-        context_shards = shard_count(docs.sparkSession, units.metrics["size"] or 0, UNFOLDED_BYTES, SHARD_BYTES)
+        context_shards = shard_count(spark, units.metrics["size"] or 0, UNFOLDED_BYTES, SHARD_BYTES)
         counted = Saved(_count_contexts(sharded, context_shards))
         contexts = KeyedTable.add_up(counted.rows, context_shards)
         answers = counted.replace(contexts.answers(counted.rows, counts_for))
+        release_shuffles(spark)
         informed = _with_counts(sharded, answers.rows, shards)
         mixer = _train_mixer(informed)
         priced = _priced(informed, mixer)
         answers.discard()
         units.discard()
+        release_shuffles(spark)
+        costs = priced.dropna(subset="key").selectExpr("key", "cost + 1 AS value", "greatest(coded, 1) AS count")
         tokens, distinct_tokens = units.metrics["tokens"] or 0, units.metrics["distinct_tokens"]
-        return cls(priced, tokens, distinct_tokens, successors, contexts, mixer)
+        return cls(priced, tokens, distinct_tokens, Successors.of(Saved(costs)), contexts, mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for every row of `docs`, also with a null or repeated `doc_id`.
@@ -107,21 +107,24 @@ class LanguageModel:
         8 bits for every byte. Texts of any length are scored whole, and equal texts score the same. Other columns
         are ignored, whatever their names, and no rows give no rows.
         """
-        short = self.units.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
+        spelled = self.units.where(F.col("key").isNull()).drop("key")
+        short = spelled.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
         table = most_frequent(short, F.greatest("tokens", "coded"), MAX_BROADCAST_UNITS).drop_columns("coded")
         frequent = docs.sparkSession.sparkContext.broadcast(table)
         texts = docs.select("doc_id", whole_text().alias("text"))
 
-        def add_up(batch: pa.RecordBatch, ranks: Ranks) -> Iterator[pa.RecordBatch]:
+        def add_up(batch: pa.RecordBatch, choice_costs: Ranks) -> Iterator[pa.RecordBatch]:
             for part in chunks(batch["text"], TEXT_BYTES):
-                sums = _add_up(*_units(batch["text"][part], ranks), frequent.value)
+                sums = _add_up(split_tokens(batch["text"][part]), choice_costs, frequent.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "sums": sums})
 
-        summed = self.successors.map_texts(texts, add_up, f"{texts.schema[:1].toDDL()}, sums struct<{_SUMS}>")
-        rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
+        def save(summed: DataFrame) -> DataFrame:
+            return materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
+
+        rows = self.choice_costs.map_texts(texts, add_up, f"{texts.schema[:1].toDDL()}, sums struct<{_SUMS}>", save)
 
         uses = rows.select("row", F.inline("rare"))
-        priced = self.units.unionByName(self._unseen(uses))
+        priced = spelled.unionByName(self._unseen(uses, spelled))
         seen = F.col("seen")
         rare = lookup_join(uses, priced.select("unit", F.col("tokens").alias("seen"), "cost"), ["unit"], "left").select(
             "row",
@@ -142,15 +145,40 @@ class LanguageModel:
             (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
-    def _unseen(self, uses: DataFrame) -> DataFrame:
-        """Rows like those of `units` for the units that are used but were not in the training texts."""
-        new = uses.select("unit").distinct().join(self.units, "unit", "left_anti")
-        units = Saved(new.selectExpr("unit", "0L AS tokens", "0L AS coded"), size=F.sum(F.length("unit")))
+    def _unseen(self, uses: DataFrame, known: DataFrame) -> DataFrame:
+        """Rows like the `known` ones for the units that are used but were not in the training texts."""
+        new = uses.select("unit").join(known, "unit", "left_anti").distinct()
+        blank = new.selectExpr("unit", "0L AS tokens", "0L AS coded", "bigint(NULL) AS key")
+        units = Saved(blank, size=F.sum(F.length("unit")))
         sharded, shards = _sharded(units)
         answers = self.contexts.answers(_count_contexts(sharded, self.contexts.shards), counts_for)
         priced = _priced(_with_counts(sharded, answers, shards), self.mixer)
         units.discard()
-        return priced
+        return priced.drop("key")
+
+
+def _training_units(texts: DataFrame) -> Saved:
+    """Every distinct unit with its counts. A choice also has the `key` of its pair or list among the successors."""
+    successors = Successors.learn(texts)
+    of_lists, of_pairs = (
+        successors.entries.rows.where(which).drop("value").mapInArrow(_ranked_choices, f"{_UNITS}, key long")
+        for which in ("rank = 0", "rank > 0")
+    )
+
+    def save(counts: DataFrame) -> Saved:
+        sums = F.sum("tokens").alias("tokens"), F.sum("coded").alias("coded"), F.max("key").alias("key")
+        from_texts = counts.unionByName(of_lists, allowMissingColumns=True).groupBy("unit").agg(*sums)
+        return Saved(
+            from_texts.unionByName(of_pairs),
+            tokens=F.sum("tokens"),
+            distinct_tokens=F.count_if(F.col("tokens") > 0),
+            size=F.sum(F.when(F.greatest("tokens", "coded") > 0, F.length("unit"))),
+        )
+
+    units = successors.map_texts(texts, _count_units, _UNITS, save)
+    successors.entries.discard()
+    successors.frequent.destroy()
+    return units
 
 
 def _sharded(units: Saved) -> tuple[GroupedData, int]:
@@ -162,7 +190,7 @@ def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
     """What each shard of units adds to the counts. Its keys are also all that the shard needs to ask for."""
 
     def count_shard(rows: pa.Table) -> pa.Table:
-        counts = Entries.merged(count_bytes(events, occurrences) for events, occurrences in _unfolded(rows))
+        counts = Entries.merged(count_bytes(events, occurrences) for events, occurrences in _unfolded(_alike(rows)))
         return pa.Table.from_batches(counts.dealt(context_shards, rows["shard"][0].as_py()))
 
     return units.applyInArrow(count_shard, LISTS)
@@ -176,7 +204,7 @@ def _train_mixer(units: PandasCogroupedOps) -> Mixer:
     """Each shard is a random part of the units and trains a mixer of its own. The mixers are then averaged."""
 
     def learn_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, counts = rows.filter(pc.greater(rows["coded"], 0)), Entries.unpacked(answers["entries"])
+        rows, counts = rows.filter(pc.greater(rows["coded"], 0)), Entries.answered(answers)
         mixer, effort = Mixer.untrained(), Mixer.untrained()
         step_bytes = max(16, pc.sum(pc.binary_length(rows["unit"]), min_count=0).as_py() // STEPS)
         for events, occurrences in _unfolded(rows.sort_by([("turn", "ascending"), ("unit", "ascending")])):
@@ -193,6 +221,13 @@ def _train_mixer(units: PandasCogroupedOps) -> Mixer:
     return mixer
 
 
+def _alike(rows: pa.Table) -> pa.Table:
+    """Bring units that start alike together, so that fewer distinct contexts are unfolded at a time."""
+    data, bounds = byte_layout(rows["unit"].combine_chunks())
+    heads = data.take(bounds[:-1, None] + np.arange(4), mode="clip").view(">i4").ravel()
+    return rows.take(sort_order(heads.astype(np.int64) << 32))
+
+
 def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
     for part in chunks(rows["unit"], UNFOLDED_BYTES):
         yield Events.of(rows["unit"][part].combine_chunks()), rows["coded"][part].to_numpy()
@@ -200,30 +235,28 @@ def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
 
 def _priced(units: PandasCogroupedOps, mixer: Mixer) -> DataFrame:
     def price_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = Entries.unpacked(answers["entries"])
+        rows, counts = _alike(rows), Entries.answered(answers)
         bits = np.concatenate([mixer.cost(counts, events, len(coded)) for events, coded in _unfolded(rows)])
         costs = pa.array(np.rint(bits * BIT_PARTS).astype(np.int64))
-        return rows.select(["unit", "tokens", "coded"]).append_column("cost", costs)
+        return rows.select(["unit", "tokens", "coded", "key"]).append_column("cost", costs)
 
-    return materialize(units.applyInArrow(price_shard, f"{_UNITS}, cost long"))
+    return materialize(units.applyInArrow(price_shard, f"{_UNITS}, key long, cost long"))
 
 
-def _units(texts: pa.Array, known: Ranks) -> tuple[Words, Words]:
-    """The tokens of the texts, and the units that code them. Both refer to one list of distinct units."""
-    tokens = split_tokens(texts)
-    hash_before, listed, ranks = known.of(tokens)
-    chosen, spelled = listed > 0, ranks == 0
-    choices = _choices(hash_before[chosen], listed[chosen], ranks[chosen])
+def _spelling(tokens: Words, spelled: np.ndarray) -> tuple[Words, Words]:
+    """The tokens, and the units that code those at the `spelled` places. Both refer to one list of distinct units."""
     junctions = _as_units(_junctions(tokens)[spelled], JUNCTION_BYTES)
+    tokens_and_junctions = tokens._replace(distinct=pa.concat_arrays([tokens.distinct, junctions.dictionary]))
+    codes = np.append(tokens.codes[spelled], junctions.indices.to_numpy() + len(tokens.distinct))
+    return tokens_and_junctions, tokens_and_junctions._replace(codes=codes, rows=np.tile(tokens.rows[spelled], 2))
+
 
-    distinct = pa.concat_arrays([tokens.distinct, junctions.dictionary, choices.dictionary])
-    codes = [
-        tokens.codes[spelled],
-        junctions.indices.to_numpy() + len(tokens.distinct),
-        choices.indices.to_numpy() + len(tokens.distinct) + len(junctions.dictionary),
-    ]
-    rows = np.concatenate([tokens.rows[which] for which in (spelled, spelled, chosen)])
-    return tokens._replace(distinct=distinct), Words(distinct, np.concatenate(codes), rows, len(texts))
+def _ranked_choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The choice for each entry of the successors. How often rank 0 is coded is left to be counted in the texts."""
+    for batch in batches:
+        hashes, listed, ranks, counts = (batch[name].to_numpy() for name in ("first", "listed", "rank", "count"))
+        units, coded = _choices(hashes, listed, ranks).dictionary_decode(), counts * (ranks > 0)
+        yield pa.record_batch({"unit": units, "tokens": np.zeros_like(coded), "coded": coded, "key": batch["key"]})
 
 
 def _choices(hashes: np.ndarray, listed: np.ndarray, ranks: np.ndarray) -> pa.DictionaryArray:
@@ -257,14 +290,23 @@ def _as_units(numbers: np.ndarray, width: int) -> pa.DictionaryArray:
     return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data.ravel(), width * np.arange(len(data) + 1)))
 
 
-def _count_units(batch: pa.RecordBatch, ranks: Ranks) -> Iterator[pa.RecordBatch]:
+def _count_units(batch: pa.RecordBatch, known: Ranks) -> Iterator[pa.RecordBatch]:
     for part in chunks(batch["text"], TEXT_BYTES):
-        tokens, coded = _units(batch["text"][part], ranks)
+        tokens = split_tokens(batch["text"][part])
+        hash_before, listed, ranks = known.of(tokens)
+        tokens, coded = _spelling(tokens, np.flatnonzero(ranks == 0))
         yield pa.record_batch({"unit": tokens.distinct, "tokens": tokens.occurrences(), "coded": coded.occurrences()})
+        unlisted = np.flatnonzero((listed > 0) & (ranks == 0))
+        choices = _choices(hash_before[unlisted], listed[unlisted], ranks[unlisted])
+        counts = np.bincount(choices.indices.to_numpy())
+        yield pa.record_batch({"unit": choices.dictionary, "tokens": np.zeros_like(counts), "coded": counts})
 
 
-def _add_up(tokens: Words, coded: Words, frequent: pa.Table) -> pa.Array:
-    """Per text, its sizes, its sums over the `frequent` units, and how often it uses each other unit."""
+def _add_up(tokens: Words, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
+    """Per text, its sizes, its sums over its choices and the `frequent` units, and how often it uses each other."""
+    _, of_list, of_pair = choice_costs.of(tokens)
+    chosen = np.bincount(tokens.rows, np.where(of_pair, of_pair, of_list) - (of_list > 0))
+    tokens, coded = _spelling(tokens, np.flatnonzero(of_pair == 0))
     places = pc.index_in(tokens.distinct, frequent["unit"])
     seen, costs = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("tokens", "cost"))
     sums = {
@@ -272,7 +314,7 @@ def _add_up(tokens: Words, coded: Words, frequent: pa.Table) -> pa.Array:
         "n_bytes": tokens.total(pc.binary_length(tokens.distinct).to_numpy() + 1).astype(np.int64),
         "n_known": tokens.total(seen > 0).astype(np.int64),
         "log_counts": tokens.total(np.log10(seen + 1)),
-        "cost": coded.total(costs).astype(np.int64),
+        "cost": (chosen + coded.total(costs)).astype(np.int64),
         "rare": _rare_uses(tokens, coded, places.is_null().to_numpy(zero_copy_only=False)),
     }
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))

@@ -2,8 +2,8 @@
 
 A word is known here by a 24-bit hash, and a pair of neighbours by the two hashes side by side. Every pair of
 every text is counted. Most occur once, so tasks hand them on in sorted lists rather than as single rows.
-A list holds the first bytes of all its entries, then the second, and so on, which the shuffle compresses well.
 Every repeated pair gets a rank. The frequent ones are broadcast, and the others are joined to the texts that use them.
+A bitmap of those others spares the texts from asking for most of the pairs that have no rank.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 from linkdrift.llm.arrays import (
     GOLDEN,
     Words,
-    binary_array,
     byte_layout,
     chunks,
-    offsets_of,
     places_in_runs,
     scramble,
+    sorted_codes,
     sorted_distinct,
     split_words,
 )
-from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
-from linkdrift.llm.shards import by_shard, most_frequent, shard_count
-from linkdrift.sources.scratch import Saved, materialize
+from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, map_sums
+from linkdrift.llm.shards import most_frequent, shard_count
+from linkdrift.sources.scratch import Saved, materialize, release_shuffles
 
 # Stands before the first word of a text and after the last. As a token, it is the end.
 BOUNDARY = b"\n"
@@ -43,56 +42,77 @@ MIN_OCCURRENCES = 3
 MAX_BROADCAST_ENTRIES = 4_000_000
 SHARD_ENTRIES = 1_000_000
 
+# The size of the bitmap. A fuller one lets more needless questions through, which changes no result either.
+MARKS_PER_ENTRY = 16
+MAX_MARKS = 1 << 28
+
 # Bytes of text whose pairs one task adds up at a time.
 MIN_SHARD_BYTES = 4 * 1024 * 1024
 MAX_SHARD_BYTES = 16 * 1024 * 1024
 
-_ENTRY = np.dtype([("pair", "<i8"), ("count", "<i4")])
-
 
 @dataclass(frozen=True)
 class Successors:
     """The place, from 1, of each pair among those with the same first word, and the length of each such list.
 
-    The `rare` entries are those beyond the broadcast, if there are any.
+    The `rare` ones of the `entries` are those beyond the broadcast, if there are any. Each sets a bit of `marks`.
     """
 
+    entries: Saved
     frequent: Broadcast
     rare: KeyedTable | None
+    marks: Broadcast | None
 
     @classmethod
     def learn(cls, texts: DataFrame) -> "Successors":
         """Count the pairs of the column `text`, which has no nulls, and rank all that are repeated."""
         spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = shard_count(spark, size, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
-        lists = texts.mapInArrow(partial(_count_pairs, shards), "shard int, entries binary")
-        ranked = Saved(_ranked(by_shard(lists, shards).applyInArrow(_repeated_pairs, "pair long, count long")))
-        table, rare = most_frequent(ranked.rows, F.col("count"), MAX_BROADCAST_ENTRIES), None
-        if len(table) < ranked.count:
-            others = ranked.rows.where(F.col("count") < pc.min(table["count"]).as_py() if len(table) else F.lit(True))
-            shards = shard_count(spark, ranked.count - len(table), SHARD_ENTRIES // 100, SHARD_ENTRIES)
-            rare = KeyedTable.add_up(others.mapInArrow(partial(_deal_entries, shards), LISTS), shards)
-        ranked.discard()
-        return cls(spark.sparkContext.broadcast(tuple(_entries(table))), rare)
+        lists = texts.mapInArrow(partial(_count_pairs, shards), LISTS)
+        return cls.of(Saved(_ranked(map_sums(lists, shards, _repeated_pairs, "pair long, count long"))))
 
-    def map_texts(self, texts: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The batches that `work` makes of each batch of rows and the ranks of all pairs in its column `text`."""
-        frequent = self.frequent
+    @classmethod
+    def of(cls, entries: Saved) -> "Successors":
+        """Look up a positive `value` by the `key` of each pair and list. `count` says how often it is needed."""
+        rows, spark = entries.rows.select("key", "value", "count"), entries.rows.sparkSession
+        table, rare, marks = most_frequent(rows, F.col("count"), MAX_BROADCAST_ENTRIES), None, None
+        if left := entries.count - len(table):
+            others = rows.where(F.col("count") < pc.min(table["count"]).as_py() if len(table) else F.lit(True))
+            shards = shard_count(spark, left, SHARD_ENTRIES // 10, SHARD_ENTRIES)
+            rare = KeyedTable.add_up(others.mapInArrow(partial(_deal_entries, shards), LISTS), shards)
+            marks = spark.sparkContext.broadcast(_marks(rare, min(MARKS_PER_ENTRY * left, MAX_MARKS)))
+        return cls(entries, spark.sparkContext.broadcast(tuple(_entries(table))), rare, marks)
+
+    def map_texts[T](
+        self,
+        texts: DataFrame,
+        work: Callable[..., Iterator[pa.RecordBatch]],
+        schema: str,
+        save: Callable[[DataFrame], T] = materialize,
+    ) -> T:
+        """`save` what `work` makes of each batch of rows and the ranks of all pairs in its column `text`."""
+        spark, frequent = texts.sparkSession, self.frequent
 
         def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from work(batch, Ranks([Entries(*frequent.value)]))
 
         def work_with_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            ranks = Ranks([Entries(*frequent.value), Entries.unpacked(answers["entries"])])
-            return pa.Table.from_batches(made for batch in rows.to_batches() for made in work(batch, ranks))
+            ranks = Ranks([Entries(*frequent.value), Entries.answered(answers)])
+            batches = rows.combine_chunks().to_batches()
+            return pa.Table.from_batches(made for batch in batches for made in work(batch, ranks))
 
         if self.rare is None:
-            return texts.mapInArrow(work_in_place, schema)
-        numbered = materialize(texts.mapInArrow(_number_chunks, texts.selectExpr("*", "0L AS shard").schema))
-        questions = numbered.mapInArrow(partial(_ask, frequent, self.rare.shards), LISTS)
+            return save(texts.mapInArrow(work_in_place, schema))
+        numbered = Saved(texts.mapInArrow(_number_chunks, texts.selectExpr("*", "0L AS shard").schema))
+        questions = numbered.rows.mapInArrow(partial(_ask, self.marks, self.rare.shards), LISTS)
         answers = self.rare.answers(questions, Entries.among)
-        return numbered.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(work_with_answers, schema)
+        saved = save(
+            numbered.rows.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(work_with_answers, schema)
+        )
+        numbered.discard()
+        release_shuffles(spark)
+        return saved
 
 
 @dataclass(frozen=True)
@@ -108,7 +128,7 @@ class Ranks:
         return hashes[before], listed[before], ranks
 
     def _get(self, keys: np.ndarray) -> np.ndarray:
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = sorted_codes(keys)
         return sum(part.get(distinct) for part in self.parts)[places]
 
 
@@ -134,20 +154,30 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 
 def _keys(tokens: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each distinct token's list, which is odd and so no pair, and the pair that each token ends."""
-    return hashes << 32 | 1, hashes[preceding(tokens)] << 32 | hashes[tokens.codes]
+    """The key of each distinct token's list, which is odd and so no pair's, and of the pair that each token ends."""
+    return hashes << 32 | 1, _folded(hashes[preceding(tokens)] << 32 | hashes[tokens.codes])
+
+
+def _folded(pairs: np.ndarray) -> np.ndarray:
+    """Turn pairs into keys, or back. Both words make up a key's upper half, so no word's pairs crowd one shard."""
+    return pairs ^ pairs << 32
 
 
 def _ranked(repeated: DataFrame) -> DataFrame:
-    """The `key` and `value` of every entry. A list has the `count` of its commonest pair."""
-    first = F.shiftright("pair", 32)
-    in_order = Window.partitionBy(first).orderBy(F.desc("count"), "pair")
+    """The `key` and `value` of every entry, with the hash of its `first` word and how many are `listed` after that.
+
+    A list has `rank` 0 and the `count` of its commonest pair.
+    """
+    pair, first = F.col("pair"), F.shiftrightunsigned("pair", 32)
+    in_order = Window.partitionBy(first).orderBy(F.desc("count"), pair)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = repeated.withColumns({"rank": F.row_number().over(in_order), "listed": F.count("*").over(whole)})
-    of_pair = F.struct(F.col("pair").alias("key"), F.col("rank").cast("long").alias("value"))
-    of_list = F.struct((F.shiftleft(first, 32) + 1).alias("key"), F.col("listed").alias("value"))
-    entries = F.when(F.col("rank") == 1, F.array(of_pair, of_list)).otherwise(F.array(of_pair))
-    return placed.select("count", F.inline(entries))
+    placed = repeated.withColumns({"place": F.row_number().over(in_order), "listed": F.count("*").over(whole)})
+    ranks = F.when(F.col("place") == 1, F.lit([0, 1])).otherwise(F.array("place")).cast("array<long>")
+    is_list = F.col("rank") == 0
+    key = F.when(is_list, F.shiftleft(first, 32) + 1).otherwise(pair.bitwiseXOR(F.shiftleft(pair, 32)))
+    value = F.when(is_list, F.col("listed")).otherwise(F.col("rank"))
+    entries = placed.withColumn("rank", F.explode(ranks))
+    return entries.select(key.alias("key"), value.alias("value"), "count", first.alias("first"), "listed", "rank")
 
 
 def _entries(rows: pa.Table | pa.RecordBatch) -> Entries:
@@ -159,60 +189,52 @@ def _deal_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield from _entries(batch).dealt(shards, 0)
 
 
+def _mark_places(keys: np.ndarray, size: int) -> np.ndarray:
+    """Each key's bit among `size`. The upper bits choose the byte, so the keys of a shard mark one stretch."""
+    return ((keys >> 32) + 2**31 | keys >> 8 & 0xFF) * (size // 8) >> 32 << 3 | (keys >> 16 ^ keys >> 40) & 7
+
+
+def _marks(table: KeyedTable, size: int) -> np.ndarray:
+    """A bitmap of `size` bits, in which that of every key of the table is set."""
+
+    def mark(_: int, entries: Entries) -> Iterator[pa.RecordBatch]:
+        places = _mark_places(entries.keys, size)
+        start = places.min() // 8
+        bits = np.zeros(places.max() - 8 * start + 1, bool)
+        bits[places - 8 * start] = True
+        yield pa.record_batch({"start": [start], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    marks = np.zeros(size // 8, np.uint8)
+    for start, bits in map_sums(table.lists, table.shards, mark, "start long, bits binary").collect():
+        marks[start : start + len(bits)] |= np.frombuffer(bits, np.uint8)
+    return marks
+
+
 def _number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (batch[part] for batch in batches for part in chunks(batch["text"], MIN_SHARD_BYTES))
     for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
         yield rows.append_column("shard", pa.array(np.full(len(rows), number)))
 
 
-def _ask(frequent: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of texts, the distinct keys that it needs and the broadcast lacks."""
+def _ask(marks: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts, the distinct keys that it needs and that may be among the rare ones."""
     for batch in batches:
         for sender in batch["shard"].unique():
             tokens = split_tokens(batch["text"].filter(pc.equal(batch["shard"], sender)))
-            keys = sorted_distinct(np.concatenate(_keys(tokens, _hashes(tokens.distinct))))
-            missing = keys[Entries(*frequent.value).get(keys) == 0]
-            yield from Entries(missing, np.zeros_like(missing)).dealt(shards, sender.as_py())
+            keys = np.concatenate(_keys(tokens, _hashes(tokens.distinct)))
+            places = _mark_places(keys, 8 * len(marks.value))
+            wanted = sorted_distinct(keys[marks.value[places >> 3] >> (places & 7) & 1 == 1])
+            yield from Entries(wanted, np.zeros_like(wanted)).dealt(shards, sender.as_py())
 
 
 def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"], MIN_SHARD_BYTES):
             tokens = split_tokens(batch["text"][part])
-            hashes = _hashes(tokens.distinct)
-            pairs, counts = np.unique(hashes[preceding(tokens)] << 32 | hashes[tokens.codes], return_counts=True)
-            homes = (scramble(pairs.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-            entries = np.rec.fromarrays([pairs, counts], _ENTRY).take(np.argsort(homes, kind="stable"))
-            used, sizes = np.unique(homes, return_counts=True)
-            yield pa.record_batch({"shard": used.astype(np.int32), "entries": _packed(entries, sizes)})
-
-
-def _byte_places(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each byte of an entry, where it lies for every entry of consecutive lists with these numbers of entries."""
-    first, step = _ENTRY.itemsize * offsets_of(sizes)[:-1].repeat(sizes) + places_in_runs(sizes), sizes.repeat(sizes)
-    return (first + byte * step for byte in range(_ENTRY.itemsize))
+            _, keys = _keys(tokens, _hashes(tokens.distinct))
+            yield from Entries(*np.unique(keys, return_counts=True)).dealt(shards, 0)
 
 
-def _packed(entries: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    data, entry_bytes = np.empty(entries.nbytes, np.uint8), np.frombuffer(entries, np.uint8)
-    for byte, places in enumerate(_byte_places(sizes)):
-        data[places] = entry_bytes[byte :: _ENTRY.itemsize]
-    return binary_array(data, _ENTRY.itemsize * offsets_of(sizes))
-
-
-def _unpacked(lists: pa.Array) -> np.ndarray:
-    data, bounds = byte_layout(lists)
-    columns = [data[places] for places in _byte_places(np.diff(bounds) // _ENTRY.itemsize)]
-    return np.column_stack(columns).view(_ENTRY).ravel()
-
-
-def _repeated_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the lists of one shard batch by batch, so that a pair that is in all of them is still held once."""
-    pairs, counts = np.empty((2, 0), np.int64)
-    for batch in batches:
-        entries = _unpacked(batch["entries"])
-        pairs, counts = np.append(pairs, entries["pair"]), np.append(counts, entries["count"])
-        order = np.argsort(pairs, kind="stable")
-        firsts = np.append(0, np.flatnonzero(np.diff(pairs[order])) + 1)
-        pairs, counts = pairs[order[firsts]], np.add.reduceat(counts[order], firsts)
-    yield pa.record_batch({"pair": pairs, "count": counts}).filter(counts >= MIN_OCCURRENCES)
+def _repeated_pairs(_: int, counts: Entries) -> Iterator[pa.RecordBatch]:
+    repeated = counts.values >= MIN_OCCURRENCES
+    yield pa.record_batch({"pair": _folded(counts.keys[repeated]), "count": counts.values[repeated]})

@@ -89,6 +89,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps. It keeps them until the application's JVM is collected."""
+    spark._jvm.System.gc()
+
+
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, scratch_root(spark), label)
     _scoped_folders.get([]).append(folder)

@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linkdrift.llm import lm_scoring
 from linkdrift.llm.context_mixing import Events, Mixer, bit_counts, count_bytes, counts_for
+from linkdrift.llm.keyed_table import Entries, KeyedTable
 from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel, _choices
 from linkdrift.llm.successors import MIN_OCCURRENCES, Successors, split_tokens
 from tests.llm.corpora import documents, prose, words
@@ -115,6 +117,48 @@ def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, at_sc
     assert_same_rows(scores(at_scale, other, ODD), expected)
 
 
+def test_ranked_pairs_are_priced_without_joining_a_row_for_each_use(spark, model, monkeypatch):
+    expected, join, joined = scores(spark, model, TRAINING), lm_scoring.lookup_join, []
+
+    def recording(uses, *others):
+        joined.extend(row.unit for row in uses.collect())
+        return join(uses, *others)
+
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCAST_UNITS", 0)
+    monkeypatch.setattr(lm_scoring, "lookup_join", recording)
+    assert_same_rows(scores(spark, model, TRAINING), expected)
+    assert b"fox" in joined and not any(b"\t" in unit for unit in joined)
+
+
+def test_texts_ask_for_few_of_the_pairs_that_have_no_rank(spark, monkeypatch):
+    answers, asked = KeyedTable.answers, []
+
+    def recording(table, questions, reply):
+        asked.extend(Entries.unpacked(questions.toArrow()["entries"]).keys)
+        return answers(table, questions, reply)
+
+    def ranked(batch, known):
+        yield pa.record_batch({"rank": known.of(split_tokens(batch["text"]))[2]})
+
+    monkeypatch.setattr("linkdrift.llm.successors.MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(KeyedTable, "answers", recording)
+    repeated, single = (" ".join(f"w{number}" for number in numbers) for numbers in (range(100), range(100, 3100)))
+    table = documents(spark, enumerate([*[repeated] * MIN_OCCURRENCES, single]))
+    found = Successors.learn(table).map_texts(table.select("text"), ranked, "rank long")
+    assert found.where("rank > 0").count() == 101 * MIN_OCCURRENCES
+    assert len(asked) < 1000
+
+
+def test_entries_come_back_whole_from_lists_in_any_order():
+    rng = np.random.default_rng(1)
+    keys = np.append(rng.integers(-(2**63), 2**63 - 1, 100_000), [3, 2, 1, 1, 0, -1, -(2**63), 2**63 - 1])
+    lists = pa.Table.from_batches(Entries.summed(keys, np.ones_like(keys)).dealt(7, 0))
+    shuffled = lists.take(rng.permutation(len(lists)))
+    assert set(lists["shard"].to_pylist()) == set(range(7))
+    for entries in (Entries.answered(shuffled), Entries.unpacked(shuffled["entries"])):
+        assert np.array_equal(entries, np.unique(keys, return_counts=True))
+
+
 def test_contexts_share_no_counts_however_many_there_are():
     rng = random.Random(1)
     seen = [rng.randbytes(8).hex() for _ in range(40_000)]
