@@ -118,15 +118,6 @@ def sort_order(values: np.ndarray) -> np.ndarray:
     return order[np.argsort(values[order], kind="stable")]
 
 
-def sorted_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of signed 64-bit values in ascending order, and the place of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order, places = sort_order(distinct), np.empty(len(distinct), np.intp)
-    places[order] = np.arange(len(distinct))
-    return distinct[order], places.take(encoded.indices.to_numpy())
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of unsigned 64-bit values in which every bit affects all others (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

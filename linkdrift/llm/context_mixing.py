@@ -32,10 +32,10 @@ from linkdrift.llm.arrays import (
     places_in_runs,
     scramble,
     sigmoid,
-    sorted_codes,
+    sort_order,
     sorted_distinct,
 )
-from linkdrift.llm.keyed_table import Entries
+from linkdrift.llm.keyed_table import Entries, RunningTotals
 
 SPACE, TAB = b" \t"
 TAIL_BYTES = 3
@@ -64,6 +64,8 @@ MAP_RATE = 0.03
 # Counts are looked up for this many keys at a time, so that the arrays stay in the processor's cache.
 CACHED_KEYS = 4096
 
+type Counts = Entries | RunningTotals
+
 
 class Events(NamedTuple):
     """Bytes to predict: each one's unit, its value, whether that is a rank, and its context's hash per predictor."""
@@ -112,8 +114,22 @@ class Events(NamedTuple):
 
 def count_bytes(events: Events, occurrences: np.ndarray) -> Entries:
     """Count the events, each as often as its unit occurs."""
-    keys, places = sorted_codes(events.keys())
-    return Entries(keys, np.bincount(places, np.tile(occurrences[events.units], PREDICTORS)).astype(np.int64))
+    keys, places = _sorted_keys(events)
+    sums = np.bincount(places.ravel(), np.tile(occurrences[events.units], PREDICTORS))
+    return Entries.summed(keys, sums.astype(np.int64))
+
+
+def _sorted_keys(events: Events) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of every predictor in one ascending order, and per predictor the place of each byte's key.
+
+    Predictors are taken one at a time, because a hash table needs several times the room of its keys.
+    """
+    encoded = [pa.array(keys).dictionary_encode() for keys in events.keys().reshape(PREDICTORS, -1)]
+    keys = np.concatenate([each.dictionary.to_numpy() for each in encoded])
+    order, places = sort_order(keys), np.empty(len(keys), np.intp)
+    places[order] = np.arange(len(keys))
+    starts = offsets_of([len(each.dictionary) for each in encoded])
+    return keys[order], np.stack([places[start:].take(each.indices.to_numpy()) for start, each in zip(starts, encoded)])
 
 
 def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
@@ -133,42 +149,45 @@ def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
 
 
 def bit_counts(
-    counts: Entries, events: Events, size: int, convert: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    counts: Counts, events: Events, size: int, convert: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 ) -> Iterator[tuple[Events, np.ndarray]]:
     """The events, `size` at a time, with how often a 0 and a 1 came next, per predictor and bit.
 
     `convert` makes two other numbers of these counts, given the bits. It sees each context and byte only once.
     """
-    keys, places = sorted_codes(events.keys())
-    table = _branch_counts(counts, keys)
-    if convert:
-        table = convert(table, np.unpackbits(keys.astype(np.uint8)[None], axis=0))
-    table = table.T.copy()
+    keys, places = _sorted_keys(events)
+    counts, table = RunningTotals(counts.keys, counts.totals), np.empty((len(keys), 8, 2), np.float32)
+    for start in range(0, len(keys), CACHED_KEYS):
+        some = keys[start : start + CACHED_KEYS]
+        found = _branch_counts(counts, some)
+        if convert:
+            found = convert(found, np.unpackbits(some.astype(np.uint8)[None], axis=0))
+        np.stack([found[0].T, found[1].T], axis=2, out=table[start : start + CACHED_KEYS])
     for start in range(0, len(events.units), size):
         part = slice(start, start + size)
-        yield events.part(part), table.take(places.reshape(PREDICTORS, -1)[:, part], axis=0).reshape(PREDICTORS, -1, 2)
+        yield events.part(part), table.take(places[:, part], axis=0).reshape(PREDICTORS, -1, 2)
 
 
-def _branch_counts(counts: Entries, keys: np.ndarray) -> np.ndarray:
+def _branch_counts(counts: RunningTotals, keys: np.ndarray) -> np.ndarray:
     """The counts of 0 and of 1, at each bit, for each of the sorted `keys`.
 
     Every bit narrows a range of entries. Most ranges lie wholly on one side of a bit, and only the others are searched.
     """
-    totals, table = offsets_of(counts.values), np.zeros((2, 8, len(keys)), np.float32)
-    for start in range(0, len(keys) if len(counts.keys) else 0, CACHED_KEYS):
-        some, (zeros, ones) = keys[start : start + CACHED_KEYS], table[:, :, start : start + CACHED_KEYS]
-        first, last = counts.keys.searchsorted([some[0] & ~0xFF, some[-1] | 0xFF]).clip(max=len(counts.keys) - 1)
-        near, sums = counts.keys[first : last + 1], totals[first : last + 2]
-        low, high = near.searchsorted(some & ~0xFF), near.searchsorted(some | 0xFF, "right")
-        for place, shift in enumerate(reversed(range(8))):
-            border = (some >> shift | 1) << shift
-            has_zeros = near.take(low, mode="clip") < border
-            middle = low + has_zeros * (high - low)
-            split = np.flatnonzero(has_zeros & (near.take(high - 1, mode="clip") >= border))
-            middle[split] = near.searchsorted(border[split])
-            before, is_one = sums[middle], some >= border
-            zeros[place], ones[place] = before - sums[low], sums[high] - before
-            low, high = low + is_one * (middle - low), middle + is_one * (high - middle)
+    zeros, ones = table = np.zeros((2, 8, len(keys)), np.float32)
+    if not len(counts.keys):
+        return table
+    first, last = counts.keys.searchsorted([keys[0] & ~0xFF, keys[-1] | 0xFF]).clip(max=len(counts.keys) - 1)
+    near, sums = counts.keys[first : last + 1], counts.totals[first : last + 2]
+    low, high = near.searchsorted(keys & ~0xFF), near.searchsorted(keys | 0xFF, "right")
+    for place, shift in enumerate(reversed(range(8))):
+        border = (keys >> shift | 1) << shift
+        has_zeros = near.take(low, mode="clip") < border
+        middle = low + has_zeros * (high - low)
+        split = np.flatnonzero(has_zeros & (near.take(high - 1, mode="clip") >= border))
+        middle[split] = near.searchsorted(border[split])
+        before, is_one = sums[middle], keys >= border
+        zeros[place], ones[place] = before - sums[low], sums[high] - before
+        low, high = low + is_one * (middle - low), middle + is_one * (high - middle)
     return table
 
 
@@ -196,7 +215,7 @@ class Mixer:
     def untrained(cls) -> "Mixer":
         return cls(np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32), np.zeros(MAP_ROWS * KNOTS, np.float32))
 
-    def cost(self, counts: Entries, events: Events, unit_count: int) -> np.ndarray:
+    def cost(self, counts: Counts, events: Events, unit_count: int) -> np.ndarray:
         """The number of bits that it takes to code each unit."""
         nats = [np.empty(0)]
         for part, seen in bit_counts(counts, events, 1024, _evidence):
@@ -204,7 +223,7 @@ class Mixer:
             nats.append(np.log1p(np.exp(np.where(part.bits(), -refined, refined))).reshape(-1, 8).sum(axis=1))
         return np.bincount(events.units, np.concatenate(nats), unit_count) / np.log(2)
 
-    def learn(self, counts: Entries, events: Events, occurrences: np.ndarray, step: int, effort: "Mixer") -> None:
+    def learn(self, counts: Counts, events: Events, occurrences: np.ndarray, step: int, effort: "Mixer") -> None:
         """One online pass, `step` bytes at a time, with Adagrad, whose sums of squared gradients are kept in `effort`.
 
         Each bit is first taken out of the counts, so that the mixer meets it as it would meet unseen text.

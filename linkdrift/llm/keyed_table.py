@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkdrift.llm.arrays import offsets_of, release_memory, sort_order
 from linkdrift.session import shuffle_partitions
@@ -26,7 +27,7 @@ LIST_ENTRIES = 512
 # Lists are packed and unpacked this many at a time.
 BATCH_LISTS = 128
 
-# The sender of a table's own lists, which sort before all questions.
+# The sender of a table's own lists or rows, which sort before all questions and answers.
 _TABLE = -1
 
 
@@ -73,6 +74,11 @@ class Entries(NamedTuple):
             start += part.shape[1]
         return cls(*entries)
 
+    @property
+    def totals(self) -> np.ndarray:
+        """The sum of the values before each key, followed by the sum of all."""
+        return offsets_of(self.values)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or 0. Sorted keys are found fastest."""
         if not len(self.keys):
@@ -103,6 +109,24 @@ class Entries(NamedTuple):
         return self.packed((((self.keys >> 32) + 2**31) * shards >> 32).astype(np.min_scalar_type(shards)), sender)
 
 
+class RunningTotals(NamedTuple):
+    """The `keys` and `totals` of some `Entries`, which is all that sums over ranges of keys need."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[Entries]) -> "RunningTotals":
+        """Chain parts whose keys rise from one to the next. The arrays grow in place, so no part is held twice."""
+        keys, totals = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        for part in parts:
+            start = len(keys)
+            keys.resize(start + len(part.keys), refcheck=False)
+            totals.resize(len(keys) + 1, refcheck=False)
+            keys[start:], totals[start:] = part.keys, totals[start] + part.totals
+        return cls(keys, totals)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     lists: DataFrame
@@ -141,6 +165,40 @@ def map_sums(
     return _in_order(lists, shards).mapInArrow(add, schema)
 
 
+def map_answered(
+    rows: DataFrame, answers: DataFrame, shards: int, work: Callable[[pa.Table, RunningTotals], pa.Table], schema: str
+) -> DataFrame:
+    """What `work` makes of the `rows` of each `shard` and of all that a table answered to that shard.
+
+    Answers far outweigh the rows. They are unpacked as they stream in, where a cogroup would also hold them packed.
+    """
+    names = rows.columns
+
+    def work_on(runs: Iterator[tuple[int, int, pa.RecordBatch]]) -> pa.Table:
+        senders = (pa.Table.from_batches(run[2] for run in sent) for _, sent in groupby(runs, lambda run: run[1]))
+        own = next(senders).select(names).combine_chunks()
+        answered = RunningTotals.of(Entries.answered(lists) for lists in senders)
+        release_memory()
+        return work(own, answered)
+
+    def work_on_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: run[0]):
+            yield from work_on(runs).to_batches(BATCH_LISTS * LIST_ENTRIES)
+            release_memory()
+
+    both = rows.withColumn("sender", F.lit(_TABLE)).unionByName(answers, allowMissingColumns=True)
+    return _in_order(both, shards).mapInArrow(work_on_each, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The shard, the sender and the rows of each stretch of a batch in which those two stay the same."""
+    for batch in batches:
+        shards, senders = batch["shard"].to_numpy(), batch["sender"].to_numpy()
+        starts = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(senders, prepend=0))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            yield shards[start], senders[start], batch[start:stop]
+
+
 def _planes(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), np.uint8).reshape(16, -1)
 

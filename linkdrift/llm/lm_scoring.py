@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, offsets_of, sort_order
@@ -35,7 +35,7 @@ from linkdrift.llm.context_mixing import (
     counts_for,
 )
 from linkdrift.llm.documents import whole_text
-from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable
+from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, RunningTotals, map_answered
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count, shard_of, use_small_batches
 from linkdrift.llm.successors import Ranks, Successors, preceding, split_tokens
 from linkdrift.operators.skew import lookup_join
@@ -84,13 +84,13 @@ class LanguageModel:
         units = _training_units(docs.select(whole_text().alias("text")))
         sharded, shards = _sharded(units)
         context_shards = shard_count(spark, units.metrics["size"] or 0, UNFOLDED_BYTES, SHARD_BYTES)
-        counted = Saved(_count_contexts(sharded, context_shards))
+        counted = Saved(_count_contexts(by_shard(sharded, shards), context_shards))
         contexts = KeyedTable.add_up(counted.rows, context_shards)
         answers = counted.replace(contexts.answers(counted.rows, counts_for))
         release_shuffles(spark)
-        informed = _with_counts(sharded, answers.rows, shards)
-        mixer = _train_mixer(informed)
-        priced = _priced(informed, mixer)
+        mixer = _train_mixer(sharded, answers.rows, shards)
+        release_shuffles(spark)
+        priced = _priced(sharded, answers.rows, shards, mixer)
         answers.discard()
         units.discard()
         release_shuffles(spark)
@@ -151,9 +151,10 @@ class LanguageModel:
         blank = new.selectExpr("unit", "0L AS tokens", "0L AS coded", "bigint(NULL) AS key")
         units = Saved(blank, size=F.sum(F.length("unit")))
         sharded, shards = _sharded(units)
-        answers = self.contexts.answers(_count_contexts(sharded, self.contexts.shards), counts_for)
-        priced = _priced(_with_counts(sharded, answers, shards), self.mixer)
+        answers = self.contexts.answers(_count_contexts(by_shard(sharded, shards), self.contexts.shards), counts_for)
+        priced = _priced(sharded, answers, shards, self.mixer)
         units.discard()
+        release_shuffles(uses.sparkSession)
         return priced.drop("key")
 
 
@@ -181,9 +182,9 @@ def _training_units(texts: DataFrame) -> Saved:
     return units
 
 
-def _sharded(units: Saved) -> tuple[GroupedData, int]:
+def _sharded(units: Saved) -> tuple[DataFrame, int]:
     shards = math.ceil((units.metrics["size"] or 1) / SHARD_BYTES)
-    return by_shard(units.rows.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")}), shards), shards
+    return units.rows.withColumn("shard", shard_of(shards, "unit")), shards
 
 
 def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
@@ -196,24 +197,22 @@ def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
     return units.applyInArrow(count_shard, LISTS)
 
 
-def _with_counts(units: GroupedData, answers: DataFrame, shards: int) -> PandasCogroupedOps:
-    return units.cogroup(by_shard(answers.select(F.col("shard").cast("int"), "entries"), shards))
-
-
-def _train_mixer(units: PandasCogroupedOps) -> Mixer:
+def _train_mixer(units: DataFrame, answers: DataFrame, shards: int) -> Mixer:
     """Each shard is a random part of the units and trains a mixer of its own. The mixers are then averaged."""
 
-    def learn_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, counts = rows.filter(pc.greater(rows["coded"], 0)), Entries.answered(answers)
+    def learn_shard(rows: pa.Table, counts: RunningTotals) -> pa.Table:
+        rows = rows.filter(pc.greater(rows["coded"], 0)).sort_by([("turn", "ascending"), ("unit", "ascending")])
         mixer, effort = Mixer.untrained(), Mixer.untrained()
         step_bytes = max(16, pc.sum(pc.binary_length(rows["unit"]), min_count=0).as_py() // STEPS)
-        for events, occurrences in _unfolded(rows.sort_by([("turn", "ascending"), ("unit", "ascending")])):
+        for events, occurrences in _unfolded(rows):
             mixer.learn(counts, events, occurrences, step_bytes, effort)
         values = np.append(mixer.weights, mixer.corrections).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    learned = units.applyInArrow(learn_shard, "place long, value double")
-    means = learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float")).toArrow()
+    in_turn = units.select("shard", "unit", "coded", F.hash("unit").alias("turn"))
+    learned = Saved(map_answered(in_turn, answers, shards, learn_shard, "place long, value double"))
+    means = learned.rows.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float")).toArrow()
+    learned.discard()
     mixer = Mixer.untrained()
     if len(means):
         weights, corrections = np.split(means.sort_by("place")[1].to_numpy(), [mixer.weights.size])
@@ -233,14 +232,14 @@ def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
         yield Events.of(rows["unit"][part].combine_chunks()), rows["coded"][part].to_numpy()
 
 
-def _priced(units: PandasCogroupedOps, mixer: Mixer) -> DataFrame:
-    def price_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, counts = _alike(rows), Entries.answered(answers)
+def _priced(units: DataFrame, answers: DataFrame, shards: int, mixer: Mixer) -> DataFrame:
+    def price_shard(rows: pa.Table, counts: RunningTotals) -> pa.Table:
+        rows = _alike(rows.select(["unit", "tokens", "coded", "key"]))
         bits = np.concatenate([mixer.cost(counts, events, len(coded)) for events, coded in _unfolded(rows)])
         costs = pa.array(np.rint(bits * BIT_PARTS).astype(np.int64))
-        return rows.select(["unit", "tokens", "coded", "key"]).append_column("cost", costs)
+        return rows.append_column("cost", costs)
 
-    return materialize(units.applyInArrow(price_shard, f"{_UNITS}, key long, cost long"))
+    return materialize(map_answered(units, answers, shards, price_shard, f"{_UNITS}, key long, cost long"))
 
 
 def _spelling(tokens: Words, spelled: np.ndarray) -> tuple[Words, Words]:
@@ -307,7 +306,7 @@ def _add_up(tokens: Words, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
     _, of_list, of_pair = choice_costs.of(tokens)
     chosen = np.bincount(tokens.rows, np.where(of_pair, of_pair, of_list) - (of_list > 0))
     tokens, coded = _spelling(tokens, np.flatnonzero(of_pair == 0))
-    places = pc.index_in(tokens.distinct, frequent["unit"])
+    places = _places_among(tokens.distinct, frequent["unit"])
     seen, costs = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("tokens", "cost"))
     sums = {
         "n_tokens": np.bincount(tokens.rows),
@@ -320,6 +319,14 @@ def _add_up(tokens: Words, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
 
+def _places_among(few: pa.Array, many: pa.ChunkedArray) -> pa.Array:
+    """The place of each of a `few` distinct units among `many`, or null. Only the few go into a hash table."""
+    found = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places, hits = np.full(len(few), -1), np.flatnonzero(found >= 0)
+    places[found[hits]] = hits
+    return pa.array(places, mask=places < 0)
+
+
 def _rare_uses(tokens: Words, coded: Words, is_rare: np.ndarray) -> pa.Array:
     def uses_in(units: Words) -> np.ndarray:
         which = is_rare[units.codes]

@@ -24,7 +24,7 @@ from linkdrift.llm.arrays import (
     chunks,
     places_in_runs,
     scramble,
-    sorted_codes,
+    sort_order,
     sorted_distinct,
     split_words,
 )
@@ -128,8 +128,10 @@ class Ranks:
         return hashes[before], listed[before], ranks
 
     def _get(self, keys: np.ndarray) -> np.ndarray:
-        distinct, places = sorted_codes(keys)
-        return sum(part.get(distinct) for part in self.parts)[places]
+        order, values = sort_order(keys), np.empty_like(keys)
+        ascending = keys[order]
+        values[order] = sum(part.get(ascending) for part in self.parts)
+        return values
 
 
 def split_tokens(texts: pa.Array) -> Words:

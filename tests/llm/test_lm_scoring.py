@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -11,9 +12,10 @@ import pytest
 
 from linkdrift.llm import lm_scoring
 from linkdrift.llm.context_mixing import Events, Mixer, bit_counts, count_bytes, counts_for
-from linkdrift.llm.keyed_table import Entries, KeyedTable
+from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, map_answered
 from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel, _choices
 from linkdrift.llm.successors import MIN_OCCURRENCES, Successors, split_tokens
+from linkdrift.session import fork_session
 from tests.llm.corpora import documents, prose, words
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -177,6 +179,50 @@ def test_contexts_share_no_counts_however_many_there_are():
         assert np.array_equal(from_fetched, from_all)
 
 
+def test_pricing_holds_the_evidence_of_each_context_only_once():
+    rng = random.Random(1)
+    units = pa.array([bytes(rng.choices(range(33, 256), k=8)) for _ in range(20_000)])
+    events = Events.of(units)
+    counts = count_bytes(events, np.ones(len(units), int))
+    tracemalloc.start()
+    Mixer.untrained().cost(counts, events, len(units))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    evidence_bytes = len(counts.keys) * 8 * 2 * 4
+    assert peak < 2 * evidence_bytes
+
+
+def test_a_shard_gets_all_its_answers_without_holding_them_twice(spark):
+    spark = fork_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    size, watched = 400_000, "shard long, names string, whole boolean, peak long"
+
+    def entries(shard):
+        return Entries((np.arange(size) - size // 2) * (2**64 // size), np.arange(size) % 7 + shard)
+
+    def answer(batches):
+        for batch in batches:
+            for shard in batch["id"].to_pylist():
+                for lists in entries(shard).dealt(40, shard):
+                    yield lists.select(["sender", "shard", "entries"]).rename_columns(lists.column_names)
+
+    def watch(rows, answered):
+        # One task takes the shards in order, so it traces from the end of the first to the start of the second.
+        shard, (_, peak) = rows["shard"][0].as_py(), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        expected = entries(shard) if shard else Entries.merged([])
+        whole = np.array_equal(answered.keys, expected.keys) and np.array_equal(answered.totals, expected.totals)
+        names = "".join(sorted(rows["name"].to_pylist()))
+        report = pa.table({"shard": [shard], "names": [names], "whole": [whole], "peak": [peak]})
+        if not shard:
+            tracemalloc.start()
+        return report
+
+    rows = spark.range(6).selectExpr("id % 3 AS shard", "string(id) AS name")
+    found = sorted(map_answered(rows, spark.range(1, 3).mapInArrow(answer, LISTS), 1, watch, watched).collect())
+    assert [row[:3] for row in found] == [(0, "03", True), (1, "14", True), (2, "25", True)]
+    assert 16 * size < found[1].peak < 1.5 * 16 * size
+
+
 def test_shards_price_units_as_one_table_of_all_counts_would(spark, monkeypatch):
     monkeypatch.setattr("linkdrift.llm.lm_scoring.SHARD_BYTES", 3000)
     model = LanguageModel.train(documents(spark, enumerate(TRAINING)))
