@@ -31,7 +31,7 @@ def merge_links(
     `current` had the row. `copies` counts the staged rows that became it, and `defaulted` and `clipped`
     those among them that had a null or too long a title.
 
-    Old and new rows meet in one aggregation, which also merges repeats.
+    Old and new rows meet in one aggregation, which also merges repeats. Larger tables get more tasks, not larger ones.
     """
     has_null = reduce(operator.or_, (F.col(name).isNull() for name in table.key))
     arrivals = staged.select(
@@ -42,24 +42,21 @@ def merge_links(
     )
     both = arrivals.unionByName(current.select(*table.key, F.lit(True).alias("stored")), allowMissingColumns=True)
     hot = HotKeys(both, [table.source])
-    if not is_small(pages) and not hot:
-        # No source, and hence no group of repeats, is too large for a task. So one shuffle by source can
-        # serve both the aggregation and the join. Otherwise repeats are merged first and the join is salted.
-        tasks = max(both.sparkSession.sparkContext.defaultParallelism, math.ceil(both.count() / MAX_TASK_LINKS))
-        both = both.repartition(tasks, table.source)
-    distinct = both.groupBy(table.key).agg(
-        F.max("stored").alias("stored"),
-        F.count_if(~F.col("stored")).alias("copies"),
-        F.count_if("defaulted").alias("defaulted"),
-        F.count_if("clipped").alias("clipped"),
-    )
+    if hot:
+        flagged = _merge_in_slices(both, pages, table, hot)
+    else:
+        if not (is_small(both) and is_small(pages)):
+            # No source, and hence no group of repeats, is too large for a task. So one shuffle by source can
+            # serve both the aggregation and the join.
+            both = both.repartition(_task_count(both, pages), table.source)
+        flagged = flag_orphans(_distinct(both, table.key), _hashed(pages), table, hot)
     outcome = (
         F.when(F.col("is_orphan"), "orphan")
         .when(~F.col("stored"), "inserted")
         .when(F.lit(prune) & (F.col("copies") == 0), "pruned")
         .otherwise("present")
     )
-    judged = flag_orphans(distinct, pages, table, hot).withColumn("outcome", outcome)
+    judged = flagged.withColumn("outcome", outcome)
     return judged.withColumn("kept", F.col("outcome").isin("inserted", "present")).drop("is_orphan")
 
 
@@ -94,6 +91,37 @@ def audit_merge(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _task_count(links: DataFrame, pages: DataFrame) -> int:
+    """Enough tasks to use all cores, and to bound both the links and the page ids that each one holds."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(max(links.count(), pages.count()) / MAX_TASK_LINKS))
+
+
+def _hashed(pages: DataFrame) -> DataFrame:
+    """Have each task look its share of the pages up in a hash table, so that its links need no sorting."""
+    return pages if is_small(pages) else pages.hint("shuffle_hash")
+
+
+def _distinct(links: DataFrame, keys: list[str]) -> DataFrame:
+    return links.groupBy(keys).agg(
+        F.max("stored").alias("stored"),
+        F.count_if(~F.col("stored")).alias("copies"),
+        F.count_if("defaulted").alias("defaulted"),
+        F.count_if("clipped").alias("clipped"),
+    )
+
+
+def _merge_in_slices(links: DataFrame, pages: DataFrame, table: LinkTable, hot: HotKeys) -> DataFrame:
+    """The distinct links with `is_orphan`. Each slice of a hot source is judged apart, and then they are added up."""
+    tasks, slice_key = _task_count(links, pages), [table.source, "salt"]
+    slices = _distinct(hot.deal(links, [table.source]).repartition(tasks, *slice_key), [*table.key, "salt"])
+    sources = pages.select(F.col("page_id").alias(table.source), F.lit(True).alias("is_page")).distinct()
+    joined = slices.join(_hashed(hot.copy(sources, [table.source])), slice_key, "left")
+    counts = (F.sum(name).alias(name) for name in ("copies", "defaulted", "clipped"))
+    by_link = joined.repartition(tasks, *table.key).groupBy(table.key)
+    return by_link.agg(F.max("stored").alias("stored"), *counts, F.max("is_page").isNull().alias("is_orphan"))
+
+
 def _clean_columns(staged: DataFrame, table: LinkTable) -> list[Column]:
     title = F.col(table.title)
     if staged.schema[table.title].dataType == BINARY:

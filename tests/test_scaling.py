@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks without changing any result, and scans read no more than they need."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -114,6 +116,27 @@ def test_a_task_of_the_merge_gets_no_more_links_as_the_table_grows(at_scale, mon
     assert largest_task_share(ledger) * count < 1200
 
 
+def test_a_task_of_the_merge_stays_small_with_a_hot_source_and_a_much_repeated_link(cluster, monkeypatch):
+    monkeypatch.setattr("linkdrift.operators.links.MAX_TASK_LINKS", 250)
+    pages, rows = cluster.range(ROWS - 1).toDF("page_id"), cluster.range(ROWS, numPartitions=4)
+    current = rows.selectExpr("if(id % 2 = 0, 0, id)", "0", "string(id)").toDF(*PAGELINKS.key)
+    staged = rows.selectExpr("0L", "int(NULL)", "if(id = 0, 'New', '0')").toDF(*PAGELINKS.key)
+    ledger = merge_links(current, staged, pages, PAGELINKS).withColumn("task", F.spark_partition_id()).collect()
+    assert len(ledger) == ROWS + 1
+    assert sorted(row[:-1] for row in ledger if row.copies or row.outcome != "present") == [
+        (0, 0, "0", True, ROWS - 1, ROWS - 1, 0, "present", True),
+        (0, 0, "New", False, 1, 1, 0, "inserted", True),
+        (ROWS - 1, 0, str(ROWS - 1), True, 0, 0, 0, "orphan", False),
+    ]
+    assert max(Counter(row.task for row in ledger).values()) < 250
+
+
+def test_links_are_not_sorted_to_meet_their_pages(cluster, capsys):
+    links = cluster.range(ROWS).selectExpr("id", "0", "string(id)").toDF(*PAGELINKS.key)
+    ledger = merge_links(links, links, cluster.range(ROWS).toDF("page_id"), PAGELINKS)
+    assert "Sort" not in plan_of(ledger, capsys)
+
+
 @pytest.fixture(scope="module")
 def hub_dir(tmp_path_factory):
     """A wiki in which a third of the links and memberships have the same source, and a third the same target."""
