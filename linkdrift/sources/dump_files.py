@@ -28,12 +28,13 @@ def read_dump_lines(spark: SparkSession, folder: str, tables: Iterable[str]) ->
     """The lines of all gzip files below `folder`. Each of `tables` must be named in some file's path.
 
     A gzip file can only be unpacked by one task. If one file is more than a core's share of the dump,
-    the lines are dealt out again, so that parsing, the costly part, uses the whole cluster.
+    the lines are dealt out again, so that parsing, the costly part, uses the whole cluster. The same is done
+    if that share is too much for one task, which holds all the rows that it parses while it writes them.
     """
     total_bytes, largest_file = _measure_files(spark, folder, list(tables))
     lines = ordered_dump_lines(spark, folder).drop("line_id")
     cores = spark.sparkContext.defaultParallelism
-    if largest_file * cores <= total_bytes:
+    if largest_file * cores <= total_bytes <= COMPRESSED_BYTES_PER_TASK * cores:
         return lines
     return lines.repartition(max(cores, math.ceil(total_bytes / COMPRESSED_BYTES_PER_TASK)))
 
