@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 # Texts are handled this many bytes at a time, which bounds a task's memory whatever the size of its batches.
 CHUNK_BYTES = 1024 * 1024
 
+# Enough searches to be worth a call, few enough for their stretch of an array to stay in the processor's cache.
+SEARCHED_TOGETHER = 512
+
 # 2**64 divided by the golden ratio: an odd multiplier for rolling hashes.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,12 +56,17 @@ def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """The `text_ranges`, after which the memory that was needed for them is released."""
+    yield from text_ranges(texts, size)
+    release_memory()
+
+
+def text_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of whole texts, none of them null, with about `size` bytes each."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
     for start, stop in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, stop)
-    release_memory()
 
 
 def release_memory() -> None:
@@ -80,6 +88,18 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def serialized(rows: pa.RecordBatch) -> bytes:
+    """Many rows as one value, which Spark moves without handling each."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def deserialized(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -104,25 +124,70 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_first]
 
 
-def sort_order(values: np.ndarray) -> np.ndarray:
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at `places` that are known to be in range. Numpy's check of that costs more than the reading."""
+    return values.take(places, axis=0, mode="wrap")
+
+
+def representatives(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of some signed 64-bit values, and for every value the number of an equal one among those.
+
+    Values are hashed into slots, which is faster than sorting them. The few that lose their slot may be repeated.
+    """
+    bits, places = len(values).bit_length() + 1, np.arange(len(values), dtype=np.int32)
+    slots, holders = (values.view(np.uint64) * GOLDEN >> 64 - bits).view(np.int64), np.empty(1 << bits, np.int32)
+    holders[slots] = places
+    chosen = gather(holders, slots).astype(np.intp)
+    losers = np.flatnonzero(gather(values, chosen) != values)
+    chosen[losers] = losers
+    kept = np.flatnonzero(chosen == places)
+    slots[kept] = np.arange(len(kept))
+    return kept, gather(slots, chosen)
+
+
+def numbered_distinct(values: np.ndarray, guide: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of signed 64-bit values in ascending order, and the place of each value among them."""
+    order, places = sort_order(values, guide), np.empty(len(values), np.intp)
+    ordered, is_first = gather(values, order), np.ones(len(values), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places[order] = is_first.astype(np.intp).cumsum() - 1
+    return ordered.compress(is_first), places
+
+
+def search_sorted(values: np.ndarray, wanted: np.ndarray, side: str = "left") -> np.ndarray:
+    """`np.searchsorted` for `wanted` values that ascend too. Each few of them search only their own stretch."""
+    places, starts = np.empty(len(wanted), np.intp), range(0, len(wanted), SEARCHED_TOGETHER)
+    lows = values.searchsorted(wanted[::SEARCHED_TOGETHER], side).tolist()
+    for start, (low, high) in zip(starts, pairwise([*lows, len(values)])):
+        few = slice(start, start + SEARCHED_TOGETHER)
+        np.add(values[low:high].searchsorted(wanted[few], side), low, out=places[few])
+    return places
+
+
+def sort_order(values: np.ndarray, guide: np.ndarray | None = None) -> np.ndarray:
     """The places of signed 64-bit values in ascending order. Fastest if their upper bits tell most of them apart.
 
     Sorting numbers is much faster than sorting places. So each value carries its place in its lowest bits,
     and a second sort, which has little left to do, makes up for the bits that were overwritten.
+    A `guide`, which is in nearly the same order and has more telling upper bits, stands in during the first sort.
     """
     mask = (1 << len(values).bit_length()) - 1
-    order = values & ~mask
+    order = (values if guide is None else guide) & ~mask
     order |= np.arange(len(values))
     order.sort()
     order &= mask
-    return order[np.argsort(values[order], kind="stable")]
+    nearly = gather(values, order)
+    return order if (nearly[1:] >= nearly[:-1]).all() else order.take(np.argsort(nearly, kind="stable"))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of unsigned 64-bit values in which every bit affects all others (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

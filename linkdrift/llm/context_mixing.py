@@ -20,6 +20,7 @@ Text reaches the model as units of three kinds:
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +29,14 @@ import pyarrow as pa
 from linkdrift.llm.arrays import (
     GOLDEN,
     byte_layout,
+    gather,
+    numbered_distinct,
     offsets_of,
     places_in_runs,
+    representatives,
     scramble,
+    search_sorted,
     sigmoid,
-    sort_order,
     sorted_distinct,
 )
 from linkdrift.llm.keyed_table import Entries, RunningTotals
@@ -64,7 +68,14 @@ MAP_RATE = 0.03
 # Counts are looked up for this many keys at a time, so that the arrays stay in the processor's cache.
 CACHED_KEYS = 4096
 
-type Counts = Entries | RunningTotals
+_PARTIAL_BYTES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int16)
+_BIT_LENGTHS = np.array([number.bit_length() for number in range(257)], np.uint8)
+
+# Keys of different contexts fork above the eight bits of their byte.
+ROOT = 9
+
+type Counts = Entries | RunningTotals | CountTree
+type Conversion = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
 class Events(NamedTuple):
@@ -87,11 +98,12 @@ class Events(NamedTuple):
         stops = lengths - (is_junction | is_choice)
         coded = np.flatnonzero((places >= first_coded[owners]) & (places < stops[owners]))
 
-        contexts, history, depth = [], np.zeros(len(coded), np.uint64), places[coded]
-        for back in range(1, max(ORDERS) + 1):
-            history = history << 8 | np.where(depth >= back, stream.take(coded - back, mode="clip"), SPACE)
-            if back in ORDERS:
-                contexts.append(history | back << 56)
+        # The eight bytes before each as one number, with spaces for those that lie before its unit.
+        padded, depth = np.append(np.zeros(8, np.uint8), stream), places[coded]
+        outside = (np.uint64(2**64 - 1) >> np.arange(0, 64, 8, dtype=np.uint64)).take(depth, mode="clip")
+        history = np.ndarray(len(stream), "<u8", padded, strides=1)[coded]
+        history ^= (history ^ int.from_bytes(b" " * 8)) & outside
+        contexts = [history >> 64 - 8 * order | order << 56 for order in ORDERS]
         sums = np.cumsum(np.append(np.uint64(0), scramble(places.astype(np.uint64) << 8 | stream)))
         contexts.append(sums[coded] - sums[coded - depth])
         hashes = np.stack([scramble(context + GOLDEN).view(np.int64) for context in contexts])
@@ -100,23 +112,90 @@ class Events(NamedTuple):
     def part(self, which: slice | np.ndarray) -> "Events":
         return Events(self.units[which], self.values[which], self.is_choice[which], self.contexts[:, which])
 
+    def without_repeats(self) -> tuple["Events", np.ndarray]:
+        """Fewer events, and for each of these its like among them. Units that start alike have the same contexts."""
+        kept, likes = representatives(self.contexts[-1] ^ self.values)
+        contexts = np.stack([gather(each, kept) for each in self.contexts])
+        return Events(self.units[kept], self.values[kept], self.is_choice[kept], contexts), likes
+
     def bits(self) -> np.ndarray:
         return np.unpackbits(self.values)
 
     def partial_bytes(self) -> np.ndarray:
         """For each bit, a 1 followed by the bits of its byte that come before it."""
-        return (self.values.astype(np.uint32)[:, None] | 256) >> np.arange(8, 0, -1, dtype=np.uint32)
+        return gather(_PARTIAL_BYTES, self.values)
 
     def keys(self) -> np.ndarray:
         """The key of every byte under the first predictor, then under the second, and so on."""
         return (self.contexts & ~0xFF | self.values).ravel()
 
 
+class CountTree(NamedTuple):
+    """Running totals with the binary tree over the bytes of each context, so that no bit's range is searched for.
+
+    Entry i forks from the one before at bit `forks[i]`, counted from 1 for the lowest. The branches of that fork
+    hold these two entries, `before[i]` earlier ones and `after[i]` later ones.
+    """
+
+    keys: np.ndarray
+    totals: np.ndarray
+    forks: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Counts) -> "CountTree":
+        if isinstance(counts, cls):
+            return counts
+        keys, forks = counts.keys, np.full(len(counts.keys) + 1, ROOT, np.uint8)
+        before, after = np.zeros((2, len(forks)), np.uint8)
+        for start, stop in pairwise([*keys.searchsorted(keys[:: 8 * CACHED_KEYS] & ~0xFF), len(keys)]):
+            differences = (keys[start + 1 : stop] ^ keys[start : stop - 1]).view(np.uint64)
+            forks[start + 1 : stop] = gather(_BIT_LENGTHS, np.minimum(differences, 256).view(np.int64))
+            borders = np.arange(start, stop + 1)
+            for bit in range(1, ROOT):
+                joins = gather(forks, borders) == bit
+                at = np.flatnonzero(joins)
+                middles = borders[at]
+                before[middles], after[middles] = middles - borders[at - 1] - 1, borders[at + 1] - middles - 1
+                borders = borders.compress(~joins)
+        return cls(keys, counts.totals, forks, before, after)
+
+    def find(self, keys: np.ndarray) -> tuple["CountTree", np.ndarray]:
+        """A tree with the same counts that has all of the sorted distinct `keys`, and their places in it."""
+        places = search_sorted(self.keys, keys)
+        absent = self.keys.take(places, mode="clip") != keys if len(self.keys) else np.ones(len(keys), bool)
+        if not absent.any():
+            return self, places
+        gaps = places[absent]
+        whole = RunningTotals(np.insert(self.keys, gaps, keys[absent]), np.insert(self.totals, gaps, self.totals[gaps]))
+        return CountTree.of(whole), places + offsets_of(absent)[:-1]
+
+    def branches(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per bit, from the highest, and entry: how often that bit came next, and how often the other one did."""
+        own, other = np.zeros((2, ROOT, len(places)), np.float32)
+        climbing, low, high = np.arange(len(places)), places, places + 1
+        own[0] = inner = gather(self.totals, high) - gather(self.totals, low)
+        while len(climbing):
+            left, right = gather(self.forks, low), gather(self.forks, high)
+            going = np.flatnonzero(left != right)
+            left, right, low, high, climbing = (gather(each, going) for each in (left, right, low, high, climbing))
+            low -= (left < right) * (gather(self.before, low) + np.int16(1))
+            high += (right < left) * (gather(self.after, high) + np.int16(1))
+            outer = gather(self.totals, high) - gather(self.totals, low)
+            cells = np.minimum(left, right) * np.intp(len(places)) + climbing
+            own.ravel()[cells], other.ravel()[cells], inner = outer, outer - gather(inner, going), outer
+        for lower, upper in pairwise(own[:-1]):
+            np.maximum(lower, upper, out=upper)
+        return own[-2::-1], other[:0:-1]
+
+
 def count_bytes(events: Events, occurrences: np.ndarray) -> Entries:
     """Count the events, each as often as its unit occurs."""
-    keys, places = _sorted_keys(events)
-    sums = np.bincount(places.ravel(), np.tile(occurrences[events.units], PREDICTORS))
-    return Entries.summed(keys, sums.astype(np.int64))
+    few, likes = events.without_repeats()
+    keys, places = _sorted_keys(few)
+    sums = np.bincount(places.ravel(), np.tile(np.bincount(likes, occurrences[events.units]), PREDICTORS))
+    return Entries(keys, sums.astype(np.int64))
 
 
 def _sorted_keys(events: Events) -> tuple[np.ndarray, np.ndarray]:
@@ -124,12 +203,12 @@ def _sorted_keys(events: Events) -> tuple[np.ndarray, np.ndarray]:
 
     Predictors are taken one at a time, because a hash table needs several times the room of its keys.
     """
-    encoded = [pa.array(keys).dictionary_encode() for keys in events.keys().reshape(PREDICTORS, -1)]
-    keys = np.concatenate([each.dictionary.to_numpy() for each in encoded])
-    order, places = sort_order(keys), np.empty(len(keys), np.intp)
-    places[order] = np.arange(len(keys))
-    starts = offsets_of([len(each.dictionary) for each in encoded])
-    return keys[order], np.stack([places[start:].take(each.indices.to_numpy()) for start, each in zip(starts, encoded)])
+    every = events.keys().reshape(PREDICTORS, -1)
+    kept, likes = zip(*map(representatives, every))
+    keys = np.concatenate([gather(keys, each) for keys, each in zip(every, kept)])
+    keys, places = numbered_distinct(keys, guide=keys >> 28 << 28 | (keys & 0xFF) << 20)
+    starts = offsets_of([len(each) for each in kept])
+    return keys, np.stack([gather(places[start:], each) for start, each in zip(starts, likes)])
 
 
 def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
@@ -138,70 +217,55 @@ def counts_for(counts: Entries, keys: np.ndarray) -> Entries:
     Other bytes of the same context matter only up to the bit at which they branch off, so they are added up there.
     """
     contexts = sorted_distinct(keys & ~0xFF)
-    starts = np.searchsorted(counts.keys, contexts)
-    sizes = np.searchsorted(counts.keys, contexts | 0xFF, "right") - starts
+    starts = search_sorted(counts.keys, contexts)
+    sizes = search_sorted(counts.keys, contexts | 0xFF, "right") - starts
     places = starts.repeat(sizes) + places_in_runs(sizes)
     found = counts.keys[places]
-    after = np.searchsorted(keys, found)
+    after = search_sorted(keys, found)
     difference = np.minimum(*((found ^ keys.take(at, mode="clip")).view(np.uint64) for at in (after - 1, after)))
     idle_bits = np.maximum(np.frexp(difference)[1] - 1, 0)
     return Entries.summed(found >> idle_bits << idle_bits, counts.values[places])
 
 
-def bit_counts(
-    counts: Counts, events: Events, size: int, convert: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-) -> Iterator[tuple[Events, np.ndarray]]:
+def counts_for_new(counts: Entries, keys: np.ndarray) -> Entries:
+    """`counts_for` keys that may have no entry. They get one of 0, which spares `CountTree.find` from adding it."""
+    return Entries.merged([counts_for(counts, keys), Entries(keys, np.zeros_like(keys))])
+
+
+def _side_by_side(zeros: np.ndarray, ones: np.ndarray, _: np.ndarray) -> tuple[np.ndarray]:
+    return (np.stack([zeros, ones], axis=2),)
+
+
+def bit_counts(counts: Counts, events: Events, size: int, convert: Conversion = _side_by_side) -> Iterator[tuple]:
     """The events, `size` at a time, with how often a 0 and a 1 came next, per predictor and bit.
 
-    `convert` makes two other numbers of these counts, given the bits. It sees each context and byte only once.
+    `convert` makes other arrays of these two counts, given the bits. It sees each context and byte only once.
     """
     keys, places = _sorted_keys(events)
-    counts, table = RunningTotals(counts.keys, counts.totals), np.empty((len(keys), 8, 2), np.float32)
+    (tree, leaves), tables = CountTree.of(counts).find(keys), []
     for start in range(0, len(keys), CACHED_KEYS):
-        some = keys[start : start + CACHED_KEYS]
-        found = _branch_counts(counts, some)
-        if convert:
-            found = convert(found, np.unpackbits(some.astype(np.uint8)[None], axis=0))
-        np.stack([found[0].T, found[1].T], axis=2, out=table[start : start + CACHED_KEYS])
+        some = slice(start, start + CACHED_KEYS)
+        own, other = tree.branches(leaves[some])
+        bits = (keys[some].astype(np.uint8) >> np.arange(8, dtype=np.uint8)[::-1, None] & 1).astype(np.float32)
+        unset = 1 - bits
+        found = convert(own * unset + other * bits, own * bits + other * unset, bits)
+        tables = tables or [np.empty((len(keys), 8, *each.shape[2:]), each.dtype) for each in found]
+        for table, each in zip(tables, found):
+            for place, column in enumerate(each):
+                table[some, place] = column
     for start in range(0, len(events.units), size):
         part = slice(start, start + size)
-        yield events.part(part), table.take(places[:, part], axis=0).reshape(PREDICTORS, -1, 2)
+        seen = (gather(table, places[:, part]).reshape(PREDICTORS, -1, *table.shape[2:]) for table in tables)
+        yield events.part(part), *seen
 
 
-def _branch_counts(counts: RunningTotals, keys: np.ndarray) -> np.ndarray:
-    """The counts of 0 and of 1, at each bit, for each of the sorted `keys`.
+def _evidence(zeros: np.ndarray, ones: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds of a 1, and the level of the counts' sum."""
+    return np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), _level(zeros + ones)
 
-    Every bit narrows a range of entries. Most ranges lie wholly on one side of a bit, and only the others are searched.
-    """
-    zeros, ones = table = np.zeros((2, 8, len(keys)), np.float32)
-    if not len(counts.keys):
-        return table
-    first, last = counts.keys.searchsorted([keys[0] & ~0xFF, keys[-1] | 0xFF]).clip(max=len(counts.keys) - 1)
-    near, sums = counts.keys[first : last + 1], counts.totals[first : last + 2]
-    low, high = near.searchsorted(keys & ~0xFF), near.searchsorted(keys | 0xFF, "right")
-    for place, shift in enumerate(reversed(range(8))):
-        border = (keys >> shift | 1) << shift
-        has_zeros = near.take(low, mode="clip") < border
-        middle = low + has_zeros * (high - low)
-        split = np.flatnonzero(has_zeros & (near.take(high - 1, mode="clip") >= border))
-        middle[split] = near.searchsorted(border[split])
-        before, is_one = sums[middle], keys >= border
-        zeros[place], ones[place] = before - sums[low], sums[high] - before
-        low, high = low + is_one * (middle - low), middle + is_one * (high - middle)
-    return table
-
-
-def _evidence(counts: np.ndarray, _: np.ndarray) -> np.ndarray:
-    """Overwrite the counts of 0 and 1 with the log odds of a 1 and the level of their sum."""
-    for zeros, ones in zip(*counts):
-        zeros[:], ones[:] = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), _level(zeros + ones)
-    return counts
-
-
-def _evidence_of_others(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    counts[0] -= 1 - bits
-    counts[1] -= bits
-    return _evidence(counts, bits)
+
+def _evidence_of_others(zeros: np.ndarray, ones: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _evidence(zeros - (1 - bits), ones - bits, bits)
 
 
 @dataclass
@@ -217,44 +281,46 @@ class Mixer:
 
     def cost(self, counts: Counts, events: Events, unit_count: int) -> np.ndarray:
         """The number of bits that it takes to code each unit."""
-        nats = [np.empty(0)]
-        for part, seen in bit_counts(counts, events, 1024, _evidence):
-            refined = self._predict(seen, part)[-1]
-            nats.append(np.log1p(np.exp(np.where(part.bits(), -refined, refined))).reshape(-1, 8).sum(axis=1))
-        return np.bincount(events.units, np.concatenate(nats), unit_count) / np.log(2)
+        nats, (few, likes) = [np.empty(0)], events.without_repeats()
+        for part, inputs, levels in bit_counts(counts, few, 2048, _evidence):
+            against = self._predict(inputs, levels, part)[-1] * (1 - 2 * part.bits().view(np.int8))
+            losses = np.log1p(np.exp(against))
+            while len(losses) > len(part.units):
+                losses = losses[::2] + losses[1::2]
+            nats.append(losses)
+        return np.bincount(events.units, gather(np.concatenate(nats), likes), unit_count) / np.log(2)
 
     def learn(self, counts: Counts, events: Events, occurrences: np.ndarray, step: int, effort: "Mixer") -> None:
         """One online pass, `step` bytes at a time, with Adagrad, whose sums of squared gradients are kept in `effort`.
 
         Each bit is first taken out of the counts, so that the mixer meets it as it would meet unseen text.
         """
-        for part, seen in bit_counts(counts, events, step, _evidence_of_others):
-            bits = part.bits()
-            inputs, gates, mixed, knots, nearness, refined = self._predict(seen, part)
-            amounts = occurrences[part.units].repeat(8)
+        for part, inputs, levels in bit_counts(counts, events, step, _evidence_of_others):
+            bits = part.bits().astype(np.float32)
+            gates, mixed, knots, nearness, refined = self._predict(inputs, levels, part)
+            amounts = occurrences[part.units].astype(float).repeat(8)
             errors = amounts * (bits - sigmoid(mixed))
             pull = np.stack([np.bincount(gates, errors * each, GATES) for each in inputs])
             _adagrad(self.weights, effort.weights, pull, MIXER_RATE)
             errors = amounts * (bits - sigmoid(refined))
             pull = np.bincount(knots, errors * (1 - nearness), len(self.corrections))
-            pull += np.bincount(knots + 1, errors * nearness, len(self.corrections))
+            pull[1:] += np.bincount(knots, errors * nearness, len(self.corrections) - 1)
             _adagrad(self.corrections, effort.corrections, pull, MAP_RATE)
 
-    def _predict(self, evidence: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
-        inputs, levels = evidence[..., 0], evidence[..., 1]
-        kinds = events.is_choice.astype(np.intp).repeat(8)
-        gates = kinds * LEVELS**2 + (levels[ORDERS.index(3)] * LEVELS + levels[-1]).astype(np.intp)
-        weighted = (weights.take(gates, mode="wrap") * each for weights, each in zip(self.weights, inputs))
+    def _predict(self, inputs: np.ndarray, levels: np.ndarray, events: Events) -> tuple[np.ndarray, ...]:
+        kinds = events.is_choice.view(np.uint8).repeat(8)
+        gates = (kinds * LEVELS**2 + levels[ORDERS.index(3)] * LEVELS + levels[-1]).astype(np.intp)
+        weighted = (gather(weights, gates) * each for weights, each in zip(self.weights, inputs))
         mixed = np.clip(sum(weighted), -LOGIT_LIMIT, LOGIT_LIMIT)
-        map_rows, below = 256 * kinds + events.partial_bytes().ravel(), np.floor(mixed)
-        knots, nearness = KNOTS * map_rows + below.astype(np.intp) + LOGIT_LIMIT, mixed - below
-        refined = mixed + (1 - nearness) * self.corrections[knots] + nearness * self.corrections[knots + 1]
-        return inputs, gates, mixed, knots, nearness, refined
+        map_rows, below = np.int16(256) * kinds + events.partial_bytes().ravel(), np.floor(mixed)
+        knots, nearness = (KNOTS * map_rows + below.astype(np.int16) + LOGIT_LIMIT).astype(np.intp), mixed - below
+        lower, upper = (gather(self.corrections[shift:], knots) for shift in (0, 1))
+        return gates, mixed, knots, nearness, mixed + (1 - nearness) * lower + nearness * upper
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
     """0 for an unseen context, then one level for every threefold count."""
-    return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1)
+    return np.minimum(np.ceil(np.log(counts + 1) * 0.9), LEVELS - 1).astype(np.uint8)
 
 
 def _adagrad(values: np.ndarray, effort: np.ndarray, pull: np.ndarray, rate: float) -> None:

@@ -3,7 +3,8 @@
 A task asks once for each distinct key that it needs, so no key is hot. Entries, questions and answers travel in
 short sorted lists. A list holds the first bytes of all its entries, then the second, and so on, which compresses well.
 A shard is a range of keys, so their upper bits must be evenly spread. Neighbours in a list then start alike, and only
-the bits in which a key differs from the one before are stored.
+the bits in which a key differs from the one before are stored. Upper bytes that no value needs are left out, and
+a last byte says how many an entry has.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import offsets_of, release_memory, sort_order
+from linkdrift.llm.arrays import gather, offsets_of, release_memory, search_sorted, sort_order
 from linkdrift.session import shuffle_partitions
-from linkdrift.sources.scratch import materialize, release_shuffles
+from linkdrift.sources.scratch import SavedPacked, release_shuffles
 
 # A list goes to `shard` and comes from `sender`.
 LISTS = "shard long, sender long, entries binary"
@@ -27,6 +28,12 @@ LIST_ENTRIES = 512
 # Lists are packed and unpacked this many at a time.
 BATCH_LISTS = 128
 
+# Starting a task can cost more than a shard of a table does, so where all cores have work, one takes several in turn.
+SHARDS_PER_TASK = 5
+
+# A stretch of an index holds about one entry, so this many steps reach nearly all.
+STEPS_BEFORE_SEARCH = 4
+
 # The sender of a table's own lists or rows, which sort before all questions and answers.
 _TABLE = -1
 
@@ -42,11 +49,11 @@ class Entries(NamedTuple):
         """Add up the values of equal keys."""
         if (keys[1:] > keys[:-1]).all():
             return cls(keys, values)
-        order = sort_order(keys)
-        keys, is_first = keys[order], np.ones(len(keys), bool)
-        is_first[1:] = keys[1:] != keys[:-1]
-        firsts = np.flatnonzero(is_first)
-        return cls(keys[firsts], np.add.reduceat(values[order], firsts))
+        if (keys[1:] < keys[:-1]).any():
+            order = sort_order(keys)
+            keys, values = gather(keys, order), gather(values, order)
+        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        return cls(gather(keys, lasts), np.diff(gather(values.cumsum(), lasts), prepend=0))
 
     @classmethod
     def merged(cls, parts: Iterable["Entries"]) -> "Entries":
@@ -62,13 +69,13 @@ class Entries(NamedTuple):
     @classmethod
     def unpacked(cls, lists: Iterable[pa.Scalar]) -> "Entries":
         """The sum of any lists."""
-        return cls.merged(cls(*_unpack(some)) for some in batched(lists, BATCH_LISTS))
+        return cls.merged(cls(*_unpack(some)) for some in batched(map(_planes, lists), BATCH_LISTS))
 
     @classmethod
     def answered(cls, answers: pa.Table) -> "Entries":
         """All that a table answered to one sender. Its shards share no key, so their lists are only put in order."""
-        lists = sorted(answers["entries"], key=lambda each: _planes(each)[:8, 0].copy().view("<i8")[0])
-        entries, start = np.empty((2, sum(_planes(each).shape[1] for each in lists)), np.int64), 0
+        lists = sorted(map(_planes, answers["entries"]), key=_first_key)
+        entries, start = np.empty((2, sum(each.shape[1] for each in lists)), np.int64), 0
         for part in map(_unpack, batched(lists, BATCH_LISTS)):
             entries[:, start : start + part.shape[1]] = part
             start += part.shape[1]
@@ -80,11 +87,11 @@ class Entries(NamedTuple):
         return offsets_of(self.values)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, or 0. Sorted keys are found fastest."""
+        """The value of each of the sorted `keys`, or 0."""
         if not len(self.keys):
             return np.zeros_like(keys)
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], 0)
+        places = search_sorted(self.keys, keys)
+        return (self.keys.take(places, mode="clip") == keys) * self.values.take(places, mode="clip")
 
     def among(self, keys: np.ndarray) -> "Entries":
         """Those of the sorted distinct `keys` that have a value other than 0."""
@@ -98,15 +105,45 @@ class Entries(NamedTuple):
             part = slice(start, start + BATCH_LISTS * LIST_ENTRIES)
             keys, homes = self.keys[part], shards[part]
             firsts = np.union1d(np.arange(0, len(keys), LIST_ENTRIES), np.flatnonzero(np.diff(homes)) + 1)
-            rows = np.column_stack([keys ^ np.roll(keys, 1), self.values[part]]).astype("<i8", copy=False)
-            rows[firsts, 0] = keys[firsts]
-            lists = [rows[first:stop].view(np.uint8).T.tobytes() for first, stop in pairwise([*firsts, len(keys)])]
+            changes, values = (keys ^ np.roll(keys, 1)).astype("<i8", copy=False), self.values[part].astype("<u8")
+            changes[firsts], width = keys[firsts], 8 + (int(values.max()).bit_length() + 7) // 8
+            planes = np.stack([each.view(np.uint8)[at::8] for each in (changes, values) for at in range(8)][:width])
+            bounds = pairwise([*firsts.tolist(), len(keys)])
+            lists = [planes[:, first:stop].copy().tobytes() + width.to_bytes() for first, stop in bounds]
             address = {"shard": homes[firsts].astype(np.int64), "sender": np.full(len(lists), sender)}
             yield pa.record_batch({**address, "entries": pa.array(lists, pa.binary())})
 
     def dealt(self, shards: int, sender: int) -> Iterator[pa.RecordBatch]:
         """Lists for each shard of a table. Keys that differ only in their lower half stay together."""
-        return self.packed((((self.keys >> 32) + 2**31) * shards >> 32).astype(np.min_scalar_type(shards)), sender)
+        return self.packed(_stretches(self.keys, shards).astype(np.min_scalar_type(shards)), sender)
+
+
+class Indexed(NamedTuple):
+    """Entries for keys that come in any order. `starts` cuts the range of all keys into equal stretches."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Entries) -> "Indexed":
+        size = 1 << len(entries.keys).bit_length()
+        sizes = np.bincount(_stretches(entries.keys, size), minlength=size).astype(np.int32)
+        return cls(*entries, np.minimum(sizes.cumsum(dtype=np.int32) - sizes, len(entries.keys) - 1))
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or 0. Only keys that lie deep in a crowded stretch are searched for."""
+        known = self.keys
+        if not len(known):
+            return np.zeros_like(keys)
+        sought = np.minimum(keys, known[-1])
+        places = gather(self.starts, _stretches(sought, len(self.starts))).astype(np.intp)
+        behind = np.flatnonzero(gather(known, places) < sought)
+        for _ in range(STEPS_BEFORE_SEARCH):
+            places[behind] = further = gather(places, behind) + 1
+            behind = behind.compress(gather(known, further) < gather(sought, behind))
+        places[behind] = known.searchsorted(sought[behind])
+        return (gather(known, places) == keys) * gather(self.values, places)
 
 
 class RunningTotals(NamedTuple):
@@ -135,9 +172,9 @@ class KeyedTable:
     @classmethod
     def add_up(cls, lists: DataFrame, shards: int) -> "KeyedTable":
         """Save the sums of the entries that were dealt to this many shards."""
-        table = cls(materialize(map_sums(lists, shards, lambda shard, sums: sums.packed(shard, _TABLE), LISTS)), shards)
+        saved = SavedPacked(map_sums(lists, shards, lambda shard, sums: sums.packed(shard, _TABLE), LISTS))
         release_shuffles(lists.sparkSession)
-        return table
+        return cls(saved.rows, shards)
 
     def answers(self, questions: DataFrame, reply: Callable[[Entries, np.ndarray], Entries]) -> DataFrame:
         """Address to each sender what `reply` makes of a shard of this table and the keys that it dealt there."""
@@ -150,7 +187,7 @@ class KeyedTable:
                 elif shard in held:
                     yield from reply(held[shard], entries.keys).packed(sender, shard)
 
-        return _in_order(self.lists.unionByName(questions), self.shards).mapInArrow(answer, LISTS)
+        return _in_order(self.lists.unionByName(questions), self.shards, SHARDS_PER_TASK).mapInArrow(answer, LISTS)
 
 
 def map_sums(
@@ -162,7 +199,7 @@ def map_sums(
         for (shard,), entries in _gathered(batches, "shard"):
             yield from work(shard, entries)
 
-    return _in_order(lists, shards).mapInArrow(add, schema)
+    return _in_order(lists, shards, SHARDS_PER_TASK).mapInArrow(add, schema)
 
 
 def map_answered(
@@ -199,23 +236,37 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Reco
             yield shards[start], senders[start], batch[start:stop]
 
 
+def _stretches(keys: np.ndarray, count: int) -> np.ndarray:
+    """In which of `count` equal stretches of all keys each one lies."""
+    return ((keys >> 32) + 2**31) * count >> 32
+
+
 def _planes(packed: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(16, -1)
+    data = packed.as_py()
+    return np.frombuffer(data, np.uint8, len(data) - 1).reshape(data[-1], -1)
 
 
-def _unpack(lists: Iterable[pa.Scalar]) -> np.ndarray:
-    """The keys and the values of the lists, end to end."""
-    planes = [_planes(each) for each in lists]
-    sizes = np.array([each.shape[1] for each in planes])
-    rows = np.empty((sizes.sum(), 2), "<i8")
-    np.concatenate([each.T for each in planes], out=rows.view(np.uint8))
-    chained = np.bitwise_xor.accumulate(np.append(0, rows[:, 0]))
-    rows[:, 0] = chained[1:] ^ chained[offsets_of(sizes)[:-1]].repeat(sizes)
-    return rows.T
+def _first_key(planes: np.ndarray) -> int:
+    return int.from_bytes(planes[:8, 0].tobytes(), "little", signed=True)
 
 
-def _in_order(lists: DataFrame, shards: int) -> DataFrame:
-    tasks = min(shards, shuffle_partitions(lists.sparkSession))
+def _unpack(planes: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The keys and the values of lists with these `_planes`, end to end."""
+    sizes = np.array([each.shape[1] for each in planes])
+    bounds = offsets_of(sizes)
+    joined, rows = np.zeros((max(map(len, planes)), bounds[-1]), np.uint8), np.zeros((2, bounds[-1]), "<i8")
+    for each, (start, stop) in zip(planes, pairwise(bounds.tolist())):
+        joined[: len(each), start:stop] = each
+    for place, plane in enumerate(joined):
+        rows[place // 8].view(np.uint8)[place % 8 :: 8] = plane
+    rows[0, bounds[1:-1]] ^= np.bitwise_xor.reduceat(rows[0], bounds[:-1])[:-1]
+    np.bitwise_xor.accumulate(rows[0], out=rows[0])
+    return rows
+
+
+def _in_order(lists: DataFrame, shards: int, together: int = 1) -> DataFrame:
+    spark = lists.sparkSession
+    tasks = min(shards, shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, shards // together))
     return lists.repartitionById(tasks, lists["shard"].cast("int")).sortWithinPartitions("shard", "sender")
 
 

@@ -14,6 +14,8 @@ The counts of all contexts stay on the cluster too. Each shard of units fetches
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import Words, binary_array, byte_layout, chunks, list_array, offsets_of, sort_order
+from linkdrift.llm.arrays import (
+    Words,
+    binary_array,
+    byte_layout,
+    chunks,
+    deserialized,
+    gather,
+    list_array,
+    numbered_distinct,
+    offsets_of,
+    release_memory,
+    search_sorted,
+    serialized,
+    sort_order,
+)
 from linkdrift.llm.context_mixing import (
     CHOICE_BYTES,
     ESCAPE,
@@ -29,25 +45,32 @@ from linkdrift.llm.context_mixing import (
     SPACE,
     TAB,
     TAIL_BYTES,
+    CountTree,
     Events,
     Mixer,
     count_bytes,
     counts_for,
+    counts_for_new,
 )
 from linkdrift.llm.documents import whole_text
 from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, RunningTotals, map_answered
 from linkdrift.llm.shards import by_shard, most_frequent, shard_count, shard_of, use_small_batches
-from linkdrift.llm.successors import Ranks, Successors, preceding, split_tokens
+from linkdrift.llm.successors import Ranks, Successors, preceding
+from linkdrift.llm.token_chunks import Chunk, save_chunks, unit_hashes, word_hashes
 from linkdrift.operators.skew import lookup_join
-from linkdrift.sources.scratch import Saved, materialize, release_shuffles
+from linkdrift.sources.scratch import Saved, SavedPacked, materialize, release_shuffles
 
-# Bytes of text that are reduced to their distinct units at a time.
-TEXT_BYTES = 5 * 1024 * 1024
+# Bytes of text whose units one task adds up at a time.
+SUMMED_BYTES = 16 * 1024 * 1024
 
 # Bytes of units that one task learns from, and that it unfolds into bits at a time.
 SHARD_BYTES = 4 * 1024 * 1024
 UNFOLDED_BYTES = 256 * 1024
 
+# Units are dealt to their shards about this many bytes at a time, and travel at most this many to a row.
+DEALT_BYTES = 16 * 1024 * 1024
+PACKED_UNITS = 2048
+
 # The online learner takes about this many steps over its shard.
 STEPS = 2_000
 
@@ -59,6 +82,8 @@ BIT_PARTS = 1 << 20
 
 # How often a unit occurs as a token, which only words do, and how often the model codes it.
 _UNITS = "unit binary, tokens long, coded long"
+# The same for many units at once: their bytes end to end, and the length and both counts of each in 32 bits.
+_UNIT_LISTS = "shard int, units binary, numbers binary"
 _SUMS = f"n_tokens long, n_bytes long, n_known long, log_counts double, cost long, rare array<struct<{_UNITS}>>"
 
 
@@ -84,15 +109,16 @@ class LanguageModel:
         units = _training_units(docs.select(whole_text().alias("text")))
         sharded, shards = _sharded(units)
         context_shards = shard_count(spark, units.metrics["size"] or 0, UNFOLDED_BYTES, SHARD_BYTES)
-        counted = Saved(_count_contexts(by_shard(sharded, shards), context_shards))
+        counted = SavedPacked(_count_contexts(by_shard(sharded.rows, shards), context_shards))
         contexts = KeyedTable.add_up(counted.rows, context_shards)
-        answers = counted.replace(contexts.answers(counted.rows, counts_for))
+        answers = SavedPacked(contexts.answers(counted.rows, counts_for))
+        counted.discard()
         release_shuffles(spark)
-        mixer = _train_mixer(sharded, answers.rows, shards)
+        mixer = _train_mixer(sharded.rows, answers.rows, shards)
         release_shuffles(spark)
-        priced = _priced(sharded, answers.rows, shards, mixer)
+        priced = _priced(sharded.rows, answers.rows, shards, mixer)
         answers.discard()
-        units.discard()
+        sharded.discard()
         release_shuffles(spark)
         costs = priced.dropna(subset="key").selectExpr("key", "cost + 1 AS value", "greatest(coded, 1) AS count")
         tokens, distinct_tokens = units.metrics["tokens"] or 0, units.metrics["distinct_tokens"]
@@ -110,28 +136,19 @@ class LanguageModel:
         spelled = self.units.where(F.col("key").isNull()).drop("key")
         short = spelled.where(F.length("unit") <= MAX_BROADCAST_UNIT_BYTES)
         table = most_frequent(short, F.greatest("tokens", "coded"), MAX_BROADCAST_UNITS).drop_columns("coded")
-        frequent = docs.sparkSession.sparkContext.broadcast(table)
+        frequent = docs.sparkSession.sparkContext.broadcast(_by_hash(table))
         texts = docs.select("doc_id", whole_text().alias("text"))
 
-        def add_up(batch: pa.RecordBatch, choice_costs: Ranks) -> Iterator[pa.RecordBatch]:
-            for part in chunks(batch["text"], TEXT_BYTES):
-                sums = _add_up(split_tokens(batch["text"][part]), choice_costs, frequent.value)
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "sums": sums})
+        def add_up(chunk: Chunk, choice_costs: Ranks) -> Iterator[pa.RecordBatch]:
+            yield chunk.rows.append_column("sums", _add_up(chunk, choice_costs, frequent.value))
 
         def save(summed: DataFrame) -> DataFrame:
             return materialize(summed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
-        rows = self.choice_costs.map_texts(texts, add_up, f"{texts.schema[:1].toDDL()}, sums struct<{_SUMS}>", save)
+        schema = f"{texts.schema[:1].toDDL()}, sums struct<{_SUMS}>"
+        rows = self.choice_costs.map_tokens(texts, ["doc_id"], add_up, schema, save)
 
-        uses = rows.select("row", F.inline("rare"))
-        priced = spelled.unionByName(self._unseen(uses, spelled))
-        seen = F.col("seen")
-        rare = lookup_join(uses, priced.select("unit", F.col("tokens").alias("seen"), "cost"), ["unit"], "left").select(
-            "row",
-            (F.col("tokens") * (seen > 0).cast("long")).alias("n_known"),
-            (F.col("tokens") * F.log10(seen + 1)).alias("log_counts"),
-            (F.col("coded") * F.col("cost")).alias("cost"),
-        )
+        rare = self._rare_sums(rows.select("row", F.inline("rare")), spelled)
         parts = rows.drop("rare").unionByName(rare, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_bytes", "n_known", "log_counts", "cost")]
         totals = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
@@ -145,54 +162,127 @@ class LanguageModel:
             (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
-    def _unseen(self, uses: DataFrame, known: DataFrame) -> DataFrame:
-        """Rows like the `known` ones for the units that are used but were not in the training texts."""
-        new = uses.select("unit").join(known, "unit", "left_anti").distinct()
-        blank = new.selectExpr("unit", "0L AS tokens", "0L AS coded", "bigint(NULL) AS key")
-        units = Saved(blank, size=F.sum(F.length("unit")))
-        sharded, shards = _sharded(units)
-        answers = self.contexts.answers(_count_contexts(by_shard(sharded, shards), self.contexts.shards), counts_for)
-        priced = _priced(sharded, answers, shards, self.mixer)
-        units.discard()
+    def _rare_sums(self, uses: DataFrame, known: DataFrame) -> DataFrame:
+        """What the `uses` of units add to each `row`. One join prices the `known` units and finds the others."""
+        seen, cost = F.col("seen"), F.col("coded") * F.col("cost")
+        joined = lookup_join(uses, known.select("unit", F.col("tokens").alias("seen"), "cost"), ["unit"], "left")
+        sums = materialize(
+            joined.groupBy("row", F.when(seen.isNull(), F.col("unit")).alias("unit")).agg(
+                F.sum(F.col("tokens") * (seen > 0).cast("long")).alias("n_known"),
+                F.sum(F.col("tokens") * F.log10(seen + 1)).alias("log_counts"),
+                F.sum(cost).alias("cost"),
+                F.sum("coded").alias("coded"),
+            )
+        )
+        new = sums.where(F.col("unit").isNotNull()).select("row", "unit", "coded")
+        of_new = lookup_join(new, self._unseen(new), ["unit"]).select("row", cost.alias("cost"))
+        return sums.where(F.col("unit").isNull()).drop("unit", "coded").unionByName(of_new, allowMissingColumns=True)
+
+    def _unseen(self, uses: DataFrame) -> DataFrame:
+        """The `cost` of each `unit` of `uses`, which were not in the training texts."""
+        blank = uses.select("unit").distinct().selectExpr("unit", "0L AS tokens", "0L AS coded", "bigint(NULL) AS key")
+        sharded, shards = _sharded(Saved(blank, size=F.sum(F.length("unit"))))
+        questions = _count_contexts(by_shard(sharded.rows, shards), self.contexts.shards)
+        priced = _priced(sharded.rows, self.contexts.answers(questions, counts_for_new), shards, self.mixer)
+        sharded.discard()
         release_shuffles(uses.sparkSession)
-        return priced.drop("key")
+        return priced.select("unit", "cost")
 
 
 def _training_units(texts: DataFrame) -> Saved:
     """Every distinct unit with its counts. A choice also has the `key` of its pair or list among the successors."""
-    successors = Successors.learn(texts)
-    of_lists, of_pairs = (
-        successors.entries.rows.where(which).drop("value").mapInArrow(_ranked_choices, f"{_UNITS}, key long")
-        for which in ("rank = 0", "rank > 0")
+    split = save_chunks(texts, [])
+    successors, shards = Successors.learn_from_chunks(split), math.ceil((split.metrics["size"] or 1) / SUMMED_BYTES)
+    release_shuffles(texts.sparkSession)
+
+    def deal_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for choices in _ranked_choices(batches):
+            hashes = _heads(choices["unit"]).view("<u4").astype(np.int64)
+            yield _dealt(choices["unit"], hashes, choices["tokens"].to_numpy(), choices["coded"].to_numpy(), shards)
+
+    entries = successors.entries.rows.drop("value")
+    of_lists = entries.where("rank = 0").mapInArrow(deal_lists, _UNIT_LISTS)
+    of_pairs = entries.where("rank > 0").mapInArrow(_ranked_choices, f"{_UNITS}, key long")
+    counts = successors.map_chunks(split, partial(_count_units, shards), _UNIT_LISTS).unionByName(of_lists)
+    units = Saved(
+        by_shard(counts, shards).applyInArrow(_summed_units, f"{_UNITS}, key long").unionByName(of_pairs),
+        tokens=F.sum("tokens"),
+        distinct_tokens=F.count_if(F.col("tokens") > 0),
+        size=F.sum(F.when(F.greatest("tokens", "coded") > 0, F.length("unit"))),
     )
-
-    def save(counts: DataFrame) -> Saved:
-        sums = F.sum("tokens").alias("tokens"), F.sum("coded").alias("coded"), F.max("key").alias("key")
-        from_texts = counts.unionByName(of_lists, allowMissingColumns=True).groupBy("unit").agg(*sums)
-        return Saved(
-            from_texts.unionByName(of_pairs),
-            tokens=F.sum("tokens"),
-            distinct_tokens=F.count_if(F.col("tokens") > 0),
-            size=F.sum(F.when(F.greatest("tokens", "coded") > 0, F.length("unit"))),
-        )
-
-    units = successors.map_texts(texts, _count_units, _UNITS, save)
+    split.discard()
     successors.entries.discard()
     successors.frequent.destroy()
+    release_shuffles(texts.sparkSession)
     return units
 
 
-def _sharded(units: Saved) -> tuple[DataFrame, int]:
+def _dealt(units: pa.Array, hashes: np.ndarray, tokens: np.ndarray, coded: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The units with their counts, in one row for each shard that their 32-bit `hashes` lead to."""
+    homes = hashes * shards >> 32
+    order = sort_order(homes << 32)
+    firsts = np.flatnonzero(np.diff(homes[order], prepend=-1))
+    (data, bounds), cuts = byte_layout(units.take(order)), np.append(firsts, len(units))
+    numbers = np.stack([np.diff(bounds), tokens[order], coded[order]], axis=1, dtype="<i4").view(np.uint8)
+    lists = {"units": binary_array(data, bounds[cuts]), "numbers": binary_array(numbers, cuts * numbers.shape[1])}
+    return pa.record_batch({"shard": homes[order[firsts]].astype(np.int32), **lists})
+
+
+def _summed_units(lists: pa.Table) -> pa.Table:
+    """Add up the counts of equal units. The choices among them have rank 0, and get the key of their list."""
+    data, numbers = (byte_layout(lists[name].combine_chunks())[0] for name in ("units", "numbers"))
+    lengths, *counts = numbers.view("<i4").reshape(-1, 3).T
+    units = binary_array(data, offsets_of(lengths)).dictionary_encode()
+    tokens, coded = (np.bincount(units.indices.to_numpy(), each).astype(np.int64) for each in counts)
+    data, bounds = byte_layout(units.dictionary)
+    is_choice = (np.diff(bounds) == CHOICE_BYTES) & (data.take(bounds[1:] - 2, mode="clip") == TAB)
+    keys = pa.array(_heads(units.dictionary).view("<i4").astype(np.int64) << 32 | 1, mask=~is_choice)
+    release_memory()
+    return pa.table({"unit": units.dictionary, "tokens": tokens, "coded": coded, "key": keys})
+
+
+def _sharded(units: Saved) -> tuple[Saved, int]:
+    """Replace the units by the serialized `rows` of each `shard`, and count the shards. A unit gets a random `turn`."""
     shards = math.ceil((units.metrics["size"] or 1) / SHARD_BYTES)
-    return units.rows.withColumn("shard", shard_of(shards, "unit")), shards
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pile in _piled(batches):
+            homes = pile["shard"].to_numpy().astype(np.int64)
+            order = sort_order(homes << 32)
+            rows, homes = pile.drop_columns("shard").take(order), homes[order]
+            firsts = np.union1d(np.arange(0, len(rows), PACKED_UNITS), np.flatnonzero(np.diff(homes)) + 1)
+            for first, stop in pairwise([*firsts.tolist(), len(rows)]):
+                yield pa.record_batch({"shard": np.int32([homes[first]]), "rows": [serialized(rows[first:stop])]})
+        release_memory()
+
+    dealt = units.rows.withColumns({"shard": shard_of(shards, "unit"), "turn": F.hash("unit")})
+    sharded = SavedPacked(dealt.mapInArrow(pack, "shard int, rows binary"))
+    units.discard()
+    return sharded, shards
+
+
+def _piled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pile, size = [], 0
+    for batch in batches:
+        pile.append(batch)
+        if (size := size + batch.nbytes) >= DEALT_BYTES:
+            yield pa.concat_batches(pile)
+            pile, size = [], 0
+    if pile:
+        yield pa.concat_batches(pile)
+
+
+def _units_of(shard: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(map(deserialized, shard["rows"]))
 
 
 def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
     """What each shard of units adds to the counts. Its keys are also all that the shard needs to ask for."""
 
-    def count_shard(rows: pa.Table) -> pa.Table:
-        counts = Entries.merged(count_bytes(events, occurrences) for events, occurrences in _unfolded(_alike(rows)))
-        return pa.Table.from_batches(counts.dealt(context_shards, rows["shard"][0].as_py()))
+    def count_shard(shard: pa.Table) -> pa.Table:
+        rows = _alike(_units_of(shard).select(["unit", "coded"]))
+        counts = Entries.merged(count_bytes(events, occurrences) for events, occurrences in _unfolded(rows))
+        return pa.Table.from_batches(counts.dealt(context_shards, shard["shard"][0].as_py()))
 
     return units.applyInArrow(count_shard, LISTS)
 
@@ -200,17 +290,18 @@ def _count_contexts(units: GroupedData, context_shards: int) -> DataFrame:
 def _train_mixer(units: DataFrame, answers: DataFrame, shards: int) -> Mixer:
     """Each shard is a random part of the units and trains a mixer of its own. The mixers are then averaged."""
 
-    def learn_shard(rows: pa.Table, counts: RunningTotals) -> pa.Table:
-        rows = rows.filter(pc.greater(rows["coded"], 0)).sort_by([("turn", "ascending"), ("unit", "ascending")])
-        mixer, effort = Mixer.untrained(), Mixer.untrained()
+    def learn_shard(shard: pa.Table, counts: RunningTotals) -> pa.Table:
+        rows = _units_of(shard).select(["unit", "coded", "turn"])
+        rows = rows.filter(pc.greater(rows["coded"], 0)).combine_chunks()
+        rows = rows.sort_by([("turn", "ascending"), ("unit", "ascending")])
+        mixer, effort, tree = Mixer.untrained(), Mixer.untrained(), CountTree.of(counts)
         step_bytes = max(16, pc.sum(pc.binary_length(rows["unit"]), min_count=0).as_py() // STEPS)
         for events, occurrences in _unfolded(rows):
-            mixer.learn(counts, events, occurrences, step_bytes, effort)
+            mixer.learn(tree, events, occurrences, step_bytes, effort)
         values = np.append(mixer.weights, mixer.corrections).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    in_turn = units.select("shard", "unit", "coded", F.hash("unit").alias("turn"))
-    learned = Saved(map_answered(in_turn, answers, shards, learn_shard, "place long, value double"))
+    learned = Saved(map_answered(units, answers, shards, learn_shard, "place long, value double"))
     means = learned.rows.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float")).toArrow()
     learned.discard()
     mixer = Mixer.untrained()
@@ -222,9 +313,13 @@ def _train_mixer(units: DataFrame, answers: DataFrame, shards: int) -> Mixer:
 
 def _alike(rows: pa.Table) -> pa.Table:
     """Bring units that start alike together, so that fewer distinct contexts are unfolded at a time."""
-    data, bounds = byte_layout(rows["unit"].combine_chunks())
-    heads = data.take(bounds[:-1, None] + np.arange(4), mode="clip").view(">i4").ravel()
-    return rows.take(sort_order(heads.astype(np.int64) << 32))
+    return rows.take(sort_order(_heads(rows["unit"].combine_chunks()).view(">i4").astype(np.int64) << 32))
+
+
+def _heads(units: pa.Array) -> np.ndarray:
+    """The four bytes from the start of each unit on."""
+    data, bounds = byte_layout(units)
+    return data.take(bounds[:-1, None] + np.arange(4), mode="clip").ravel()
 
 
 def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
@@ -233,9 +328,9 @@ def _unfolded(rows: pa.Table) -> Iterator[tuple[Events, np.ndarray]]:
 
 
 def _priced(units: DataFrame, answers: DataFrame, shards: int, mixer: Mixer) -> DataFrame:
-    def price_shard(rows: pa.Table, counts: RunningTotals) -> pa.Table:
-        rows = _alike(rows.select(["unit", "tokens", "coded", "key"]))
-        bits = np.concatenate([mixer.cost(counts, events, len(coded)) for events, coded in _unfolded(rows)])
+    def price_shard(shard: pa.Table, counts: RunningTotals) -> pa.Table:
+        rows, tree = _alike(_units_of(shard).drop_columns("turn")), CountTree.of(counts)
+        bits = np.concatenate([mixer.cost(tree, events, len(coded)) for events, coded in _unfolded(rows)])
         costs = pa.array(np.rint(bits * BIT_PARTS).astype(np.int64))
         return rows.append_column("cost", costs)
 
@@ -244,7 +339,7 @@ def _priced(units: DataFrame, answers: DataFrame, shards: int, mixer: Mixer) ->
 
 def _spelling(tokens: Words, spelled: np.ndarray) -> tuple[Words, Words]:
     """The tokens, and the units that code those at the `spelled` places. Both refer to one list of distinct units."""
-    junctions = _as_units(_junctions(tokens)[spelled], JUNCTION_BYTES)
+    junctions = _as_units(_junctions(tokens, spelled), JUNCTION_BYTES)
     tokens_and_junctions = tokens._replace(distinct=pa.concat_arrays([tokens.distinct, junctions.dictionary]))
     codes = np.append(tokens.codes[spelled], junctions.indices.to_numpy() + len(tokens.distinct))
     return tokens_and_junctions, tokens_and_junctions._replace(codes=codes, rows=np.tile(tokens.rows[spelled], 2))
@@ -263,7 +358,7 @@ def _choices(hashes: np.ndarray, listed: np.ndarray, ranks: np.ndarray) -> pa.Di
     encoded = pa.array(ranks << 32 | hashes | np.minimum(listed, ESCAPE)).dictionary_encode()
     numbers = encoded.dictionary.to_numpy()[:, None]
     heads = numbers & 0xFFFFFF00 | (numbers & 0xFF) << 32 | TAB << 40 | np.minimum(numbers >> 32, ESCAPE) << 48
-    shifts = np.arange(28, -1, -7)
+    shifts = 7 * np.arange(5 if ranks.max(initial=0) >= ESCAPE else 0)[::-1]
     excess = (numbers >> 32) - ESCAPE >> shifts
     further = (excess & 0x7F | (shifts > 0) << 7).astype(np.uint8)
     data = np.hstack([heads.astype("<i8").view(np.uint8)[:, :CHOICE_BYTES], further])
@@ -271,15 +366,15 @@ def _choices(hashes: np.ndarray, listed: np.ndarray, ranks: np.ndarray) -> pa.Di
     return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data[used], offsets_of(used.sum(axis=1))))
 
 
-def _junctions(tokens: Words) -> np.ndarray:
-    """The junction that leads into each token, as a little-endian number."""
+def _junctions(tokens: Words, places: np.ndarray) -> np.ndarray:
+    """The junction that leads into the token at each of the `places`, as a little-endian number."""
     data, bounds = byte_layout(tokens.distinct)
     tails = np.full(len(tokens.distinct), SPACE << 8 * TAIL_BYTES)
     for place in range(TAIL_BYTES):
         at = bounds[1:] - TAIL_BYTES + place
         tails |= np.where(at >= bounds[:-1], data.take(at, mode="clip"), SPACE).astype(np.int64) << 8 * place
     heads = data[bounds[:-1]].astype(np.int64) << 8 * (JUNCTION_BYTES - 1)
-    return tails[preceding(tokens)] | heads[tokens.codes]
+    return tails[tokens.codes[places - 1]] | heads[tokens.codes[places]]
 
 
 def _as_units(numbers: np.ndarray, width: int) -> pa.DictionaryArray:
@@ -289,29 +384,34 @@ def _as_units(numbers: np.ndarray, width: int) -> pa.DictionaryArray:
     return pa.DictionaryArray.from_arrays(encoded.indices, binary_array(data.ravel(), width * np.arange(len(data) + 1)))
 
 
-def _count_units(batch: pa.RecordBatch, known: Ranks) -> Iterator[pa.RecordBatch]:
-    for part in chunks(batch["text"], TEXT_BYTES):
-        tokens = split_tokens(batch["text"][part])
-        hash_before, listed, ranks = known.of(tokens)
-        tokens, coded = _spelling(tokens, np.flatnonzero(ranks == 0))
-        yield pa.record_batch({"unit": tokens.distinct, "tokens": tokens.occurrences(), "coded": coded.occurrences()})
-        unlisted = np.flatnonzero((listed > 0) & (ranks == 0))
-        choices = _choices(hash_before[unlisted], listed[unlisted], ranks[unlisted])
-        counts = np.bincount(choices.indices.to_numpy())
-        yield pa.record_batch({"unit": choices.dictionary, "tokens": np.zeros_like(counts), "coded": counts})
+def _count_units(shards: int, chunk: Chunk, known: Ranks) -> Iterator[pa.RecordBatch]:
+    listed, ranks = known.of_words(chunk.tokens, chunk.hashes)
+    spelled = np.flatnonzero(ranks == 0)
+    tokens, coded = _spelling(chunk.tokens, spelled)
+    misses = np.bincount(preceding(tokens)[spelled], minlength=len(listed))
+    missed = np.flatnonzero((listed > 0) & (misses > 0))
+    none = np.zeros_like(missed)
+    choices = _choices(chunk.hashes[missed], listed[missed], none).dictionary_decode()
+    counts = np.append(tokens.occurrences(), none), np.append(coded.occurrences(), misses[missed])
+    hashes = np.concatenate([chunk.hashes, word_hashes(tokens.distinct[len(listed) :]), chunk.hashes[missed]])
+    yield _dealt(pa.concat_arrays([tokens.distinct, choices]), hashes, *counts, shards)
 
 
-def _add_up(tokens: Words, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
+def _add_up(chunk: Chunk, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
     """Per text, its sizes, its sums over its choices and the `frequent` units, and how often it uses each other."""
-    _, of_list, of_pair = choice_costs.of(tokens)
-    chosen = np.bincount(tokens.rows, np.where(of_pair, of_pair, of_list) - (of_list > 0))
+    tokens = chunk.tokens
+    of_word, of_pair = choice_costs.of_words(tokens, chunk.hashes)
+    of_list = gather(of_word, preceding(tokens))
+    starts = tokens.rows.searchsorted(np.arange(tokens.text_count))
+    per_text = partial(np.add.reduceat, indices=starts, dtype=np.int64)
+    chosen = per_text(of_pair + (of_pair == 0) * of_list - (of_list > 0))
     tokens, coded = _spelling(tokens, np.flatnonzero(of_pair == 0))
-    places = _places_among(tokens.distinct, frequent["unit"])
+    places = _places_among(tokens.distinct, frequent)
     seen, costs = (frequent[name].take(places).fill_null(0).to_numpy() for name in ("tokens", "cost"))
     sums = {
-        "n_tokens": np.bincount(tokens.rows),
-        "n_bytes": tokens.total(pc.binary_length(tokens.distinct).to_numpy() + 1).astype(np.int64),
-        "n_known": tokens.total(seen > 0).astype(np.int64),
+        "n_tokens": np.diff(starts, append=len(tokens.codes)),
+        "n_bytes": per_text(gather(pc.binary_length(tokens.distinct).to_numpy() + 1, tokens.codes)),
+        "n_known": per_text(gather(seen > 0, tokens.codes)),
         "log_counts": tokens.total(np.log10(seen + 1)),
         "cost": (chosen + coded.total(costs)).astype(np.int64),
         "rare": _rare_uses(tokens, coded, places.is_null().to_numpy(zero_copy_only=False)),
@@ -319,12 +419,18 @@ def _add_up(tokens: Words, choice_costs: Ranks, frequent: pa.Table) -> pa.Array:
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
 
-def _places_among(few: pa.Array, many: pa.ChunkedArray) -> pa.Array:
-    """The place of each of a `few` distinct units among `many`, or null. Only the few go into a hash table."""
-    found = pc.index_in(many, few).fill_null(-1).to_numpy()
-    places, hits = np.full(len(few), -1), np.flatnonzero(found >= 0)
-    places[found[hits]] = hits
-    return pa.array(places, mask=places < 0)
+def _by_hash(units: pa.Table) -> pa.Table:
+    hashes = [unit_hashes(units["unit"][part].combine_chunks()) for part in chunks(units["unit"])]
+    return units.append_column("hash", pa.chunked_array(hashes, pa.int64())).sort_by("hash").combine_chunks()
+
+
+def _places_among(few: pa.Array, many: pa.Table) -> pa.Array:
+    """The place of each of a `few` units among `many` that are sorted by hash. Null unless it is its hash's first."""
+    hashes, codes = numbered_distinct(unit_hashes(few))
+    places = search_sorted(many["hash"].to_numpy(), hashes)
+    places = pa.array(places, mask=places == len(many))
+    found = many["unit"].take(places).take(codes).combine_chunks()
+    return pc.if_else(pc.equal(found, few), places.take(codes), None)
 
 
 def _rare_uses(tokens: Words, coded: Words, is_rare: np.ndarray) -> pa.Array:

@@ -13,27 +13,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkdrift.llm.arrays import (
-    GOLDEN,
-    Words,
-    byte_layout,
-    chunks,
-    places_in_runs,
-    scramble,
-    sort_order,
-    sorted_distinct,
-    split_words,
-)
-from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, map_sums
+from linkdrift.llm.arrays import Words, gather, release_memory, sorted_distinct
+from linkdrift.llm.keyed_table import LISTS, Entries, Indexed, KeyedTable, map_sums
 from linkdrift.llm.shards import most_frequent, shard_count
+from linkdrift.llm.token_chunks import (
+    Chunk,
+    read_chunks,
+    read_hashes,
+    save_chunks,
+    split_chunks,
+    split_tokens,
+    word_hashes,
+)
 from linkdrift.sources.scratch import Saved, materialize, release_shuffles
 
-# Stands before the first word of a text and after the last. As a token, it is the end.
-BOUNDARY = b"\n"
+__all__ = ["MIN_OCCURRENCES", "Ranks", "Successors", "preceding", "split_tokens"]
 
 # A pair must occur this often to be worth a rank.
 MIN_OCCURRENCES = 3
@@ -50,6 +48,11 @@ MAX_MARKS = 1 << 28
 MIN_SHARD_BYTES = 4 * 1024 * 1024
 MAX_SHARD_BYTES = 16 * 1024 * 1024
 
+# Keys are looked up this many at a time, so that their entries stay in the processor's cache meanwhile.
+LOOKED_UP_KEYS = 8192
+
+type Work = Callable[[Chunk, Ranks], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Successors:
@@ -66,9 +69,16 @@ class Successors:
     @classmethod
     def learn(cls, texts: DataFrame) -> "Successors":
         """Count the pairs of the column `text`, which has no nulls, and rank all that are repeated."""
-        spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = shard_count(spark, size, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
-        lists = texts.mapInArrow(partial(_count_pairs, shards), LISTS)
+        chunks = save_chunks(texts.select("text"), [])
+        successors = cls.learn_from_chunks(chunks)
+        chunks.discard()
+        return successors
+
+    @classmethod
+    def learn_from_chunks(cls, chunks: Saved) -> "Successors":
+        """The same for texts that `save_chunks` has split already."""
+        shards = shard_count(chunks.rows.sparkSession, chunks.metrics["size"] or 0, MIN_SHARD_BYTES, MAX_SHARD_BYTES)
+        lists = chunks.rows.select("shard", "hashes", "codes").mapInArrow(partial(_count_pairs, shards), LISTS)
         return cls.of(Saved(_ranked(map_sums(lists, shards, _repeated_pairs, "pair long, count long"))))
 
     @classmethod
@@ -81,7 +91,7 @@ class Successors:
             shards = shard_count(spark, left, SHARD_ENTRIES // 10, SHARD_ENTRIES)
             rare = KeyedTable.add_up(others.mapInArrow(partial(_deal_entries, shards), LISTS), shards)
             marks = spark.sparkContext.broadcast(_marks(rare, min(MARKS_PER_ENTRY * left, MAX_MARKS)))
-        return cls(entries, spark.sparkContext.broadcast(tuple(_entries(table))), rare, marks)
+        return cls(entries, spark.sparkContext.broadcast(tuple(Indexed.of(_narrowed(_entries(table))))), rare, marks)
 
     def map_texts[T](
         self,
@@ -91,73 +101,83 @@ class Successors:
         save: Callable[[DataFrame], T] = materialize,
     ) -> T:
         """`save` what `work` makes of each batch of rows and the ranks of all pairs in its column `text`."""
-        spark, frequent = texts.sparkSession, self.frequent
+        return self.map_tokens(texts, texts.columns, lambda chunk, ranks: work(chunk.rows, ranks), schema, save)
 
-        def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from work(batch, Ranks([Entries(*frequent.value)]))
+    def map_tokens[T](
+        self, texts: DataFrame, carried: list[str], work: Work, schema: str, save: Callable[[DataFrame], T]
+    ) -> T:
+        """`save` what `work` makes of each chunk of `text`, with the `carried` columns, and the ranks of its pairs."""
+        if self.rare is None:
+            return save(self._map_in_place(texts, partial(split_chunks, carried=carried), work, schema))
+        chunks = save_chunks(texts, carried)
+        saved = save(self.map_chunks(chunks, work, schema))
+        chunks.discard()
+        release_shuffles(texts.sparkSession)
+        return saved
+
+    def map_chunks(self, chunks: Saved, work: Work, schema: str) -> DataFrame:
+        """What `work` makes of each saved chunk and the ranks of its pairs."""
+        frequent = self.frequent
 
         def work_with_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            ranks = Ranks([Entries(*frequent.value), Entries.answered(answers)])
-            batches = rows.combine_chunks().to_batches()
-            return pa.Table.from_batches(made for batch in batches for made in work(batch, ranks))
+            ranks = Ranks([Indexed(*frequent.value), Indexed.of(Entries.answered(answers))])
+            own = read_chunks(rows.to_batches())
+            return pa.Table.from_batches(made for chunk in own for made in work(chunk, ranks))
 
         if self.rare is None:
-            return save(texts.mapInArrow(work_in_place, schema))
-        numbered = Saved(texts.mapInArrow(_number_chunks, texts.selectExpr("*", "0L AS shard").schema))
-        questions = numbered.rows.mapInArrow(partial(_ask, self.marks, self.rare.shards), LISTS)
+            return self._map_in_place(chunks.rows, read_chunks, work, schema)
+        hashed = chunks.rows.select("shard", "hashes", "codes")
+        questions = hashed.mapInArrow(partial(_ask, self.marks, self.rare.shards), LISTS)
         answers = self.rare.answers(questions, Entries.among)
-        saved = save(
-            numbered.rows.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(work_with_answers, schema)
-        )
-        numbered.discard()
-        release_shuffles(spark)
-        return saved
+        return chunks.rows.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(work_with_answers, schema)
+
+    def _map_in_place(
+        self, rows: DataFrame, read: Callable[..., Iterator[Chunk]], work: Work, schema: str
+    ) -> DataFrame:
+        frequent = self.frequent
+
+        def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in read(batches):
+                yield from work(chunk, Ranks([Indexed(*frequent.value)]))
+            release_memory()
+
+        return rows.mapInArrow(work_in_place, schema)
 
 
 @dataclass(frozen=True)
 class Ranks:
     """The entries of `Successors` that a task holds, in `parts` that share no key."""
 
-    parts: list[Entries]
+    parts: list[Indexed]
 
     def of(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: the hash of the one before it, how many successors that has, and its own rank or 0."""
-        hashes, before = _hashes(tokens.distinct), preceding(tokens)
-        listed, ranks = map(self._get, _keys(tokens, hashes))
+        hashes, before = word_hashes(tokens.distinct), preceding(tokens)
+        listed, ranks = self.of_words(tokens, hashes)
         return hashes[before], listed[before], ranks
 
+    def of_words(self, tokens: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How many successors each distinct token has, and each token's rank or 0."""
+        return tuple(map(self._get, _keys(tokens.codes, hashes)))
+
     def _get(self, keys: np.ndarray) -> np.ndarray:
-        order, values = sort_order(keys), np.empty_like(keys)
-        ascending = keys[order]
-        values[order] = sum(part.get(ascending) for part in self.parts)
+        values = np.zeros_like(keys)
+        for part in self.parts:
+            missing = np.flatnonzero(values == 0)
+            for some in np.split(missing, range(LOOKED_UP_KEYS, len(missing), LOOKED_UP_KEYS)):
+                values[some] = part.get(gather(keys, some))
         return values
 
 
-def split_tokens(texts: pa.Array) -> Words:
-    """The words of texts that are not null, with A-Z lower-cased, and a boundary after each text."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([BOUNDARY])])
-    counts = np.bincount(words.rows, minlength=len(texts))
-    codes = np.insert(words.codes, np.cumsum(counts), len(distinct) - 1)
-    return Words(distinct, codes, np.repeat(np.arange(len(texts)), counts + 1), len(texts))
-
-
 def preceding(tokens: Words) -> np.ndarray:
     """The code of the token before each. Every text ends in the boundary, so rolling puts one before each start."""
     return np.roll(tokens.codes, 1)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    """The hash of each word, in the upper three of four bytes."""
-    data, bounds = byte_layout(words)
-    placed = scramble((places_in_runs(np.diff(bounds)).astype(np.uint64) << 8 | data) + GOLDEN)
-    return (np.add.reduceat(placed, bounds[:-1]) >> 40 << 8).astype(np.int64)
-
-
-def _keys(tokens: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys(codes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The key of each distinct token's list, which is odd and so no pair's, and of the pair that each token ends."""
-    return hashes << 32 | 1, _folded(hashes[preceding(tokens)] << 32 | hashes[tokens.codes])
+    in_order = gather(hashes, codes)
+    return hashes << 32 | 1, _folded(np.roll(in_order, 1) << 32 | in_order)
 
 
 def _folded(pairs: np.ndarray) -> np.ndarray:
@@ -186,6 +206,12 @@ def _entries(rows: pa.Table | pa.RecordBatch) -> Entries:
     return Entries.summed(rows["key"].to_numpy(), rows["value"].to_numpy())
 
 
+def _narrowed(entries: Entries) -> Entries:
+    """The same entries with 32-bit values, if all fit."""
+    narrow = entries.values.astype(np.int32)
+    return entries._replace(values=narrow) if np.array_equal(narrow, entries.values) else entries
+
+
 def _deal_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from _entries(batch).dealt(shards, 0)
@@ -212,29 +238,18 @@ def _marks(table: KeyedTable, size: int) -> np.ndarray:
     return marks
 
 
-def _number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in chunks(batch["text"], MIN_SHARD_BYTES))
-    for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
-        yield rows.append_column("shard", pa.array(np.full(len(rows), number)))
-
-
 def _ask(marks: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk of texts, the distinct keys that it needs and that may be among the rare ones."""
-    for batch in batches:
-        for sender in batch["shard"].unique():
-            tokens = split_tokens(batch["text"].filter(pc.equal(batch["shard"], sender)))
-            keys = np.concatenate(_keys(tokens, _hashes(tokens.distinct)))
-            places = _mark_places(keys, 8 * len(marks.value))
-            wanted = sorted_distinct(keys[marks.value[places >> 3] >> (places & 7) & 1 == 1])
-            yield from Entries(wanted, np.zeros_like(wanted)).dealt(shards, sender.as_py())
+    for sender, hashes, codes in read_hashes(batches):
+        keys = sorted_distinct(np.concatenate(_keys(codes, hashes)))
+        places = _mark_places(keys, 8 * len(marks.value))
+        wanted = keys.compress(gather(marks.value, places >> 3) >> (places.astype(np.uint8) & 7) & 1 == 1)
+        yield from Entries(wanted, np.zeros_like(wanted)).dealt(shards, sender)
 
 
 def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["text"], MIN_SHARD_BYTES):
-            tokens = split_tokens(batch["text"][part])
-            _, keys = _keys(tokens, _hashes(tokens.distinct))
-            yield from Entries(*np.unique(keys, return_counts=True)).dealt(shards, 0)
+    for _, hashes, codes in read_hashes(batches):
+        yield from Entries(*np.unique(_keys(codes, hashes)[1], return_counts=True)).dealt(shards, 0)
 
 
 def _repeated_pairs(_: int, counts: Entries) -> Iterator[pa.RecordBatch]:

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
-def write_new_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_new_folder(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Write Parquet files to a path that nobody learns before they are complete, so no marker file is needed."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:

@@ -7,7 +7,7 @@ so that later joins broadcast it only if it really is small.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,13 +59,15 @@ class Saved:
     With `keep`, only the rows for which it holds are written and counted, while the metrics still cover all.
     """
 
+    _options: Mapping[str, str] = {}
+
     def __init__(self, rows: DataFrame, keep: Column | None = None, /, **metrics: Column):
         self._folder = _new_folder(rows.sparkSession, "step")
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         count = F.count("*") if keep is None else F.count_if(keep)
         observed = rows.observe(observation, count.alias("row_count"), *named)
-        self.rows = _written(observed if keep is None else observed.where(keep), self._folder.absolute)
+        self.rows = _written(observed if keep is None else observed.where(keep), self._folder.absolute, **self._options)
         self.metrics = observation.get
         self.count: int = self.metrics["row_count"]
 
@@ -79,6 +81,17 @@ class Saved:
         self._folder.remove()
 
 
+class SavedPacked(Saved):
+    """Saved rows of long binary values. Small row groups bound the memory of the tasks that write and read them."""
+
+    _options: Mapping[str, str] = {
+        "parquet.block.size": str(8 * 1024 * 1024),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.enable.dictionary": "false",
+        "parquet.column.statistics.enabled": "false",
+    }
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, and return them as read back from shared storage."""
     return _written(rows, scratch_folder(rows.sparkSession, "step"))
@@ -100,6 +113,6 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    write_new_folder(rows, path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    write_new_folder(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

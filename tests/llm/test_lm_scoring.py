@@ -12,7 +12,7 @@ import pytest
 
 from linkdrift.llm import lm_scoring
 from linkdrift.llm.context_mixing import Events, Mixer, bit_counts, count_bytes, counts_for
-from linkdrift.llm.keyed_table import LISTS, Entries, KeyedTable, map_answered
+from linkdrift.llm.keyed_table import LISTS, Entries, Indexed, KeyedTable, map_answered
 from linkdrift.llm.lm_scoring import BIT_PARTS, LanguageModel, _choices
 from linkdrift.llm.successors import MIN_OCCURRENCES, Successors, split_tokens
 from linkdrift.session import fork_session
@@ -151,6 +151,43 @@ def test_texts_ask_for_few_of_the_pairs_that_have_no_rank(spark, monkeypatch):
     assert len(asked) < 1000
 
 
+def test_training_reads_each_text_once(spark):
+    table, read = documents(spark, enumerate(TRAINING)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    LanguageModel.train(table.mapInArrow(counting, table.schema))
+    assert read.value == len(TRAINING)
+
+
+def test_units_that_start_alike_share_their_predictions(monkeypatch):
+    predict, predicted = Mixer._predict, []
+
+    def recording(mixer, *evidence_and_events):
+        predicted.append(len(evidence_and_events[-1].units))
+        return predict(mixer, *evidence_and_events)
+
+    units, mixer = pa.array([f"counterexample{number}" for number in range(200)]), Mixer.untrained()
+    events = Events.of(units)
+    counts = count_bytes(events, np.arange(len(units)))
+    alone = [mixer.cost(counts, Events.of(units[at : at + 1]), 1)[0] for at in range(len(units))]
+    monkeypatch.setattr(Mixer, "_predict", recording)
+    assert mixer.cost(counts, events, len(units)).tolist() == alone
+    assert sum(predicted) < len(events.units) / 2
+
+
+def test_an_index_finds_keys_in_crowded_stretches_and_no_others():
+    rng = np.random.default_rng(1)
+    keys = np.concatenate([rng.integers(-(2**63), 2**63 - 1, 2000), np.arange(-300, 300), [-(2**63), 2**63 - 1]])
+    for held in (keys[:0], keys[:1], keys[:-2:3], keys):
+        values = {key: place + 1 for place, key in enumerate(held)}
+        index = Indexed.of(Entries.summed(held, np.arange(len(held)) + 1))
+        assert index.get(keys).tolist() == [values.get(key, 0) for key in keys]
+
+
 def test_entries_come_back_whole_from_lists_in_any_order():
     rng = np.random.default_rng(1)
     keys = np.append(rng.integers(-(2**63), 2**63 - 1, 100_000), [3, 2, 1, 1, 0, -1, -(2**63), 2**63 - 1])
