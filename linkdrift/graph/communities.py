@@ -1,5 +1,6 @@
 """Topic communities: groups of pages that link to each other far more than to the rest."""
 
+import copy
 import itertools
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,19 @@ VOTE_UNIT = 1000
 # If all nodes moved at once, neighbours would keep swapping labels.
 MAX_MOVING_SHARE = 0.8
 
-# Votes are counted anew once corrections for this share of the nodes have been sent. No result depends on it.
+# The count of the votes is renewed once corrections for this share of the nodes have been sent.
+# No result depends on this or on the bounds below.
 RECOUNT_SHARE = 0.7
 
+# A correction is about a third larger than a vote, so for more of the nodes it is cheaper to send all votes again.
+MAX_AMENDED_SHARE = 0.75
+
+# An amended count nests the plan of the one before it, so only this many follow each other.
+MAX_AMENDMENTS = 4
+
+# Counting takes about 250 bytes of memory per vote. A task without that much spills at every count.
+MAX_TASK_VOTES = 1_000_000
+
 
 def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """All `nodes` with their `community`, named after the node that it spread from.
@@ -34,17 +45,17 @@ def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.
     nodes. So no state can recur. All chance comes from hashes: the same graph gives the same communities.
     """
     weight = F.ceil(VOTE_UNIT * F.least(F.lit(1.0), FULL_VOTES / F.count("*")))
-    with Network(both_ways(edges)) as network:
+    with Network(both_ways(edges), MAX_TASK_VOTES) as network:
         voters = network.edges.groupBy(F.col("tail").alias("node")).agg(weight.alias("weight"))
         poll = _Poll(network, voters.withColumn("community", F.col("node")))
         state, share, steps = poll.outcome(), MAX_MOVING_SHARE, itertools.count()
         try:
-            while state.metrics["restless"] > tolerance * poll.labels.count:
+            while state.metrics["restless"] > tolerance * poll.size:
                 moves = F.pmod(F.xxhash64("node", F.lit(str(next(steps)))), 2**30) < share * 2**30
                 moved = state.rows.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
                 poll.corrections += state.count
-                is_stale = poll.corrections > RECOUNT_SHARE * poll.labels.count
-                other = _Poll(network, poll.labels_after(moved)) if is_stale else poll
+                is_stale = poll.corrections > RECOUNT_SHARE * poll.size
+                other = poll.renewed(moved, state.count) if is_stale else poll
                 trial = other.outcome(None if is_stale else moved)
                 if trial.metrics["harmony"] > state.metrics["harmony"]:
                     state, trial, poll, other = trial, state, other, poll
@@ -53,7 +64,7 @@ def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.
                     share /= 2
                 trial.discard()
                 if is_stale:
-                    other.discard()
+                    other.discard(kept=poll)
             labels = materialize(poll.labels_after(state.rows).drop("weight"))
         finally:
             state.discard()
@@ -69,12 +80,13 @@ class _Poll:
     """
 
     def __init__(self, network: Network, labels: DataFrame):
-        self.labels, self.corrections = Saved(labels), 0
+        saved = Saved(labels)
+        self._sources, self.size, self.corrections = [saved], saved.count, 0
         self._network, self._hot = network, network.hot
         self._keys = ["node", "salt"] if self._hot else ["node"]
-        own = self.labels.rows.withColumnRenamed("community", "counted")
+        own = saved.rows.withColumnRenamed("community", "counted")
         own = self._to_all_slices(own).repartition(network.task_count(), *self._keys)
-        heard = self._gathered(self._delivered(self.labels.rows), "votes")
+        heard = self._gathered(self._delivered(saved.rows), "votes")
         self._counted = own.join(heard, self._keys, "left").withColumn("top", _top(F.col("votes"))).persist()
 
     def outcome(self, changes: DataFrame | None = None) -> Saved:
@@ -101,20 +113,34 @@ class _Poll:
             restless=F.count_if(is_restless),
         )
 
+    def renewed(self, changes: DataFrame, count: int) -> "_Poll":
+        """A poll that has counted the labels after `changes`, which are `count` rows. This one stays as it is."""
+        if count > MAX_AMENDED_SHARE * self.size or len(self._sources) > MAX_AMENDMENTS:
+            return _Poll(self._network, self.labels_after(changes))
+        amended, moved = copy.copy(self), Saved(_moved(changes))
+        amended._sources, amended.corrections = [*self._sources, moved], 0
+        remaining = F.map_filter("votes", lambda _, votes: votes != 0)
+        rows = self._corrected(moved.rows).withColumns({"counted": F.col("community"), "votes": remaining})
+        amended._counted = rows.select(self._counted.columns).persist()
+        return amended
+
     def labels_after(self, changes: DataFrame) -> DataFrame:
         rows = self._relabelled(changes)
         return (rows.where(F.col("salt") == 0) if self._hot else rows).select("node", "weight", "community")
 
-    def discard(self) -> None:
+    def discard(self, kept: "_Poll | None" = None) -> None:
+        """Drop the cache, and the saved tables except those from which a lost partition of `kept` is rebuilt."""
         self._counted.unpersist()
-        self.labels.discard()
+        for source in self._sources:
+            if kept is None or source not in kept._sources:
+                source.discard()
 
     def _relabelled(self, changes: DataFrame) -> DataFrame:
         rows = self._counted.join(self._to_all_slices(changes.select("node", "community")), self._keys, "left")
         return rows.withColumn("community", F.coalesce("community", "counted"))
 
     def _corrected(self, changes: DataFrame) -> DataFrame:
-        moved = changes.where(F.col("community") != F.col("counted")).select("node", "weight", "counted", "community")
+        moved = _moved(changes)
         withdrawn = F.struct(F.col("counted").alias("community"), (-F.col("weight")).alias("weight"))
         ballots = F.inline(F.array(F.struct("community", "weight"), withdrawn))
         heard = self._delivered(moved).select(*self._keys, ballots)
@@ -125,9 +151,10 @@ class _Poll:
         return rows.withColumn("top", F.when(is_same, F.col("top")).otherwise(_top(F.col("votes"))))
 
     def _delivered(self, values: DataFrame) -> DataFrame:
-        heard = self._network.send(values)
-        dealt = self._hot.deal(heard, ["node"]) if self._hot else heard
-        return dealt.repartition(self._network.task_count(), *self._keys)
+        # Dealt by voter, a correction reaches the slice that holds the vote it withdraws.
+        heard = self._network.send(values.withColumn("voter", F.col("node")))
+        dealt = self._hot.deal(heard, ["node"], by=["voter"]) if self._hot else heard
+        return dealt.drop("voter").repartition(self._network.task_count(), *self._keys)
 
     def _gathered(self, heard: DataFrame, name: str) -> DataFrame:
         """Per node and slice, a map from each label to its weight."""
@@ -139,6 +166,10 @@ class _Poll:
         return self._hot.copy(rows, ["node"]) if self._hot else rows
 
 
+def _moved(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("community") != F.col("counted")).select("node", "weight", "counted", "community")
+
+
 def _standing(entry: Column | DataFrame) -> Column:
     """The `label` of an entry of votes, in a struct that sorts by its votes and then by its hash."""
     return F.struct(entry["value"].alias("votes"), F.xxhash64(entry["key"]).alias("hash"), entry["key"].alias("label"))

@@ -41,13 +41,15 @@ class Network:
     The cache sits on a saved table, from which a lost partition is rebuilt. Use as a context manager.
     """
 
-    def __init__(self, edges: DataFrame):
-        self._saved = Saved(edges)
+    def __init__(self, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES):
+        self._saved, self._max_task_edges = Saved(edges), max_task_edges
         self.edges = self._saved.rows
         self.hot = HotKeys(self.edges, ["tail"])
         self._keys = ["tail", "salt"] if self.hot else ["tail"]
         dealt = self.hot.deal(self.edges, ["tail"]) if self.hot else self.edges
         self._placed = dealt.repartition(self.task_count(), *self._keys).sortWithinPartitions(*self._keys).persist()
+        # Spark knows the partitioning only of a filled cache. Otherwise the first step may shuffle all edges again.
+        self._placed.count()
 
     def __enter__(self) -> "Network":
         return self
@@ -67,4 +69,4 @@ class Network:
 
     def task_count(self) -> int:
         count, cores = self._saved.count, self.edges.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, math.ceil(count / MIN_TASK_EDGES)), math.ceil(count / MAX_TASK_EDGES))
+        return max(1, min(cores, math.ceil(count / MIN_TASK_EDGES)), math.ceil(count / self._max_task_edges))

@@ -45,9 +45,12 @@ class HotKeys:
         """Whether a row's key is hot."""
         return self._digest(keys).isin(list(self._slices))
 
-    def deal(self, rows: DataFrame, keys: list[str], salt: str = "salt") -> DataFrame:
-        """Give every row one slice of its key. The input partition counts, so identical rows spread too."""
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    def deal(self, rows: DataFrame, keys: list[str], salt: str = "salt", by: list[str] | None = None) -> DataFrame:
+        """Give every row one slice of its key, chosen `by` some columns or else by all.
+
+        The input partition counts, so identical rows spread too.
+        """
+        spread = F.xxhash64(F.spark_partition_id(), *(by or rows.columns))
         return rows.withColumn(salt, F.pmod(spread, self._slice_count(keys)).cast("int"))
 
     def copy(self, rows: DataFrame, keys: list[str], salt: str = "salt") -> DataFrame:

@@ -139,6 +139,58 @@ def test_communities_do_not_depend_on_recounts_or_on_slicing_a_hub(spark, at_sca
     assert found[0] == found[1]
 
 
+def test_most_renewals_of_the_count_send_only_corrections(spark, monkeypatch):
+    send, sent = Network.send, []
+
+    def counting(network, values):
+        sent.append(values.count())
+        return send(network, values)
+
+    monkeypatch.setattr(Network, "send", counting)
+    monkeypatch.setattr("linkdrift.graph.communities.RECOUNT_SHARE", 0)
+    edges = [(node, node + 1) for node in range(9) for _ in range(node + 1)]
+    edges += [(10, leaf) for leaf in range(11, 20)]
+    found = detect_communities(nodes_of(spark, range(20)), edges_of(spark, edges))
+    assert groups_of(found, "community") == {frozenset(range(10)), frozenset(range(10, 20))}
+    assert sent[0] == 20
+    assert sent.count(20) < len(sent) / 2
+
+
+def test_amended_votes_survive_losing_all_that_executors_hold(spark, monkeypatch):
+    environment, discard = spark._jvm.org.apache.spark.SparkEnv.get(), Saved.discard
+
+    def discard_with_loss(saved):
+        discard(saved)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+
+    monkeypatch.setattr(Saved, "discard", discard_with_loss)
+    monkeypatch.setattr("linkdrift.graph.communities.RECOUNT_SHARE", 0)
+    edges = [(node, node + 1) for node in range(5) for _ in range(node + 1)]
+    found = detect_communities(nodes_of(spark, range(6)), edges_of(spark, edges))
+    assert groups_of(found, "community") == {frozenset(range(6))}
+
+
+def test_more_votes_are_counted_by_more_tasks(spark, monkeypatch):
+    send, tasks = Network.send, set()
+
+    def counting(network, values):
+        tasks.add(network.task_count())
+        return send(network, values)
+
+    monkeypatch.setattr(Network, "send", counting)
+    monkeypatch.setattr("linkdrift.graph.communities.MAX_TASK_VOTES", 4)
+    detect_communities(nodes_of(spark, range(11)), edges_of(spark, [(10, leaf) for leaf in range(10)]))
+    assert tasks == {5}
+
+
+def test_the_first_step_does_not_shuffle_the_edges_again(at_scale):
+    with Network(edges_of(at_scale, random_edges(range(1000), 30_000))) as network:
+        messages = network.send(nodes_of(at_scale, range(1000)))
+        assert messages.rdd.getNumPartitions() == network.task_count() == 2
+
+
 def category_trees(spark, steps, filings):
     """Category n has page n. `steps` are pairs of parent and child, and page n is n seconds behind."""
     categories = {category for step in steps for category in step}
