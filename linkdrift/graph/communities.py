@@ -6,9 +6,11 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkdrift.frames import in_session
 from linkdrift.graph.network import Network, both_ways
 from linkdrift.operators.categories import most_outdated
 from linkdrift.operators.skew import lookup_join
+from linkdrift.session import fork_session
 from linkdrift.sources.scratch import Saved, materialize, reusable
 
 # A page with more edges than this splits as much voting weight among them, so hubs cannot fuse topics.
@@ -33,6 +35,10 @@ MAX_AMENDMENTS = 4
 # Counting takes about 250 bytes of memory per vote. A task without that much spills at every count.
 MAX_TASK_VOTES = 1_000_000
 
+# Steps choose their own partitions. Adaptive execution would plan each anew after every stage, and would have two jobs
+# fill the cache of a count with hot nodes at once. On separate executors such a count is then dropped and made again.
+_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+
 
 def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """All `nodes` with their `community`, named after the node that it spread from.
@@ -47,6 +53,7 @@ def detect_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.
     weight = F.ceil(VOTE_UNIT * F.least(F.lit(1.0), FULL_VOTES / F.count("*")))
     with Network(both_ways(edges), MAX_TASK_VOTES) as network:
         voters = network.edges.groupBy(F.col("tail").alias("node")).agg(weight.alias("weight"))
+        voters = in_session(fork_session(edges.sparkSession, _STEP_SETTINGS), voters).coalesce(network.task_count())
         poll = _Poll(network, voters.withColumn("community", F.col("node")))
         state, share, steps = poll.outcome(), MAX_MOVING_SHARE, itertools.count()
         try:
@@ -98,11 +105,11 @@ class _Poll:
         own = ["node", "weight", "counted", "community"]
         nodes = rows.select(*own, "top", F.try_element_at("votes", "community").alias("support"))
         if self._hot:
-            is_hot = self._hot.holds(["node"])
+            is_hot, tasks = self._hot.holds(["node"]), self._network.task_count()
             slices = rows.where(is_hot).select(*own, F.explode("votes"))
-            sums = slices.groupBy(*own, "key").agg(F.sum("value").alias("value"))
+            sums = slices.groupBy(*own, "key").agg(F.sum("value").alias("value")).coalesce(tasks)
             support = F.sum(F.when(F.col("key") == F.col("community"), F.col("value")))
-            nodes = nodes.where(~is_hot).union(sums.groupBy(own).agg(F.max(_standing(sums)), support))
+            nodes = nodes.where(~is_hot).union(sums.groupBy(own).agg(F.max(_standing(sums)), support).coalesce(tasks))
         agreement = F.col("weight") * F.coalesce("support", F.lit(0))
         nodes, is_restless = nodes.withColumn("best", F.col("top.label")), F.col("best") != F.col("community")
         parts = (F.sum(part.cast("decimal(20)")) for part in (agreement, F.xxhash64("community")))

@@ -185,6 +185,24 @@ def test_more_votes_are_counted_by_more_tasks(spark, monkeypatch):
     assert tasks == {5}
 
 
+def test_a_step_with_a_hub_is_one_job_so_that_no_two_count_the_same_votes(at_scale, monkeypatch):
+    scheduler, jobs = at_scale._jsc.sc().dagScheduler(), []
+
+    def saving(rows, *keep, **metrics):
+        before = scheduler.numTotalJobs()
+        saved = Saved(rows, *keep, **metrics)
+        if "harmony" in metrics:
+            jobs.append(scheduler.numTotalJobs() - before)
+        return saved
+
+    monkeypatch.setattr("linkdrift.graph.communities.Saved", saving)
+    found = detect_communities(nodes_of(at_scale, range(3)), edges_of(at_scale, [(0, 1), (0, 2)] * 15))
+    assert groups_of(found, "community") == {frozenset(range(3))}
+    assert set(jobs) == {1}
+    assert found.sparkSession is at_scale
+    assert at_scale.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_first_step_does_not_shuffle_the_edges_again(at_scale):
     with Network(edges_of(at_scale, random_edges(range(1000), 30_000))) as network:
         messages = network.send(nodes_of(at_scale, range(1000)))
